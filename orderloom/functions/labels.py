@@ -17,8 +17,8 @@ _LATIN_GREEK_AND_CYRILLIC = range(0xC0, 0x2000)
 def _plain_letters() -> dict[str, str]:
     """Each lower-case letter that has an accent built in, with the letter it is built on."""
     letters = filter(str.islower, map(chr, _LATIN_GREEK_AND_CYRILLIC))
-    parts = {letter: unicodedata.normalize("NFD", letter) for letter in letters}
-    return {letter: decomposed[0] for letter, decomposed in parts.items() if len(decomposed) > 1}
+    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
+    return {letter: base for letter, base in bases.items() if base != letter}
 
 
 _PLAIN_LETTERS = _plain_letters()

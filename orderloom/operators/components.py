@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,9 +20,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     ends = edges.columns
     downward = edges.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("neighbour"))
-    edges = checkpointed(downward.where("node != neighbour").distinct())
+    edges = materialized(downward.where("node != neighbour").distinct())
     while not _is_star_forest(edges):
-        edges = checkpointed(_small_star(_large_star(edges)))
+        edges = materialized(_small_star(_large_star(edges)))
     return edges.withColumnRenamed("neighbour", "root")
 
 
@@ -44,7 +44,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node and its smaller neighbours to the least of them."""
-    moved = F.when(F.col("neighbour") == F.col("least"), F.col("node")).otherwise(F.col("neighbour"))
+    neighbour = F.col("neighbour")
+    moved = F.when(neighbour == F.col("least"), F.col("node")).otherwise(neighbour)
     return _with_least_neighbour(edges).select(moved, "least").toDF("node", "neighbour").distinct()
 
 

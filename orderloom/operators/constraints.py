@@ -1,12 +1,12 @@
 """Constraint checks. Parquet enforces nothing, so each constraint is a job that finds offenders."""
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import Rules, breaks_any, broken_names
-from orderloom.model.spec import Field, ForeignKey, RangeCheck, TableSpec
+from orderloom.model.spec import Field, ForeignKey, Layer, RangeCheck, TableSpec
 from orderloom.operators.merge import comparable
 from orderloom.operators.tally import stack
 
@@ -43,17 +43,38 @@ def check_rules(spec: TableSpec) -> dict[str, Column]:
     return {check.name: breaks_any(range_rules(check)) for check in spec.checks}
 
 
-def shape_rules(spec: TableSpec) -> Rules:
+def shape_rules(fields: Sequence[Field]) -> Rules:
     """What keeps a row out of a table by itself: a missing value or over-long text."""
-    missing = {f"missing:{name}": rule for name, rule in required_rules(spec.fields).items()}
-    too_long = {f"too_long:{name}": rule for name, rule in width_rules(spec.fields).items()}
+    missing = {f"missing:{name}": rule for name, rule in required_rules(fields).items()}
+    too_long = {f"too_long:{name}": rule for name, rule in width_rules(fields).items()}
     return missing | too_long
 
 
-def repeated_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Each key that occurs more than once, with its `occurrences`."""
-    key = [comparable(spec.field(name)).alias(name) for name in spec.key]
-    return rows.groupBy(key).agg(F.count("*").alias("occurrences")).where("occurrences > 1")
+def key_findings(tables: Layer, spec: TableSpec, children: Iterable[TableSpec] = ()) -> DataFrame:
+    """`violations` per `rule_name` for a table's key and the children's foreign keys to it.
+
+    'PK_<table>' counts the keys that occur more than once, and a foreign key counts its orphans.
+    One aggregation over all mentions of the key answers both: nothing is joined or sorted, and
+    the children of a popular parent are added up before the shuffle.
+    """
+    links = [
+        (child, key) for child in children for key in child.foreign_keys if key.parent == spec.name
+    ]
+    own = tables[spec.name].select([comparable(spec.field(name)).alias(name) for name in spec.key])
+    mentions = [own, *(tables[child.name].select(key.column).dropna() for child, key in links)]
+    counts = (
+        stack(rows.withColumn("source", F.lit(n)) for n, rows in enumerate(mentions))
+        .groupBy(*spec.key)
+        .agg(*[F.count_if(F.col("source") == n).alias(f"n{n}") for n in range(len(mentions))])
+    )
+    findings = counts.agg(
+        F.count_if(F.col("n0") > 1).alias(f"PK_{spec.name}"),
+        *[
+            F.coalesce(F.sum(F.when(F.col("n0") == 0, F.col(f"n{n}"))), F.lit(0)).alias(key.name)
+            for n, (_, key) in enumerate(links, 1)
+        ],
+    )
+    return findings.unpivot([], findings.columns, "rule_name", "violations")
 
 
 def length_violations(rows: DataFrame, key: Sequence[str], fields: Iterable[Field]) -> DataFrame:
@@ -94,7 +115,7 @@ def orphans(children: DataFrame, parents: DataFrame, foreign_key: ForeignKey) ->
 
 
 def with_parent_rules(
-    children: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+    children: DataFrame, spec: TableSpec, parents: Layer
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The children looked up in their parents, and for each foreign key whether it is broken.
 

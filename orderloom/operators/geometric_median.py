@@ -10,7 +10,6 @@ and the result's sum from above. A group whose bounds are too far apart goes thr
 the grid centred on its result.
 """
 
-import math
 import sys
 from collections.abc import Iterator
 
@@ -22,7 +21,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.tally import stack
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 # A result's sum of distances is at most this much above the least, plus the slack per point.
 RELATIVE_TOLERANCE = 1e-3
@@ -41,17 +40,15 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 def geometric_medians(points: DataFrame) -> DataFrame:
     """`points`, `center_x` and `center_y` per `key`, from rows of `key` and finite `x` and `y`."""
-    centers = points.groupBy("key").agg(
-        F.percentile_approx("x", 0.5, 100).alias("center_x"),
-        F.percentile_approx("y", 0.5, 100).alias("center_y"),
-    )
+    guesses = [F.percentile_approx(axis, 0.5, 100).alias(f"center_{axis}") for axis in "xy"]
+    centers = materialized(points.groupBy("key").agg(*guesses))
     schema = (
         f"key {points.schema['key'].dataType.simpleString()}, points bigint, "
         "center_x double, center_y double, proven boolean"
     )
     finished = []
     for cell_size in CELL_SIZES:
-        solved = checkpointed(_cells(points, centers, cell_size).mapInArrow(_solve_batches, schema))
+        solved = materialized(_cells(points, centers, cell_size).mapInArrow(_solve_batches, schema))
         finished.append(solved.where("proven").drop("proven"))
         centers = solved.where("not proven").select("key", "center_x", "center_y")
         if centers.isEmpty():
@@ -69,12 +66,12 @@ def _cells(points: DataFrame, centers: DataFrame, cell_size: float) -> DataFrame
         .groupBy(*centers.columns, ring.alias("ring"), sector.alias("sector"))
         .agg(
             F.count("*").alias("weight"),
-            F.avg(dx).alias("x"),
-            F.avg(dy).alias("y"),
-            (F.var_pop(dx) + F.var_pop(dy)).alias("spread"),
+            F.sum(dx).alias("x_sum"),
+            F.sum(dy).alias("y_sum"),
+            F.sum(dx * dx + dy * dy).alias("square_sum"),
         )
         .groupBy(centers.columns)
-        .agg(F.collect_list(F.struct("weight", "x", "y", "spread")).alias("cells"))
+        .agg(F.collect_list(F.struct("weight", "x_sum", "y_sum", "square_sum")).alias("cells"))
     )
 
 
@@ -82,9 +79,10 @@ def _solve_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Solve all groups of a batch at once. Positions are complex numbers, x + iy."""
     for batch in batches:
         cells = batch["cells"].flatten()
-        weight, x, y, spread = (cells.field(i).to_numpy() for i in range(4))
+        weight, x_sum, y_sum, square_sum = (cells.field(i).to_numpy() for i in range(4))
         group = np.repeat(np.arange(batch.num_rows), batch["cells"].value_lengths().to_numpy())
-        centroid = x + 1j * y
+        centroid = (x_sum + 1j * y_sum) / weight
+        spread = np.maximum(square_sum / weight - np.abs(centroid) ** 2, 0)
         median, lower_bound = _weighted_medians(group, weight, centroid)
         rms_distance = np.sqrt(np.abs(centroid - median[group]) ** 2 + spread)
         points = np.bincount(group, weight)
@@ -132,8 +130,9 @@ def _weighted_medians(
             break
 
         # The blended curvature maps a step s to `even * s - uneven * conj(s)`.
-        even = weighted_sum(1 / distance - (1 - caution[group]) * abs(direction) ** 2 / distance / 2)
-        uneven = weighted_sum(direction**2 / distance) * (1 - caution) / 2
+        boldness = (1 - caution) / 2
+        even = weighted_sum(1 / distance) - boldness * weighted_sum(abs(direction) ** 2 / distance)
+        uneven = boldness * weighted_sum(direction**2 / distance)
         determinant = np.where(is_open, even**2 - np.abs(uneven) ** 2, 1)
         trial = median + (even * pull + uneven * np.conj(pull)) / determinant
 

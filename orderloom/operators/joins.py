@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def lookup(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
+) -> DataFrame:
     """Join many `rows` to a `summary` with one row per key. A null key matches a null key.
 
     Adaptive execution broadcasts a summary that it has measured to be small, and otherwise splits

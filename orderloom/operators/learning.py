@@ -13,14 +13,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
+from orderloom.sources.folders import materialized
 
 RIDGE = 1e-3
 
 
-def training_means(rows: DataFrame, **values: Column) -> dict[str, float]:
-    """The mean of each value over the training rows; 0 where there is none."""
-    means = rows.where("is_training").agg(*[F.avg(value).alias(n) for n, value in values.items()])
-    return {name: float(mean or 0) for name, mean in means.first().asDict().items()}
+def training_means(rows: DataFrame, *columns: str) -> dict[str, float]:
+    """The mean of each column over the training rows; 0 where there is none."""
+    means = rows.where("is_training").agg(*map(F.avg, columns)).first()
+    return {name: float(mean or 0) for name, mean in zip(columns, means, strict=True)}
 
 
 def with_history(
@@ -30,13 +31,15 @@ def with_history(
 
     The mean is shrunk as if `prior_rows` more rows had no deviation, so a rare or new value gets
     about 0. A training row is left out of its own mean, or a model would learn its label from it.
+    `rows` is read twice, so it should be cheap to read.
     """
     own = F.when(F.col("is_training"), deviation)
     totals = rows.groupBy(level).agg(F.sum(own).alias("_sum"), F.count(own).alias("_count"))
     others_sum = F.coalesce("_sum", F.lit(0)) - F.coalesce(own, F.lit(0))
     others_count = F.col("_count") - own.isNotNull().cast("int")
     history = others_sum / (others_count + prior_rows)
-    return lookup(rows, totals, [level]).withColumn(name, history).drop("_sum", "_count")
+    with_totals = lookup(rows, materialized(totals), [level])
+    return with_totals.withColumn(name, history).drop("_sum", "_count")
 
 
 def fit_linear(rows: DataFrame, features: Sequence[Column], target: Column) -> Column:
@@ -56,7 +59,7 @@ def _fit(
     features: Sequence[Column],
     label: Column,
 ) -> Column:
-    """The fitted weighted sum. A null feature counts as 0, and without training rows the sum is 0."""
+    """The fitted weighted sum. A null feature counts as 0; without training rows the sum is 0."""
     features = [F.coalesce(feature.cast("double"), F.lit(0.0)) for feature in features]
     examples = rows.where("is_training").select(
         array_to_vector(F.array(*features)).alias("features"), label.cast("double").alias("label")

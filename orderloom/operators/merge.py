@@ -21,20 +21,17 @@ def lowest_first(number: str) -> Column:
 
 
 def keep_best(
-    rows: DataFrame,
-    key: Sequence[Column | str],
-    rank: Sequence[Column | str],
-    **totals: Column,
+    rows: DataFrame, key: Sequence[str], rank: Sequence[Column | str], **totals: Column
 ) -> DataFrame:
     """The whole row with the greatest `rank` per key, with `totals` taken over the key's rows.
 
     Nulls rank lowest. As an aggregate, it cuts a much-repeated key down to one row per task
     before anything is shuffled.
     """
-    kept = [name for name in rows.columns if name not in totals]
+    kept = [name for name in rows.columns if name not in (*key, *totals)]
     best = F.max_by(F.struct(*kept), F.struct(*rank)).alias("best")
     measures = [measure.alias(name) for name, measure in totals.items()]
-    return rows.groupBy(*key).agg(best, *measures).select("best.*", *totals)
+    return rows.groupBy(*key).agg(best, *measures).select(*key, "best.*", *totals)
 
 
 def missing_rows(
@@ -51,12 +48,13 @@ def missing_rows(
     """
     identity = {f"_{name}": comparable(spec.field(name)) for name in spec.key or spec.columns}
     known = stored.select([value.alias(name) for name, value in identity.items()])
+    batch, key = batch.withColumns(identity), list(identity)
     if spec.key:
-        batch = keep_best(batch, list(identity.values()), rank, **totals)
-        absent = batch.withColumns(identity).join(known, list(identity), "left_anti")
+        best = keep_best(batch, key, rank, **totals)
+        absent = best.join(_narrowed(known, batch, key), key, "left_anti")
     else:
-        absent = lookup(batch.withColumns(identity), known.distinct(), list(identity), "left_anti")
-    return absent.drop(*identity)
+        absent = lookup(batch, known.distinct(), key, "left_anti")
+    return absent.drop(*key)
 
 
 def superseding_rows(
@@ -67,8 +65,7 @@ def superseding_rows(
     `outcome` says what writing it does to the table's values: inserted, updated or unchanged.
     """
     key = list(spec.key)
-    # Narrowing to the batch's keys first spares a large table the shuffle when the batch is small.
-    current = stored.join(batch.select(key).distinct(), key, "left_semi").select(
+    current = _narrowed(stored, batch, key).select(
         *key, F.struct(*rank).alias("_rank"), F.struct(*spec.columns).alias("_values")
     )
     outcome = (
@@ -83,3 +80,8 @@ def superseding_rows(
         .withColumn("outcome", outcome)
         .drop("_rank", "_values")
     )
+
+
+def _narrowed(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
+    """The stored rows with a key of the batch. A small batch thus spares the table a shuffle."""
+    return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -22,7 +22,7 @@ def screen(rows: DataFrame, spec: TableSpec) -> DataFrame:
     A rejected row keeps its text as JSON in `source_text`, since conversion may have lost it.
     """
     typed = to_typed(rows.withColumn("source_text", F.struct(*spec.columns)), spec)
-    return typed.withColumn("reject_reason", broken_names(shape_rules(spec))).withColumn(
+    return typed.withColumn("reject_reason", broken_names(shape_rules(spec.fields))).withColumn(
         "source_text", F.when(F.isnotnull("reject_reason"), F.to_json("source_text"))
     )
 

@@ -1,7 +1,6 @@
 """Small reports put together from several tables with unions instead of joins."""
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +10,12 @@ from orderloom.functions.rules import Rules
 
 def stack(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of the frames, matched by column name. A column that a frame lacks is null."""
-    return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+    frames = list(frames)
+    if len(frames) <= 1:
+        return frames[0]
+    # Spark analyses each union as it is built; halving keeps that from growing quadratically.
+    middle = len(frames) // 2
+    return stack(frames[:middle]).unionByName(stack(frames[middle:]), allowMissingColumns=True)
 
 
 def side_by_side(*single_rows: DataFrame) -> DataFrame:
@@ -25,28 +29,30 @@ def counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def row_counts(tables: Mapping[str, DataFrame], name: str = "tbl") -> DataFrame:
-    """`row_count` for each table, empty ones included."""
-    return stack(
-        rows.agg(F.lit(table).alias(name), F.count("*").alias("row_count"))
-        for table, rows in tables.items()
-    )
-
-
 def count_grid(grid: Mapping[str, Mapping[str, DataFrame]], name: str) -> DataFrame:
-    """Row counts laid out like `grid`: a row per outer key and a column per inner key."""
-    cells = stack(
-        rows.agg(F.lit(line).alias(name), F.lit(column).alias("cell"), F.count("*").alias("rows"))
+    """Row counts laid out like `grid`: a row per outer key and a column per inner key.
+
+    All frames are counted in one stage. A cell that the grid leaves out is 0.
+    """
+    lines = list(grid)
+    columns = list(dict.fromkeys(column for frames in grid.values() for column in frames))
+    cells = [
+        rows.selectExpr(f"{lines.index(line)} as line", f"{columns.index(column)} as cell")
         for line, frames in grid.items()
         for column, rows in frames.items()
+    ]
+    every_line = cells[0].sparkSession.range(0, len(lines), numPartitions=1)
+    return (
+        stack([*cells, every_line.selectExpr("int(id) as line", "-1 as cell")])
+        .groupBy("line")
+        .agg(*[F.count_if(F.col("cell") == n).alias(column) for n, column in enumerate(columns)])
+        .select(F.get(F.lit(lines), "line").alias(name), *columns)
     )
-    columns = dict.fromkeys(column for frames in grid.values() for column in frames)
-    return cells.groupBy(name).agg(
-        *[
-            F.sum(F.when(F.col("cell") == column, F.col("rows")).otherwise(0)).alias(column)
-            for column in columns
-        ]
-    )
+
+
+def row_counts(tables: Mapping[str, DataFrame], name: str = "tbl") -> DataFrame:
+    """`row_count` for each table, empty ones included."""
+    return count_grid({table: {"row_count": rows} for table, rows in tables.items()}, name)
 
 
 def count_breaches(rows: DataFrame, rules: Rules) -> DataFrame:

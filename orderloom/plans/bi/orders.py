@@ -9,13 +9,7 @@ from orderloom.functions.labels import is_label, label_key
 from orderloom.functions.rules import flag
 from orderloom.operators.quantiles import histogram, percentile_of_days
 from orderloom.operators.tally import counted, side_by_side
-from orderloom.plans.quality.time_rules import (
-    DELIVERY,
-    ESTIMATE,
-    PURCHASE,
-    REPAIRED,
-    is_invalid,
-)
+from orderloom.plans.quality.time_rules import DELIVERY, ESTIMATE, PURCHASE, REPAIRED, is_invalid
 from orderloom.plans.quality.views import valid_orders
 
 

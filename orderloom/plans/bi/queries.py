@@ -146,6 +146,7 @@ def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataF
     stored_orders = RawTable(spark, root, ORDERS).create_if_missing(raw["orders"])
     stored_sales = StoredDailySales(spark, f"{root}/daily_sales")
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
-    stored_orders.insert_missing(screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS), "load")
+    exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
+    stored_orders.insert_missing(exports, "load")
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
     return stored_sales.read()

@@ -35,13 +35,10 @@ class StoredDailySales:
         call adds nothing twice. The first call builds the table in full, and so does one after
         stored orders were replaced or updated. Items of orders counted before must not change.
         """
-        changes = orders.history.changes()
-        written = self.table.history.changes()
-        counted = max(
-            (int(c.tag.removeprefix(_TAG_PREFIX)) for c in written if c.tag.startswith(_TAG_PREFIX)),
-            default=0,
-        )
-        pending = [change for change in changes if change.number > counted]
+        tags = [change.tag for change in self.table.history.changes()]
+        marks = [int(tag.removeprefix(_TAG_PREFIX)) for tag in tags if tag.startswith(_TAG_PREFIX)]
+        counted = max(marks, default=0)
+        pending = [change for change in orders.history.changes() if change.number > counted]
         if not pending:
             return
         tag = f"{_TAG_PREFIX}{pending[-1].number}"

@@ -9,7 +9,7 @@ from orderloom.operators.joins import lookup
 from orderloom.operators.spellings import respell
 from orderloom.plans.bi.orders import with_buyer
 from orderloom.plans.buyers.retention import BUYER
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 
 def product_categories(products: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def category_moves(purchases: DataFrame) -> DataFrame:
     first. So orders and items are never paired: a buyer is one row per category, buyers with a
     single purchase drop out before the join, and each joined row adds one to a reported count.
     """
-    spans = checkpointed(
+    spans = materialized(
         purchases.groupBy(BUYER, "category")
         .agg(F.min("purchase_ts").alias("first"), F.max("purchase_ts").alias("last"))
         .withColumns(
@@ -44,9 +44,9 @@ def category_moves(purchases: DataFrame) -> DataFrame:
             }
         )
     )
-    source = F.col("category").alias("from_category")
+    source, target = (F.col("category").alias(name) for name in ("from_category", "to_category"))
     sources = spans.where("has_later").select(BUYER, source, "first")
-    targets = spans.where("has_earlier").select(BUYER, F.col("category").alias("to_category"), "last")
+    targets = spans.where("has_earlier").select(BUYER, target, "last")
     moves = (
         sources.join(targets, BUYER)
         .where("first < last")

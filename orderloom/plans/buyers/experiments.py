@@ -97,7 +97,7 @@ def readout(assigned: DataFrame, confidence: float = 0.95) -> DataFrame:
 
 
 def _estimate(metric: str, numerator: str, denominator: str) -> Column:
-    """A ratio and its variance by the delta method, since one buyer's orders are not independent."""
+    """A ratio and its variance by the delta method, as a buyer's orders are not independent."""
     value = F.try_divide(F.sum(numerator).cast("double"), F.sum(denominator))
     scatter = (
         F.var_samp(numerator)

@@ -90,16 +90,17 @@ def nudge_schedule(
     `conversion_days` days counted from the day it is sent.
     """
     orders = with_buyer(timeline(valid), customers).withColumn("day", F.to_date("purchase_ts"))
-    buyer_days = (
+    days_with_a_return = (
         orders.groupBy(BUYER, "day")
-        .agg(F.max("purchase_ts").alias("last_that_day"))
+        .agg(F.max("purchase_ts").alias("last_that_day"), F.count("*").alias("purchases"))
         .withColumn("next_day", F.lead("day").over(Window.partitionBy(BUYER).orderBy("day")))
+        .where("purchases > 1 or next_day is not null")
     )
     same_day = F.col("purchase_ts") < F.col("last_that_day")
     next_purchase = F.when(same_day, F.col("day")).otherwise(F.col("next_day"))
     wait = F.datediff(next_purchase, "send_date")
     return (
-        lookup(with_lead_time(orders.where("is_delivered = 1")), buyer_days, [BUYER, "day"])
+        lookup(with_lead_time(orders.where("is_delivered = 1")), days_with_a_return, [BUYER, "day"])
         .withColumn("offset_days", F.explode(F.lit(list(offsets))))
         .withColumn("send_date", F.date_add(F.to_date("actual_delivery_date"), "offset_days"))
         .where(wait.isNull() | (wait >= 0))

@@ -80,40 +80,26 @@ def entry_report(raw: Layer) -> DataFrame:
     Beside the entry rules it re-checks what raw should guarantee by itself: keys (`PK_`) and the
     required columns and widths that clean does not tighten (`SHAPE_`).
     """
-    reports = [orphan_counts(raw, CLEAN)]
+    reports = []
     for name, spec in CLEAN.items():
         rules = entry_rules(spec)
-        carried = _carried_fields(spec)
-        misshapen = breaks_any(constraints.required_rules(carried)) | breaks_any(
-            constraints.width_rules(carried)
-        )
+        misshapen = breaks_any(constraints.shape_rules(_carried_fields(spec)))
         rules[f"SHAPE_{name}"] = misshapen & ~breaks_any(rules)
         reports.append(count_breaches(raw[name], rules))
         if RAW[name].key:
-            reports.append(_key_report(raw[name], spec))
+            reports.append(constraints.key_findings(raw, spec, CLEAN.values()))
     return stack(reports)
 
 
 def integrity_report(clean: Layer) -> DataFrame:
     """`violations` per key, range check and foreign key of built clean tables."""
-    reports = [orphan_counts(clean, CLEAN)]
-    for name, spec in CLEAN.items():
-        required = {f"NN_{name}": breaks_any(constraints.required_rules(spec.fields))}
-        reports.append(count_breaches(clean[name], constraints.check_rules(spec) | required))
-        reports.append(_key_report(clean[name], spec))
-    return stack(reports)
-
-
-def orphan_counts(tables: Layer, names: Iterable[str]) -> DataFrame:
-    """`violations`, the child rows without a parent, per foreign key (`rule_name`)."""
-    return stack(
-        constraints.orphans(tables[name].groupBy(key.column).count(), tables[key.parent], key).agg(
-            F.lit(key.name).alias("rule_name"),
-            F.coalesce(F.sum("count"), F.lit(0)).alias("violations"),
-        )
-        for name in names
-        for key in CLEAN[name].foreign_keys
-    )
+    keys = [constraints.key_findings(clean, spec, CLEAN.values()) for spec in CLEAN.values()]
+    checks = [
+        count_breaches(clean[name], constraints.check_rules(spec))
+        for name, spec in CLEAN.items()
+        if spec.checks
+    ]
+    return stack(keys + checks)
 
 
 def orphan_rows(tables: Layer) -> DataFrame:
@@ -152,9 +138,3 @@ def out_of_range_rows(tables: Layer) -> DataFrame:
 
 def _carried_fields(spec: TableSpec) -> list[Field]:
     return [field for field in spec.fields if field.name in RAW[spec.name].columns]
-
-
-def _key_report(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return constraints.repeated_keys(rows, spec).agg(
-        F.lit(f"PK_{spec.name}").alias("rule_name"), F.count("*").alias("violations")
-    )

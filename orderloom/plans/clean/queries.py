@@ -21,7 +21,8 @@ def clean_layer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
 def clean_layer_quarantine_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the clean layer with the offenders in quarantine, and count both per table."""
     raw = RawTables(spark, data_dir)
-    build = CleanLayer(spark, new_run_folder(spark, "clean")).rebuild_with_quarantine(raw, "rebuild")
+    layer = CleanLayer(spark, new_run_folder(spark, "clean"))
+    build = layer.rebuild_with_quarantine(raw, "rebuild")
     tables = {
         name: {
             "raw_rows": raw[name],

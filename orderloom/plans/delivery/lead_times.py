@@ -5,18 +5,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import days_between, is_after_promise, seconds_between
 from orderloom.functions.decimals import mean, percent
-from orderloom.functions.geo import great_circle_km
 from orderloom.operators.quantiles import percentile_of_days
 from orderloom.operators.spellings import respell
 from orderloom.plans.bi.orders import is_delivered, with_customer, with_lead_time, with_state_key
-from orderloom.plans.geography.positions import with_position
-from orderloom.plans.quality.time_rules import (
-    DELIVERY,
-    ESTIMATE,
-    PURCHASE,
-    REPAIRED,
-    is_invalid,
-)
+from orderloom.plans.geography.positions import with_distance
+from orderloom.plans.quality.time_rules import DELIVERY, ESTIMATE, PURCHASE, REPAIRED, is_invalid
 from orderloom.plans.quality.views import orders_repaired
 
 # The sketch's rank error is at most one part in this many.
@@ -70,10 +63,9 @@ def lead_time_by_distance(
         .join(sellers.select("seller_id", "seller_zip_code_prefix"), "seller_id", "left")
         .join(orders, "order_id")
     )
-    placed = with_position(with_position(shipments, positions, "seller"), positions, "customer")
-    km = great_circle_km(*map(F.col, ("seller_lat", "seller_lng", "customer_lat", "customer_lng")))
-    band = (F.floor(km / band_km) * band_km).cast("int")
-    return placed.groupBy(band.alias("band_start_km")).agg(
+    band = (F.floor(F.col("distance_km") / band_km) * band_km).cast("int").alias("band_start_km")
+    per_band = with_distance(shipments, positions).groupBy(band)
+    return per_band.agg(
         F.count("*").alias("shipments"), mean("lead_time_days").alias("avg_lead_time_days")
     )
 

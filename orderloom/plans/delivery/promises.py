@@ -52,9 +52,10 @@ def _lead_times_by_role(orders: DataFrame, history_days: int) -> DataFrame:
     steps = list(range(history_days // _SHORTEST_MONTH_DAYS + 2))
     is_purchase = F.col("step") == 0
     later_month = F.add_months(month_start("delivery_date"), "step")
+    month = F.when(is_purchase, F.col("purchase_month")).otherwise(later_month)
     return (
         daily.withColumn("step", F.explode(F.lit(steps)))
-        .withColumn("month_start", F.when(is_purchase, F.col("purchase_month")).otherwise(later_month))
+        .withColumn("month_start", month)
         .where(is_purchase | (F.datediff("month_start", "delivery_date") <= history_days))
         .groupBy("customer_state", "month_start", "lead_time_days")
         .agg(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.labels import label_key
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 PREFIX, CITY, STATE = "geolocation_zip_code_prefix", "geolocation_city", "geolocation_state"
 
@@ -17,7 +17,7 @@ def city_alias_groups(geolocation: DataFrame) -> DataFrame:
     Places of one state are linked when they share a zip prefix, and a group is whatever the links
     connect. The main city is the group's place with the most points.
     """
-    sightings = checkpointed(_sightings(geolocation))
+    sightings = materialized(_sightings(geolocation))
     places = sightings.groupBy("node").agg(
         F.min(STATE).alias(STATE), F.min(CITY).alias(CITY), F.sum("points").alias("points")
     )
@@ -28,7 +28,8 @@ def city_alias_groups(geolocation: DataFrame) -> DataFrame:
     groups = grouped.groupBy("root").agg(
         F.count("*").alias("group_size"), largest[CITY].alias("main_city")
     )
-    return lookup(grouped, groups, ["root"]).select(STATE, CITY, "points", "group_size", "main_city")
+    described = lookup(grouped, groups, ["root"])
+    return described.select(STATE, CITY, "points", "group_size", "main_city")
 
 
 def _sightings(geolocation: DataFrame) -> DataFrame:

@@ -1,11 +1,14 @@
 """Where zip prefixes lie."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.geo import is_on_globe
+from orderloom.functions.geo import great_circle_km, is_on_globe
 from orderloom.operators.geometric_median import geometric_medians
 from orderloom.operators.joins import lookup
+from orderloom.sources.folders import materialized
+
+_STEPS_PER_DEGREE = 1e15
 
 
 def usable_points(geolocation: DataFrame) -> DataFrame:
@@ -19,18 +22,27 @@ def usable_points(geolocation: DataFrame) -> DataFrame:
 
 
 def prefix_positions(geolocation: DataFrame) -> DataFrame:
-    """The mean `lat` and `lng` of each prefix."""
-    return (
-        usable_points(geolocation)
-        .groupBy("zip_code_prefix")
-        .agg(F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
-    )
+    """The mean `lat` and `lng` of each prefix.
+
+    Coordinates are added as whole numbers. A sum of doubles would depend on how the rows are split
+    over tasks, and with it the zones and models that are built on the positions.
+    """
+
+    def mean(degrees: str) -> Column:
+        steps = F.rint(F.col(degrees) * _STEPS_PER_DEGREE).cast("bigint").cast("decimal(24,0)")
+        return (F.sum(steps).cast("double") / F.count("*") / _STEPS_PER_DEGREE).alias(degrees)
+
+    return usable_points(geolocation).groupBy("zip_code_prefix").agg(mean("lat"), mean("lng"))
 
 
-def with_position(rows: DataFrame, positions: DataFrame, party: str) -> DataFrame:
-    """Add `<party>_lat` and `<party>_lng` for the column `<party>_zip_code_prefix`."""
-    renamed = positions.toDF(*[f"{party}_{name}" for name in positions.columns])
-    return lookup(rows, renamed, [f"{party}_zip_code_prefix"])
+def with_distance(shipments: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add `distance_km` between the seller's and the customer's prefix; null if one is unknown."""
+    positions = materialized(positions)
+    for party in ("seller", "customer"):
+        renamed = positions.toDF(*[f"{party}_{name}" for name in positions.columns])
+        shipments = lookup(shipments, renamed, [f"{party}_zip_code_prefix"])
+    ends = ("seller_lat", "seller_lng", "customer_lat", "customer_lng")
+    return shipments.withColumn("distance_km", great_circle_km(*map(F.col, ends))).drop(*ends)
 
 
 def robust_centers(geolocation: DataFrame) -> DataFrame:

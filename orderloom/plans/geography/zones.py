@@ -5,7 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 PREFIXES_PER_TASK = 100_000
 
@@ -19,7 +19,7 @@ def delivery_zones(positions: DataFrame, customers: DataFrame, zones: int = 20)
     demand = customers.groupBy(F.col("customer_zip_code_prefix").alias("zip_code_prefix")).agg(
         F.count("*").alias("customers")
     )
-    prefixes = checkpointed(positions.join(demand, "zip_code_prefix"))
+    prefixes = materialized(positions.join(demand, "zip_code_prefix"))
     nearest = F.array_min(
         F.transform(
             F.lit(_zone_centers(prefixes, zones)).cast("array<array<double>>"),
@@ -37,8 +37,8 @@ def delivery_zones(positions: DataFrame, customers: DataFrame, zones: int = 20)
 def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
     """The centres from south to north.
 
-    Seeding samples by position within a partition. So the prefixes are laid out by their own
-    value, and rounded to below the noise of a distributed mean, to get the same zones every time.
+    Seeding samples by position within a partition, so the prefixes are laid out by their own
+    value to get the same zones every time.
     """
     count = prefixes.count()
     if count == 0:
@@ -46,7 +46,7 @@ def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
     laid_out = (
         prefixes.repartition(count // PREFIXES_PER_TASK + 1, "zip_code_prefix")
         .sortWithinPartitions("zip_code_prefix")
-        .withColumn("features", array_to_vector(F.array(F.round("lat", 6), F.round("lng", 6))))
+        .withColumn("features", array_to_vector(F.array("lat", "lng")))
     )
     k_means = KMeans(
         k=zones, weightCol="customers", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DEGREES

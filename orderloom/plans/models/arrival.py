@@ -12,15 +12,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import days_between, seconds_between
-from orderloom.functions.geo import great_circle_km
 from orderloom.functions.labels import label_key
+from orderloom.model.spec import Layer
 from orderloom.operators.learning import fit_linear, fit_probability, training_means, with_history
 from orderloom.plans.bi.orders import with_customer, with_lead_time
 from orderloom.plans.bi.payments import main_payment_type
-from orderloom.model.spec import Layer
 from orderloom.plans.delivery.causes import STAGES
-from orderloom.plans.geography.positions import with_position
-from orderloom.sources.folders import checkpointed
+from orderloom.plans.geography.positions import with_distance
+from orderloom.sources.folders import materialized
 
 DECIMALS = 6
 
@@ -30,8 +29,7 @@ _SECONDS_PER_DAY = 86_400
 def late_risk(delivered: DataFrame, tables: Layer, cutoff: date) -> DataFrame:
     """`late_probability` for each order purchased from `cutoff` on, learned from earlier ones."""
     orders = order_features(delivered, tables, cutoff)
-    promised = F.greatest(days_between("purchase_ts", "estimated_delivery_date"), F.lit(0))
-    features = [*_lead_time_features(), F.log1p(promised)]
+    features = [*_lead_time_features(), F.log1p(F.greatest("promised_days", F.lit(0)))]
     probability = fit_probability(orders, features, F.col("late_flag"))
     return orders.where("not is_training").select(
         "order_id", "late_flag", F.round(probability, DECIMALS).alias("late_probability")
@@ -66,76 +64,73 @@ def order_features(
     delivered: DataFrame, tables: Layer, cutoff: date, positions: DataFrame | None = None
 ) -> DataFrame:
     """One row per order that was delivered before `cutoff` (`is_training`) or bought from it on."""
-    is_training = F.to_date("actual_delivery_date") < cutoff
-    orders = (
-        with_lead_time(delivered)
-        .where(is_training | (F.to_date("purchase_ts") >= cutoff))
-        .withColumn("is_training", is_training)
+    orders = materialized(_orders(delivered, tables, cutoff))
+    usual = training_means(orders, "approval", "handling", "transit")
+    approval, handling, transit = (F.col(stage) - mean for stage, mean in usual.items())
+
+    sellers = _seller_features(orders, tables, handling, positions)
+    orders = with_history(orders, "payment_type", approval, "payment_delay", prior_rows=10)
+    orders = with_history(orders, "customer_state", transit, "state_delay", prior_rows=3)
+    seasonal = transit - F.col("state_delay")
+    orders = with_history(orders, "week_of_year", seasonal, "season_delay", prior_rows=30)
+    expected = (
+        (F.col("payment_delay") + usual["approval"])
+        + (F.coalesce("seller_delay", F.lit(0)) + usual["handling"])
+        + F.expm1(F.col("state_delay") + F.col("season_delay") + usual["transit"])
     )
-    days = {stage: seconds_between(*ends) / _SECONDS_PER_DAY for stage, ends in STAGES.items()}
-    transit = F.log1p(days["Carrier"])
-    usual = training_means(orders, Payment=days["Payment"], Seller=days["Seller"], transit=transit)
-
-    state = label_key("customer_state").alias("customer_state")
-    orders = with_customer(orders, tables["customers"], state, "customer_zip_code_prefix")
-    orders = checkpointed(
-        orders.join(main_payment_type(tables["payments"]), "order_id", "left")
-        .withColumn("week_of_year", F.weekofyear(F.to_date("purchase_ts")))
-        .drop("customer_id", "order_status")
+    return materialized(
+        orders.join(sellers, "order_id", "left")
+        .withColumn("expected_days", F.greatest(expected, F.lit(0)))
+        .drop(*usual, "payment_type", "customer_state", "customer_zip_code_prefix", "week_of_year")
     )
-    sellers = _seller_features(orders, tables, days["Seller"] - usual["Seller"], positions)
-    histories = (
-        ("payment_type", days["Payment"] - usual["Payment"], "payment_delay", 10),
-        ("customer_state", transit - usual["transit"], "state_delay", 3),
-        ("week_of_year", transit - usual["transit"] - F.col("state_delay"), "season_delay", 30),
+
+
+def _orders(delivered: DataFrame, tables: Layer, cutoff: date) -> DataFrame:
+    """What is known at purchase, the outcomes and, for training orders only, each stage's days."""
+    is_training = F.to_date("actual_delivery_date") < cutoff
+    approval, handling, transit = (
+        F.when(is_training, seconds_between(*ends) / _SECONDS_PER_DAY) for ends in STAGES.values()
     )
-    for history in histories:
-        orders = with_history(orders, *history)
-    expected = (
-        F.col("payment_delay")
-        + F.coalesce("seller_delay", F.lit(0))
-        + F.expm1(F.col("state_delay") + F.col("season_delay") + usual["transit"])
-        + (usual["Payment"] + usual["Seller"])
+    kept = with_lead_time(delivered).where(is_training | (F.to_date("purchase_ts") >= cutoff))
+    orders = kept.select(
+        "order_id",
+        "customer_id",
+        "lead_time_days",
+        "late_flag",
+        is_training.alias("is_training"),
+        days_between("purchase_ts", "estimated_delivery_date").alias("promised_days"),
+        F.weekofyear(F.to_date("purchase_ts")).alias("week_of_year"),
+        approval.alias("approval"),
+        handling.alias("handling"),
+        F.log1p(transit).alias("transit"),
     )
-    featured = orders.join(sellers, "order_id", "left")
-    return checkpointed(featured.withColumn("expected_days", F.greatest(expected, F.lit(0))))
+    state = label_key("customer_state").alias("customer_state")
+    located = with_customer(orders, tables["customers"], state, "customer_zip_code_prefix")
+    payment_types = main_payment_type(tables["payments"])
+    return located.drop("customer_id").join(payment_types, "order_id", "left")
 
 
 def _seller_features(
     orders: DataFrame, tables: Layer, handling_delay: Column, positions: DataFrame | None
 ) -> DataFrame:
-    """Per order with items: its slowest and its farthest seller, and what has to be carried."""
-    origins = tables["sellers"].select(
-        "seller_id", "seller_zip_code_prefix", label_key("seller_state").alias("seller_state")
-    )
-    shipments = (
-        tables["order_items"]
-        .join(tables["products"], "product_id", "left")
-        .groupBy("order_id", "seller_id")
-        .agg(F.max("product_weight_g").alias("grams"), F.max("freight_value").alias("freight"))
-        .join(orders, "order_id")
-    )
-    shipments = with_history(shipments, "seller_id", handling_delay, "seller_delay", 2)
+    """Per order with items: the history of its slowest seller, and how far its sellers are."""
+    pairs = tables["order_items"].select("order_id", "seller_id").distinct()
+    needed = ("order_id", "is_training", "handling", "customer_state", "customer_zip_code_prefix")
+    shipments = materialized(pairs.join(orders.select(*needed), "order_id"))
+    origins = tables["sellers"].withColumn("seller_state", label_key("seller_state"))
+    shipments = with_history(shipments, "seller_id", handling_delay, "seller_delay", prior_rows=2)
     shipments = shipments.join(origins, "seller_id", "left")
-    km = F.lit(None).cast("double")
+    features = {
+        "seller_delay": F.col("seller_delay"),
+        "crosses_states": F.col("seller_state") != F.col("customer_state"),
+    }
     if positions is not None:
-        shipments = with_position(with_position(shipments, positions, "seller"), positions, "customer")
-        km = great_circle_km(*map(F.col, ("seller_lat", "seller_lng", "customer_lat", "customer_lng")))
-    return shipments.groupBy("order_id").agg(
-        F.max("seller_delay").alias("seller_delay"),
-        F.max(F.col("seller_state") != F.col("customer_state")).alias("crosses_states"),
-        F.max(km).alias("distance_km"),
-        F.greatest(F.max("grams"), F.lit(0)).alias("grams"),
-        F.greatest(F.max("freight"), F.lit(0)).alias("freight"),
-    )
+        shipments = with_distance(shipments, positions)
+        features["distance_km"] = F.col("distance_km")
+    worst = [F.max(feature).alias(name) for name, feature in features.items()]
+    return shipments.groupBy("order_id").agg(*worst)
 
 
 def _lead_time_features() -> list[Column]:
-    return [
-        F.log1p("expected_days"),
-        *map(F.col, ("payment_delay", "seller_delay", "state_delay", "season_delay")),
-        F.col("crosses_states"),
-        F.log1p("grams"),
-        F.log1p("freight"),
-        F.isnull("freight"),
-    ]
+    causes = ("payment_delay", "seller_delay", "state_delay", "season_delay", "crosses_states")
+    return [F.log1p("expected_days"), *map(F.col, causes)]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.plans.buyers.retention import BUYER
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 
 def recommend(purchases: DataFrame, count: int = 3) -> DataFrame:
@@ -19,7 +19,7 @@ def recommend(purchases: DataFrame, count: int = 3) -> DataFrame:
     A buyer is offered what most often follows their favourite category, and after that what has
     the most buyers, always leaving out the categories that they know.
     """
-    discoveries = checkpointed(_discoveries(purchases))
+    discoveries = materialized(_discoveries(purchases))
     buyers = discoveries.groupBy(BUYER).agg(
         F.collect_list("category").alias("known"),
         F.min_by("category", F.struct(-F.col("items"), "moment")).alias("previous"),

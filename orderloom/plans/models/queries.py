@@ -15,7 +15,9 @@ from orderloom.sources.inputs import RawTables
 CUTOFF = date(2024, 7, 1)
 
 
-def late_delivery_risk_model(spark: SparkSession, data_dir: str, cutoff: date = CUTOFF) -> DataFrame:
+def late_delivery_risk_model(
+    spark: SparkSession, data_dir: str, cutoff: date = CUTOFF
+) -> DataFrame:
     """How likely each order from the cutoff on was to be late, beside whether it was."""
     raw = RawTables(spark, data_dir)
     return arrival.late_risk(delivered_orders(raw["orders"]), raw, cutoff)
@@ -40,8 +42,9 @@ def repeat_purchase_model(
     Learning stops a quarter before scoring starts, so that every outcome was known by then.
     """
     raw = RawTables(spark, data_dir)
-    delivered = delivered_orders(raw["orders"])
-    return repeat_purchase.repeat_probability(delivered, raw, learn_before, score_from, score_before)
+    return repeat_purchase.repeat_probability(
+        delivered_orders(raw["orders"]), raw, learn_before, score_from, score_before
+    )
 
 
 def next_category_recommendations(

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.labels import is_label, label_key
 from orderloom.functions.rules import flag
+from orderloom.model.spec import Layer
 from orderloom.operators.learning import fit_probability, training_means, with_history
 from orderloom.plans.bi.orders import with_buyer
 from orderloom.plans.bi.sales import gross_amount
 from orderloom.plans.buyers.retention import BUYER
-from orderloom.model.spec import Layer
 from orderloom.plans.models.arrival import DECIMALS
-from orderloom.sources.folders import checkpointed
+from orderloom.sources.folders import materialized
 
 _CATEGORY_PRIOR_BUYERS = 50
 
@@ -50,7 +50,7 @@ def repeat_probability(
     if score_from < learn_before:
         raise ValueError("buyers that were learned from cannot be scored")
     day = F.col("day")
-    firsts = checkpointed(
+    firsts = materialized(
         first_orders(delivered, tables["customers"])
         .where((day < learn_before) | ((day >= score_from) & (day < score_before)))
         .withColumn("is_training", day < learn_before)
@@ -59,7 +59,7 @@ def repeat_probability(
         F.max(is_label(F.col("payment_type"), "voucher")).alias("used_voucher"),
         F.max(F.col("payment_installments") > 1).alias("paid_in_instalments"),
     )
-    buyers = checkpointed(
+    buyers = materialized(
         firsts.join(_basket_features(firsts, tables), "order_id", "left").join(
             payments, "order_id", "left"
         )
@@ -80,11 +80,11 @@ def repeat_probability(
 
 def _basket_features(firsts: DataFrame, tables: Layer) -> DataFrame:
     """Per first order: its value, and how far its categories' return rates are above the usual."""
-    usual = training_means(firsts, rate=F.col("came_back"))["rate"]
+    usual = training_means(firsts, "came_back")["came_back"]
     categories = tables["products"].select(
         "product_id", label_key("product_category_name").alias("category")
     )
-    baskets = (
+    baskets = materialized(
         tables["order_items"]
         .join(categories, "product_id", "left")
         .groupBy("order_id", "category")
@@ -93,7 +93,7 @@ def _basket_features(firsts: DataFrame, tables: Layer) -> DataFrame:
             F.min("order_item_id").alias("place"),
             F.sum(gross_amount()).alias("gross_sales"),
         )
-        .join(firsts, "order_id")
+        .join(firsts.select("order_id", "is_training", "came_back"), "order_id")
     )
     deviation = F.col("came_back") - usual
     return (

@@ -11,10 +11,9 @@ from orderloom.functions.decimals import TOTAL, fraction, or_zero
 from orderloom.functions.labels import is_label
 from orderloom.functions.rules import breaks_any
 from orderloom.model.clean import CLEAN, ENTITIES, REVIEW_SCORE
+from orderloom.model.spec import Layer
 from orderloom.operators import constraints
 from orderloom.operators.tally import count_breaches, count_grid, stack
-from orderloom.model.spec import Layer
-from orderloom.plans.clean.gate import orphan_counts
 from orderloom.plans.quality.time_rules import (
     APPROVAL,
     DELIVERY,
@@ -70,13 +69,20 @@ def sanity_audit(raw: Layer, clean: Layer) -> DataFrame:
 def duplicate_key_counts(tables: Layer) -> DataFrame:
     """Per table, the keys that occur more than once."""
     return stack(
-        constraints.repeated_keys(tables[name], CLEAN[name]).agg(
-            F.lit(name).alias("tbl"), F.count("*").alias("duplicate_keys")
+        constraints.key_findings(tables, CLEAN[name]).select(
+            F.lit(name).alias("tbl"), F.col("violations").alias("duplicate_keys")
         )
         for name in ENTITIES
     )
 
 
+def orphan_counts(tables: Layer) -> DataFrame:
+    """The child rows without a parent, per foreign key."""
+    parents = sorted({key.parent for spec in CLEAN.values() for key in spec.foreign_keys})
+    findings = stack(constraints.key_findings(tables, CLEAN[n], CLEAN.values()) for n in parents)
+    return findings.where(~F.col("rule_name").startswith("PK_")).toDF("relation", "orphans")
+
+
 def null_key_counts(tables: Layer) -> DataFrame:
     """The nulls in each column of each primary and foreign key."""
 
@@ -100,14 +106,13 @@ def domain_violation_counts(tables: Layer, statuses: Sequence[str] = ORDER_STATU
 
 def foreign_key_status(tables: Layer) -> DataFrame:
     """Each foreign key with its orphans. It can be trusted when there are none."""
-    counts = orphan_counts(tables, ENTITIES).toDF("fk_name", "orphans")
-    return counts.withColumn("is_not_trusted", (F.col("orphans") > 0).cast("int"))
+    return orphan_counts(tables).withColumn("is_not_trusted", (F.col("orphans") > 0).cast("int"))
 
 
 def earlier_than_purchase(orders: DataFrame) -> DataFrame:
     """Orders with any event before the purchase; the time rules miss an early handover."""
-    events = {"early_approvals": APPROVAL, "early_handovers": HANDOVER, "early_deliveries": DELIVERY}
-    early = {name: F.col(event) < F.col(PURCHASE) for name, event in events.items()}
+    events = {"approvals": APPROVAL, "handovers": HANDOVER, "deliveries": DELIVERY}
+    early = {f"early_{name}": F.col(event) < F.col(PURCHASE) for name, event in events.items()}
     return orders.agg(
         F.count_if(breaks_any(early)).alias("flagged_orders"),
         *[F.count_if(condition).alias(name) for name, condition in early.items()],
@@ -161,17 +166,19 @@ def deep_audit(tables: Layer, statuses: Sequence[str] = ORDER_STATUSES) -> DataF
     orders = F.lit("orders")
     unbalanced = economic_consistency(tables["order_items"], tables["payments"])
     checks = {
-        "duplicate_keys": duplicate_key_counts(tables),
         "null_keys": stack(map(null_keys, ENTITIES)),
         "domain": domain_violation_counts(tables, statuses),
         "time_logic": earlier_than_purchase(tables["orders"]).select(orders, "flagged_orders"),
         "economic": unbalanced.agg(orders, F.count("*")),
-        "foreign_key": orphan_counts(tables, ENTITIES),
     }
-    report = stack(
-        found.select(F.lit(check), "*").toDF("check_name", "subject", "findings")
-        for check, found in checks.items()
+    findings = stack(constraints.key_findings(tables, CLEAN[n], CLEAN.values()) for n in ENTITIES)
+    keys = findings.select(
+        F.when(F.col("rule_name").startswith("PK_"), "duplicate_keys").otherwise("foreign_key"),
+        F.regexp_replace("rule_name", "^PK_", ""),
+        "violations",
     )
+    parts = [keys, *(found.select(F.lit(check), "*") for check, found in checks.items())]
+    report = stack(part.toDF("check_name", "subject", "findings") for part in parts)
     return report.withColumn("passed", F.col("findings") == 0)
 
 

@@ -35,7 +35,7 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The child rows without a parent, per foreign key."""
-    return gate.orphan_counts(RawTables(spark, data_dir), ENTITIES).toDF("relation", "orphans")
+    return audits.orphan_counts(RawTables(spark, data_dir))
 
 
 def duplicate_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:

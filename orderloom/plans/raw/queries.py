@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.model.raw import GEOLOCATION, ORDERS, PAYMENTS, RAW
+from orderloom.model.raw import GEOLOCATION, ORDERS, PAYMENTS
 from orderloom.model.spec import TableSpec
 from orderloom.operators.tally import stack
 from orderloom.plans.raw.layer import (
@@ -37,10 +37,10 @@ def raw_layer_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def reload(mode: str) -> DataFrame:
         report = load_raw_layer(deliveries, f"{root}/{mode}", "reload", stored, **{mode: True})
-        return report.withColumn("reset_mode", F.lit(mode))
+        counts = ("rows_before", "deleted", "inserted", "rows_after")
+        return report.select(F.lit(mode).alias("reset_mode"), "dataset", *counts)
 
-    reports = stack(run_each(spark, reload, ["reset_reviews", "reset_all"]))
-    return reports.select("reset_mode", "dataset", "rows_before", "deleted", "inserted", "rows_after")
+    return stack(run_each(spark, reload, ["reset_reviews", "reset_all"]))
 
 
 def orders_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ def width(text: str) -> str:
 
 
 def rounded(dividend: str, divisor: str, precision: int, scale: int) -> str:
-    """A quotient with halves rounded away from zero, in integers since DuckDB divides in doubles."""
+    """A quotient with halves rounded away from zero. DuckDB's `/` would go through doubles."""
     a, b = f"(({dividend}) * 100)::HUGEINT", f"nullif((({divisor}) * 100)::HUGEINT, 0)"
     units = f"sign({a}) * sign({b}) * ((2 * abs({a}) * {10**scale} + abs({b})) // (2 * abs({b})))"
     return f"try_cast(({units})::BIGINT * {10**-scale:.{scale}f} AS DECIMAL({precision},{scale}))"
@@ -63,7 +63,8 @@ def converted(text: str, dtype: str) -> str:
         is_time = f"regexp_full_match({text}, '{_TIME_FORM}') AND {text} NOT LIKE '0000%'"
         if dtype == DATE:
             return f"CASE WHEN {is_time} THEN try_cast(left({text}, 10) AS DATE) END"
-        time = f"date_trunc('second', try_cast(left({text}, 21) AS TIMESTAMP) + to_milliseconds(500))"
+        to_tenths = f"try_cast(left({text}, 21) AS TIMESTAMP)"
+        time = f"date_trunc('second', {to_tenths} + to_milliseconds(500))"
         return f"CASE WHEN {is_time} AND year({time}) <= 9999 THEN {time} END"
     form = r"[+-]?\d+([.,]\d+)?" if dtype in (MONEY, DOUBLE) else r"[+-]?\d+"
     number = f"try_cast(replace({text}, ',', '.') AS {dtype})"

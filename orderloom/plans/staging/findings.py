@@ -3,17 +3,18 @@
 Each report reads the archive once for all datasets.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.conversion import convert
 from orderloom.functions.csv_text import unquote
+from orderloom.functions.evaluation import computed_once
 from orderloom.functions.labels import label_key
 from orderloom.model.spec import STRING, Field, TableSpec
 from orderloom.operators.tally import stack
-from orderloom.sources.csv_records import by_dataset, data_only, field_text, split_records
+from orderloom.sources.csv_records import by_dataset, data_only, split_records
 
 EMPTY, CONVERTED, UNCONVERTIBLE = "empty", "converted", "unconvertible"
 
@@ -21,22 +22,33 @@ EMPTY, CONVERTED, UNCONVERTIBLE = "empty", "converted", "unconvertible"
 def conversion_losses(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """For every typed column, how many values convert and how many would silently become null."""
     outcome = F.col("outcome")
-    values = _field_outcomes(records, specs, _is_typed)
-    typed_columns = [[s.name, field.name] for s in specs for field in s.fields if _is_typed(field)]
+    counts = (
+        _field_outcomes(records, specs, _is_typed)
+        .withColumn("has_comma", F.col("text").contains(","))
+        .withColumn("lost_text", F.when(outcome == UNCONVERTIBLE, F.col("text")))
+        .groupBy("dataset", "column_name", "outcome", "has_comma", "lost_text")
+        .count()
+    )
+    typed_columns = [f"{s.name}.{f.name}" for s in specs for f in s.fields if _is_typed(f)]
     every_column = (
         records.sparkSession.range(0, 1, numPartitions=1)
-        .select(F.explode(F.lit(typed_columns)).alias("names"))
-        .select(F.get("names", 0).alias("dataset"), F.get("names", 1).alias("column_name"))
+        .select(F.explode(F.lit(typed_columns)).alias("name"))
+        .select(*[F.substring_index("name", ".", side) for side in (1, -1)])
+        .toDF("dataset", "column_name")
     )
+
+    def values_where(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("count")).otherwise(0))
+
     return (
-        stack([values, every_column])
+        stack([counts, every_column])
         .groupBy("dataset", "column_name")
         .agg(
-            F.count_if(outcome == EMPTY).alias("empty_values"),
-            F.count_if(outcome == CONVERTED).alias("converted_values"),
-            F.count_if(outcome == UNCONVERTIBLE).alias("lost_values"),
-            F.count_if((outcome == CONVERTED) & F.col("text").contains(",")).alias("comma_values"),
-            F.min(F.when(outcome == UNCONVERTIBLE, F.col("text"))).alias("smallest_lost"),
+            values_where(outcome == EMPTY).alias("empty_values"),
+            values_where(outcome == CONVERTED).alias("converted_values"),
+            values_where(outcome == UNCONVERTIBLE).alias("lost_values"),
+            values_where((outcome == CONVERTED) & F.col("has_comma")).alias("comma_values"),
+            F.min("lost_text").alias("smallest_lost"),
         )
     )
 
@@ -53,18 +65,21 @@ def missing_required_values(records: DataFrame, specs: Sequence[TableSpec]) -> D
 def repeated_delivered_keys(records: DataFrame, specs: Sequence[TableSpec]) -> DataFrame:
     """Keys that occur in several records, compared after conversion."""
     keyed = [spec for spec in specs if spec.key]
-    keys = data_only(split_records(records, keyed)).select(
-        "dataset",
-        "record_id",
-        by_dataset(keyed, lambda spec: _key_text(spec, fold_labels=False)).alias("key_value"),
-        by_dataset(keyed, lambda spec: _key_text(spec, fold_labels=True)).alias("identity"),
-    )
+    keys = data_only(split_records(records, keyed)).withColumn("key_value", F.lit(""))
+    for part in range(max(len(spec.key) for spec in keyed)):
+        keys = _with_key_part(keys, [spec for spec in keyed if part < len(spec.key)], part)
+    is_label = by_dataset(keyed, lambda spec: all(spec.field(name).label for name in spec.key))
+    identity = F.when(is_label, label_key("key_value")).otherwise(F.col("key_value"))
     return (
-        keys.groupBy("dataset", "identity")
+        keys.where(F.isnotnull("key_value"))
+        .groupBy("dataset", "key_value")
+        .agg(F.count("*").alias("occurrences"), F.min("record_id").alias("first_record_id"))
+        .where(is_label | (F.col("occurrences") > 1))
+        .groupBy("dataset", identity.alias("identity"))
         .agg(
             F.min("key_value").alias("key_value"),
-            F.count("key_value").alias("occurrences"),
-            F.min("record_id").alias("first_record_id"),
+            F.sum("occurrences").alias("occurrences"),
+            F.min("first_record_id").alias("first_record_id"),
         )
         .where("occurrences > 1")
         .drop("identity")
@@ -75,13 +90,25 @@ def _is_typed(field: Field) -> bool:
     return field.dtype != STRING
 
 
-def _key_text(spec: TableSpec, fold_labels: bool) -> Column:
-    """The converted key fields joined by '|'; null if any is empty or unconvertible."""
-    parts = []
-    for field in map(spec.field, spec.key):
-        value = convert(field_text(spec, field.name), field.dtype).cast(STRING)
-        parts += [F.lit("|"), label_key(value) if fold_labels and field.label else value]
-    return F.concat(*parts[1:])
+def _by_type(fields: Iterable[Field], result: Callable[[Column], Column]) -> Column:
+    """`result` of the row's `text`, converted to the row's `dtype`, which is one of the fields'."""
+    dtypes = sorted({field.dtype for field in fields})
+    cases = [F.when(F.col("dtype") == t, result(convert(F.col("text"), t))) for t in dtypes]
+    return F.coalesce(*cases)
+
+
+def _with_key_part(keys: DataFrame, specs: Sequence[TableSpec], part: int) -> DataFrame:
+    """Append one converted key field to `key_value`, which becomes null if that is missing."""
+    fields = {spec.name: spec.field(spec.key[part]) for spec in specs}
+    position = by_dataset(specs, lambda spec: spec.fields.index(fields[spec.name]))
+    value = _by_type(fields.values(), lambda converted: converted.cast(STRING))
+    longer = F.concat("key_value", F.lit("|" if part else ""), value)
+    key_value = F.when(F.isnull("dtype"), F.col("key_value")).otherwise(longer)
+    return (
+        keys.withColumn("dtype", by_dataset(specs, lambda spec: fields[spec.name].dtype))
+        .withColumn("text", computed_once(unquote(F.get("fields", position))))
+        .withColumn("key_value", computed_once(key_value))
+    )
 
 
 def _field_outcomes(
@@ -103,15 +130,11 @@ def _field_outcomes(
         )
 
     specs = [spec for spec in specs if any(map(wanted, spec.fields))]
-    text = F.col("text")
-    outcome = F.when(text.isNull(), EMPTY)
-    for dtype in sorted({field.dtype for spec in specs for field in filter(wanted, spec.fields)}):
-        converts = (F.col("dtype") == dtype) & convert(text, dtype).isNotNull()
-        outcome = outcome.when(converts, CONVERTED)
+    converts = _by_type((f for spec in specs for f in spec.fields if wanted(f)), F.isnotnull)
+    outcome = F.when(F.isnull("text"), EMPTY).when(converts, CONVERTED).otherwise(UNCONVERTIBLE)
     return (
         data_only(split_records(records, specs))
         .select("record_id", "dataset", "fields", F.inline(by_dataset(specs, described_fields)))
-        .withColumn("text", unquote(F.get("fields", F.col("position"))))
-        .withColumn("outcome", outcome.otherwise(UNCONVERTIBLE))
-        .select("record_id", "dataset", "column_name", "text", "outcome")
+        .withColumn("text", computed_once(unquote(F.get("fields", F.col("position")))))
+        .select("record_id", "dataset", "column_name", "text", outcome.alias("outcome"))
     )

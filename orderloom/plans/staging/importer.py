@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.model.raw import RAW
@@ -25,10 +25,11 @@ def import_dataset(deliveries: Deliveries, spec: TableSpec, root: str, tag: str)
     return table.replace(records, tag)
 
 
-def import_all(
-    spark: SparkSession, deliveries: Deliveries, root: str, tag: str
-) -> dict[str, DataFrame]:
-    written = run_each(spark, lambda spec: import_dataset(deliveries, spec, root, tag), RAW.values())
+def import_all(deliveries: Deliveries, root: str, tag: str) -> dict[str, DataFrame]:
+    """Replace all nine staging tables, side by side."""
+    written = run_each(
+        deliveries.spark, lambda spec: import_dataset(deliveries, spec, root, tag), RAW.values()
+    )
     return dict(zip(RAW, written, strict=True))
 
 

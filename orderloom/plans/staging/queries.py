@@ -17,7 +17,7 @@ def staging_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
     """Import all nine datasets from CSV files as text, and report what was staged or set aside."""
     root = new_run_folder(spark, "staging")
     deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries")
-    return importer.import_report(importer.import_all(spark, deliveries, root, "import"))
+    return importer.import_report(importer.import_all(deliveries, root, "import"))
 
 
 def reviews_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:

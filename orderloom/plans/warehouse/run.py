@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.decimals import total
+from orderloom.model.spec import Layer
 from orderloom.operators.tally import row_counts, side_by_side, stack
 from orderloom.plans.bi.dashboards import publish_dashboards
-from orderloom.model.spec import Layer
 from orderloom.plans.clean.layer import CleanLayer, ConstraintError
 from orderloom.plans.quality import audits, verification
 from orderloom.plans.quality.views import quality_views
@@ -27,10 +27,11 @@ class Warehouse:
         self.spark = spark
         self.root = root
         self.view_prefix = view_prefix
+        self.raw_root = f"{root}/raw"
         self.clean_layer = CleanLayer(spark, f"{root}/clean")
 
     def raw_tables(self) -> dict[str, DataFrame]:
-        return read_raw_layer(self.spark, f"{self.root}/raw")
+        return read_raw_layer(self.spark, self.raw_root)
 
     def run(
         self,
@@ -47,7 +48,7 @@ class Warehouse:
         `run_id`, so running the same id again skips what is done and finishes the rest. With
         `strict`, a raw row that breaks a constraint fails the run instead of being quarantined.
         """
-        loaded = load_raw_layer(deliveries, f"{self.root}/raw", run_id, stored, reset_all, reset_reviews)
+        loaded = load_raw_layer(deliveries, self.raw_root, run_id, stored, reset_all, reset_reviews)
         self._keep({"raw_load": loaded}, run_id)
         raw = self.raw_tables()
         clean = self._rebuild_clean(raw, run_id, strict)

@@ -26,9 +26,11 @@ from orderloom.sources.tables import no_rows
 # A file whose records span lines is read by one task, so landed files are kept this short.
 MAX_RECORDS_PER_FILE = 500_000
 
-# RFC 4180. Naming the line separator stops the reader from rewriting CRLF inside quoted text.
+# RFC 4180. Left to its defaults, the reader would take a backslash or a NUL in quoted text for an
+# escape, and would rewrite CRLF there.
 _OPTIONS = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
     "mode": "PERMISSIVE",
     "columnNameOfCorruptRecord": "_unparsed",
@@ -75,21 +77,25 @@ class Deliveries(ABC):
     def read(self, spec: TableSpec) -> DataFrame:
         """All records of a dataset; none if nothing was delivered for it."""
         if is_folder(self.spark, self.folder(spec)):
-            return self._classify(self.spark.read.load(self.folder(spec), **self._source(spec)), spec)
-        if not is_folder(self.spark, self.path):
-            raise FileNotFoundError(f"no folder of deliveries at {self.path}")
+            rows = self.spark.read.load(self.folder(spec), **self._source(spec))
+            return self._classify(rows, spec)
+        self._require_root()
         lineage = "record_id bigint, arrived_at timestamp_ntz, file_name string"
         schema = f"{lineage}, kind string, malformed_text string, {spec.text_schema}"
         return no_rows(self.spark, StructType.fromDDL(schema))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The records of a dataset as its files arrive, oldest file first."""
-        rows = self.spark.readStream.load(
-            self.folder(spec),
-            **self._source(spec),
-            **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}),
-        )
-        return self._classify(rows, spec)
+        """The records of a dataset as its files arrive, oldest first. Makes its folder if needed."""
+        self._require_root()
+        make_folder(self.spark, self.folder(spec))
+        reader = self.spark.readStream
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        return self._classify(reader.load(self.folder(spec), **self._source(spec)), spec)
+
+    def _require_root(self) -> None:
+        if not is_folder(self.spark, self.path):
+            raise FileNotFoundError(f"no folder of deliveries at {self.path}")
 
     def _source(self, spec: TableSpec) -> dict[str, str | bool]:
         names = [*self.leading_fields, *placeholder_names(spec), "_unparsed"]
@@ -114,8 +120,8 @@ class Deliveries(ABC):
 class PlainDeliveries(Deliveries):
     """Files as a supplier sends them, in `<path>/<dataset>/`, with LF or CRLF line ends.
 
-    A file arrived when it was last modified. `record_id` grows with that time; among files of
-    the same second it comes from the record's content, so that reruns choose the same rows.
+    A file arrived when it was last modified (in UTC). `record_id` grows with that time; within
+    one second it comes from the record's content, so that reruns choose the same rows.
     """
 
     def folder(self, spec: TableSpec) -> str:
@@ -123,13 +129,14 @@ class PlainDeliveries(Deliveries):
 
     def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
         second = F.unix_seconds("_metadata.file_modification_time")
+        epoch = F.lit("1970-01-01").cast("timestamp_ntz")
         content = F.xxhash64(*[F.coalesce(name, F.lit("")) for name in spec.columns])
         last = F.regexp_replace(spec.columns[-1], r"\r\z", "")
         is_blank_line = F.coalesce(F.col("_unparsed").rlike(r"^\r?\z"), F.lit(False))
         return rows.where(~is_blank_line).withColumns(
             {
                 "record_id": F.shiftleft(second, 31) + F.pmod(content, F.lit(1 << 31)),
-                "arrived_at": F.timestamp_add("second", second, F.expr("timestamp_ntz'1970-01-01'")),
+                "arrived_at": F.timestamp_add("second", second, epoch),
                 "file_name": F.col("_metadata.file_name"),
                 "malformed_text": F.col("_unparsed"),
                 spec.columns[-1]: F.when(last != "", last),
@@ -152,7 +159,6 @@ class LandedDeliveries(Deliveries):
 
     def land(self, records: DataFrame, specs: Iterable[TableSpec]) -> "LandedDeliveries":
         """Add the records of the given datasets as new files. Nothing is shuffled."""
-        specs = list(specs)
         text = F.col("record_text")
         body = F.when(is_well_quoted(text), F.concat(F.lit(","), text)).otherwise(quote(text))
         line = F.concat_ws(",", "record_id", "arrived_at", quote(F.col("file_name")), body)
@@ -164,8 +170,6 @@ class LandedDeliveries(Deliveries):
             .partitionBy("dataset")
             .text(self.path)
         )
-        for spec in specs:
-            make_folder(self.spark, self.folder(spec))
         return self
 
     def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:

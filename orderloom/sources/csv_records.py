@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.csv_text import is_header, split_record, unquote
+from orderloom.functions.evaluation import computed_once
 from orderloom.model.spec import TableSpec
 
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
@@ -37,11 +38,9 @@ def split_records(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
         .when(F.array_size("fields") == field_count, DATA)
         .otherwise(MALFORMED)
     )
-    # Behind a generator the split runs once; in a projection every later filter would repeat it.
-    fields = F.explode(F.array(split_record(F.col("record_text"))))
     return (
         records.where(F.col("dataset").isin([spec.name for spec in specs]))
-        .withColumn("fields", fields)
+        .withColumn("fields", computed_once(split_record(F.col("record_text"))))
         .withColumn("kind", kind)
     )
 

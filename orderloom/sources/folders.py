@@ -28,10 +28,16 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return folder
 
 
-def checkpointed(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into the shared folder, where they outlive any executor."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def materialized(rows: DataFrame) -> DataFrame:
+    """The rows, computed once into the shared folder, where they outlive any executor.
+
+    Unlike a checkpoint, Parquet lets each later step read only its own columns, and tells the
+    planner the true size: a join broadcasts these rows if they are small and shuffles otherwise.
+    """
+    spark = rows.sparkSession
+    folder = new_run_folder(spark, "step")
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:

@@ -113,7 +113,7 @@ class Table:
         if len(upserts) > 1:
             number = F.regexp_extract("_metadata.file_path", _CHANGE_NUMBER_IN_PATH, 1)
             newer = keep_best(newer.withColumn("_change", number), self.key, ["_change"])
-        return newer.drop("_change").unionByName(untouched)
+        return newer.select(self.schema.names).unionByName(untouched)
 
     def rows_of(self, changes: Sequence[Change]) -> DataFrame:
         """The rows that the given changes wrote."""

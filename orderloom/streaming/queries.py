@@ -22,7 +22,8 @@ def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews after streaming in the staged exports, with the export that each came from."""
     root = new_run_folder(spark, "stream-reviews")
-    reviews = RawTable(spark, root, REVIEWS).create_if_missing(RawTables(spark, data_dir)["reviews"])
+    reviews = RawTable(spark, root, REVIEWS)
+    reviews.create_if_missing(RawTables(spark, data_dir)["reviews"])
     exports = stream_staging(spark, data_dir, REVIEWS)
     wait_for(ingest.keep_latest_reviews(exports, reviews, f"{root}/checkpoint"))
     return reviews.table.read().select(*REVIEWS.columns, "source_row_id")
@@ -32,7 +33,8 @@ def stream_time_logic_quarantine(spark: SparkSession, data_dir: str) -> DataFram
     """The route that each staged order took, and the time rules that quarantined it."""
     root = new_run_folder(spark, "stream-routes")
     wait_for(ingest.route_orders(stream_staging(spark, data_dir, ORDERS), root))
-    return ingest.routed_orders(spark, root).select("row_id", "order_id", "route", "violation_codes")
+    routed = ingest.routed_orders(spark, root)
+    return routed.select("row_id", "order_id", "route", "violation_codes")
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,9 @@ class LiveDailySales:
         amounts = ", ".join(f"{name} decimal(28,2)" for name in AMOUNTS)
         self.order_log = Table(spark, f"{root}/order_log", f"order_id string, {amounts}")
 
-    def start(self, items: DataFrame, orders: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(
+        self, items: DataFrame, orders: DataFrame, interval: str | None = None
+    ) -> StreamingQuery:
         purchase_date = F.to_date("purchase_ts").alias("purchase_date")
         dates = delivered_orders(orders).select("order_id", purchase_date)
 
@@ -38,7 +40,8 @@ class LiveDailySales:
             sales = (
                 sold.join(dates, "order_id")
                 .join(counted, "order_id", "left")
-                .select("purchase_date", flag(F.isnull("count")).alias("delivered_orders"), *AMOUNTS)
+                .withColumn("delivered_orders", flag(F.isnull("count")))
+                .select("purchase_date", "delivered_orders", *AMOUNTS)
             )
             self.days.add(sales, tag)
 

@@ -3,6 +3,8 @@ import os
 import pytest
 
 from orderloom.session import build_session
+from tests.awkward_data import awkward_tables
+from tests.support import write_data_folder
 
 
 @pytest.fixture(scope="session")
@@ -23,3 +25,24 @@ def spark():
 def data_root():
     """The folder that holds the sample data at each scale."""
     return os.environ["TEST_DATA_DIR"]
+
+
+@pytest.fixture(scope="session")
+def sample_dir(data_root):
+    return f"{data_root}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("awkward"), awkward_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(spark, tmp_path_factory):
+    return write_data_folder(tmp_path_factory.mktemp("empty"), {})
+
+
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+def data_dir(request):
+    """Each of the three data folders in turn."""
+    return request.getfixturevalue(f"{request.param}_dir")

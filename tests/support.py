@@ -1,18 +1,34 @@
 """Building small inputs and comparing results."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
+from datetime import date, datetime
+from decimal import Decimal
+from itertools import zip_longest
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderloom.model.raw import RAW
+from orderloom.model.raw import ORDERS, RAW, REVIEWS
+from orderloom.model.spec import DATE, MONEY, TIME, TableSpec
+from orderloom.sources.inputs import CSV_RECORDS_SCHEMA, staging_schema
+from orderloom.sources.tables import Change, History
 
-TABLES = (*(f"raw_{name}" for name in RAW), "staging_orders", "staging_reviews", "csv_records")
+TABLES = {
+    **{f"raw_{name}": spec.schema for name, spec in RAW.items()},
+    "staging_orders": staging_schema(ORDERS),
+    "staging_reviews": staging_schema(REVIEWS),
+    "csv_records": CSV_RECORDS_SCHEMA,
+}
 
 
 def arrow_table(schema: str, values: Iterable[Sequence]) -> pa.Table:
@@ -25,8 +41,62 @@ def frame(spark: SparkSession, schema: str, values: Iterable[Sequence]) -> DataF
     return spark.createDataFrame(arrow_table(schema, values), schema)
 
 
+def row(spec: TableSpec, *values: object) -> tuple:
+    """A row of a table from its leading values; times, dates and money may be given as text."""
+    parsers = {TIME: datetime.fromisoformat, DATE: date.fromisoformat, MONEY: Decimal}
+    return tuple(
+        parsers[field.dtype](value) if isinstance(value, str) and field.dtype in parsers else value
+        for field, value in zip_longest(spec.fields, values)
+    )
+
+
+def table(spark: SparkSession, spec: TableSpec, *values: Sequence) -> DataFrame:
+    return frame(spark, spec.schema, [row(spec, *leading) for leading in values])
+
+
+def evaluated(spark: SparkSession, expression: Callable[[Column], Column], texts: Iterable) -> list:
+    """The expression's value for each text, in order."""
+    values = frame(spark, "text string", [(text,) for text in texts])
+    return [value for (value,) in values.select(expression(F.col("text"))).collect()]
+
+
+def write_files(folder: Path, files: Mapping[str, str]) -> str:
+    for name, text in files.items():
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_bytes(text.encode())
+    return str(folder)
+
+
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stopping_at(table_name: str, after_publishing: bool = False) -> Iterator[None]:
+    """Expect the block to stop when a change of the named table is written but not published."""
+    publish = History.publish
+
+    def stop(history: History, change: Change) -> None:
+        is_target = history.path.endswith(table_name) and change.tag != "created"
+        if after_publishing or not is_target:
+            publish(history, change)
+        if is_target:
+            raise Stopped("stopped on purpose")
+
+    with patch.object(History, "publish", stop), pytest.raises(Exception, match="on purpose"):
+        yield
+
+
+def write_data_folder(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
+    """A data folder with the given rows; the other tables are empty."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(schema, tables.get(name, [])), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def in_order(values: Iterable[Sequence]) -> list[tuple]:
-    """Rows sorted with nulls first. Doubles decide last, since they may differ in their last bits."""
+    """Rows sorted with nulls first. Doubles decide last, as their last bits may differ."""
 
     def sort_key(row: tuple) -> tuple:
         exact = [(v is not None, None if isinstance(v, float) else v) for v in row]
@@ -52,9 +122,18 @@ def _same(ours: object, theirs: object) -> bool:
     return type(ours) is type(theirs) and ours == theirs
 
 
-def duck(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with the data folder's tables as views."""
-    connection = duckdb.connect()
-    for table in TABLES:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{data_dir}/{table}.parquet'")
-    return connection
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
+    """The columns and rows of a statement in DuckDB, with the data folder's tables as views."""
+    with duckdb.connect() as connection:
+        for name in TABLES:
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+        result = connection.execute(statement)
+        return [column[0] for column in result.description], result.fetchall()
+
+
+def sql_rows(data_dir: str, statement: str) -> list[tuple]:
+    return run_sql(data_dir, statement)[1]

@@ -1,30 +1,46 @@
 """Every query whose result SQL can state, against that statement run in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 from importlib.util import find_spec
 
 import pytest
 
 from orderloom.catalog import all_queries
-from tests.support import assert_same_rows, duck
+from tests.support import assert_same_rows, physical_plan, run_sql
 
 QUERIES = all_queries()
 
+DOES_NOT_SCALE = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython")
+
 
 def statement(name):
     module = QUERIES[name].__module__.removesuffix("queries") + "sql"
     return getattr(import_module(module), name.upper(), None) if find_spec(module) else None
 
 
-@pytest.fixture(scope="module", params=["sf0.01", "odd"])
-def data_dir(request, data_root):
-    return f"{data_root}/{request.param}"
+STATED = list(filter(statement, QUERIES))
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, data_dir):
+    """The selected queries, run a few at a time: on small data each leaves most cores idle."""
+
+    def run(name):
+        result = QUERIES[name](spark.newSession(), data_dir)
+        return result.columns, result.collect(), physical_plan(result)
+
+    selected = [item for item in request.session.items if item.module is request.module]
+    names = dict.fromkeys(item.callspec.params["name"] for item in selected)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {name: pool.submit(run, name) for name in names}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", list(filter(statement, QUERIES)))
-def test_query_matches_its_statement(spark, data_dir, name):
-    result = QUERIES[name](spark, data_dir)
-    connection = duck(data_dir)
-    expected = connection.sql(statement(name))
-    assert result.columns == expected.columns
-    assert_same_rows(result.collect(), expected.fetchall())
+@pytest.mark.parametrize("name", STATED)
+def test_query_matches_its_statement(results, data_dir, name):
+    columns, rows, plan = results[name].result()
+    expected_columns, expected_rows = run_sql(data_dir, statement(name))
+    assert columns == expected_columns
+    assert_same_rows(rows, expected_rows)
+    assert not [operator for operator in DOES_NOT_SCALE if operator in plan]
