@@ -12,9 +12,9 @@ def lookup(
     """Join many `rows` to a `summary` with one row per key. A null key matches a null key.
 
     Adaptive execution broadcasts a summary that it has measured to be small, and otherwise splits
-    hot keys over many tasks. It can only split a join whose sides both come straight from a
-    shuffle, which an equi-join to a fresh aggregate does not: that reuses the aggregate's
-    partitions. Null-safe keys hash differently, so here the summary gets its own shuffle.
+    hot keys over many tasks. But it leaves a join whole if that shares its partitions with an
+    aggregation on the same key just before or after it. Null-safe keys hash differently from
+    plain ones, so this join never does.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -33,6 +33,11 @@ def retention_nudge_schedule(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.nudge_schedule(valid_orders(raw["orders"]), raw["customers"])
 
 
+def nudge_conversion_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each step of the post-delivery journey is followed by a purchase, by month."""
+    return retention.nudge_conversion_rates(retention_nudge_schedule(spark, data_dir))
+
+
 def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each category, the categories that its buyers went on to buy, ranked."""
     raw = RawTables(spark, data_dir)

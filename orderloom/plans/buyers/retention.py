@@ -107,3 +107,13 @@ def nudge_schedule(
         .withColumn("converted", F.coalesce(wait < conversion_days, F.lit(False)))
         .select("order_id", "offset_days", BUYER, "send_date", "converted")
     )
+
+
+def nudge_conversion_rates(schedule: DataFrame) -> DataFrame:
+    """Per month of sending and step of the journey, the messages and the share that converted."""
+    messages, conversions = F.count("*"), F.count_if("converted")
+    return schedule.groupBy(month_start("send_date").alias("send_month"), "offset_days").agg(
+        messages.alias("messages"),
+        conversions.alias("conversions"),
+        percent(conversions, messages).alias("conversion_rate_pct"),
+    )

@@ -41,6 +41,12 @@ RETENTION_NUDGE_SCHEDULE = f"""
         coalesce(next_date <= send_date + 6, false) AS converted
     FROM kept WHERE next_date IS NULL OR next_date >= send_date"""
 
+NUDGE_CONVERSION_RATES = f"""
+    SELECT date_trunc('month', send_date)::DATE AS send_month, offset_days, count(*) AS messages,
+        {count_where("converted")} AS conversions,
+        {percent("conversions", "messages")} AS conversion_rate_pct
+    FROM ({RETENTION_NUDGE_SCHEDULE}) GROUP BY 1, 2"""
+
 CATEGORY_CROSS_SELL = f"""
     WITH purchases AS ({CATEGORY_PURCHASES}),
     moves AS (

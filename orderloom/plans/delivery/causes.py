@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.functions.calendar import seconds_between
+from orderloom.functions.calendar import seconds_between, week_start
 from orderloom.functions.decimals import total
 from orderloom.operators.joins import lookup
 from orderloom.operators.quantiles import histogram, percentile_of_days, wide_percentile
@@ -52,6 +52,22 @@ def root_causes(delivered: DataFrame, customers: DataFrame, points: DataFrame) -
     )
 
 
+def review_queue(extremes: DataFrame, causes: DataFrame, due_days: int = 7) -> DataFrame:
+    """The extreme late orders as cases to close: each with its cause and a date to be done by.
+
+    A case comes up on the Monday after the delivery, in `review_date`.
+    """
+    review_date = F.date_add(week_start("actual_delivery_date"), 7)
+    return extremes.join(causes, "order_id").select(
+        "order_id",
+        "lead_time_days",
+        "threshold",
+        "root_cause",
+        review_date.alias("review_date"),
+        F.date_add(review_date, due_days).alias("due_date"),
+    )
+
+
 def _worst_stage() -> Column:
     return F.greatest(
         *[

@@ -87,7 +87,7 @@ def extreme_late_orders(delivered: DataFrame, percentile: int = 95) -> DataFrame
         orders.where("late_flag = 1")
         .join(F.broadcast(thresholds), "week_start")
         .where("lead_time_days >= threshold")
-        .select("week_start", "order_id", "lead_time_days", "threshold")
+        .select("week_start", "order_id", "lead_time_days", "threshold", "actual_delivery_date")
     )
 
 

@@ -60,7 +60,8 @@ def state_weekly_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extreme_late_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's late orders at or above that week's 95th percentile of lead time."""
-    return lateness.extreme_late_orders(delivered_orders(RawTables(spark, data_dir)["orders"]))
+    delivered = delivered_orders(RawTables(spark, data_dir)["orders"])
+    return lateness.extreme_late_orders(delivered).drop("actual_delivery_date")
 
 
 def review_score_by_lateness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -75,6 +76,16 @@ def late_order_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
     return causes.root_causes(delivered_orders(raw["orders"]), raw["customers"], raw["geolocation"])
 
 
+def extreme_late_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weekly review's cases: each extreme late order with its cause and a due date."""
+    raw = RawTables(spark, data_dir)
+    delivered = delivered_orders(raw["orders"])
+    return causes.review_queue(
+        lateness.extreme_late_orders(delivered),
+        causes.root_causes(delivered, raw["customers"], raw["geolocation"]),
+    )
+
+
 def seller_delivery_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, missed deadlines, late deliveries and the 90th percentile of lead time per seller."""
     raw = RawTables(spark, data_dir)

@@ -119,6 +119,14 @@ LATE_ORDER_ROOT_CAUSE = f"""
         ON prefix = customer_zip_code_prefix
     WHERE late_flag = 1"""
 
+EXTREME_LATE_REVIEW_QUEUE = f"""
+    SELECT order_id, lead_time_days, threshold, root_cause,
+        order_delivered_customer_date::DATE + (8 - isodow(order_delivered_customer_date))::INT
+            AS review_date,
+        review_date + 7 AS due_date
+    FROM ({EXTREME_LATE_ORDERS}) JOIN ({LATE_ORDER_ROOT_CAUSE}) USING (order_id)
+    JOIN raw_orders USING (order_id)"""
+
 SELLER_DELIVERY_SCORECARD = f"""
     SELECT seller_id, sum(items)::BIGINT AS item_count, sum(gross) AS gross_sales,
         count(*) AS delivered_orders, {count_where("late_flag = 1")} AS late_orders,

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.decimals import fraction
 from orderloom.model.spec import Layer
+from orderloom.operators.joins import lookup
 from orderloom.plans.quality.time_rules import (
     TIME_RULES,
     broken_time_rules,
@@ -48,7 +49,7 @@ def valid_orders(orders: DataFrame) -> DataFrame:
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     """The items, payments or other rows that belong to one of `orders`."""
-    return rows.join(orders.select("order_id"), "order_id", "left_semi").select(rows.columns)
+    return lookup(rows, orders.select("order_id"), ["order_id"], "left_semi")
 
 
 def orders_repaired(orders: DataFrame) -> DataFrame:

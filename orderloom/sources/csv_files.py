@@ -85,7 +85,7 @@ class Deliveries(ABC):
         return no_rows(self.spark, StructType.fromDDL(schema))
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """The records of a dataset as its files arrive, oldest first. Makes its folder if needed."""
+        """A dataset's records as its files arrive, oldest first. Makes its folder if needed."""
         self._require_root()
         make_folder(self.spark, self.folder(spec))
         reader = self.spark.readStream

@@ -40,7 +40,9 @@ def test_sound_rows_are_published_with_declared_schemas_and_row_counts(spark, la
 
 def test_any_violation_keeps_the_previous_layer(spark, layer):
     published = layer.current().folder
-    raw = stored_tables(spark, sellers=[("s1",)], products=[("p2", "x" * 101)], reviews=[("r", "o1", 6)])
+    raw = stored_tables(
+        spark, sellers=[("s1",)], products=[("p2", "x" * 101)], reviews=[("r2", "o1", 6)]
+    )
     report = layer.rebuild_strict(raw, "dirty")
     assert rows(report.where("violations > 0 or published")) == [
         ("CK_review_score", 1, False),

@@ -4,8 +4,6 @@ import math
 from collections import defaultdict
 from datetime import timedelta
 
-from pyspark.sql import functions as F
-
 from orderloom.model.raw import RAW
 from orderloom.model.spec import STRING
 from orderloom.plans.buyers.queries import approx_distinct_buyers
@@ -22,7 +20,7 @@ def assert_close_count(estimate, exact):
 
 
 def test_snapshot_of_every_raw_column(spark, data_dir):
-    found = {(tbl, name): rest for tbl, name, *rest in raw_layer_snapshot(spark, data_dir).collect()}
+    found = {(tbl, name): rest for tbl, name, *rest in rows(raw_layer_snapshot(spark, data_dir))}
     for table, spec in RAW.items():
         stored = sql_rows(data_dir, f"SELECT * FROM raw_{table}")
         for position, field in enumerate(spec.fields):
@@ -36,8 +34,8 @@ def test_snapshot_of_every_raw_column(spark, data_dir):
 
 def test_snapshots_show_what_changed_between_runs(spark, tmp_path):
     snapshots, many = Snapshots(spark, str(tmp_path)), spark.range(500_000)
-    snapshots.take({"t": many.withColumns({"old": F.lit(1), "name": F.lit("a")})}, "monday")
-    latest = snapshots.take({"t": many.withColumns({"new": F.lit(1), "name": F.lit("ab")})}, "friday")
+    snapshots.take({"t": many.selectExpr("id", "1 as old", "'a' as name")}, "monday")
+    latest = snapshots.take({"t": many.selectExpr("id", "1 as new", "'ab' as name")}, "friday")
     changes = dict(rows(snapshots.compare("monday", "friday"), "column_name", "change"))
     assert changes == {"id": "same", "name": "changed", "old": "dropped", "new": "added"}
     assert_close_count(dict(rows(latest, "column_name", "approx_distinct"))["id"], 500_000)
@@ -45,7 +43,7 @@ def test_snapshots_show_what_changed_between_runs(spark, tmp_path):
 
 def test_drift_shows_the_rows_that_the_load_adds(spark, awkward_dir):
     drift = raw_layer_drift(spark, awkward_dir)
-    loaded = sql_rows(awkward_dir, f"SELECT dataset, rows_before, rows_after FROM ({RAW_LAYER_LOAD})")
+    loaded = [(name, old, new) for name, old, *_, new in sql_rows(awkward_dir, RAW_LAYER_LOAD)]
     assert set(rows(drift, "tbl", "row_count_before", "row_count_after")) == set(loaded)
 
 

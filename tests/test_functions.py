@@ -74,7 +74,8 @@ def test_is_label_folds_both_sides(spark):
 def test_unknown_replaces_blanks_only_when_asked(spark):
     labels = [None, "", " ", "toys"]
     assert evaluated(spark, or_unknown, labels) == ["unknown", "", " ", "toys"]
-    assert evaluated(spark, lambda text: or_unknown(text, True), labels) == ["unknown"] * 3 + ["toys"]
+    with_blanks = evaluated(spark, lambda text: or_unknown(text, blank_as_unknown=True), labels)
+    assert with_blanks == ["unknown", "unknown", "unknown", "toys"]
 
 
 def test_ratio_rounds_the_exact_quotient_half_away_from_zero(spark):

@@ -58,8 +58,9 @@ def test_a_stopped_load_resumes_and_a_second_load_inserts_nothing(spark, deliver
     ((reason, text),) = rows(orders.rejected(), "reject_reason", "source_text")
     assert reason == "missing:order_purchase_timestamp" and '"soon"' in text
 
-    again = rows(load_raw_layer(deliveries, root, "again", stored), "dataset", "inserted", "rows_after")
-    assert again == [(counts[0], 0, counts[-1]) for counts in FIRST_LOAD]
+    again = load_raw_layer(deliveries, root, "again", stored)
+    unchanged = [(dataset, 0, size) for dataset, *_, size in FIRST_LOAD]
+    assert rows(again, "dataset", "inserted", "rows_after") == unchanged
 
 
 def test_a_reset_replaces_only_its_tables_and_only_when_it_succeeds(spark, deliveries, tmp_path):
@@ -94,15 +95,17 @@ def test_merging_exports_backwards_or_twice_never_rolls_an_order_back(spark, awk
     orders = RawTable(spark, str(tmp_path), ORDERS)
     orders.create_if_missing(RawTables(spark, awkward_dir)["orders"])
     for n, part in enumerate(["row_id >= 300", "row_id < 300", "true"]):
-        done = orders.upsert(screen_exports(staged.where(part), ORDERS), f"p{n}", [order_progress()])
+        batch = screen_exports(staged.where(part), ORDERS)
+        done = orders.upsert(batch, f"part{n}", [order_progress()])
     assert rows(done.written) == []
     expected = sql_rows(awkward_dir, ORDERS_UPSERT_LATEST)
     assert_same_rows(rows(orders.read()), [merged[:-1] for merged in expected])
 
 
 def test_stored_sales_catch_up_once_and_write_only_the_touched_dates(spark, tmp_path):
-    items = table(spark, ORDER_ITEMS, *[(f"o{n}", 1, "p", "s", None, "10", "1") for n in range(1, 5)])
-    orders = RawTable(spark, str(tmp_path), ORDERS).create_if_missing(stored_tables(spark)["orders"])
+    items = table(spark, ORDER_ITEMS, *[(f"o{n}", 1, "p", "s", None, "10", "1") for n in range(5)])
+    orders = RawTable(spark, str(tmp_path), ORDERS)
+    orders.create_if_missing(stored_tables(spark)["orders"])
     sales = StoredDailySales(spark, f"{tmp_path}/sales")
 
     def figures():
@@ -117,7 +120,8 @@ def test_stored_sales_catch_up_once_and_write_only_the_touched_dates(spark, tmp_
         sales.catch_up(orders.table, items)
     assert figures() == [day(1, 1, False)]
 
-    orders.insert_missing(exports(spark, (2, "o3", "2024-01-02"), (3, "o9", "2024-01-09")), "tuesday")
+    with_and_without_items = exports(spark, (2, "o3", "2024-01-02"), (3, "o9", "2024-01-09"))
+    orders.insert_missing(with_and_without_items, "tuesday")
     sales.catch_up(orders.table, items)
     sales.catch_up(orders.table, items)
     assert figures() == [day(1, 1, False), day(2, 2, True)]

@@ -101,10 +101,12 @@ def test_arrival_predictions_ignore_what_happens_after_the_purchase(spark, sampl
     delay = F.when(is_scored, F.expr("INTERVAL 9 DAYS")).otherwise(F.expr("INTERVAL 0 DAYS"))
     valid = raw["orders"].join(delivered_orders(raw["orders"]), "order_id", "left_semi")
     delayed = valid.withColumns({e: F.col(e) + delay * n for n, e in enumerate(REPAIRED, 1)})
-    altered = raw | {"orders": delayed, "order_items": raw["order_items"].drop("shipping_limit_date")}
+    without_limits = raw["order_items"].drop("shipping_limit_date")
+    altered = raw | {"orders": delayed, "order_items": without_limits}
+    positions = prefix_positions(raw["geolocation"])
 
     def predictions(tables):
-        delivered, positions = delivered_orders(tables["orders"]), prefix_positions(raw["geolocation"])
+        delivered = delivered_orders(tables["orders"])
         risk = arrival.late_risk(delivered, tables, CUTOFF)
         window = arrival.arrival_window(delivered, tables, positions, CUTOFF)
         return risk.join(window, "order_id").drop("late_flag", "lead_time_days").collect()
@@ -122,6 +124,8 @@ def test_repeat_predictions_ignore_the_later_orders_of_scored_buyers(spark, samp
         .join(scored, "customer_unique_id")
         .where("order_id != first_order_id")
     )
-    without = repeat_purchase.repeat_probability(delivered.join(later, "order_id", "left_anti"), raw, *periods)
-    assert set(rows(scored, "came_back")) == {(0,), (1,)} and set(rows(without, "came_back")) == {(0,)}
+    remaining = delivered.join(later, "order_id", "left_anti")
+    without = repeat_purchase.repeat_probability(remaining, raw, *periods)
+    assert set(rows(scored, "came_back")) == {(0,), (1,)}
+    assert set(rows(without, "came_back")) == {(0,)}
     assert_same_rows(without.drop("came_back").collect(), scored.drop("came_back").collect())

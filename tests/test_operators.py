@@ -19,7 +19,8 @@ from tests.support import frame, rows, table
 
 
 def test_keep_best_takes_a_whole_row_and_ranks_nulls_lowest(spark):
-    versions = [("a", None, -(2**63), "x"), ("a", 1, 5, None), ("a", 1, 7, "z"), ("b", None, 1, "y")]
+    versions = [("a", None, -(2**63), "x"), ("a", 1, 5, None), ("a", 1, 7, "z")]
+    versions.append(("b", None, 1, "y"))
     rank = ["time", lowest_first("id")]
     source = frame(spark, "key string, time int, id bigint, text string", versions)
     best = keep_best(source, ["key"], rank, versions=F.count("*"))

@@ -53,7 +53,8 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(cluster):
 
 def test_foreign_key_checks_spread_the_children_of_popular_parents(cluster):
     items = with_hot_keys(cluster, *[key.column for key in ORDER_ITEMS.foreign_keys])
-    parents = {key.parent: cluster.range(-1, 900).toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
+    ids = cluster.range(-1, 900)
+    parents = {key.parent: ids.toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
     looked_up, rules = with_parent_rules(items, ORDER_ITEMS, parents)
     assert largest_task_share(looked_up, *rules.values()) < 0.1
 
@@ -63,7 +64,8 @@ def test_materialized_rows_are_broadcast_only_while_they_are_small(cluster):
     rows = with_hot_keys(cluster, "key")
     for size, is_broadcast in ((100, True), (100_000, False)):
         summary = materialized(cluster.range(size).select(F.xxhash64("id").alias("key")))
-        assert ("BroadcastHashJoin" in physical_plan(lookup(rows, summary, ["key"]))) is is_broadcast
+        plan = physical_plan(lookup(rows, summary, ["key"]))
+        assert ("BroadcastHashJoin" in plan) is is_broadcast
 
 
 @pytest.mark.parametrize(
@@ -88,7 +90,8 @@ def test_scans_and_shuffles(cluster, sample_dir, query, scans, shuffles):
 
 
 def test_daily_sales_reads_three_columns_of_the_items(spark, sample_dir):
-    scanned = re.findall(r"FileScan parquet \[(.*?)\]", physical_plan(bi.daily_sales(spark, sample_dir)))
+    plan = physical_plan(bi.daily_sales(spark, sample_dir))
+    scanned = re.findall(r"FileScan parquet \[(.*?)\]", plan)
     assert "order_id,price,freight_value" in [re.sub(r"#\d+", "", columns) for columns in scanned]
 
 

@@ -57,7 +57,7 @@ def run_with_stops(start, table_name, *feeds):
         wait_for(start())
 
 
-def test_daily_sales_count_an_order_once_across_batches(spark, awkward_dir, feed, expected, tmp_path):
+def test_daily_sales_count_an_order_only_once(spark, awkward_dir, feed, expected, tmp_path):
     items, orders = feed("raw_order_items"), RawTables(spark, awkward_dir)["orders"]
     sales = LiveDailySales(spark, f"{tmp_path}/out")
     run_with_stops(lambda: sales.start(items.stream, orders), "daily_sales", items)
@@ -102,7 +102,8 @@ def test_each_export_takes_exactly_one_route(spark, feed, expected, tmp_path):
             # As if the job had been killed between writing the batch and recording it as done.
             for record in root.glob("checkpoint/commits/*1*"):
                 record.unlink()
-    found = rows(ingest.routed_orders(spark, str(root)), "row_id", "order_id", "route", "violation_codes")
+    routed = ingest.routed_orders(spark, str(root))
+    found = rows(routed, "row_id", "order_id", "route", "violation_codes")
     assert_same_rows(found, expected(sql.STREAM_TIME_LOGIC_QUARANTINE))
     assert len(list(root.glob("orders/route=*"))) == 3
 

@@ -32,11 +32,13 @@ def test_a_failed_layer_stops_the_later_ones_and_the_run_resumes(spark, tmp_path
     assert rows(session.sql("select order_id from shop_late_orders")) == [("o2",)]
     sizes = warehouse.report("row_counts", "week1")
     assert dict(sizes.groupBy("layer").count().collect()) == dict(raw=9, clean=8, quality=8, bi=11)
-    assert rows(sizes.where("tbl = 'order_items'"), "layer", "row_count") == [("clean", 2), ("raw", 3)]
+    item_counts = rows(sizes.where("tbl = 'order_items'"), "layer", "row_count")
+    assert item_counts == [("clean", 2), ("raw", 3)]
 
     location = ["--warehouse", warehouse.root]
     output = f"{tmp_path}/kpis"
-    main(["run", *location, "--deliveries", deliveries.path, "--run-id", "week2", "--output", output])
+    second_run = ["run", *location, "--deliveries", deliveries.path, "--run-id", "week2"]
+    main([*second_run, "--output", output])
     assert rows(spark.read.parquet(output)) == [KPIS]
     main(["sql", *location, "select sum(gross_sales) from daily_sales"])
     main(["report", *location, "deep_audit", "--run-id", "week1"])

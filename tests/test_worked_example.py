@@ -112,7 +112,8 @@ def test_verification_passes_sound_views_and_exposes_faulty_ones(orders):
 def test_days_count_midnights_and_the_promise_ends_at_the_next_one(orders):
     on_time = [flag for _, flag in rows(clean_orders(orders), "order_id", "delivered_on_time")]
     assert on_time == [1, 1, 0, 1, 1, 1, 1, 1, None, None, 1]
-    assert rows(timeline(views.valid_orders(orders)), "order_id", "lead_time_days", "late_flag") == [
+    valid = timeline(views.valid_orders(orders))
+    assert rows(valid, "order_id", "lead_time_days", "late_flag") == [
         ("o01", 1, 0),
         ("o02", 8, 0),
         ("o03", 10, 1),
@@ -155,11 +156,12 @@ def test_payments_against_items(items, paid):
 
 
 def test_alerts_need_two_weeks_running_above_the_threshold(spark):
+    monday = date(2018, 1, 1)
     late_per_100k = {0: 10_000, 1: 10_001, 2: 11_000, 4: 15_001, 5: 15_000}
     weeks = frame(
         spark,
         "week_start date, delivered_orders bigint, late_orders bigint, late_rate_pct int",
-        [(date(2018, 1, 1) + timedelta(weeks=n), 100_000, late, 0) for n, late in late_per_100k.items()],
+        [(monday + timedelta(weeks=n), 100_000, late, 0) for n, late in late_per_100k.items()],
     )
     verdicts = [found[-2:] for found in rows(lateness.with_alerts(weeks))]
     assert verdicts == [(False, False), (False, False), (True, False), (False, True), (True, False)]
@@ -173,9 +175,8 @@ def test_geolocation_spellings_merge_under_the_smallest(spark):
 
 
 def test_product_measures_that_do_not_fit_become_null(spark):
-    products = table(
-        spark, PRODUCTS, ("a", "CAMÁ ", 1, 40_000, 200), ("b", " cama", 1, -1, 256), ("c", None, 1, 1, -1)
-    )
+    listed = [("a", "CAMÁ ", 1, 40_000, 200), ("b", " cama", 1, -1, 256), ("c", None, 1, 1, -1)]
+    products = table(spark, PRODUCTS, *listed)
     translation = table(spark, CATEGORY_TRANSLATION, ("cama", "bedding"), ("Cama", "bed"))
     columns = ("product_category_name_english", "product_description_lenght", "product_photos_qty")
     assert rows(clean_products(products, translation), "product_id", *columns) == [
