@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
 from orderloom.model.raw import RAW
+from orderloom.plans.raw.load import delivery_ledger
 from orderloom.plans.warehouse.run import Warehouse
 from orderloom.session import build_session
 from orderloom.sources.csv_files import PlainDeliveries
 from orderloom.sources.inputs import RawTables
-from orderloom.streaming.ingest import delivery_ledger, load_deliveries
+from orderloom.streaming.ingest import load_deliveries
 from orderloom.streaming.runner import wait_for
 
 

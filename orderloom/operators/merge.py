@@ -28,30 +28,25 @@ def keep_best(
     Nulls rank lowest. As an aggregate, it cuts a much-repeated key down to one row per task
     before anything is shuffled.
     """
-    kept = [name for name in rows.columns if name not in (*key, *totals)]
+    kept = [name for name in rows.columns if name not in key]
     best = F.max_by(F.struct(*kept), F.struct(*rank)).alias("best")
     measures = [measure.alias(name) for name, measure in totals.items()]
     return rows.groupBy(*key).agg(best, *measures).select(*key, "best.*", *totals)
 
 
 def missing_rows(
-    batch: DataFrame,
-    stored: DataFrame,
-    spec: TableSpec,
-    rank: Sequence[Column | str],
-    **totals: Column,
+    batch: DataFrame, stored: DataFrame, spec: TableSpec, rank: Sequence[Column | str]
 ) -> DataFrame:
     """The rows of `batch` that `stored` lacks. Once they are appended, it lacks none.
 
-    A keyed table gets the `keep_best` row of each absent key. A table without a key gets every
+    A keyed table gets the best-ranking row of each absent key. A table without a key gets every
     row that equals no stored row, repeats included, since repeats weight its averages.
     """
     identity = {f"_{name}": comparable(spec.field(name)) for name in spec.key or spec.columns}
     known = stored.select([value.alias(name) for name, value in identity.items()])
     batch, key = batch.withColumns(identity), list(identity)
     if spec.key:
-        best = keep_best(batch, key, rank, **totals)
-        absent = best.join(_narrowed(known, batch, key), key, "left_anti")
+        absent = keep_best(batch, key, rank).join(_narrowed(known, batch, key), key, "left_anti")
     else:
         absent = lookup(batch, known.distinct(), key, "left_anti")
     return absent.drop(*key)

@@ -1,5 +1,7 @@
 """The written clean layer. All eight tables are rebuilt together and published in one step."""
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -11,7 +13,7 @@ from orderloom.operators.tally import row_counts
 from orderloom.plans.clean import gate
 from orderloom.plans.clean.transforms import clean_table
 from orderloom.session import run_each
-from orderloom.sources.tables import REPLACE, History
+from orderloom.sources.tables import REPLACE, Change, History
 
 _REPORT_SCHEMA = "rule_name string, violations bigint"
 
@@ -49,9 +51,8 @@ class CleanBuild:
     def write(self, name: str, rows: DataFrame) -> None:
         rows.write.parquet(f"{self.folder}/{name}")
 
-    def validate(self, report: DataFrame) -> list[str]:
-        """Keep the report, which has one row per rule, and give the names of the broken rules."""
-        self.write("validation", report.repartition(1))
+    def broken_rules(self) -> list[str]:
+        """The rules that the written validation report, a row per rule, finds violated."""
         return sorted(row.rule_name for row in self.validation().where("violations > 0").collect())
 
     def _read(self, name: str, schema: str) -> DataFrame:
@@ -76,11 +77,13 @@ class CleanLayer:
 
     def rebuild_strict(self, raw: Layer, tag: str) -> DataFrame:
         """Take in every raw row or none. Returns `violations` per rule and `published`."""
-        done = self.history.find(tag)
-        change = done or self.history.begin(REPLACE, tag)
-        build = CleanBuild(self.spark, self.history.folder(change))
-        passed = bool(done) or not build.validate(gate.entry_report(raw))
-        if passed and not done:
+        if done := self.history.find(tag):
+            return self._build(done).validation().withColumn("published", F.lit(True))
+        change = self.history.begin(REPLACE, tag)
+        build = self._build(change)
+        build.write("validation", gate.entry_report(raw).hint("rebalance"))
+        passed = not build.broken_rules()
+        if passed:
             run_each(self.spark, lambda n: build.write_table(n, clean_table(n, raw[n], raw)), CLEAN)
             build.write("row_counts", row_counts(build.tables()))
             self.history.publish(change)
@@ -89,28 +92,36 @@ class CleanLayer:
     def rebuild_with_quarantine(self, raw: Layer, tag: str) -> CleanBuild:
         """Take in the raw rows that fit, and set aside the others and whatever depends on them."""
         if done := self.history.find(tag):
-            return CleanBuild(self.spark, self.history.folder(done))
+            return self._build(done)
         change = self.history.begin(REPLACE, tag)
-        build = CleanBuild(self.spark, self.history.folder(change))
-        for group in gate.build_order():
-            run_each(self.spark, lambda name: _write_with_quarantine(build, raw, name), group)
-        tables = build.tables()
-        if broken := build.validate(gate.integrity_report(tables)):
+        build = self._build(change)
+        _write_with_quarantine(build, raw)
+        if broken := build.broken_rules():
             raise ConstraintError(f"the rebuilt clean layer breaks {', '.join(broken)}")
-        build.write("row_counts", row_counts(tables))
         self.history.publish(change)
         return build
 
+    def _build(self, change: Change) -> CleanBuild:
+        return CleanBuild(self.spark, self.history.folder(change))
 
-def _write_with_quarantine(build: CleanBuild, raw: Layer, name: str) -> None:
-    """Judge one table against its written parents, so that a quarantine cascades."""
-    spec = CLEAN[name]
-    parents = {key.parent: build.table(key.parent) for key in spec.foreign_keys}
-    judged = gate.with_quarantine_reason(raw[name], spec, parents)
-    if parents:
-        judged.persist()
-    try:
-        build.write_table(name, clean_table(name, gate.admitted(judged), raw))
-        build.write(f"quarantine/{name}", gate.quarantined(judged))
-    finally:
-        judged.unpersist()
+
+def _write_with_quarantine(build: CleanBuild, raw: Layer) -> None:
+    """Judge each table against its written parents, so that a quarantine cascades."""
+    reports: dict[str, DataFrame] = {}
+    with ExitStack() as cached:
+
+        def write_admitted(name: str) -> None:
+            parents = {key.parent: build.table(key.parent) for key in CLEAN[name].foreign_keys}
+            judged = gate.with_quarantine_reason(raw[name], CLEAN[name], parents)
+            if parents:
+                # The table and its quarantine share one run of the joins.
+                cached.callback(judged.persist().unpersist)
+            build.write_table(name, clean_table(name, gate.admitted(judged), raw))
+            reports[f"quarantine/{name}"] = gate.quarantined(judged)
+
+        for group in gate.build_order():
+            run_each(build.spark, write_admitted, group)
+        tables = build.tables()
+        reports["validation"] = gate.integrity_report(tables).hint("rebalance")
+        reports["row_counts"] = row_counts(tables)
+        run_each(build.spark, lambda name: build.write(name, reports[name]), reports)

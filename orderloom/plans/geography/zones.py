@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from orderloom.sources.folders import materialized
 
-PREFIXES_PER_TASK = 100_000
-
+_PREFIXES_PER_TASK = 100_000
+_MIN_TASKS = 4
 _SEED = 20
 _MAX_ITERATIONS = 500
 _SETTLED_DEGREES = 1e-3
@@ -44,7 +44,7 @@ def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
     if count == 0:
         return []
     laid_out = (
-        prefixes.repartition(count // PREFIXES_PER_TASK + 1, "zip_code_prefix")
+        prefixes.repartition(max(count // _PREFIXES_PER_TASK, _MIN_TASKS), "zip_code_prefix")
         .sortWithinPartitions("zip_code_prefix")
         .withColumn("features", array_to_vector(F.array("lat", "lng")))
     )

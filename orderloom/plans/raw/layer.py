@@ -82,14 +82,12 @@ class RawTable:
         """Add the rows that the table lacks and never change one that it has.
 
         Among rows with one new key the most recent wins, if the table defines recency, and then
-        the first to arrive; `arrived_at` is when the key first came. With `reset` the new rows
-        replace the table, in the same single step.
+        the first to arrive. With `reset` the new rows replace the table, in the same single step.
         """
         accepted, rejected = self._take_in(batch, tag)
         before = self.table.read(before=tag)
         rank = [*self.spec.recency, lowest_first("source_row_id")]
-        kept = before.limit(0) if reset else before
-        new_rows = missing_rows(accepted, kept, self.spec, rank, arrived_at=F.min("arrived_at"))
+        new_rows = missing_rows(accepted, before.limit(0) if reset else before, self.spec, rank)
         write = self.table.replace if reset else self.table.append
         return Load(before, accepted, rejected, write(new_rows, tag))
 

@@ -1,14 +1,16 @@
-"""Load a folder of deliveries into all nine raw tables."""
+"""Load a folder of deliveries into all nine raw tables, and account for their records."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderloom.model.raw import RAW, REVIEWS
+from orderloom.model.raw import KEYED_TABLES, RAW, REVIEWS
 from orderloom.model.spec import TableSpec
-from orderloom.operators.tally import count_grid
-from orderloom.plans.raw.layer import RawTable, screen_records
+from orderloom.operators.constraints import row_key
+from orderloom.operators.merge import comparable
+from orderloom.operators.tally import count_grid, stack
+from orderloom.plans.raw.layer import ACCEPTED, REJECTED, RawTable, screen_records
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
 
@@ -45,3 +47,38 @@ def load_raw_layer(
 
     loads = dict(zip(RAW, run_each(deliveries.spark, load, RAW.values()), strict=True))
     return count_grid(loads, "dataset").withColumn("skipped", F.col("accepted") - F.col("inserted"))
+
+
+def delivery_ledger(spark: SparkSession, root: str) -> DataFrame:
+    """Per delivery and keyed dataset: its records, and how many were rejected, inserted or skipped.
+
+    A new key is credited to the earliest delivery with an accepted record for it. The ledger is
+    read off the written intakes and tables, so it is the same however the loads were batched.
+    """
+    records, mentions = [], []
+    for spec in KEYED_TABLES:
+        raw = RawTable(spark, root, spec)
+        intake = raw.intake.read()
+        dataset = F.lit(spec.name).alias("dataset")
+        key = row_key([comparable(spec.field(name)) for name in spec.key]).alias("key")
+        accepted = intake.where(F.col("verdict") == ACCEPTED)
+        loaded = raw.table.read().where(F.isnotnull("source_row_id"))
+        records.append(intake.select("arrived_at", dataset, "verdict"))
+        mentions.append(accepted.select(dataset, key, "arrived_at"))
+        mentions.append(loaded.select(dataset, key, F.lit(True).alias("is_new")))
+    new_keys = (
+        stack(mentions)
+        .groupBy("dataset", "key")
+        .agg(F.min("arrived_at").alias("arrived_at"), F.max("is_new").alias("is_new"))
+        .where("is_new")
+    )
+    return (
+        stack([*records, new_keys])
+        .groupBy("arrived_at", "dataset")
+        .agg(
+            F.count("verdict").alias("records"),
+            F.count_if(F.col("verdict") == REJECTED).alias("rejected"),
+            F.count("is_new").alias("inserted"),
+            (F.count_if(F.col("verdict") == ACCEPTED) - F.count("is_new")).alias("skipped"),
+        )
+    )

@@ -20,7 +20,7 @@ from orderloom.functions.csv_text import (
 )
 from orderloom.model.spec import TableSpec
 from orderloom.sources.csv_records import DATA, HEADER, LINEAGE, MALFORMED
-from orderloom.sources.folders import is_folder, make_folder
+from orderloom.sources.folders import file_stream, is_folder, make_folder
 from orderloom.sources.tables import no_rows
 
 # A file whose records span lines is read by one task, so landed files are kept this short.
@@ -88,9 +88,7 @@ class Deliveries(ABC):
         """A dataset's records as its files arrive, oldest first. Makes its folder if needed."""
         self._require_root()
         make_folder(self.spark, self.folder(spec))
-        reader = self.spark.readStream
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        reader = file_stream(self.spark, files_per_batch)
         return self._classify(reader.load(self.folder(spec), **self._source(spec)), spec)
 
     def _require_root(self) -> None:

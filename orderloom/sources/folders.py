@@ -6,6 +6,10 @@ import uuid
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
+
+# A stream works off a large backlog in batches of this size, so that a stop loses little work.
+MAX_BYTES_PER_BATCH = 512 * 1024**3
 
 _log = logging.getLogger(__name__)
 
@@ -40,6 +44,17 @@ def materialized(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of files as they appear, oldest first.
+
+    By default Spark would silently skip a file that turns up a week older than the newest one.
+    """
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

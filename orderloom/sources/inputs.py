@@ -7,15 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.model.raw import RAW
 from orderloom.model.spec import TableSpec
 from orderloom.sources.csv_files import LandedDeliveries
+from orderloom.sources.folders import file_stream
 
 CSV_RECORDS_SCHEMA = (
     "record_id bigint, dataset string, file_name string, arrived_at timestamp_ntz, "
     "record_text string"
 )
 
-# A stream works off a large backlog in batches of this size, so that a stop loses little work.
-MAX_BYTES_PER_BATCH = 512 * 1024**3
-
 
 def raw_path(data_dir: str, spec: TableSpec) -> str:
     return f"{data_dir}/raw_{spec.name}.parquet"
@@ -75,5 +73,4 @@ def stream_staging(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataF
 def _stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A table's files as they appear. The glob lets the table be a folder or a single file."""
     folder, name = path.rsplit("/", 1)
-    reader = spark.readStream.schema(schema).option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
-    return reader.parquet(f"{folder}/{{{name}}}")
+    return file_stream(spark).schema(schema).parquet(f"{folder}/{{{name}}}")

@@ -16,12 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.merge import keep_best
-from orderloom.operators.tally import stack
 from orderloom.sources.folders import create_marker, list_names
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
-_CHANGE_NUMBER_IN_PATH = rf".*/(\d+)-{UPSERT}-"
+# A read merges all changes since the last replacement. After this many, the table is rewritten.
+MAX_OPEN_CHANGES = 100
 
 
 @dataclass(frozen=True)
@@ -63,7 +63,7 @@ class History:
         return Change(last + 1, kind, uuid.uuid4().hex[:8], tag)
 
     def folder(self, change: Change) -> str:
-        return f"{self.path}/{change.name}"
+        return f"{self.path}/change={change.name}"
 
     def publish(self, change: Change) -> None:
         create_marker(self.spark, f"{self.path}/_published/{change.name}")
@@ -101,29 +101,22 @@ class Table:
 
     def read(self, before: str | None = None) -> DataFrame:
         """The table as it is now or, given a tag, as it was just before that change."""
-        changes: list[Change] = []
-        for change in takewhile(lambda change: change.tag != before, self.history.changes()):
-            changes = [change] if change.kind == REPLACE else [*changes, change]
+        changes = self._open_changes(before)
         rows = self.rows_of([change for change in changes if change.kind != UPSERT])
         upserts = [change for change in changes if change.kind == UPSERT]
         if not upserts:
             return rows
-        newer = self.rows_of(upserts)
+        newer = self._scan(upserts)
         untouched = rows.join(newer.select(self.key), self.key, "left_anti")
         if len(upserts) > 1:
-            number = F.regexp_extract("_metadata.file_path", _CHANGE_NUMBER_IN_PATH, 1)
-            newer = keep_best(newer.withColumn("_change", number), self.key, ["_change"])
+            newer = keep_best(newer, self.key, ["change"])
         return newer.select(self.schema.names).unionByName(untouched)
 
     def rows_of(self, changes: Sequence[Change]) -> DataFrame:
         """The rows that the given changes wrote."""
-        folders = [self.history.folder(change) for change in changes]
-        if not folders:
+        if not changes:
             return no_rows(self.spark, self.schema)
-        if self.partition_by:
-            parts = stack(self.spark.read.schema(self.schema).parquet(path) for path in folders)
-            return parts.select(self.schema.names)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        return self._scan(changes).select(self.schema.names)
 
     def create_if_missing(self, rows: DataFrame) -> None:
         if not self.exists():
@@ -138,17 +131,30 @@ class Table:
 
     def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
         """Add or supersede rows by key, one row per key. Only these rows are written."""
-        if not self.key or self.partition_by:
-            raise ValueError("an upsert needs an unpartitioned table with a key")
+        if not self.key:
+            raise ValueError("an upsert needs a table with a key")
         return self._write(rows, UPSERT, tag)
 
     def compact(self, tag: str) -> DataFrame:
         """Rewrite the table as one folder, so that reads no longer merge many small changes."""
         return self.replace(self.read(), tag)
 
+    def _open_changes(self, before: str | None = None) -> list[Change]:
+        changes: list[Change] = []
+        for change in takewhile(lambda change: change.tag != before, self.history.changes()):
+            changes = [change] if change.kind == REPLACE else [*changes, change]
+        return changes
+
+    def _scan(self, changes: Sequence[Change]) -> DataFrame:
+        """One scan over the changes' folders, whose names appear as the column `change`."""
+        reader = self.spark.read.schema(self.schema).option("basePath", self.history.path)
+        return reader.parquet(*map(self.history.folder, changes))
+
     def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
         change = self.history.find(tag)
         if change is None:
+            if kind != REPLACE and len(self._open_changes()) >= MAX_OPEN_CHANGES:
+                self.compact(f"compacted-before-{tag}")
             change = self.history.begin(kind, tag)
             folder = self.history.folder(change)
             rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by)

@@ -5,24 +5,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from orderloom.functions.rules import broken_names
-from orderloom.model.raw import ORDERS, RAW, REVIEWS
+from orderloom.model.raw import KEYED_TABLES, ORDERS, REVIEWS
 from orderloom.model.spec import Layer, TableSpec
 from orderloom.operators.screening import screen
-from orderloom.operators.tally import stack
 from orderloom.plans.quality.time_rules import broken_time_rules, is_invalid
-from orderloom.plans.raw.layer import Load, RawTable, screen_exports, screen_records
+from orderloom.plans.raw.layer import RawTable, screen_exports, screen_records
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
-from orderloom.sources.tables import Table
 from orderloom.streaming.runner import start_batches, writer
 
-# Without a key, what counts as a repeat would depend on where the batches are cut.
-KEYED_TABLES = tuple(spec for spec in RAW.values() if spec.key)
-
-_LEDGER_SCHEMA = (
-    "arrived_at timestamp_ntz, dataset string, records bigint, rejected bigint, inserted bigint, "
-    "skipped bigint"
-)
 _ROUTED_SCHEMA = (
     f"row_id bigint, staged_at timestamp_ntz, {ORDERS.schema}, reject_reason string, "
     "source_text string, violation_codes string, route string"
@@ -38,31 +29,21 @@ def load_deliveries(
 ) -> list[StreamingQuery]:
     """Insert the absent keys of arriving files into the raw tables under `root`, a query each.
 
-    A table that does not exist yet starts from its `stored` rows, if there are any.
+    A table that does not exist yet starts from its `stored` rows, if there are any. Geolocation is
+    left out: without a key, what counts as a repeat would depend on where batches are cut.
     """
 
     def start(spec: TableSpec) -> StreamingQuery:
         table = RawTable(deliveries.spark, root, spec)
-        ledger = _ledger(deliveries.spark, root, spec)
         if stored is not None:
             table.create_if_missing(stored[spec.name])
-
-        def load(batch: DataFrame, tag: str) -> None:
-            ledger.append(_ledger_entries(table.insert_missing(batch, tag), spec), tag)
-
         batches = screen_records(deliveries.stream(spec, files_per_batch), spec)
-        return start_batches(batches, load, f"{root}/checkpoints/{spec.name}", interval)
+        checkpoint = f"{root}/checkpoints/{spec.name}"
+        return start_batches(batches, table.insert_missing, checkpoint, interval)
 
     return run_each(deliveries.spark, start, KEYED_TABLES)
 
 
-def delivery_ledger(spark: SparkSession, root: str) -> DataFrame:
-    """Per delivery and dataset: its records, and how many were rejected, inserted or skipped."""
-    entries = stack(_ledger(spark, root, spec).read() for spec in KEYED_TABLES)
-    totals = [F.sum(name).alias(name) for name in entries.columns[2:]]
-    return entries.groupBy("arrived_at", "dataset").agg(*totals)
-
-
 def keep_latest_reviews(
     exports: DataFrame, reviews: RawTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -91,20 +72,3 @@ def route_orders(exports: DataFrame, root: str, interval: str | None = None) ->
 def routed_orders(spark: SparkSession, root: str) -> DataFrame:
     """The committed rows of all three routes."""
     return spark.read.schema(_ROUTED_SCHEMA).parquet(f"{root}/orders")
-
-
-def _ledger(spark: SparkSession, root: str, spec: TableSpec) -> Table:
-    return Table(spark, f"{root}/{spec.name}_ledger", _LEDGER_SCHEMA)
-
-
-def _ledger_entries(done: Load, spec: TableSpec) -> DataFrame:
-    fates = {"accepted": done.accepted, "rejected": done.rejected, "inserted": done.written}
-    events = stack(rows.select("arrived_at", F.lit(f).alias("fate")) for f, rows in fates.items())
-    accepted, rejected, inserted = (F.count_if(F.col("fate") == fate) for fate in fates)
-    return events.groupBy("arrived_at").agg(
-        F.lit(spec.name).alias("dataset"),
-        (accepted + rejected).alias("records"),
-        rejected.alias("rejected"),
-        inserted.alias("inserted"),
-        (accepted - inserted).alias("skipped"),
-    )

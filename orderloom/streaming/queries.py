@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model.raw import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
+from orderloom.model.raw import KEYED_TABLES, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
 from orderloom.plans.raw.layer import RawTable
+from orderloom.plans.raw.load import delivery_ledger
 from orderloom.sources.folders import new_run_folder
 from orderloom.sources.inputs import RawTables, land_csv_records, stream_raw, stream_staging
 from orderloom.streaming import ingest
@@ -14,9 +15,9 @@ from orderloom.streaming.runner import wait_for
 def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the delivered files into the eight keyed raw tables, and give the ledger."""
     root = new_run_folder(spark, "stream-raw")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries", ingest.KEYED_TABLES)
+    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries", KEYED_TABLES)
     wait_for(*ingest.load_deliveries(deliveries, root, RawTables(spark, data_dir)))
-    return ingest.delivery_ledger(spark, root)
+    return delivery_ledger(spark, root)
 
 
 def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -68,8 +68,9 @@ def start_aggregate(
 def wait_for(*queries: StreamingQuery) -> None:
     """Block until the queries end. If one fails, the others are stopped and its error is raised."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        running = list(queries)
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
         for query in queries:
             query.stop()

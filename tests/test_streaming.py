@@ -3,15 +3,18 @@
 The result must still be the one that SQL gives for all rows at once.
 """
 
+import os
 import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderloom.cli import main
-from orderloom.model.raw import REVIEWS
+from orderloom.model.raw import KEYED_TABLES, REVIEWS
 from orderloom.plans.raw.layer import RawTable
+from orderloom.plans.raw.load import delivery_ledger
 from orderloom.sources.csv_files import LandedDeliveries
+from orderloom.sources.folders import file_stream
 from orderloom.sources.inputs import RawTables, read_csv_records
 from orderloom.streaming import ingest, sql
 from orderloom.streaming.reports import LiveBalances, LiveDailySales, LiveLateAlerts
@@ -30,10 +33,13 @@ class Feed:
         self.order = random.Random(name).sample(range(len(self.rows)), len(self.rows))
         self.folder = folder / name
         self.folder.mkdir()
-        self.stream = spark.readStream.schema(TABLES[name]).parquet(str(self.folder))
+        self.stream = file_stream(spark).schema(TABLES[name]).parquet(str(self.folder))
 
     def release(self, part):
-        pq.write_table(self.rows.take(self.order[part::PARTS]), self.folder / f"{part}.parquet")
+        path = self.folder / f"{part}.parquet"
+        pq.write_table(self.rows.take(self.order[part::PARTS]), path)
+        # Each file looks a month older than the one before it.
+        os.utime(path, (0, (1000 - 30 * part) * 86_400))
 
 
 @pytest.fixture
@@ -108,17 +114,17 @@ def test_each_export_takes_exactly_one_route(spark, feed, expected, tmp_path):
     assert len(list(root.glob("orders/route=*"))) == 3
 
 
-def test_the_ledger_is_the_same_delivery_by_delivery(spark, awkward_dir, expected, tmp_path):
+def test_the_ledger_does_not_depend_on_the_batches(spark, awkward_dir, expected, tmp_path):
     records, stored = read_csv_records(spark, awkward_dir), RawTables(spark, awkward_dir)
     deliveries, root = LandedDeliveries(spark, f"{tmp_path}/in"), f"{tmp_path}/raw"
 
-    deliveries.land(records.where("hour(arrived_at) = 0"), ingest.KEYED_TABLES)
+    deliveries.land(records.where("hour(arrived_at) = 2"), KEYED_TABLES)
     wait_for(*ingest.load_deliveries(deliveries, root, stored))
-    deliveries.land(records.where("hour(arrived_at) > 0"), ingest.KEYED_TABLES)
-    with stopping_at("orders_ledger"):
-        wait_for(*ingest.load_deliveries(deliveries, root, stored))
-    wait_for(*ingest.load_deliveries(deliveries, root, stored))
-    assert_same_rows(ingest.delivery_ledger(spark, root).collect(), expected(sql.STREAM_RAW_LOAD))
+    deliveries.land(records.where("hour(arrived_at) < 2").repartition(2), KEYED_TABLES)
+    with stopping_at("/orders", after_publishing=True):
+        wait_for(*ingest.load_deliveries(deliveries, root, stored, files_per_batch=1))
+    wait_for(*ingest.load_deliveries(deliveries, root, stored, files_per_batch=1))
+    assert_same_rows(delivery_ledger(spark, root).collect(), expected(sql.STREAM_RAW_LOAD))
 
 
 def test_plain_files_stream_in_from_the_command_line(spark, tmp_path):

@@ -29,7 +29,7 @@ def test_changes_apply_in_order_and_earlier_states_stay_readable(spark, things):
     things.create_if_missing(frame(spark, SCHEMA, [("ignored", 9)]))
     things.upsert(frame(spark, SCHEMA, [("z", 2), ("c", 3)]), "z-first")
     things.append(frame(spark, SCHEMA, [("d", 4)]), "second")
-    things.upsert(frame(spark, SCHEMA, [(None, 2), ("e", 4)]), "0000000001-upsert-last")
+    things.upsert(frame(spark, SCHEMA, [(None, 2), ("e", 4)]), "a-last")
     latest = [(None, 2), ("a", 1), ("c", 3), ("e", 4)]
 
     assert rows(things.read()) == latest
@@ -39,6 +39,15 @@ def test_changes_apply_in_order_and_earlier_states_stay_readable(spark, things):
     assert all("-tidy/" in path for path in things.read().inputFiles())
 
 
+def test_a_table_with_many_changes_compacts_itself(spark, things, monkeypatch):
+    monkeypatch.setattr("orderloom.sources.tables.MAX_OPEN_CHANGES", 3)
+    for n in range(5):
+        things.upsert(frame(spark, SCHEMA, [(f"v{n}", n % 2)]), f"batch-{n}")
+    assert rows(things.read()) == [("v3", 1), ("v4", 0)]
+    assert rows(things.read(before="batch-3")) == [("v1", 1), ("v2", 0)]
+    assert len({path.rsplit("/", 1)[0] for path in things.read().inputFiles()}) == 3
+
+
 def test_a_published_tag_is_not_written_again(spark, things):
     things.append(frame(spark, SCHEMA, [("a", 1)]), "load")
     assert rows(things.append(frame(spark, SCHEMA, [("b", 2)]), "load")) == [("a", 1)]
