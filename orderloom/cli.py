@@ -34,7 +34,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Warehouse(spark, args.warehouse).run(
+    warehouse = Warehouse(spark, args.warehouse)
+    kpis = warehouse.run(
         PlainDeliveries(spark, args.deliveries, args.single_line),
         args.run_id,
         stored=RawTables(spark, args.stored) if args.stored else None,
@@ -42,6 +43,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         reset_reviews=args.reset_reviews,
         strict=args.strict,
     )
+    if args.database:
+        warehouse.export(args.database, args.run_id)
+    return kpis
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -100,6 +104,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--reset-all", action="store_true", help="replace all raw tables")
     run.add_argument("--reset-reviews", action="store_true", help="replace the raw reviews")
     run.add_argument("--strict", action="store_true", help="fail instead of quarantining rows")
+    run.add_argument("--database", help="also store the views in this database of the catalog")
     run.set_defaults(job=_run)
 
     stream = commands.add_parser("stream", parents=[loading], help="load new files into raw")

@@ -11,7 +11,8 @@ _PREFIXES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _SEED = 20
 _MAX_ITERATIONS = 500
-_SETTLED_DEGREES = 1e-3
+_SETTLED_DEGREES = 1e-5
+_DECIMALS = 6
 
 
 def delivery_zones(positions: DataFrame, customers: DataFrame, zones: int = 20) -> DataFrame:
@@ -51,4 +52,5 @@ def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
     k_means = KMeans(
         k=zones, weightCol="customers", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DEGREES
     )
-    return sorted(center.tolist() for center in k_means.fit(laid_out).clusterCenters())
+    centers = k_means.fit(laid_out).clusterCenters()
+    return sorted(center.round(_DECIMALS).tolist() for center in centers)

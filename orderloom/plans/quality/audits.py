@@ -106,7 +106,8 @@ def domain_violation_counts(tables: Layer, statuses: Sequence[str] = ORDER_STATU
 
 def foreign_key_status(tables: Layer) -> DataFrame:
     """Each foreign key with its orphans. It can be trusted when there are none."""
-    return orphan_counts(tables).withColumn("is_not_trusted", (F.col("orphans") > 0).cast("int"))
+    counts = orphan_counts(tables).withColumnRenamed("relation", "fk_name")
+    return counts.withColumn("is_not_trusted", (F.col("orphans") > 0).cast("int"))
 
 
 def earlier_than_purchase(orders: DataFrame) -> DataFrame:

@@ -1,6 +1,6 @@
 """The order in which an order's events must be recorded, and how to repair it."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column
@@ -35,17 +35,13 @@ TIME_RULES = (
 )
 
 
-def broken_time_rules(columns: Mapping[str, str] | None = None) -> dict[str, Column]:
-    """Whether each rule is broken, by code. `columns` says where else to read an event from."""
+def broken_time_rules(rules: Sequence[TimeRule] = TIME_RULES) -> dict[str, Column]:
+    """Whether each rule is broken, by code."""
+    return {rule.code: F.col(rule.event) < F.col(rule.prerequisite) for rule in rules}
 
-    def time(event: str) -> Column:
-        return F.col((columns or {}).get(event, event))
 
-    return {rule.code: time(rule.event) < time(rule.prerequisite) for rule in TIME_RULES}
-
-
-def is_invalid() -> Column:
-    return breaks_any(broken_time_rules())
+def is_invalid(rules: Sequence[TimeRule] = TIME_RULES) -> Column:
+    return breaks_any(broken_time_rules(rules))
 
 
 def repaired_times() -> dict[str, Column]:

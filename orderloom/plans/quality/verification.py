@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.rules import breaks_any
 from orderloom.model.spec import Layer
 from orderloom.operators.tally import counted, side_by_side, stack
-from orderloom.plans.quality.time_rules import REPAIRED, broken_time_rules
+from orderloom.plans.quality.time_rules import REPAIRED, is_invalid
 
 
 def view_sizes(views: Layer) -> DataFrame:
@@ -38,9 +38,10 @@ def validity_reconciliation(orders: DataFrame, views: Layer) -> DataFrame:
 def repair_residuals(repaired: DataFrame) -> DataFrame:
     """How many orders the repair changed, and how many still break a rule after it."""
     moved = {event: ~F.col(event).eqNullSafe(F.col(fixed)) for event, fixed in REPAIRED.items()}
-    return repaired.agg(
-        F.count_if(breaks_any(moved)).alias("changed_by_repair"),
-        F.count_if(breaks_any(broken_time_rules(REPAIRED))).alias("still_bad_after_fix"),
+    as_repaired = {event: F.col(fixed) for event, fixed in REPAIRED.items()}
+    return repaired.withColumns({"moved": breaks_any(moved), **as_repaired}).agg(
+        F.count_if("moved").alias("changed_by_repair"),
+        F.count_if(is_invalid()).alias("still_bad_after_fix"),
     )
 
 

@@ -1,5 +1,7 @@
 """The eight quality views. They subset or extend the clean tables and change nothing in them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,24 +10,27 @@ from orderloom.model.spec import Layer
 from orderloom.operators.joins import lookup
 from orderloom.plans.quality.time_rules import (
     TIME_RULES,
+    TimeRule,
     broken_time_rules,
     is_invalid,
     repaired_times,
 )
 
 
-def invalid_orders_time_logic(orders: DataFrame) -> DataFrame:
+def invalid_orders_time_logic(
+    orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES
+) -> DataFrame:
     """One row per order and broken time rule."""
-    broken = broken_time_rules()
+    broken = broken_time_rules(rules)
     verdicts = [
         F.struct(
             F.lit(rule.code).alias("violation_code"),
             F.lit(rule.description).alias("violation_desc"),
             broken[rule.code].alias("broken"),
         )
-        for rule in TIME_RULES
+        for rule in rules
     ]
-    judged = orders.where(is_invalid()).select("order_id", F.inline(F.array(*verdicts)))
+    judged = orders.where(is_invalid(rules)).select("order_id", F.inline(F.array(*verdicts)))
     return judged.where("broken").drop("broken")
 
 
@@ -42,9 +47,9 @@ def invalid_orders_summary(violations: DataFrame) -> DataFrame:
     )
 
 
-def valid_orders(orders: DataFrame) -> DataFrame:
+def valid_orders(orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES) -> DataFrame:
     """The orders that break no time rule, whatever their status."""
-    return orders.where(~is_invalid())
+    return orders.where(~is_invalid(rules))
 
 
 def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:

@@ -17,7 +17,7 @@ from orderloom.plans.raw.load import load_raw_layer
 from orderloom.plans.raw.snapshot import Snapshots
 from orderloom.session import run_each
 from orderloom.sources.csv_records import parse_records
-from orderloom.sources.folders import new_run_folder
+from orderloom.sources.folders import job_folder, new_run_folder, new_run_id
 from orderloom.sources.inputs import RawTables, land_csv_records, read_csv_records, read_staging
 
 
@@ -70,9 +70,12 @@ def geolocation_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_layer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write and return rows, nulls, longest text and distinct values for every raw column."""
-    snapshots = Snapshots(spark, new_run_folder(spark, "snapshots"))
-    return snapshots.take(RawTables(spark, data_dir), "stored")
+    """Rows, nulls, longest text and distinct values for every raw column.
+
+    Each call adds a run to one table of snapshots, in which `Snapshots.compare` finds the changes.
+    """
+    snapshots = Snapshots(spark, job_folder(spark, "snapshots"))
+    return snapshots.take(RawTables(spark, data_dir), new_run_id())
 
 
 def raw_layer_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from orderloom.plans.raw.load import load_raw_layer
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
 from orderloom.sources.tables import History, Table
-from orderloom.sources.views import publish
+from orderloom.sources.views import publish, publish_stored
 
 
 class Warehouse:
@@ -70,6 +70,17 @@ class Warehouse:
         raw_orders = self.raw_tables()["orders"]
         return quality | publish_dashboards(raw_orders, clean, quality, self.view_prefix)
 
+    def export(self, database: str, run_id: str) -> None:
+        """Store the rows of all views as permanent views in a database, for dashboard tools."""
+        root = f"{self.root}/exports"
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{root}}", root=root)
+        views = self.publish_views()
+
+        def store(name: str) -> None:
+            publish_stored(views[name], f"{root}/{name}", f"{database}.{name}", run_id)
+
+        run_each(self.spark, store, views)
+
     def report(self, name: str, run_id: str) -> DataFrame:
         """A report that a run kept, such as 'raw_load', 'deep_audit' or 'row_counts'."""
         history = History(self.spark, f"{self.root}/reports/{name}")

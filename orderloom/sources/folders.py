@@ -3,6 +3,7 @@
 import logging
 import tempfile
 import uuid
+from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -25,9 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def job_folder(spark: SparkSession, job: str) -> str:
+    """The place in the shared folder for everything that a job writes."""
+    return f"{shared_folder(spark).rstrip('/')}/orderloom/{job}"
+
+
+def new_run_id() -> str:
+    """A unique name that sorts by the time at which it was made."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_folder(spark: SparkSession, job: str) -> str:
-    """An unused path in the shared folder for the tables of one run of a job."""
-    folder = f"{shared_folder(spark).rstrip('/')}/orderloom/{job}-{uuid.uuid4().hex}"
+    """An unused path for the tables of one run of a job."""
+    folder = f"{job_folder(spark, job)}/{new_run_id()}"
     _log.info("%s is written to %s", job, folder)
     return folder
 

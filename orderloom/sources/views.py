@@ -4,6 +4,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
+from orderloom.sources.tables import Table
+
 
 def publish(views: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
     """Create or replace a session view per frame, and return each as read through its name.
@@ -13,3 +15,16 @@ def publish(views: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataF
     for name, rows in views.items():
         rows.createOrReplaceTempView(prefix + name)
     return {name: rows.sparkSession.table(prefix + name) for name, rows in views.items()}
+
+
+def publish_stored(rows: DataFrame, path: str, view: str, tag: str) -> None:
+    """Store the rows under `path` and point the permanent view `view` at them.
+
+    Every session on the same catalog can then read them, and sees the old rows or the new ones,
+    never a mixture.
+    """
+    spark = rows.sparkSession
+    table = Table(spark, path, rows.schema)
+    table.replace(rows, tag)
+    folder = table.history.folder(table.history.changes()[-1]).replace("`", "``")
+    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")

@@ -42,7 +42,7 @@ def empty_dir(spark, tmp_path_factory):
     return write_data_folder(tmp_path_factory.mktemp("empty"), {})
 
 
-@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
 def data_dir(request):
     """Each of the three data folders in turn."""
     return request.getfixturevalue(f"{request.param}_dir")

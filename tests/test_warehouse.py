@@ -5,6 +5,7 @@ from decimal import Decimal
 import pytest
 
 from orderloom.cli import main
+from orderloom.plans.bi.order_facts import fact_table, write_order_facts
 from orderloom.plans.bi.queries import bi_views_publish
 from orderloom.plans.clean.layer import ConstraintError
 from orderloom.plans.warehouse.run import Warehouse
@@ -38,8 +39,9 @@ def test_a_failed_layer_stops_the_later_ones_and_the_run_resumes(spark, tmp_path
     location = ["--warehouse", warehouse.root]
     output = f"{tmp_path}/kpis"
     second_run = ["run", *location, "--deliveries", deliveries.path, "--run-id", "week2"]
-    main([*second_run, "--output", output])
+    main([*second_run, "--output", output, "--database", "shop"])
     assert rows(spark.read.parquet(output)) == [KPIS]
+    assert rows(spark.newSession().table("shop.kpi_summary")) == [KPIS[:-1]]
     main(["sql", *location, "select sum(gross_sales) from daily_sales"])
     main(["report", *location, "deep_audit", "--run-id", "week1"])
     printed = capsys.readouterr().out
@@ -59,3 +61,12 @@ def test_the_command_line_lists_and_runs_queries(awkward_dir, capsys):
     assert "Delivered orders, revenue and freight per purchase date." in capsys.readouterr().out
     main(["query", "invalid_orders_summary", "--data", awkward_dir])
     assert "approved before purchase" in capsys.readouterr().out
+
+
+def test_a_rerun_replaces_the_fact_table(spark, tmp_path):
+    facts = fact_table(spark, str(tmp_path))
+    february = ("o2", "c9", "created", "2024-02-29", None, None, None, "2024-03-10")
+    write_order_facts(facts, stored_tables(spark, orders=[february]), "first")
+    assert rows(facts.read(), "order_id", "item_count") == [("o1", 1), ("o2", 0)]
+    write_order_facts(facts, stored_tables(spark), "second")
+    assert rows(facts.read(), "order_id", "item_count") == [("o1", 1)]

@@ -19,7 +19,7 @@ from orderloom.plans.bi.orders import delivered_orders, kpi_summary, timeline
 from orderloom.plans.clean.transforms import clean_geolocation, clean_orders, clean_products
 from orderloom.plans.delivery import lateness, lead_times
 from orderloom.plans.quality import audits, verification, views
-from orderloom.plans.quality.time_rules import REPAIRED
+from orderloom.plans.quality.time_rules import HANDOVER, PURCHASE, REPAIRED, TIME_RULES, TimeRule
 from tests.support import frame, rows, table
 
 # Purchase, approval, handover and delivery in January 2018. Every promise is the 10th.
@@ -83,6 +83,13 @@ def test_time_rules_are_strict_and_let_nulls_pass(orders):
     assert rows(audits.earlier_than_purchase(orders)) == [(4, 1, 1, 2, 1)]
 
 
+def test_a_further_rule_can_catch_the_early_handover(orders):
+    rules = [*TIME_RULES, TimeRule("T5", HANDOVER, PURCHASE, "handed over before purchase")]
+    violations = views.invalid_orders_time_logic(orders, rules)
+    assert rows(violations.where("violation_code = 'T5'"), "order_id") == [("o08",)]
+    assert views.valid_orders(orders, rules).count() == 6
+
+
 def test_repair_cascades_forward_and_invents_nothing(orders):
     expected = TIMES | {
         "o04": ("02 10:00", "02 10:00", "03 10:00", "05 10:00"),
