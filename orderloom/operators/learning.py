@@ -17,6 +17,9 @@ from orderloom.sources.folders import materialized
 
 RIDGE = 1e-3
 
+# Predictions are reported to this many places, beyond which distributed sums are not repeatable.
+DECIMALS = 6
+
 
 def training_means(rows: DataFrame, *columns: str) -> dict[str, float]:
     """The mean of each column over the training rows; 0 where there is none."""

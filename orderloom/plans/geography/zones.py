@@ -41,11 +41,13 @@ def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
     Seeding samples by position within a partition, so the prefixes are laid out by their own
     value to get the same zones every time.
     """
-    count = prefixes.count()
-    if count == 0:
-        return []
+    some_positions = prefixes.select("lat", "lng").distinct().take(zones + 1)
+    if len(some_positions) <= zones:
+        # These are all there are, so each is a zone of its own.
+        return sorted(map(list, some_positions))
+    tasks = max(prefixes.count() // _PREFIXES_PER_TASK, _MIN_TASKS)
     laid_out = (
-        prefixes.repartition(max(count // _PREFIXES_PER_TASK, _MIN_TASKS), "zip_code_prefix")
+        prefixes.repartition(tasks, "zip_code_prefix")
         .sortWithinPartitions("zip_code_prefix")
         .withColumn("features", array_to_vector(F.array("lat", "lng")))
     )

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import days_between, seconds_between
 from orderloom.functions.labels import label_key
 from orderloom.model.spec import Layer
-from orderloom.operators.learning import fit_linear, fit_probability, training_means, with_history
+from orderloom.operators.learning import (
+    DECIMALS,
+    fit_linear,
+    fit_probability,
+    training_means,
+    with_history,
+)
 from orderloom.plans.bi.orders import with_customer, with_lead_time
 from orderloom.plans.bi.payments import main_payment_type
 from orderloom.plans.delivery.causes import STAGES
 from orderloom.plans.geography.positions import with_distance
 from orderloom.sources.folders import materialized
 
-DECIMALS = 6
-
 _SECONDS_PER_DAY = 86_400
 
 

@@ -1,21 +1,21 @@
 """Which new buyers will order again soon."""
 
+import calendar
 from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderloom.functions.labels import is_label, label_key
+from orderloom.functions.labels import label_key
 from orderloom.functions.rules import flag
 from orderloom.model.spec import Layer
-from orderloom.operators.learning import fit_probability, training_means, with_history
+from orderloom.operators.learning import DECIMALS, fit_probability, training_means, with_history
 from orderloom.plans.bi.orders import with_buyer
-from orderloom.plans.bi.sales import gross_amount
+from orderloom.plans.bi.payments import main_payment_type
 from orderloom.plans.buyers.retention import BUYER
-from orderloom.plans.models.arrival import DECIMALS
 from orderloom.sources.folders import materialized
 
-_CATEGORY_PRIOR_BUYERS = 50
+_PRIOR_BUYERS = 50
 
 
 def first_orders(delivered: DataFrame, customers: DataFrame, within_days: int = 90) -> DataFrame:
@@ -35,7 +35,7 @@ def first_orders(delivered: DataFrame, customers: DataFrame, within_days: int =
         days.withColumn("came_back", flag((F.col("orders") > 1) | (wait <= within_days)))
         .withColumn("visit", F.row_number().over(in_sequence))
         .where("visit = 1")
-        .select(BUYER, "day", "first.order_id", "first.late_flag", "came_back")
+        .select(BUYER, "day", "first.*", "came_back")
     )
 
 
@@ -44,31 +44,25 @@ def repeat_probability(
 ) -> DataFrame:
     """`repeat_probability` of the buyers who began in the scoring period, from their first order.
 
-    It weighs how often buyers of the same categories came back, whether the order was late, its
-    size and how it was paid. The scoring period must not begin before `learn_before`.
+    It weighs how often earlier buyers came back who began with the same category, payment type
+    and hour of the day, and whether the order was late or placed at a weekend.
     """
     if score_from < learn_before:
         raise ValueError("buyers that were learned from cannot be scored")
     day = F.col("day")
-    firsts = materialized(
+    firsts = (
         first_orders(delivered, tables["customers"])
         .where((day < learn_before) | ((day >= score_from) & (day < score_before)))
         .withColumn("is_training", day < learn_before)
     )
-    payments = tables["payments"].groupBy("order_id").agg(
-        F.max(is_label(F.col("payment_type"), "voucher")).alias("used_voucher"),
-        F.max(F.col("payment_installments") > 1).alias("paid_in_instalments"),
-    )
-    buyers = materialized(
-        firsts.join(_basket_features(firsts, tables), "order_id", "left").join(
-            payments, "order_id", "left"
-        )
-    )
-    features = [
-        *map(F.col, ("mean_loyalty", "lead_loyalty", "late_flag")),
-        *map(F.col, ("used_voucher", "paid_in_instalments")),
-        F.log1p(F.greatest("gross_sales", F.lit(0))),
-    ]
+    buyers = materialized(_with_traits(firsts, tables))
+    usual_rate = training_means(buyers, "came_back")["came_back"]
+    relative_deviation = F.try_divide(F.col("came_back") - usual_rate, F.lit(usual_rate))
+
+    features = [F.col("late_flag"), F.weekday(day) >= calendar.SATURDAY.value]
+    for trait in ("category", "payment_type", "hour"):
+        buyers = with_history(buyers, trait, relative_deviation, f"{trait}_lift", _PRIOR_BUYERS)
+        features.append(F.log1p(f"{trait}_lift"))
     probability = fit_probability(buyers, features, F.col("came_back"))
     return buyers.where("not is_training").select(
         BUYER,
@@ -78,30 +72,17 @@ def repeat_probability(
     )
 
 
-def _basket_features(firsts: DataFrame, tables: Layer) -> DataFrame:
-    """Per first order: its value, and how far its categories' return rates are above the usual."""
-    usual = training_means(firsts, "came_back")["came_back"]
+def _with_traits(firsts: DataFrame, tables: Layer) -> DataFrame:
+    """Add the `category` of the order's first item, its main `payment_type` and its `hour`."""
+    first_product = F.min_by("product_id", "order_item_id").alias("product_id")
+    first_products = tables["order_items"].groupBy("order_id").agg(first_product)
     categories = tables["products"].select(
         "product_id", label_key("product_category_name").alias("category")
     )
-    baskets = materialized(
-        tables["order_items"]
-        .join(categories, "product_id", "left")
-        .groupBy("order_id", "category")
-        .agg(
-            F.count("*").alias("items"),
-            F.min("order_item_id").alias("place"),
-            F.sum(gross_amount()).alias("gross_sales"),
-        )
-        .join(firsts.select("order_id", "is_training", "came_back"), "order_id")
-    )
-    deviation = F.col("came_back") - usual
     return (
-        with_history(baskets, "category", deviation, "loyalty", _CATEGORY_PRIOR_BUYERS)
-        .groupBy("order_id")
-        .agg(
-            (F.sum(F.col("loyalty") * F.col("items")) / F.sum("items")).alias("mean_loyalty"),
-            F.min_by("loyalty", "place").alias("lead_loyalty"),
-            F.sum("gross_sales").alias("gross_sales"),
-        )
+        firsts.join(first_products, "order_id", "left")
+        .join(main_payment_type(tables["payments"]), "order_id", "left")
+        .join(categories, "product_id", "left")
+        .withColumn("hour", F.hour("purchase_ts"))
+        .drop("product_id", "purchase_ts")
     )

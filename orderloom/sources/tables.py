@@ -20,6 +20,9 @@ from orderloom.sources.folders import create_marker, list_names
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
+# The tag of the rows that a table starts with.
+CREATED = "_created"
+
 # A read merges all changes since the last replacement. After this many, the table is rewritten.
 MAX_OPEN_CHANGES = 100
 
@@ -120,7 +123,7 @@ class Table:
 
     def create_if_missing(self, rows: DataFrame) -> None:
         if not self.exists():
-            self.replace(rows, "created")
+            self.replace(rows, CREATED)
 
     def replace(self, rows: DataFrame, tag: str) -> DataFrame:
         return self._write(rows, REPLACE, tag)

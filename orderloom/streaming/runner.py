@@ -17,6 +17,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# For state that is bounded by the calendar: a cluster's thousands of partitions would be empty.
+STATE_IN_FEW_PARTITIONS = {"spark.sql.shuffle.partitions": "4"}
+
 
 def writer(stream: DataFrame, checkpoint: str, interval: str | None) -> DataStreamWriter:
     """With an `interval` such as '1 minute' the query keeps running; without, it catches up."""
@@ -60,7 +63,8 @@ def start_aggregate(
     def write_tagged(rows: DataFrame, number: int) -> None:
         write(rows, f"batch-{number}-{uuid.uuid4().hex}")
 
-    with session_settings(totals.sparkSession, STATE_ON_DISK if output_mode == "update" else {}):
+    settings = STATE_ON_DISK if output_mode == "update" else STATE_IN_FEW_PARTITIONS
+    with session_settings(totals.sparkSession, settings):
         sink = writer(totals, checkpoint, interval).outputMode(output_mode)
         return sink.foreachBatch(write_tagged).start()
 

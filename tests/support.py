@@ -21,7 +21,7 @@ from pyspark.sql.types import StructType
 from orderloom.model.raw import ORDERS, RAW, REVIEWS
 from orderloom.model.spec import DATE, MONEY, TIME, TableSpec
 from orderloom.sources.inputs import CSV_RECORDS_SCHEMA, staging_schema
-from orderloom.sources.tables import Change, History
+from orderloom.sources.tables import CREATED, Change, History
 
 TABLES = {
     **{f"raw_{name}": spec.schema for name, spec in RAW.items()},
@@ -77,7 +77,7 @@ def stopping_at(table_name: str, after_publishing: bool = False) -> Iterator[Non
     publish = History.publish
 
     def stop(history: History, change: Change) -> None:
-        is_target = history.path.endswith(table_name) and change.tag != "created"
+        is_target = history.path.endswith(table_name) and change.tag != CREATED
         if after_publishing or not is_target:
             publish(history, change)
         if is_target:

@@ -9,7 +9,7 @@ from orderloom.plans.geography import queries, zones
 from orderloom.plans.geography.positions import prefix_positions
 from orderloom.sources.inputs import RawTables
 from tests.brute_force import component_roots, distance_sum, folded, least_distance_sum
-from tests.support import assert_same_rows, rows, sql_rows
+from tests.support import assert_same_rows, frame, rows, sql_rows
 
 ON_GLOBE = """(
     SELECT geolocation_zip_code_prefix AS prefix, geolocation_lat AS lat, geolocation_lng AS lng
@@ -71,3 +71,10 @@ def test_zones_do_not_depend_on_how_the_input_is_split(spark, sample_dir):
     positions = prefix_positions(raw["geolocation"].repartition(5)).repartition(3)
     shuffled = zones.delivery_zones(positions, raw["customers"].repartition(5))
     assert_same_rows(shuffled.collect(), queries.delivery_zones(spark, sample_dir).collect())
+
+
+def test_prefixes_at_one_position_form_one_zone(spark):
+    positions = frame(spark, "zip_code_prefix int, lat double, lng double", [(1, 2, 3), (4, 2, 3)])
+    customers = frame(spark, "customer_zip_code_prefix bigint", [(1,), (1,), (4,), (5,), (None,)])
+    found = rows(zones.delivery_zones(positions, customers))
+    assert found == [(1, 2, 3, 2, 0, 2, 3), (4, 2, 3, 1, 0, 2, 3)]

@@ -70,7 +70,7 @@ def test_repeat_purchase(spark, folder):
     assert all(0 <= probability <= 1 for *_, probability in found)
     if is_large:
         *_, came_back, probability = zip(*found, strict=True)
-        assert area_under_roc(came_back, probability) >= 0.62
+        assert area_under_roc(came_back, probability) >= 0.7
 
 
 def test_next_categories(spark, folder):
