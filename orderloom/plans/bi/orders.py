@@ -52,7 +52,10 @@ def with_lead_time(delivered: DataFrame) -> DataFrame:
 
 
 def with_customer(orders: DataFrame, customers: DataFrame, *columns: Column | str) -> DataFrame:
-    """Add columns of the order's customer; they are null if the customer is missing."""
+    """Add columns of the order's customer; they are null if the customer is missing.
+
+    Both sides come straight from a shuffle, so adaptive execution splits a very busy customer.
+    """
     return orders.join(customers.select("customer_id", *columns), "customer_id", "left")
 
 

@@ -38,7 +38,11 @@ def with_gross_sales(orders: DataFrame, items: DataFrame) -> DataFrame:
 def order_items_enriched(
     valid_items: DataFrame, products: DataFrame, sellers: DataFrame, blank_as_unknown: bool = False
 ) -> DataFrame:
-    """Items with their untranslated category and the seller's location."""
+    """Items with their untranslated category and the seller's location.
+
+    Products and sellers grow with the data, so neither is forced into a broadcast. Adaptive
+    execution splits the items of a best seller or of the largest seller over many tasks.
+    """
     return (
         valid_items.join(products, "product_id", "left")
         .join(sellers, "seller_id", "left")

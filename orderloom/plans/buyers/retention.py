@@ -22,7 +22,8 @@ BUYER = "customer_unique_id"
 def repeat_rate(delivered: DataFrame, customers: DataFrame) -> DataFrame:
     """One row: buyers, those with two or more orders, and orders per buyer."""
     buyers, repeaters = F.count("*"), F.count_if(F.col("count") >= 2)
-    per_buyer = with_buyer(delivered, customers).groupBy(BUYER).count()
+    per_customer = with_buyer(delivered.groupBy("customer_id").count(), customers)
+    per_buyer = per_customer.groupBy(BUYER).agg(F.sum("count").alias("count"))
     return per_buyer.agg(
         buyers.alias("customers"),
         repeaters.alias("repeaters"),

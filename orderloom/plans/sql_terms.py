@@ -1,7 +1,7 @@
 """The business terms in DuckDB's SQL, shared by the `sql` module of each package.
 
-Those statements read the data folder's tables as views of the same names. They are written for
-clarity and share no logic with the Spark jobs, which makes them a second opinion in the tests.
+Those statements read the data folder's tables as views of the same names. They share only
+declarations with the Spark jobs and no logic, which makes them a second opinion in the tests.
 """
 
 from orderloom.model.spec import DATE, DOUBLE, MONEY, STRING, TIME, TableSpec

@@ -1,17 +1,20 @@
 """Folders on the cluster's shared file system. Nothing here deletes or renames."""
 
 import logging
+import re
 import tempfile
 import uuid
 from datetime import UTC, datetime
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 # A stream works off a large backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 512 * 1024**3
 
+MARKER_NAME = r"[\w.-]+"
+
 _log = logging.getLogger(__name__)
 
 
@@ -66,8 +69,12 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return reader.option("maxBytesPerTrigger", MAX_BYTES_PER_BATCH)
 
 
+def _java(spark: SparkSession, name: str) -> JavaClass:
+    return getattr(spark._jvm, name)
+
+
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
@@ -76,14 +83,6 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The names in a folder, sorted; none if the folder does not exist."""
-    file_system, location = _locate(spark, folder)
-    if not file_system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
-
-
 def make_folder(spark: SparkSession, path: str) -> None:
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
@@ -93,3 +92,15 @@ def create_marker(spark: SparkSession, path: str) -> None:
     """Create an empty file. It appears all at once, on object stores too."""
     file_system, location = _locate(spark, path)
     file_system.create(location, False).close()
+
+
+def list_markers(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the markers in a folder, sorted; none if the folder does not exist."""
+    file_system, location = _locate(spark, folder)
+    if not file_system.exists(location):
+        return []
+    entries = file_system.listStatus(location)
+    paths = _java(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+    # Fetched as one text, "{path,path}": a call per entry takes seconds after many stream batches.
+    listing = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+    return sorted(re.findall(rf"/{re.escape(location.getName())}/({MARKER_NAME})[,}}]", listing))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderloom.operators.merge import keep_best
-from orderloom.sources.folders import create_marker, list_names
+from orderloom.sources.folders import MARKER_NAME, create_marker, list_markers
 
 REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
 
@@ -54,13 +54,13 @@ class History:
     path: str
 
     def changes(self) -> list[Change]:
-        return list(map(Change.from_name, list_names(self.spark, f"{self.path}/_published")))
+        return list(map(Change.from_name, list_markers(self.spark, f"{self.path}/_published")))
 
     def find(self, tag: str) -> Change | None:
         return next((change for change in self.changes() if change.tag == tag), None)
 
     def begin(self, kind: str, tag: str) -> Change:
-        if not re.fullmatch(r"[\w.-]+", tag):
+        if not re.fullmatch(MARKER_NAME, tag):
             raise ValueError(f"a tag names a folder; use letters, digits, '.', '_' or '-': {tag!r}")
         last = max((change.number for change in self.changes()), default=0)
         return Change(last + 1, kind, uuid.uuid4().hex[:8], tag)
