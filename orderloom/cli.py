@@ -66,7 +66,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return all_queries()[args.name](spark, args.data)
+    query = all_queries()[args.name]
+    if not args.root:
+        return query(spark, args.data)
+    if "root" not in inspect.signature(query).parameters:
+        raise SystemExit(f"{args.name} keeps no tables, so it takes no --root")
+    return query(spark, args.data, root=args.root)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -97,6 +102,7 @@ def _parser() -> argparse.ArgumentParser:
     query = commands.add_parser("query", parents=[result], help="run one query on a data folder")
     query.add_argument("name", choices=list(all_queries()), metavar="NAME")
     query.add_argument("--data", required=True, help="the folder of Parquet input tables")
+    query.add_argument("--root", help="where a job that writes keeps its tables between calls")
     query.set_defaults(job=_query)
 
     run = commands.add_parser("run", parents=[loading], help="take deliveries through all layers")

@@ -3,4 +3,7 @@
 In each package, `queries` holds the entry points that take a session and a data folder, and
 `sql` states their results once more in DuckDB's SQL for the tests to compare with. The other
 modules do the work, on DataFrames and paths that the caller supplies.
+
+An entry point that writes tables also takes a `root` folder, where a later call goes on from what
+an earlier one left. Without it, the call gets a new folder under `spark.checkpoint.dir`.
 """

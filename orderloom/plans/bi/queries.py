@@ -10,7 +10,7 @@ from orderloom.plans.bi.stored_sales import StoredDailySales
 from orderloom.plans.clean.transforms import ungated
 from orderloom.plans.quality.views import of_orders, quality_views, valid_orders
 from orderloom.plans.raw.layer import RawTable, screen_exports
-from orderloom.sources.folders import new_run_folder
+from orderloom.sources.folders import new_run_folder, new_run_id
 from orderloom.sources.inputs import RawTables, read_staging
 from orderloom.sources.views import publish
 
@@ -133,20 +133,22 @@ def payment_mix_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboards.payment_mix_ranked(payment_mix(spark, data_dir))
 
 
-def order_fact_mart(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_fact_mart(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Write one wide row per valid order, a folder per month, and read the table back."""
-    table = order_facts.fact_table(spark, new_run_folder(spark, "order-facts"))
-    return order_facts.write_order_facts(table, RawTables(spark, data_dir), "build")
+    table = order_facts.fact_table(spark, root or new_run_folder(spark, "order-facts"))
+    return order_facts.write_order_facts(table, RawTables(spark, data_dir), new_run_id())
 
 
-def daily_sales_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_sales_incremental_refresh(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Store daily sales, load the staged orders, and revise only the dates that they touch."""
     raw = RawTables(spark, data_dir)
-    root = new_run_folder(spark, "daily-sales")
+    root = root or new_run_folder(spark, "daily-sales")
     stored_orders = RawTable(spark, root, ORDERS).create_if_missing(raw["orders"])
     stored_sales = StoredDailySales(spark, f"{root}/daily_sales")
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
     exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
-    stored_orders.insert_missing(exports, "load")
+    stored_orders.insert_missing(exports, new_run_id())
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
     return stored_sales.read()

@@ -7,22 +7,25 @@ from orderloom.model.clean import CLEAN, GEOLOCATION
 from orderloom.operators.tally import count_grid
 from orderloom.plans.clean import gate, transforms
 from orderloom.plans.clean.layer import CleanLayer
-from orderloom.sources.folders import new_run_folder
+from orderloom.sources.folders import new_run_folder, new_run_id
 from orderloom.sources.inputs import RawTables
+from orderloom.sources.tables import Table
 
 
-def clean_layer_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_layer_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the clean layer only if no raw row breaks a rule, and count the offenders."""
-    layer = CleanLayer(spark, new_run_folder(spark, "clean"))
-    report = layer.rebuild_strict(RawTables(spark, data_dir), "rebuild")
+    layer = CleanLayer(spark, root or new_run_folder(spark, "clean"))
+    report = layer.rebuild_strict(RawTables(spark, data_dir), new_run_id())
     return report.where(F.col("rule_name").isin(gate.entry_rule_names()))
 
 
-def clean_layer_quarantine_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_layer_quarantine_rebuild(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Rebuild the clean layer with the offenders in quarantine, and count both per table."""
     raw = RawTables(spark, data_dir)
-    layer = CleanLayer(spark, new_run_folder(spark, "clean"))
-    build = layer.rebuild_with_quarantine(raw, "rebuild")
+    layer = CleanLayer(spark, root or new_run_folder(spark, "clean"))
+    build = layer.rebuild_with_quarantine(raw, new_run_id())
     tables = {
         name: {
             "raw_rows": raw[name],
@@ -45,10 +48,11 @@ def clean_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return transforms.clean_products(raw["products"], raw["category_translation"])
 
 
-def clean_geolocation(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_geolocation(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """One mean coordinate per prefix, city and state. Points left out are written with reasons."""
     judged = gate.with_quarantine_reason(RawTables(spark, data_dir)["geolocation"], GEOLOCATION, {})
-    gate.quarantined(judged).write.parquet(new_run_folder(spark, "geolocation-left-out"))
+    left_out = Table(spark, root or new_run_folder(spark, "geolocation-left-out"), judged.schema)
+    left_out.replace(gate.quarantined(judged), new_run_id())
     return transforms.clean_geolocation(gate.admitted(judged))
 
 

@@ -21,80 +21,91 @@ from orderloom.sources.folders import job_folder, new_run_folder, new_run_id
 from orderloom.sources.inputs import RawTables, land_csv_records, read_csv_records, read_staging
 
 
-def raw_layer_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_layer_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the deliveries into the nine raw tables and count what happened to their records."""
-    root = new_run_folder(spark, "raw-load")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries")
-    report = load_raw_layer(deliveries, root, "load", RawTables(spark, data_dir))
+    root, run = root or new_run_folder(spark, "raw-load"), new_run_id()
+    deliveries = land_csv_records(spark, data_dir, root, run)
+    report = load_raw_layer(deliveries, root, run, RawTables(spark, data_dir))
     return report.select("dataset", "rows_before", "rejected", "inserted", "skipped", "rows_after")
 
 
-def raw_layer_reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_layer_reset_reload(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Reload two copies of the raw layer: one with its reviews reset, one with everything."""
-    root = new_run_folder(spark, "raw-reload")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries")
+    root, run = root or new_run_folder(spark, "raw-reload"), new_run_id()
+    deliveries = land_csv_records(spark, data_dir, root, run)
     stored = RawTables(spark, data_dir)
 
     def reload(mode: str) -> DataFrame:
-        report = load_raw_layer(deliveries, f"{root}/{mode}", "reload", stored, **{mode: True})
+        report = load_raw_layer(deliveries, f"{root}/{mode}", run, stored, **{mode: True})
         counts = ("rows_before", "deleted", "inserted", "rows_after")
         return report.select(F.lit(mode).alias("reset_mode"), "dataset", *counts)
 
     return stack(run_each(spark, reload, ["reset_reviews", "reset_all"]))
 
 
-def orders_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_insert_missing(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The orders after adding the staged ones that were absent; the first to arrive stays."""
-    orders = _written_copy(spark, data_dir, ORDERS)
-    orders.insert_missing(screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS), "load")
+    orders = _written_copy(spark, data_dir, ORDERS, root)
+    exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
+    orders.insert_missing(exports, new_run_id())
     return orders.table.read().select(*ORDERS.columns, "source_row_id")
 
 
-def orders_upsert_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_upsert_latest(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The orders after merging in the staged exports; an older export never rolls one back."""
-    orders = _written_copy(spark, data_dir, ORDERS)
+    orders = _written_copy(spark, data_dir, ORDERS, root)
     exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
-    orders.upsert(exports, "merge", [order_progress()])
+    orders.upsert(exports, new_run_id(), [order_progress()])
     outcome = F.coalesce("outcome", F.lit("unchanged"))
     return orders.table.read().select(*ORDERS.columns, outcome.alias("outcome"))
 
 
-def payments_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def payments_insert_missing(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The delivered payments whose order and number were not stored yet, as inserted."""
-    return _inserted_records(spark, data_dir, PAYMENTS)
+    return _inserted_records(spark, data_dir, PAYMENTS, root)
 
 
-def geolocation_insert_missing(spark: SparkSession, data_dir: str) -> DataFrame:
+def geolocation_insert_missing(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The delivered points that equal no stored point, as inserted, repeats included."""
-    return _inserted_records(spark, data_dir, GEOLOCATION)
+    return _inserted_records(spark, data_dir, GEOLOCATION, root)
 
 
-def raw_layer_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_layer_snapshot(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rows, nulls, longest text and distinct values for every raw column.
 
     Each call adds a run to one table of snapshots, in which `Snapshots.compare` finds the changes.
     """
-    snapshots = Snapshots(spark, job_folder(spark, "snapshots"))
+    snapshots = Snapshots(spark, root or job_folder(spark, "snapshots"))
     return snapshots.take(RawTables(spark, data_dir), new_run_id())
 
 
-def raw_layer_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_layer_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How loading the deliveries changes each raw column, from snapshots before and after."""
-    root = new_run_folder(spark, "raw-drift")
+    root, run = root or new_run_folder(spark, "raw-drift"), new_run_id()
     stored = RawTables(spark, data_dir)
     snapshots = Snapshots(spark, f"{root}/snapshots")
-    snapshots.take(stored, "stored")
-    load_raw_layer(land_csv_records(spark, data_dir, f"{root}/deliveries"), root, "load", stored)
-    snapshots.take(read_raw_layer(spark, root), "loaded")
-    return snapshots.compare("stored", "loaded")
+    snapshots.take(stored, f"{run}-before")
+    load_raw_layer(land_csv_records(spark, data_dir, root, run), root, run, stored)
+    snapshots.take(read_raw_layer(spark, root), f"{run}-after")
+    return snapshots.compare(f"{run}-before", f"{run}-after")
 
 
-def _written_copy(spark: SparkSession, data_dir: str, spec: TableSpec) -> RawTable:
-    table = RawTable(spark, new_run_folder(spark, f"raw-{spec.name}"), spec)
+def _written_copy(
+    spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None
+) -> RawTable:
+    table = RawTable(spark, root or new_run_folder(spark, f"raw-{spec.name}"), spec)
     return table.create_if_missing(RawTables(spark, data_dir)[spec.name])
 
 
-def _inserted_records(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+def _inserted_records(
+    spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None
+) -> DataFrame:
     batch = screen_records(parse_records(read_csv_records(spark, data_dir), spec), spec)
-    done = _written_copy(spark, data_dir, spec).insert_missing(batch, "load")
+    done = _written_copy(spark, data_dir, spec, root).insert_missing(batch, new_run_id())
     return done.written.select(spec.columns)

@@ -9,25 +9,27 @@ from orderloom.operators.merge import keep_best
 from orderloom.operators.screening import accepted, screen, to_typed
 from orderloom.plans.staging import findings, importer
 from orderloom.sources.csv_records import data_only, parse_records
-from orderloom.sources.folders import new_run_folder
+from orderloom.sources.folders import new_run_folder, new_run_id
 from orderloom.sources.inputs import land_csv_records, read_csv_records, read_staging
 
 
-def staging_csv_import(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_csv_import(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Import all nine datasets from CSV files as text, and report what was staged or set aside."""
-    root = new_run_folder(spark, "staging")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries")
-    return importer.import_report(importer.import_all(deliveries, root, "import"))
+    root, run = root or new_run_folder(spark, "staging"), new_run_id()
+    deliveries = land_csv_records(spark, data_dir, root, run)
+    return importer.import_report(importer.import_all(deliveries, root, run))
 
 
-def reviews_csv_read(spark: SparkSession, data_dir: str) -> DataFrame:
+def reviews_csv_read(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The delivered reviews as text, with comments that span lines kept to the character."""
-    return _staged_text(spark, data_dir, REVIEWS)
+    return _staged_text(spark, data_dir, REVIEWS, root)
 
 
-def translation_header_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+def translation_header_repair(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The delivered category translations under their proper names, whatever a file's header."""
-    return _staged_text(spark, data_dir, CATEGORY_TRANSLATION)
+    return _staged_text(spark, data_dir, CATEGORY_TRANSLATION, root)
 
 
 def staged_orders_typed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +66,9 @@ def not_null_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return findings.missing_required_values(read_csv_records(spark, data_dir), list(RAW.values()))
 
 
-def _staged_text(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
-    root = new_run_folder(spark, "staging")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries", [spec])
-    return data_only(importer.import_dataset(deliveries, spec, root, "import")).select(spec.columns)
+def _staged_text(
+    spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None
+) -> DataFrame:
+    root, run = root or new_run_folder(spark, "staging"), new_run_id()
+    deliveries = land_csv_records(spark, data_dir, root, run, [spec])
+    return data_only(importer.import_dataset(deliveries, spec, root, run)).select(spec.columns)

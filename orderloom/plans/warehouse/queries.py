@@ -3,12 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.plans.warehouse.run import Warehouse
-from orderloom.sources.folders import new_run_folder
+from orderloom.sources.folders import new_run_folder, new_run_id
 from orderloom.sources.inputs import RawTables, land_csv_records
 
 
-def warehouse_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build a warehouse from the stored raw tables and the deliveries, and give its KPIs."""
-    root = new_run_folder(spark, "warehouse")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries")
-    return Warehouse(spark, root).run(deliveries, "first", stored=RawTables(spark, data_dir))
+def warehouse_full_run(
+    spark: SparkSession, data_dir: str, root: str | None = None, run_id: str | None = None
+) -> DataFrame:
+    """Build a warehouse from the stored raw tables and the deliveries, and give its KPIs.
+
+    The `root` and `run_id` of a run that was stopped resume it.
+    """
+    root, run_id = root or new_run_folder(spark, "warehouse"), run_id or new_run_id()
+    deliveries = land_csv_records(spark, data_dir, root, run_id)
+    return Warehouse(spark, root).run(deliveries, run_id, stored=RawTables(spark, data_dir))

@@ -8,6 +8,7 @@ from orderloom.model.raw import RAW
 from orderloom.model.spec import TableSpec
 from orderloom.sources.csv_files import LandedDeliveries
 from orderloom.sources.folders import file_stream
+from orderloom.sources.tables import REPLACE, History
 
 CSV_RECORDS_SCHEMA = (
     "record_id bigint, dataset string, file_name string, arrived_at timestamp_ntz, "
@@ -56,10 +57,21 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def land_csv_records(
-    spark: SparkSession, data_dir: str, folder: str, specs: Iterable[TableSpec] = RAW.values()
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    tag: str,
+    specs: Iterable[TableSpec] = RAW.values(),
 ) -> LandedDeliveries:
-    """Lay the archived records out as CSV files in `folder`, a subfolder per dataset."""
-    return LandedDeliveries(spark, folder).land(read_csv_records(spark, data_dir), specs)
+    """Lay the archived records out as CSV files under `root`, once for each `tag`."""
+    history = History(spark, f"{root}/deliveries")
+    change = history.find(tag)
+    if change is None:
+        change = history.begin(REPLACE, tag)
+        records = read_csv_records(spark, data_dir)
+        LandedDeliveries(spark, history.folder(change)).land(records, specs)
+        history.publish(change)
+    return LandedDeliveries(spark, history.folder(change))
 
 
 def stream_raw(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:

@@ -12,17 +12,17 @@ from orderloom.streaming.reports import LiveBalances, LiveDailySales, LiveLateAl
 from orderloom.streaming.runner import wait_for
 
 
-def stream_raw_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_raw_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivered files into the eight keyed raw tables, and give the ledger."""
-    root = new_run_folder(spark, "stream-raw")
-    deliveries = land_csv_records(spark, data_dir, f"{root}/deliveries", KEYED_TABLES)
+    root = root or new_run_folder(spark, "stream-raw")
+    deliveries = land_csv_records(spark, data_dir, root, "archive", KEYED_TABLES)
     wait_for(*ingest.load_deliveries(deliveries, root, RawTables(spark, data_dir)))
     return delivery_ledger(spark, root)
 
 
-def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_reviews(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The reviews after streaming in the staged exports, with the export that each came from."""
-    root = new_run_folder(spark, "stream-reviews")
+    root = root or new_run_folder(spark, "stream-reviews")
     reviews = RawTable(spark, root, REVIEWS)
     reviews.create_if_missing(RawTables(spark, data_dir)["reviews"])
     exports = stream_staging(spark, data_dir, REVIEWS)
@@ -30,32 +30,38 @@ def stream_latest_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.table.read().select(*REVIEWS.columns, "source_row_id")
 
 
-def stream_time_logic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_time_logic_quarantine(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """The route that each staged order took, and the time rules that quarantined it."""
-    root = new_run_folder(spark, "stream-routes")
+    root = root or new_run_folder(spark, "stream-routes")
     wait_for(ingest.route_orders(stream_staging(spark, data_dir, ORDERS), root))
     routed = ingest.routed_orders(spark, root)
     return routed.select("row_id", "order_id", "route", "violation_codes")
 
 
-def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_daily_sales(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Daily sales after all items have streamed in."""
-    sales = LiveDailySales(spark, new_run_folder(spark, "stream-sales"))
+    sales = LiveDailySales(spark, root or new_run_folder(spark, "stream-sales"))
     items = stream_raw(spark, data_dir, ORDER_ITEMS)
     wait_for(sales.start(items, RawTables(spark, data_dir)["orders"]))
     return sales.read()
 
 
-def stream_weekly_late_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_weekly_late_alerts(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Weekly late rates and alerts after all orders have streamed in."""
-    alerts = LiveLateAlerts(spark, new_run_folder(spark, "stream-alerts"))
+    alerts = LiveLateAlerts(spark, root or new_run_folder(spark, "stream-alerts"))
     wait_for(alerts.start(stream_raw(spark, data_dir, ORDERS)))
     return alerts.read()
 
 
-def stream_payment_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_payment_reconciliation(
+    spark: SparkSession, data_dir: str, root: str | None = None
+) -> DataFrame:
     """Each order's balance after all items and payments have streamed in."""
-    balances = LiveBalances(spark, new_run_folder(spark, "stream-balances"))
+    balances = LiveBalances(spark, root or new_run_folder(spark, "stream-balances"))
     items, payments = (stream_raw(spark, data_dir, spec) for spec in (ORDER_ITEMS, PAYMENTS))
     wait_for(balances.start(items, payments))
     return balances.read()

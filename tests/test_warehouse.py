@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from orderloom.catalog import all_queries
 from orderloom.cli import main
 from orderloom.plans.bi.order_facts import fact_table, write_order_facts
 from orderloom.plans.bi.queries import bi_views_publish
@@ -70,3 +71,12 @@ def test_a_rerun_replaces_the_fact_table(spark, tmp_path):
     assert rows(facts.read(), "order_id", "item_count") == [("o1", 1), ("o2", 0)]
     write_order_facts(facts, stored_tables(spark), "second")
     assert rows(facts.read(), "order_id", "item_count") == [("o1", 1)]
+
+
+@pytest.mark.parametrize(
+    "name", ["orders_upsert_latest", "daily_sales_incremental_refresh", "stream_raw_load"]
+)
+def test_calling_a_job_again_with_its_root_changes_nothing(spark, awkward_dir, tmp_path, name):
+    job = all_queries()[name]
+    first = rows(job(spark, awkward_dir, root=str(tmp_path)))
+    assert first and rows(job(spark, awkward_dir, root=str(tmp_path))) == first
