@@ -13,8 +13,9 @@ def lookup(
 
     Adaptive execution broadcasts a summary that it has measured to be small, and otherwise splits
     hot keys over many tasks. But it leaves a join whole if that shares its partitions with an
-    aggregation on the same key just before or after it. Null-safe keys hash differently from
-    plain ones, so this join never does.
+    aggregation or another join on the same key just before or after it. Null-safe keys hash
+    differently from plain ones, so this join shares them with neither an aggregation nor a
+    plain join.
     """
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]

@@ -1,6 +1,6 @@
 """How valid orders were paid."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import month_start, seconds_between
@@ -24,21 +24,19 @@ def payment_mix(valid_payments: DataFrame, blank_as_unknown: bool = False) -> Da
     per_spelling = valid_payments.groupBy(spelling).agg(
         F.count("*").alias("payments"), F.sum("payment_value").alias("paid")
     )
-    payments, paid = F.sum("payments"), F.sum("paid")
-    overall = per_spelling.agg(F.struct(payments.alias("payments"), paid.alias("paid"))).scalar()
-    return (
-        per_spelling.groupBy(label_key("spelling").alias("type"))
-        .agg(
-            F.min("spelling").alias("payment_type"),
-            payments.alias("txn_count"),
-            total("paid").alias("amount"),
-        )
-        .withColumn("overall", overall)
-        .withColumn("pct_txn", percent(F.col("txn_count"), F.col("overall.payments")))
-        .withColumn("pct_amount", percent(F.col("amount"), F.col("overall.paid")))
-        .drop("type", "overall")
+    per_type = per_spelling.groupBy(label_key("spelling").alias("type")).agg(
+        F.min("spelling").alias("payment_type"),
+        F.sum("payments").alias("txn_count"),
+        total("paid").alias("amount"),
     )
 
+    def share(column: str) -> Column:
+        """The window sees only the report's own rows, one per payment type."""
+        return percent(F.col(column), F.sum(column).over(Window.partitionBy()))
+
+    shares = {"pct_txn": share("txn_count"), "pct_amount": share("amount")}
+    return per_type.drop("type").withColumns(shares)
+
 
 def main_payment_type(payments: DataFrame) -> DataFrame:
     """Per order, the label key of the type of its largest payment; the earlier one wins a tie."""

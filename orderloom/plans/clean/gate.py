@@ -12,6 +12,7 @@ from orderloom.model.clean import CLEAN
 from orderloom.model.raw import RAW
 from orderloom.model.spec import Field, Layer, TableSpec
 from orderloom.operators import constraints
+from orderloom.operators.joins import lookup
 from orderloom.operators.tally import count_breaches, stack
 
 
@@ -68,8 +69,10 @@ def admitted_rows(raw: Layer, names: Iterable[str]) -> dict[str, DataFrame]:
 
     @cache
     def passed(name: str) -> DataFrame:
-        parents = {key.parent: passed(key.parent) for key in CLEAN[name].foreign_keys}
-        return admitted(with_quarantine_reason(raw[name], CLEAN[name], parents))
+        rows = raw[name].where(~breaks_any(entry_rules(CLEAN[name])))
+        for key in CLEAN[name].foreign_keys:
+            rows = lookup(rows, passed(key.parent).select(key.column), [key.column], "left_semi")
+        return rows
 
     return {name: passed(name) for name in names}
 

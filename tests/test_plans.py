@@ -9,7 +9,9 @@ from orderloom.model.clean import ORDER_ITEMS
 from orderloom.operators.constraints import with_parent_rules
 from orderloom.operators.joins import lookup
 from orderloom.plans.bi import queries as bi
+from orderloom.plans.bi.payments import payment_mix
 from orderloom.plans.quality import queries as quality
+from orderloom.plans.quality.views import of_orders
 from orderloom.plans.staging import queries as staging
 from orderloom.sources.folders import materialized
 from tests.support import physical_plan
@@ -59,6 +61,16 @@ def test_foreign_key_checks_spread_the_children_of_popular_parents(cluster):
     assert largest_task_share(looked_up, *rules.values()) < 0.1
 
 
+def test_the_payment_mix_joins_once_and_splits_a_hot_order(cluster):
+    payments = with_hot_keys(cluster, "order_id").selectExpr(
+        "order_id", "'boleto' as payment_type", "cast(id as decimal(12,2)) as payment_value"
+    )
+    mix = payment_mix(of_orders(payments, cluster.range(-1, 1000).toDF("order_id")))
+    assert mix.collect()[0].txn_count == 90_000
+    final_plan = physical_plan(mix).rpartition("== Initial Plan ==")[0]
+    assert re.findall(r"Join(\(skew=true\))? ", final_plan) == ["(skew=true)"]
+
+
 def test_materialized_rows_are_broadcast_only_while_they_are_small(cluster):
     cluster.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")
     rows = with_hot_keys(cluster, "key")
