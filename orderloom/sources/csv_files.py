@@ -17,15 +17,19 @@ from orderloom.functions.csv_text import (
     is_header,
     is_well_quoted,
     quote,
+    split_record,
 )
 from orderloom.model.spec import TableSpec
-from orderloom.sources.csv_records import DATA, HEADER, LINEAGE, MALFORMED
+from orderloom.sources.csv_records import DATA, HEADER, LINEAGE, MALFORMED, as_parsed
 from orderloom.sources.folders import file_stream, is_folder, make_folder
 from orderloom.sources.tables import no_rows
 
 # A file whose records span lines is read by one task, so landed files are kept this short.
 MAX_RECORDS_PER_FILE = 500_000
 
+# The reader gives up on a whole file when one record has much more than this many fields.
+_MAX_FIELDS = 20_000
+
 # RFC 4180. Left to its defaults, the reader would take a backslash or a NUL in quoted text for an
 # escape, and would rewrite CRLF there.
 _OPTIONS = {
@@ -72,7 +76,7 @@ class Deliveries(ABC):
 
     @abstractmethod
     def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """The parsed rows with the `LINEAGE` columns and `malformed_text`."""
+        """The parsed rows with the `LINEAGE` columns and, if malformed, their `record_text`."""
 
     def read(self, spec: TableSpec) -> DataFrame:
         """All records of a dataset; none if nothing was delivered for it."""
@@ -107,12 +111,8 @@ class Deliveries(ABC):
             .when(F.isnotnull("_unparsed"), MALFORMED)
             .otherwise(DATA)
         )
-        return self._with_lineage(repair_headers(rows, spec), spec).select(
-            *LINEAGE,
-            kind.alias("kind"),
-            F.when(kind == MALFORMED, F.col("malformed_text")).alias("malformed_text"),
-            *spec.columns,
-        )
+        records = self._with_lineage(repair_headers(rows, spec), spec)
+        return as_parsed(records.withColumn("kind", kind), spec)
 
 
 class PlainDeliveries(Deliveries):
@@ -136,7 +136,7 @@ class PlainDeliveries(Deliveries):
                 "record_id": F.shiftleft(second, 31) + F.pmod(content, F.lit(1 << 31)),
                 "arrived_at": F.timestamp_add("second", second, epoch),
                 "file_name": F.col("_metadata.file_name"),
-                "malformed_text": F.col("_unparsed"),
+                "record_text": F.col("_unparsed"),
                 spec.columns[-1]: F.when(last != "", last),
             }
         )
@@ -146,8 +146,8 @@ class LandedDeliveries(Deliveries):
     """Files that `land` wrote from an archive of records.
 
     Each line starts with the record's lineage and goes on with the record as it was delivered.
-    A record with broken quoting would swallow its neighbours, so it travels in the quoted field
-    `unreadable` instead.
+    A record with broken quoting would swallow its neighbours, and one with too many fields would
+    stop the reader, so these travel in the quoted field `unreadable` instead.
     """
 
     leading_fields = (*LINEAGE, "unreadable")
@@ -158,7 +158,9 @@ class LandedDeliveries(Deliveries):
     def land(self, records: DataFrame, specs: Iterable[TableSpec]) -> "LandedDeliveries":
         """Add the records of the given datasets as new files. Nothing is shuffled."""
         text = F.col("record_text")
-        body = F.when(is_well_quoted(text), F.concat(F.lit(","), text)).otherwise(quote(text))
+        fits = (F.octet_length(text) < _MAX_FIELDS) | (F.size(split_record(text)) < _MAX_FIELDS)
+        is_readable = is_well_quoted(text) & fits
+        body = F.when(is_readable, F.concat(F.lit(","), text)).otherwise(quote(text))
         line = F.concat_ws(",", "record_id", "arrived_at", quote(F.col("file_name")), body)
         (
             records.where(F.col("dataset").isin([spec.name for spec in specs]))
@@ -178,6 +180,6 @@ class LandedDeliveries(Deliveries):
                 "record_id": F.col("record_id").cast("bigint"),
                 "arrived_at": F.col("arrived_at").cast("timestamp_ntz"),
                 "is_header": F.col("is_header") | is_header(unreadable, F.lit(spec.columns[0])),
-                "malformed_text": F.coalesce(unreadable, as_delivered),
+                "record_text": F.coalesce(unreadable, as_delivered),
             }
         )

@@ -45,18 +45,20 @@ def split_records(records: DataFrame, specs: Iterable[TableSpec]) -> DataFrame:
     )
 
 
-def field_text(spec: TableSpec, name: str) -> Column:
-    """The text of one column in the output of `split_records`."""
-    return unquote(F.get("fields", spec.columns.index(name)))
-
-
 def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
     """The records of one dataset with a text column per field."""
-    return split_records(records, [spec]).select(
+    texts = {name: unquote(F.get("fields", n)) for n, name in enumerate(spec.columns)}
+    return as_parsed(split_records(records, [spec]).withColumns(texts), spec)
+
+
+def as_parsed(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """The shared shape: only a data record has fields, and only a malformed one keeps its text."""
+    kind = F.col("kind")
+    return rows.select(
         *LINEAGE,
-        "kind",
-        F.when(F.col("kind") == MALFORMED, F.col("record_text")).alias("malformed_text"),
-        *[field_text(spec, name).alias(name) for name in spec.columns],
+        kind,
+        F.when(kind == MALFORMED, F.col("record_text")).alias("malformed_text"),
+        *[F.when(kind == DATA, F.col(name)).alias(name) for name in spec.columns],
     )
 
 

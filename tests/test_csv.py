@@ -71,7 +71,7 @@ def test_a_very_long_comment_is_kept_whole(spark, tmp_path):
 
 
 def test_malformed_records_are_set_aside_as_delivered_and_harm_no_neighbour(spark, tmp_path):
-    malformed = ['"open,x', 'a"b,x', '"a"b,x', "a\nb,x", "one", 'a,"b\nc",d', ""]
+    malformed = ['"open,x', 'a"b,x', '"a"b,x', "a\nb,x", "one", 'a,"b\nc",d', "", "x," * 30_000]
     texts = [text for broken in malformed for text in (broken, "good,fine")]
     records = archive(spark, CATEGORY_TRANSLATION, texts).coalesce(1)
     landed = LandedDeliveries(spark, f"{tmp_path}/in").land(records, [CATEGORY_TRANSLATION])
