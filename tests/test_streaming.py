@@ -36,10 +36,11 @@ class Feed:
         self.stream = file_stream(spark).schema(TABLES[name]).parquet(str(self.folder))
 
     def release(self, part):
-        path = self.folder / f"{part}.parquet"
+        path = self.folder / f"_{part}.parquet"
         pq.write_table(self.rows.take(self.order[part::PARTS]), path)
         # Each file looks a month older than the one before it.
         os.utime(path, (0, (1000 - 30 * part) * 86_400))
+        path.rename(self.folder / f"{part}.parquet")
 
 
 @pytest.fixture
@@ -137,3 +138,13 @@ def test_plain_files_stream_in_from_the_command_line(spark, tmp_path):
         ("orders", 4, 1, 3, 0),
         ("reviews", 3, 1, 1, 1),
     ]
+
+
+def test_a_failure_is_noticed_while_other_streams_keep_running(spark, feed, tmp_path):
+    orders, exports = feed("raw_orders"), feed("staging_orders")
+    healthy = ingest.route_orders(exports.stream, f"{tmp_path}/routes", interval="1 second")
+    with stopping_at("weekly_late_alerts"):
+        failing = LiveLateAlerts(spark, f"{tmp_path}/out").start(orders.stream, "1 second")
+        orders.release(0)
+        wait_for(healthy, failing)
+    assert not healthy.isActive
