@@ -4,17 +4,22 @@ import logging
 import re
 import tempfile
 import uuid
+from contextlib import closing
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
+from orderloom.session import session_settings
+
 # A stream works off a large backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 512 * 1024**3
 
 MARKER_NAME = r"[\w.-]+"
 
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 _log = logging.getLogger(__name__)
 
 
@@ -51,10 +56,12 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets each later step read only its own columns, and tells the
     planner the true size: a join broadcasts these rows if they are small and shuffles otherwise.
+    The shuffle files that led to the rows are released at once, as nothing reads them again.
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, "step")
-    rows.write.parquet(folder)
+    with session_settings(spark, _RELEASE_SHUFFLES):
+        rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -78,6 +85,12 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same to other libraries and on other machines."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toString()
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     file_system, location = _locate(spark, path)
     return file_system.isDirectory(location)
@@ -94,6 +107,14 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.create(location, False).close()
 
 
+def write_small_file(spark: SparkSession, path: str, content: bytes) -> str:
+    """Create a file that does not exist yet, and return its full URI."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.create(location, False)) as file:
+        file.write(content)
+    return qualified(spark, path)
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """The names of the markers in a folder, sorted; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)
