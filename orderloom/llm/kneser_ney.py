@@ -39,6 +39,8 @@ GRAMS_PER_SHARD = 1 << 19
 
 _END = np.uint64(0x454E44)
 _UNKNOWN, _BEGINNING, _FIRST_KNOWN = range(3)
+# This many of each shard's most frequent words get small numbers, which compress well in shuffles.
+_RANKED_WORDS = 1024
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TEXT_BYTES_PER_STEP = 3 << 20
 _BYTES_PER_WORD_RECORD = 32
@@ -71,7 +73,7 @@ class Level:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """`vocabulary` counts tokens by their hash; `levels` holds the orders from 1 upwards."""
+    """`vocabulary` counts and ranks tokens; `levels` holds the orders from 1 upwards."""
 
     vocabulary: Level
     levels: tuple[Level, ...]
@@ -117,7 +119,7 @@ def train(
     folder = qualified(spark, folder)
     word_shards = text_bytes(texts) // (_BYTES_PER_WORD_RECORD * grams_per_shard) + 1
     words = map_partitions(texts, partial(_deal_words, shards=word_shards), PARCELS)
-    vocabulary, _ = _level(words, partial(_store_words, folder, word_shards), folder, word_shards, 1)
+    vocabulary, _ = _level(words, partial(_store_words, folder, word_shards), folder, word_shards, 2)
 
     shards = vocabulary.total // grams_per_shard + 1
     deal = partial(_deal_grams, vocabulary=vocabulary.table, order=order, shards=shards)
@@ -144,7 +146,7 @@ def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
     vocabulary = model.vocabulary
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        tokens, seen, lengths = _numbered_tokens(batch["text"], vocabulary.table)
+        tokens, seen, lengths = numbered_tokens(batch["text"], vocabulary.table)
         per_text = partial(np.add.reduceat, indices=offsets_of(lengths)[:-1])
         unigram = (seen + 1) / (vocabulary.total + len(vocabulary.table) + 1)
         log_probability = per_text(np.log10(model.probabilities(tokens, lengths)))
@@ -171,12 +173,15 @@ def _token_hashes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.insert(words, np.cumsum(counts), _END), counts + 1
 
 
-def _numbered_tokens(column: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
+def numbered_tokens(column: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
     """Each token's number and count in the vocabulary, and the number of tokens in each text."""
     hashes, lengths = _token_hashes(column)
     distinct = pa.array(hashes).dictionary_encode()
-    entries, (seen,) = vocabulary.lookup(distinct.dictionary.to_numpy())
-    numbers, codes = np.where(seen, entries + _FIRST_KNOWN, _UNKNOWN), distinct.indices.to_numpy()
+    words, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
+    entries, (seen, rank) = vocabulary.lookup(words)
+    shards = len(vocabulary.files)
+    place = np.where(rank < _RANKED_WORDS, bucket_of(words, shards), entries)
+    numbers = np.where(seen, _FIRST_KNOWN + rank * shards + place, _UNKNOWN)
     return numbers[codes], seen[codes], lengths
 
 
@@ -218,7 +223,9 @@ def _store_words(folder: str, shards: int, parcels: pa.Table) -> pa.Table:
     table = unpacked(parcels)
     hashes = table[0].view(np.uint64)
     kept, counts = _summed(hashes, table[1:])
-    return _summary(parcels, write_shard(folder, hashes[kept], counts, shards, np.uint64), counts, [])
+    rank = np.minimum(np.argsort(np.argsort(-counts[_COUNT], kind="stable")), _RANKED_WORDS)
+    file = write_shard(folder, hashes[kept], np.vstack([counts, rank]), shards, np.uint64)
+    return _summary(parcels, file, counts, [])
 
 
 def _gram_hashes(grams: np.ndarray) -> np.ndarray:
@@ -238,7 +245,7 @@ def _gram_parcels(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.Reco
 def _deal_grams(
     batch: pa.RecordBatch, vocabulary: HashTable, order: int, shards: int
 ) -> pa.RecordBatch:
-    tokens, _, lengths = _numbered_tokens(batch["text"], vocabulary)
+    tokens, _, lengths = numbered_tokens(batch["text"], vocabulary)
     padded, places = _padded(tokens, lengths, order)
     grams = np.stack([padded[places - back] for back in reversed(range(order))])
     return _gram_parcels(grams, np.ones((1, len(places)), np.int8), shards)

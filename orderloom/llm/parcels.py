@@ -4,6 +4,8 @@ A Spark row for each record would cost several times its bytes and most of the p
 table here is an int64 array of shape (columns, records).
 """
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import zstandard
@@ -24,7 +26,7 @@ def packed(table: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     compressor = zstandard.ZstdCompressor(level=1)
     starts, lengths = equal_runs(buckets)
     parcels = [
-        compressor.compress(_encoded(table[:, start : start + length]))
+        _compressed(table[:, start : start + length], compressor)
         for start, length in zip(starts, lengths, strict=True)
     ]
     return pa.record_batch(
@@ -39,22 +41,32 @@ def unpacked(parcels: pa.Table) -> np.ndarray:
     return np.concatenate(tables, axis=1)
 
 
-def _encoded(table: np.ndarray) -> bytes:
-    """The number of columns, their widths in bytes, and then each column byte plane by plane."""
+def _compressed(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:
+    """The number of columns, their widths in bytes, and then each column byte plane by plane.
+
+    Each plane is a block of its own, since high and low bytes need different Huffman codes.
+    """
     table = np.array(table, "<i8", order="C")
     table[0, 1:] = np.diff(table[0])
     widths = [max(1, (int(top).bit_length() + 7) // 8) for top in table.view("<u8").max(axis=1)]
-    planes = table.view(np.uint8).reshape(*table.shape, 8)
-    columns = (planes[column, :, :width].T.tobytes() for column, width in enumerate(widths))
-    return bytes([len(widths), *widths]) + b"".join(columns)
+    header, planes = bytes([len(widths), *widths]), table.view(np.uint8).reshape(*table.shape, 8)
+    stream = compressor.compressobj(size=len(header) + sum(widths) * table.shape[1])
+    parts = [stream.compress(header)]
+    for column, byte in _places(widths):
+        parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+        parts.append(stream.compress(planes[column, :, byte].tobytes()))
+    return b"".join([*parts, stream.flush()])
+
+
+def _places(widths: Sequence[int]) -> list[tuple[int, int]]:
+    return [(column, byte) for column, width in enumerate(widths) for byte in range(width)]
 
 
 def _decoded(data: bytes) -> np.ndarray:
     widths = data[1 : 1 + data[0]]
     planes = np.frombuffer(data, np.uint8, offset=1 + len(widths)).reshape(sum(widths), -1)
     table = np.zeros((len(widths), planes.shape[1], 8), np.uint8)
-    places = ((column, byte) for column, width in enumerate(widths) for byte in range(width))
-    for plane, (column, byte) in zip(planes, places, strict=True):
+    for plane, (column, byte) in zip(planes, _places(widths), strict=True):
         table[column, :, byte] = plane
     table = table.view("<i8")[:, :, 0]
     np.cumsum(table[0], out=table[0])
