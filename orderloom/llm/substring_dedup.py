@@ -40,7 +40,7 @@ _PIECES = (
     "bytes binary, ranks array<int>"
 )
 _REPEATS = "doc_id long, start long, windows long"
-_MERGE_BYTES = 1 << 20
+_MERGE_BYTES = 1 << 19
 
 
 def remove_repeats(
@@ -170,15 +170,16 @@ def _merge_shards(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
     parts = F.when(F.col("pieces") > crowd, F.transform("ranks", single_window)).otherwise(whole)
     routed = lookup(pieces, shared, ["anchor"], "inner").select("doc_id", "shard", F.inline(parts))
     in_order = routed.repartition("route").sortWithinPartitions("route", "doc_id", "start")
+    return map_partitions(in_order, partial(merged_repeats, length=length), _REPEATS)
 
-    def merge(batches: Batches) -> Batches:
-        unfinished = []
-        for step in slices(batches, "bytes", _MERGE_BYTES):
-            repeats, last_route = _merge_step(pa.concat_batches([*unfinished, step]), length)
-            unfinished = [last_route]
-            yield repeats
 
-    return map_partitions(in_order, merge, _REPEATS)
+def merged_repeats(pieces: Batches, length: int) -> Batches:
+    """The repeats among pieces that are sorted by route, a bounded number of them at a time."""
+    unfinished = []
+    for step in slices(pieces, "bytes", _MERGE_BYTES):
+        repeats, last_route = _merge_step(pa.concat_batches([*unfinished, step]), length)
+        unfinished = [last_route]
+        yield repeats
 
 
 def _merge_step(pieces: pa.RecordBatch, length: int) -> tuple[pa.RecordBatch, pa.RecordBatch]:

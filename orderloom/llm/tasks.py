@@ -6,7 +6,7 @@ from functools import wraps
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.arrays import equal_runs, offsets_of
 from orderloom.shipping import ship_package
@@ -14,11 +14,23 @@ from orderloom.shipping import ship_package
 # Arrays made from this many bytes of text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type Batches = Iterator[pa.RecordBatch]
 
 
+def prepare(spark: SparkSession) -> None:
+    """Ship the package and, unless the session has chosen a size, ask for small Arrow batches.
+
+    A batch of the default 64 MB is held several times over outside the heap, in every task.
+    """
+    ship_package(spark)
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "6m")
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
 
 
@@ -42,7 +54,7 @@ def map_groups(
     rows: DataFrame, keys: list[str], work: Callable[[pa.Table], pa.Table], schema: str
 ) -> DataFrame:
     """Apply `work` to all rows of each key. The caller sees to it that groups are bounded."""
-    ship_package(rows.sparkSession)
+    prepare(rows.sparkSession)
     return spread(rows, keys).groupBy(keys).applyInArrow(work, schema)
 
 

@@ -17,10 +17,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import changes, mixed, owners
 from orderloom.llm.inputs import distinct_documents, id_and_text
 from orderloom.llm.linear_chain import DEFAULT_TRAINING, Chain, Features, Training
-from orderloom.llm.tasks import lists, map_slices, slices
+from orderloom.llm.tasks import lists, map_slices, prepare, slices
 from orderloom.llm.texts import Texts
 from orderloom.llm.words import STOP_WORDS, Words
-from orderloom.shipping import ship_package
 
 MAX_TRAINING_ROWS = 30_000
 
@@ -103,7 +102,7 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, rejecting: Sequence[str], threshold: float = 0.5
 ) -> DataFrame:
     """The rows, with all their columns, that stay below `threshold` in each rejecting category."""
-    ship_package(docs.sparkSession)
+    prepare(docs.sparkSession)
 
     @F.arrow_udf("boolean")
     def is_clean(texts: pa.Array) -> pa.Array:
