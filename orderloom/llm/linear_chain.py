@@ -32,10 +32,10 @@ class Training:
 
     folds: int = 5
     most_features: int = 2048
-    least_evidence: float = 6.0
+    least_evidence: float = 12.0
     least_log_odds: float = 1.5
-    lasso: float = 0.5
-    ridge: float = 0.01
+    lasso: float = 0.05
+    ridge: float = 0.003
     tolerance: float = 0.01
 
 

@@ -1,8 +1,9 @@
 """Scoring documents for categories of toxicity with a classifier chain.
 
 A document's features are its distinct words in lower case, their stems, and a few coarse traits of
-its style. Presence counts and frequency does not, so a long text cannot dilute an insult. The chain
-is fitted on a bounded sample of the labelled documents and then applied to all, without a shuffle.
+its style. What counts is whether a word is there and whether it is repeated, not its share, so a
+long text cannot dilute an insult. The chain is fitted on a bounded sample of the labelled documents
+and then applied to all, without a shuffle.
 """
 
 from collections.abc import Sequence
@@ -14,16 +15,18 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.arrays import changes, mixed, owners
+from orderloom.llm.arrays import equal_runs, mixed, owners
 from orderloom.llm.inputs import distinct_documents, id_and_text
 from orderloom.llm.linear_chain import DEFAULT_TRAINING, Chain, Features, Training
 from orderloom.llm.tasks import lists, map_slices, prepare, slices
 from orderloom.llm.texts import Texts
 from orderloom.llm.words import STOP_WORDS, Words
 
-MAX_TRAINING_ROWS = 30_000
+MAX_TRAINING_ROWS = 20_000
 
-_STEM_LETTERS = 5
+_STEM_LETTERS = (3, 5, 7)
+# Flips the last bit of a key, to make the feature "occurs more than once" of it.
+_REPEATED = 1
 _STOP_WORDS = pa.array(sorted(STOP_WORDS), pa.large_string())
 
 
@@ -118,9 +121,12 @@ def drop_toxic(
 def text_features(texts: pa.Array) -> Features:
     words = Words.of(texts)
     folded, rows = words.folded(), owners(words.counts)
-    word_keys = Texts.of(folded).hashes()
-    stem_keys = mixed(Texts.of(pc.utf8_slice_codeunits(folded, 0, _STEM_LETTERS)).hashes())
-    has_stem = (pc.utf8_length(folded).to_numpy() > _STEM_LETTERS)[words.codes]
+    letters = pc.utf8_length(folded).to_numpy()[words.codes]
+
+    def stems(length: int) -> tuple[np.ndarray, np.ndarray]:
+        keys = mixed(Texts.of(pc.utf8_slice_codeunits(folded, 0, length)).hashes())
+        long_enough = np.flatnonzero(letters >= length)
+        return rows[long_enough], keys[words.codes[long_enough]]
 
     def tenths(is_counted: pa.Array) -> np.ndarray:
         counted = np.bincount(rows[np.asarray(is_counted)[words.codes]], minlength=len(texts))
@@ -133,12 +139,14 @@ def text_features(texts: pa.Array) -> Features:
     )
     worded = np.flatnonzero(words.counts)
     entries = [
-        (rows, word_keys[words.codes]),
-        (rows[has_stem], stem_keys[words.codes[has_stem]]),
+        (rows, Texts.of(folded).hashes()[words.codes]),
+        *map(stems, _STEM_LETTERS),
         *((worded, mixed(trait[worded] + 100 * number)) for number, trait in enumerate(traits, 1)),
     ]
     pairs = np.sort(np.concatenate([row << 32 | keys.astype(np.uint32) for row, keys in entries]))
-    pairs = pairs[changes(pairs)]
+    starts, counts = equal_runs(pairs)
+    repeated = pairs[starts[counts > 1]] ^ _REPEATED
+    pairs = np.sort(np.concatenate([pairs[starts], repeated]), kind="stable")
     return Features(len(texts), pairs >> 32, pairs.astype(np.int32))
 
 
