@@ -49,15 +49,15 @@ def best_fit(sizes: np.ndarray, capacity: int) -> list[Bin]:
 
 
 def improved(bins: list[Bin], capacity: int) -> list[Bin]:
-    """Drain each underfull bin in turn, lightest first, until a whole sweep empties none."""
+    """Drain each underfull bin in turn, lightest first, until no exchange is left to make."""
     fewest = lower_bound(np.array([size for items in bins for size in items], np.int64), capacity)
     while len(bins) > fewest:
         underfull = sorted((items for items in bins if sum(items) < capacity), key=sum)
-        search = _Search(underfull, capacity)
+        search, exchanges = _Search(underfull, capacity), 0
         for donor in range(len(underfull)):
             while search.exchange(donor):
-                pass
-        if all(underfull):
+                exchanges += 1
+        if not exchanges:
             break
         bins = [items for items in bins if items]
     return bins
