@@ -22,9 +22,8 @@ from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import ranges
 from orderloom.llm.inputs import id_and_text
-from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices
+from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices, materialized
 from orderloom.llm.templates import Slot, Templates
-from orderloom.sources.folders import materialized
 
 # The filter has this many 64-bit words, 8 MB, and each window sets two bits in one of them.
 _FILTER_WORDS = 1 << 20

@@ -31,9 +31,17 @@ from orderloom.llm.arrays import combined, equal_runs, hash_order, mixed, offset
 from orderloom.llm.hash_tables import HashTable, write_shard
 from orderloom.llm.inputs import id_and_text, text_bytes
 from orderloom.llm.parcels import PARCELS, bucket_of, packed, unpacked
-from orderloom.llm.tasks import Batches, gathered, map_groups, map_partitions, map_slices, slices
+from orderloom.llm.tasks import (
+    Batches,
+    gathered,
+    map_groups,
+    map_partitions,
+    map_slices,
+    materialized,
+    slices,
+)
 from orderloom.llm.texts import spaced_words
-from orderloom.sources.folders import materialized, qualified
+from orderloom.sources.folders import qualified
 
 GRAMS_PER_SHARD = 1 << 19
 

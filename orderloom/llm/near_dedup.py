@@ -24,10 +24,9 @@ from orderloom.llm.arrays import combined, mixed, owners
 from orderloom.llm.inputs import distinct_documents
 from orderloom.llm.set_links import tile_links
 from orderloom.llm.shingles import ShingleSets
-from orderloom.llm.tasks import lists, map_slices
+from orderloom.llm.tasks import lists, map_slices, materialized
 from orderloom.operators.components import connected_components
 from orderloom.operators.joins import lookup
-from orderloom.sources.folders import materialized
 
 _DIGEST = ["first_sum", "second_sum"]
 _SKETCHES = "doc_id long, n_shingles long, first_sum long, second_sum long, buckets array<long>"

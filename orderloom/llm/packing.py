@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 from orderloom.llm.arrays import equal_runs, offsets_of, owners, ranges
 from orderloom.llm.bin_search import assign_bins
 from orderloom.llm.inputs import distinct_documents
-from orderloom.llm.tasks import map_groups, map_slices
+from orderloom.llm.tasks import map_groups, map_slices, materialized
 from orderloom.llm.texts import Texts
 from orderloom.llm.tokenizing import encoder
-from orderloom.sources.folders import materialized
 
 # Pieces per group times the capacity. It bounds the search's table at four bytes per cell.
 CELLS_PER_GROUP = 1 << 24

@@ -26,10 +26,9 @@ from orderloom.llm.anchors import SHORTEST_WINDOW, repeated_anchors
 from orderloom.llm.arrays import changes, equal_runs, offsets_of, owners, ranges
 from orderloom.llm.inputs import distinct_documents
 from orderloom.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
-from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices, slices
+from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices, materialized, slices
 from orderloom.llm.texts import Texts
 from orderloom.operators.joins import lookup
-from orderloom.sources.folders import materialized
 
 SHARD_BYTES = 1 << 18
 # The windows of an anchor with more pieces than this are dealt one by one, by their own bytes.

@@ -9,12 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.llm.arrays import equal_runs, offsets_of
+from orderloom.session import session_settings
 from orderloom.shipping import ship_package
+from orderloom.sources import folders
 
 # Arrays made from this many bytes of text stay in the processor's cache.
 SLICE_BYTES = 1 << 20
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 type Batches = Iterator[pa.RecordBatch]
 
@@ -29,6 +32,12 @@ def prepare(spark: SparkSession) -> None:
         spark.conf.set(_BATCH_BYTES_SETTING, "6m")
 
 
+def materialized(rows: DataFrame) -> DataFrame:
+    """Write the rows to the shared folder, and free the shuffle files behind them at once."""
+    with session_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+        return folders.materialized(rows)
+
+
 def map_partitions(rows: DataFrame, work: Callable[[Batches], Batches], schema: str) -> DataFrame:
     prepare(rows.sparkSession)
     return rows.mapInArrow(work, schema)
