@@ -31,6 +31,13 @@ def ratio(dividend: Column, divisor: Column, precision: int, scale: int) -> Colu
     return (tenths * F.lit(Decimal(10) ** -(scale + 1))).try_cast(f"decimal({precision},{scale})")
 
 
+def ratio_sql(dividend: str, divisor: str, precision: int, scale: int) -> str:
+    """`ratio` as Spark SQL."""
+    scaled = f"({dividend})::{_OPERAND} * {10 ** (scale + 1)}"
+    tenths = f"({scaled}) div nullif(({divisor})::{_OPERAND}, 0)"
+    return f"try_cast(({tenths}) * {Decimal(10) ** -(scale + 1):f} AS decimal({precision},{scale}))"
+
+
 def percent(part: Column, whole: Column) -> Column:
     return ratio(part.cast(_OPERAND) * 100, whole, 6, 2)
 

@@ -1,9 +1,11 @@
 """Labels (status, payment type, category, city, state) ignore case, accents and trailing spaces.
 
 They are compared through a plain string key rather than a collation, because Spark can hash a
-plain string: grouping on a collated column sorts every input row instead.
+plain string: grouping on a collated column sorts every input row instead. Composed and decomposed
+forms share a key, except for Hangul syllables and characters beyond the basic plane.
 """
 
+import re
 import unicodedata
 
 from pyspark.sql import Column
@@ -11,25 +13,39 @@ from pyspark.sql import functions as F
 
 UNKNOWN = "unknown"
 
-_LATIN_GREEK_AND_CYRILLIC = range(0xC0, 0x2000)
+# Unicode's blocks of combining diacritical marks. The marks that belong to one script, such as
+# Devanagari's vowel signs or the voicing marks of kana, tell words apart and are not accents.
+_ACCENT = "[\u0300-\u036f\u1ab0-\u1aff\u1dc0-\u1dff\u20d0-\u20ff\ufe20-\ufe2f]"
 
+# Each lower-case or caseless character that Unicode lists a decomposed form of, less its accents.
+_DECOMPOSED = {
+    character: re.sub(_ACCENT, "", unicodedata.normalize("NFD", character))
+    for character in map(chr, range(0xC0, 0x10000))
+    if unicodedata.decomposition(character)[:1].isalnum() and character == character.lower()
+}
+_TO_ONE = {composed: plain for composed, plain in _DECOMPOSED.items() if len(plain) == 1}
+_TO_SEVERAL = {composed: plain for composed, plain in _DECOMPOSED.items() if len(plain) > 1}
 
-def _plain_letters() -> dict[str, str]:
-    """Each lower-case letter that has an accent built in, with the letter it is built on."""
-    letters = filter(str.islower, map(chr, _LATIN_GREEK_AND_CYRILLIC))
-    bases = {letter: unicodedata.normalize("NFD", letter)[0] for letter in letters}
-    return {letter: base for letter, base in bases.items() if base != letter}
-
-
-_PLAIN_LETTERS = _plain_letters()
+# `translate` maps one character to one. For the others, a table is appended to the label, and one
+# pattern looks each of them up there, and removes the accents and the table itself.
+_TABLE = "\uffff" + "".join(f"{composed}{plain};" for composed, plain in _TO_SEVERAL.items())
+_LOOK_UP = f"([{''.join(_TO_SEVERAL)}])(?=(?s:.*)\uffff.*?\\1([^;]*))|{_ACCENT}|\uffff[^\uffff]*$"
 
 
 def label_key(label: Column | str) -> Column:
     """The form that all spellings of a label share. Leading spaces count and null stays null."""
     folded = F.lower(F.rtrim(label))
-    plain = F.translate(folded, "".join(_PLAIN_LETTERS), "".join(_PLAIN_LETTERS.values()))
-    is_ascii = F.octet_length(label) == F.length(label)
-    return F.when(is_ascii, folded).otherwise(F.regexp_replace(plain, r"\p{M}", ""))
+    plain = F.translate(folded, "".join(_TO_ONE), "".join(_TO_ONE.values()))
+    decomposed = F.regexp_replace(F.concat(plain, F.lit(_TABLE)), _LOOK_UP, "$2")
+    return F.when(F.octet_length(label) == F.length(label), folded).otherwise(decomposed)
+
+
+def label_key_sql(label: str) -> str:
+    """`label_key` as Spark SQL."""
+    folded = f"lower(rtrim({label}))"
+    plain = f"translate({folded}, r'{''.join(_TO_ONE)}', r'{''.join(_TO_ONE.values())}')"
+    decomposed = f"regexp_replace({plain} || r'{_TABLE}', r'{_LOOK_UP}', '$2')"
+    return f"if(octet_length({label}) = length({label}), {folded}, {decomposed})"
 
 
 def is_label(label: Column, *keys: str) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.conversion import convert
 from orderloom.functions.decimals import percent, ratio
 from orderloom.functions.geo import great_circle_km
-from orderloom.functions.labels import is_label, label_key, or_unknown
+from orderloom.functions.labels import is_label, label_key, label_key_sql, or_unknown
 from orderloom.model.spec import BIGINT, DATE, DOUBLE, INT, MONEY, STRING, TIME
 from tests.support import evaluated, frame
 
@@ -61,11 +61,22 @@ def test_label_key_ignores_case_accents_and_trailing_spaces_only(spark):
 
 
 def test_composed_and_decomposed_letters_share_a_key(spark):
-    letters = [letter for letter in map(chr, range(0xC0, 0x2000)) if letter.swapcase() != letter]
+    letters = [
+        letter
+        for letter in map(chr, range(0xC0, 0x10000))
+        if letter.swapcase() != letter or unicodedata.decomposition(letter)
+    ]
     decomposed = [unicodedata.normalize("NFD", letter) for letter in letters]
     assert evaluated(spark, label_key, letters) == evaluated(spark, label_key, decomposed)
 
 
+def test_the_marks_of_other_scripts_tell_labels_apart(spark):
+    labels = ["काम", "कम", "が", "か", "آ", "ا", "São\nが;", "São\nか;"]
+    keys = evaluated(spark, label_key, labels)
+    assert len(set(keys)) == len(labels) and keys[-2] == "sao\nか\u3099;"
+    assert evaluated(spark, lambda _: F.expr(label_key_sql("text")), labels) == keys
+
+
 def test_is_label_folds_both_sides(spark):
     found = evaluated(spark, lambda text: is_label(text, "Enviádo"), ["ENVIADO ", "envio", None])
     assert found == [True, False, None]
