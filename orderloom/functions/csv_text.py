@@ -11,15 +11,26 @@ BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 # What import tools call the first column of a file whose header they did not recognise.
 PLACEHOLDER_HEADER = "column1"
 
-_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\r\n]*+)'
+_OPEN_FIELD = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:{_OPEN_FIELD}"|[^",\n]*+)'
 
 
 def is_well_quoted(record: Column) -> Column:
-    """Whether quotes only enclose whole fields and line breaks only stand inside them."""
-    is_plain = ~(record.contains('"') | record.contains("\n") | record.contains("\r"))
+    """Whether quotes only enclose whole fields and line feeds only stand inside them."""
+    is_plain = ~(record.contains('"') | record.contains("\n"))
     return is_plain | record.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")
 
 
+def ends_inside_quotes(text: Column) -> Column:
+    """Whether the text is the sound beginning of a record, cut off within a quoted field."""
+    return text.rlike(rf"^(?:{_FIELD},)*+{_OPEN_FIELD}\z")
+
+
+def separator_count(text: Column) -> Column:
+    """The commas outside quotes."""
+    return F.length(F.regexp_replace(text, r'"[^"]*+"?|[^",]++', ""))
+
+
 def split_record(record: Column) -> Column:
     """The record's fields, still in their quotes. Null if its quoting is broken."""
     by_pattern = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
@@ -39,7 +50,8 @@ def unquote(field: Column) -> Column:
 
 
 def is_header(record: Column, first_column: Column) -> Column:
-    """Whether the record's first field, byte-order mark aside, names the table's first column."""
-    first_field = F.replace(F.substring_index(record, ",", 1), F.lit(BYTE_ORDER_MARK))
+    """Whether the first field, a leading byte-order mark aside, names the table's first column."""
+    first_field = F.substring_index(record, ",", 1)
+    unmarked = F.when(first_field.startswith(BYTE_ORDER_MARK), F.substr(first_field, F.lit(2)))
     names = [first_column, F.lit(PLACEHOLDER_HEADER)]
-    return first_field.isin(*names, *map(quote, names))
+    return unmarked.otherwise(first_field).isin(*names, *map(quote, names))

@@ -20,3 +20,8 @@ def lookup(
     renamed = {key: f"_summary_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return rows.join(summary.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
+
+
+def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows with a key of the batch. A small batch thus spares a large table its shuffle."""
+    return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi")

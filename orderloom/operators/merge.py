@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.labels import label_key
 from orderloom.model.spec import Field, TableSpec
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, narrowed
 
 
 def comparable(field: Field) -> Column:
@@ -43,10 +43,13 @@ def missing_rows(
     row that equals no stored row, repeats included, since repeats weight its averages.
     """
     identity = {f"_{name}": comparable(spec.field(name)) for name in spec.key or spec.columns}
+    if not spec.key:
+        # Comparing the exact columns first leaves few stored labels to fold and shuffle.
+        stored = narrowed(stored, batch, [field.name for field in spec.fields if not field.label])
     known = stored.select([value.alias(name) for name, value in identity.items()])
     batch, key = batch.withColumns(identity), list(identity)
     if spec.key:
-        absent = keep_best(batch, key, rank).join(_narrowed(known, batch, key), key, "left_anti")
+        absent = keep_best(batch, key, rank).join(narrowed(known, batch, key), key, "left_anti")
     else:
         absent = lookup(batch, known.distinct(), key, "left_anti")
     return absent.drop(*key)
@@ -57,10 +60,11 @@ def superseding_rows(
 ) -> DataFrame:
     """The best row of each key in `batch`, unless the stored row of that key ranks as high.
 
-    `outcome` says what writing it does to the table's values: inserted, updated or unchanged.
+    `stored` need only hold the batch's keys. `outcome` says what writing a row does to the table's
+    values: inserted, updated or unchanged.
     """
     key = list(spec.key)
-    current = _narrowed(stored, batch, key).select(
+    current = stored.select(
         *key, F.struct(*rank).alias("_rank"), F.struct(*spec.columns).alias("_values")
     )
     outcome = (
@@ -75,8 +79,3 @@ def superseding_rows(
         .withColumn("outcome", outcome)
         .drop("_rank", "_values")
     )
-
-
-def _narrowed(stored: DataFrame, batch: DataFrame, key: list[str]) -> DataFrame:
-    """The stored rows with a key of the batch. A small batch thus spares the table a shuffle."""
-    return stored.join(batch.select(key).distinct(), key, "left_semi")

@@ -8,7 +8,7 @@ from orderloom.plans.bi.orders import delivered_orders
 from orderloom.plans.bi.sales import AMOUNTS, daily_sales
 from orderloom.plans.quality.time_rules import PURCHASE
 from orderloom.plans.quality.views import of_orders
-from orderloom.sources.tables import APPEND, Table
+from orderloom.sources.tables import COMPACT, REPLACE, UPSERT, Table
 
 FIGURES = ("delivered_orders", *AMOUNTS)
 
@@ -26,37 +26,47 @@ class StoredDailySales:
         self.table = Table(spark, path, _SCHEMA, key=["purchase_date"])
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().where("delivered_orders > 0")
 
     def catch_up(self, orders: Table, items: DataFrame) -> None:
-        """Account for every order that was loaded since the last call.
+        """Account for every order that was loaded or updated since the last call.
 
         The tag of each write records how far the orders table had come, so a repeated or resumed
-        call adds nothing twice. The first call builds the table in full, and so does one after
-        stored orders were replaced or updated. Items of orders counted before must not change.
+        call adds nothing twice. An updated order is taken off its old date and put on its new one.
+        Only the first call, and one after the orders were replaced, builds the table in full;
+        compacting them changes nothing here. Items of orders counted before must not change.
         """
         tags = [change.tag for change in self.table.history.changes()]
         marks = [int(tag.removeprefix(_TAG_PREFIX)) for tag in tags if tag.startswith(_TAG_PREFIX)]
         counted = max(marks, default=0)
-        pending = [change for change in orders.history.changes() if change.number > counted]
+        pending = [new for new in orders.history.changes()[counted:] if new.kind != COMPACT]
         if not pending:
             return
-        tag = f"{_TAG_PREFIX}{pending[-1].number}"
-        if counted and all(change.kind == APPEND for change in pending):
-            added = orders.rows_of(pending)
-            sales = daily_sales(delivered_orders(added), of_orders(items, added))
-            touched = added.select(F.to_date(PURCHASE).alias("purchase_date"))
-            self.add(stack([sales, touched]), tag)
-        else:
+        tag, kinds = f"{_TAG_PREFIX}{pending[-1].number}", {change.kind for change in pending}
+        if not counted or REPLACE in kinds:
             sales = daily_sales(delivered_orders(orders.read()), items)
             self.table.replace(sales.withColumn("refreshed", F.lit(False)), tag)
+            return
+        changed = orders.rows_of(pending)
+
+        def contribution(versions: DataFrame, sign: int) -> DataFrame:
+            sales = daily_sales(delivered_orders(versions), of_orders(items, changed))
+            signed = sales.withColumns({name: sign * F.col(name) for name in FIGURES})
+            return stack([signed, versions.select(F.to_date(PURCHASE).alias("purchase_date"))])
+
+        if UPSERT in kinds:
+            old, new = orders.read(before=pending[0].tag, keys=changed), orders.read(keys=changed)
+            self.add(stack([contribution(old, -1), contribution(new, 1)]), tag)
+        else:
+            self.add(contribution(changed, 1), tag)
 
     def add(self, sales: DataFrame, tag: str) -> None:
         """Add `sales` to the stored figures, writing only the purchase dates that they name."""
+        version = self.table.history.version()
         stored = self.table.read(before=tag).withColumn("refreshed", F.lit(False))
         revised = (
             stack([stored, sales.withColumn("refreshed", F.lit(True))])
             .groupBy("purchase_date")
             .agg(*[F.sum(n).alias(n) for n in FIGURES], F.max("refreshed").alias("refreshed"))
         )
-        self.table.upsert(revised.where("refreshed and delivered_orders > 0"), tag)
+        self.table.upsert(revised.where("refreshed and delivered_orders is not null"), tag, version)

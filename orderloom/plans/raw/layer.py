@@ -1,6 +1,6 @@
 """The written raw layer and the ways in which rows get into it."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 
 from orderloom.model.raw import RAW
 from orderloom.model.spec import TableSpec
+from orderloom.operators.joins import lookup
 from orderloom.operators.merge import lowest_first, missing_rows, superseding_rows
 from orderloom.operators.screening import screen
+from orderloom.operators.tally import stack
 from orderloom.sources.csv_records import HEADER, MALFORMED
+from orderloom.sources.folders import materialized, scratch_space
 from orderloom.sources.tables import Table
 
 ACCEPTED, REJECTED = "accepted", "rejected"
@@ -41,9 +44,9 @@ class Load:
     """What one load found and did. Each frame reads written files."""
 
     before: DataFrame
-    accepted: DataFrame
-    rejected: DataFrame
+    intake: DataFrame
     written: DataFrame
+    after: DataFrame
 
 
 class RawTable:
@@ -51,10 +54,12 @@ class RawTable:
 
     Beside its own columns a row records where it came from (`source_row_id`, `arrived_at`) and,
     after a merge, the `outcome`. These are null for the rows that the table was created with.
-    The intake keeps accepted and rejected rows in separate folders, the latter with their reason.
+    The intake keeps each rejected row once, with its reason. Of accepted rows it keeps only the
+    number of `records` per arrival and file.
     """
 
     def __init__(self, spark: SparkSession, root: str, spec: TableSpec) -> None:
+        self.spark = spark
         self.spec = spec
         self.table = Table(
             spark, f"{root}/{spec.name}", f"{spec.schema}, {_SOURCE}, outcome string", spec.key
@@ -62,8 +67,8 @@ class RawTable:
         self.intake = Table(
             spark,
             f"{root}/{spec.name}_intake",
-            f"{spec.schema}, {_SOURCE}, file_name string, reject_reason string, "
-            "source_text string, verdict string",
+            f"{spec.schema}, {_SOURCE}, file_name string, line_number bigint, "
+            "reject_reason string, source_text string, records bigint, verdict string",
             partition_by="verdict",
         )
 
@@ -78,38 +83,78 @@ class RawTable:
         """The rejected rows of all batches so far."""
         return self.intake.read().where(F.col("verdict") == REJECTED)
 
-    def insert_missing(self, batch: DataFrame, tag: str, reset: bool = False) -> Load:
+    def loaded_files(self) -> DataFrame | None:
+        """The `arrived_at` and `file_name` of what finished loads took in; None before any."""
+        finished = {change.tag for change in self.table.history.changes()}
+        loads = [change for change in self.intake.history.changes() if change.tag in finished]
+        return self.intake.rows_of(loads).select("arrived_at", "file_name") if loads else None
+
+    def finished(self, tag: str) -> Load | None:
+        """What the load with this tag did, if it has been published."""
+        if written := self.table.history.find(tag):
+            intake = self.intake.rows_of([self.intake.history.find(tag)])
+            before, after = self.table.read(before=tag), self.table.read()
+            return Load(before, intake, self.table.rows_of([written]), after)
+        return None
+
+    def insert_missing(
+        self, batch: DataFrame, tag: str, reset: bool = False, by_delivery: bool = False
+    ) -> Load:
         """Add the rows that the table lacks and never change one that it has.
 
         Among rows with one new key the most recent wins, if the table defines recency, and then
-        the first to arrive. With `reset` the new rows replace the table, in the same single step.
+        the first to arrive. With `by_delivery`, the earliest `arrived_at` counts before all else,
+        as if each delivery were a batch of its own. With `reset` the new rows replace the table,
+        in the same single step.
         """
-        accepted, rejected = self._take_in(batch, tag)
-        before = self.table.read(before=tag)
         rank = [*self.spec.recency, lowest_first("source_row_id")]
-        new_rows = missing_rows(accepted, before.limit(0) if reset else before, self.spec, rank)
-        write = self.table.replace if reset else self.table.append
-        return Load(before, accepted, rejected, write(new_rows, tag))
+        if by_delivery:
+            rank.insert(0, F.lit("1970-01-01").cast("timestamp_ntz") - F.col("arrived_at"))
+
+        def write(accepted: DataFrame, version: int) -> None:
+            stored = self.table.rows_of([]) if reset else self.table.read()
+            new_rows = missing_rows(accepted, stored, self.spec, rank)
+            (self.table.replace if reset else self.table.append)(new_rows, tag, version)
+
+        return self._load(batch, tag, write)
 
     def upsert(self, batch: DataFrame, tag: str, progress: Sequence[Column | str]) -> Load:
         """Keep for each key the version with the greatest `progress`, then the last imported.
 
         The result does not depend on how the versions are spread over batches.
         """
-        accepted, rejected = self._take_in(batch, tag)
-        before = self.table.read(before=tag)
-        winners = superseding_rows(accepted, before, self.spec, [*progress, "source_row_id"])
-        return Load(before, accepted, rejected, self.table.upsert(winners, tag))
-
-    def _take_in(self, batch: DataFrame, tag: str) -> tuple[DataFrame, DataFrame]:
-        """Write the screened batch, so that its text is parsed once and its size is known."""
-        verdict = F.when(F.isnull("reject_reason"), ACCEPTED).otherwise(REJECTED)
-        taken = self.intake.append(batch.withColumn("verdict", verdict), tag)
-        accepted = taken.where(F.col("verdict") == ACCEPTED)
-        return (
-            accepted.select(*self.spec.columns, "source_row_id", "arrived_at"),
-            taken.where(F.col("verdict") == REJECTED),
+
+        def write(accepted: DataFrame, version: int) -> None:
+            stored, rank = self.table.read(keys=accepted), [*progress, "source_row_id"]
+            self.table.upsert(superseding_rows(accepted, stored, self.spec, rank), tag, version)
+
+        return self._load(batch, tag, write)
+
+    def _load(self, batch: DataFrame, tag: str, write: Callable[[DataFrame, int], None]) -> Load:
+        """The batch is set down for the length of the load, so that it is parsed only once."""
+        earlier = [change.tag for change in self.table.history.changes()]
+        if tag not in earlier:
+            with scratch_space(self.spark):
+                batch = materialized(batch.to(self.intake.schema))
+                self.intake.append(self._intake_rows(batch), tag)
+                columns = (*self.spec.columns, "source_row_id", "arrived_at")
+                write(batch.where(F.isnull("reject_reason")).select(*columns), len(earlier))
+        return self.finished(tag)
+
+    def _intake_rows(self, batch: DataFrame) -> DataFrame:
+        """Counts of the accepted rows, and the rejected ones that no earlier batch has brought."""
+        counts = (
+            batch.where(F.isnull("reject_reason"))
+            .groupBy("arrived_at", "file_name")
+            .agg(F.count("*").alias("records"), F.lit(ACCEPTED).alias("verdict"))
         )
+        rejected = batch.where(F.isnotnull("reject_reason"))
+        rejected = rejected.withColumns({"records": F.lit(1), "verdict": F.lit(REJECTED)})
+        if self.intake.exists():
+            position = F.coalesce("line_number", "source_row_id").alias("position")
+            known = self.rejected().select("arrived_at", "file_name", position)
+            rejected = lookup(rejected.select("*", position), known, known.columns, "left_anti")
+        return stack([rejected, counts])
 
 
 def read_raw_layer(spark: SparkSession, root: str) -> dict[str, DataFrame]:

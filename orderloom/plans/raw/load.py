@@ -1,84 +1,90 @@
 """Load a folder of deliveries into all nine raw tables, and account for their records."""
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.model.raw import KEYED_TABLES, RAW, REVIEWS
 from orderloom.model.spec import TableSpec
-from orderloom.operators.constraints import row_key
-from orderloom.operators.merge import comparable
 from orderloom.operators.tally import count_grid, stack
-from orderloom.plans.raw.layer import ACCEPTED, REJECTED, RawTable, screen_records
+from orderloom.plans.raw.layer import ACCEPTED, REJECTED, Load, RawTable, screen_records
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
+from orderloom.sources.folders import scratch_space
 
 
-def load_raw_layer(
+def load_tables(
     deliveries: Deliveries,
     root: str,
     tag: str,
     stored: Mapping[str, DataFrame] | None = None,
-    reset_all: bool = False,
-    reset_reviews: bool = False,
-) -> DataFrame:
-    """Insert what the raw tables under `root` lack, and report the row counts per dataset.
+    reset: Collection[str] = (),
+) -> dict[str, Load]:
+    """Insert what the raw tables under `root` lack, from the files that no load has taken yet.
 
-    A table that does not exist yet starts from its `stored` rows, if there are any. The reset
-    flags make the deliveries replace a table instead of adding to it. Each table changes wholly
-    or not at all, and calling again with the same `tag` finishes a load that was stopped.
+    A table that does not exist yet starts from its `stored` rows, if there are any. The tables
+    named in `reset` are replaced by all files instead. Each table changes wholly or not at all,
+    and calling again with the same `tag` finishes a load that was stopped.
     """
 
-    def load(spec: TableSpec) -> dict[str, DataFrame]:
-        table = RawTable(deliveries.spark, root, spec)
+    def load(spec: TableSpec) -> Load:
+        table, is_reset = RawTable(deliveries.spark, root, spec), spec.name in reset
+        if done := table.finished(tag):
+            return done
         if stored is not None:
             table.create_if_missing(stored[spec.name])
-        reset = reset_all or (reset_reviews and spec is REVIEWS)
-        done = table.insert_missing(screen_records(deliveries.read(spec), spec), tag, reset)
-        return {
-            "rows_before": done.before,
-            "deleted": done.before if reset else done.before.limit(0),
-            "accepted": done.accepted,
-            "rejected": done.rejected,
-            "inserted": done.written,
-            "rows_after": table.read(),
-        }
+        taken = table.loaded_files() if deliveries.files_are_final and not is_reset else None
+        with scratch_space(deliveries.spark):
+            batch = screen_records(deliveries.read(spec, except_files=taken), spec)
+            return table.insert_missing(batch, tag, is_reset)
 
-    loads = dict(zip(RAW, run_each(deliveries.spark, load, RAW.values()), strict=True))
-    return count_grid(loads, "dataset").withColumn("skipped", F.col("accepted") - F.col("inserted"))
+    return dict(zip(RAW, run_each(deliveries.spark, load, RAW.values()), strict=True))
+
+
+def load_raw_layer(
+    deliveries: Deliveries,
+    root: str,
+    tag: str,
+    stored: Mapping[str, DataFrame] | None = None,
+    reset_all: bool = False,
+    reset_reviews: bool = False,
+) -> DataFrame:
+    """`load_tables`, with the row counts per dataset. A resumed load reports the whole load."""
+    reset = [name for name in RAW if reset_all or (reset_reviews and name == REVIEWS.name)]
+    loads = load_tables(deliveries, root, tag, stored, reset)
+    tables = {
+        name: {"rows_before": load.before, "inserted": load.written, "rows_after": load.after}
+        for name, load in loads.items()
+    }
+    intakes = (_intake_counts(load.intake, name) for name, load in loads.items())
+    counts = _totals([count_grid(tables, "dataset"), *intakes], "dataset")
+    deleted = F.when(F.col("dataset").isin(reset), F.col("rows_before")).otherwise(0)
+    return counts.withColumn("deleted", deleted)
 
 
 def delivery_ledger(spark: SparkSession, root: str) -> DataFrame:
     """Per delivery and keyed dataset: its records, and how many were rejected, inserted or skipped.
 
-    A new key is credited to the earliest delivery with an accepted record for it. The ledger is
-    read off the written intakes and tables, so it is the same however the loads were batched.
+    `inserted` counts the stored rows by the delivery that they came from.
     """
-    records, mentions = [], []
+    parts = []
     for spec in KEYED_TABLES:
         raw = RawTable(spark, root, spec)
-        intake = raw.intake.read()
-        dataset = F.lit(spec.name).alias("dataset")
-        key = row_key([comparable(spec.field(name)) for name in spec.key]).alias("key")
-        accepted = intake.where(F.col("verdict") == ACCEPTED)
         loaded = raw.table.read().where(F.isnotnull("source_row_id"))
-        records.append(intake.select("arrived_at", dataset, "verdict"))
-        mentions.append(accepted.select(dataset, key, "arrived_at"))
-        mentions.append(loaded.select(dataset, key, F.lit(True).alias("is_new")))
-    new_keys = (
-        stack(mentions)
-        .groupBy("dataset", "key")
-        .agg(F.min("arrived_at").alias("arrived_at"), F.max("is_new").alias("is_new"))
-        .where("is_new")
-    )
-    return (
-        stack([*records, new_keys])
-        .groupBy("arrived_at", "dataset")
-        .agg(
-            F.count("verdict").alias("records"),
-            F.count_if(F.col("verdict") == REJECTED).alias("rejected"),
-            F.count("is_new").alias("inserted"),
-            (F.count_if(F.col("verdict") == ACCEPTED) - F.count("is_new")).alias("skipped"),
-        )
+        parts.append(loaded.selectExpr("arrived_at", f"'{spec.name}' as dataset", "1L as inserted"))
+        parts.append(_intake_counts(raw.intake.read(), spec.name, "arrived_at"))
+    return _totals(parts, "arrived_at", "dataset").selectExpr(
+        "arrived_at", "dataset", "accepted + rejected as records", "rejected", "inserted", "skipped"
     )
+
+
+def _intake_counts(intake: DataFrame, dataset: str, *keys: str) -> DataFrame:
+    counts = (f"if(verdict = '{kind}', records, 0) as {kind}" for kind in (ACCEPTED, REJECTED))
+    return intake.selectExpr(*keys, f"'{dataset}' as dataset", *counts)
+
+
+def _totals(parts: list[DataFrame], *keys: str) -> DataFrame:
+    rows = stack(parts)
+    sums = (F.zeroifnull(F.sum(name)).alias(name) for name in rows.columns if name not in keys)
+    return rows.groupBy(*keys).agg(*sums).withColumn("skipped", F.col(ACCEPTED) - F.col("inserted"))

@@ -1,4 +1,8 @@
-"""Entry points that load a data folder's waiting text into a written copy of its raw tables."""
+"""Entry points that load a data folder's waiting text into a written copy of its raw tables.
+
+A load is named after its input files. Called again with the same `root`, also after a stop, it
+finishes what is left and reports what the first run did.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,12 +22,19 @@ from orderloom.plans.raw.snapshot import Snapshots
 from orderloom.session import run_each
 from orderloom.sources.csv_records import parse_records
 from orderloom.sources.folders import job_folder, new_run_folder, new_run_id
-from orderloom.sources.inputs import RawTables, land_csv_records, read_csv_records, read_staging
+from orderloom.sources.inputs import (
+    RawTables,
+    land_csv_records,
+    load_id,
+    read_csv_records,
+    read_staging,
+)
 
 
 def raw_layer_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Load the deliveries into the nine raw tables and count what happened to their records."""
-    root, run = root or new_run_folder(spark, "raw-load"), new_run_id()
+    root = root or new_run_folder(spark, "raw-load")
+    run = load_id(spark, data_dir, "csv_records")
     deliveries = land_csv_records(spark, data_dir, root, run)
     report = load_raw_layer(deliveries, root, run, RawTables(spark, data_dir))
     return report.select("dataset", "rows_before", "rejected", "inserted", "skipped", "rows_after")
@@ -33,7 +44,8 @@ def raw_layer_reset_reload(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Reload two copies of the raw layer: one with its reviews reset, one with everything."""
-    root, run = root or new_run_folder(spark, "raw-reload"), new_run_id()
+    root = root or new_run_folder(spark, "raw-reload")
+    run = load_id(spark, data_dir, "csv_records")
     deliveries = land_csv_records(spark, data_dir, root, run)
     stored = RawTables(spark, data_dir)
 
@@ -49,7 +61,7 @@ def orders_insert_missing(spark: SparkSession, data_dir: str, root: str | None =
     """The orders after adding the staged ones that were absent; the first to arrive stays."""
     orders = _written_copy(spark, data_dir, ORDERS, root)
     exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
-    orders.insert_missing(exports, new_run_id())
+    orders.insert_missing(exports, load_id(spark, data_dir, "staging_orders"))
     return orders.table.read().select(*ORDERS.columns, "source_row_id")
 
 
@@ -57,7 +69,7 @@ def orders_upsert_latest(spark: SparkSession, data_dir: str, root: str | None =
     """The orders after merging in the staged exports; an older export never rolls one back."""
     orders = _written_copy(spark, data_dir, ORDERS, root)
     exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
-    orders.upsert(exports, new_run_id(), [order_progress()])
+    orders.upsert(exports, load_id(spark, data_dir, "staging_orders"), [order_progress()])
     outcome = F.coalesce("outcome", F.lit("unchanged"))
     return orders.table.read().select(*ORDERS.columns, outcome.alias("outcome"))
 
@@ -87,7 +99,8 @@ def raw_layer_snapshot(spark: SparkSession, data_dir: str, root: str | None = No
 
 def raw_layer_drift(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """How loading the deliveries changes each raw column, from snapshots before and after."""
-    root, run = root or new_run_folder(spark, "raw-drift"), new_run_id()
+    root = root or new_run_folder(spark, "raw-drift")
+    run = load_id(spark, data_dir, "csv_records")
     stored = RawTables(spark, data_dir)
     snapshots = Snapshots(spark, f"{root}/snapshots")
     snapshots.take(stored, f"{run}-before")
@@ -107,5 +120,6 @@ def _inserted_records(
     spark: SparkSession, data_dir: str, spec: TableSpec, root: str | None
 ) -> DataFrame:
     batch = screen_records(parse_records(read_csv_records(spark, data_dir), spec), spec)
-    done = _written_copy(spark, data_dir, spec, root).insert_missing(batch, new_run_id())
+    table = _written_copy(spark, data_dir, spec, root)
+    done = table.insert_missing(batch, load_id(spark, data_dir, "csv_records"))
     return done.written.select(spec.columns)

@@ -15,7 +15,7 @@ TIME_RULES = {
 
 INVALID = f"coalesce({' OR '.join(TIME_RULES.values())}, false)"
 
-_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\r\n]*)'
+_CSV_FIELD = r'(?:"(?:[^"]|"")*"|[^",\n]*)'
 _TIME_FORM = r"\d{4}-\d\d-\d\d([ T]([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?)?"
 
 
@@ -73,7 +73,7 @@ def converted(text: str, dtype: str) -> str:
 
 def records(spec: TableSpec) -> str:
     """The delivered records of a dataset with their `kind` and a text column per field."""
-    text = "replace(record_text, chr(65279), '')"
+    text = "regexp_replace(record_text, '^' || chr(65279), '')"
     names = f"{spec.columns[0]}|column1"
     fields = ", ".join(
         f"""nullif(CASE WHEN f[{n}] LIKE '"%' THEN replace(f[{n}][2:-2], '""', '"')

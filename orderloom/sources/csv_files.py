@@ -6,9 +6,11 @@ none, or 'column1,column2' above the proper one. Rows have the shape that `csv_r
 
 from abc import ABC, abstractmethod
 from collections.abc import Collection, Iterable
+from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from orderloom.functions.csv_text import (
@@ -19,9 +21,11 @@ from orderloom.functions.csv_text import (
     quote,
     split_record,
 )
+from orderloom.model.raw import REVIEWS
 from orderloom.model.spec import TableSpec
-from orderloom.sources.csv_records import DATA, HEADER, LINEAGE, MALFORMED, as_parsed
-from orderloom.sources.folders import file_stream, is_folder, make_folder
+from orderloom.sources.csv_lines import records_from_lines
+from orderloom.sources.csv_records import DATA, HEADER, MALFORMED, as_parsed
+from orderloom.sources.folders import file_stream, is_folder, make_folder, qualified
 from orderloom.sources.tables import no_rows
 
 # A file whose records span lines is read by one task, so landed files are kept this short.
@@ -30,6 +34,14 @@ MAX_RECORDS_PER_FILE = 500_000
 # The reader gives up on a whole file when one record has much more than this many fields.
 _MAX_FIELDS = 20_000
 
+_LANDED_FIELDS = ("record_id", "arrived_at", "file_name", "unreadable")
+_RECORD = (
+    "record_id bigint, arrived_at timestamp_ntz, file_name string, line_number bigint, "
+    "kind string, malformed_text string"
+)
+# A URI's scheme and host, and a given number of folders.
+_URI_TO_DEPTH = r"^[^/]*(?://[^/]*)?(?:/[^/]+){%d}/"
+
 # RFC 4180. Left to its defaults, the reader would take a backslash or a NUL in quoted text for an
 # escape, and would rewrite CRLF there.
 _OPTIONS = {
@@ -62,83 +74,92 @@ def repair_headers(rows: DataFrame, spec: TableSpec) -> DataFrame:
 class Deliveries(ABC):
     """A folder of CSV deliveries."""
 
-    leading_fields: tuple[str, ...] = ()
+    # Whether a file name and arrival always stand for the same records, so one load is enough.
+    files_are_final = False
 
-    def __init__(self, spark: SparkSession, path: str, single_line: Collection[str] = ()) -> None:
-        """Files of the `single_line` datasets have no quoted line breaks and are read in splits."""
+    def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self.single_line = single_line
 
     @abstractmethod
     def folder(self, spec: TableSpec) -> str:
         """Where the files of a dataset lie."""
 
     @abstractmethod
-    def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        """The parsed rows with the `LINEAGE` columns and, if malformed, their `record_text`."""
-
-    def read(self, spec: TableSpec) -> DataFrame:
-        """All records of a dataset; none if nothing was delivered for it."""
-        if is_folder(self.spark, self.folder(spec)):
-            rows = self.spark.read.load(self.folder(spec), **self._source(spec))
-            return self._classify(rows, spec)
-        self._require_root()
-        lineage = "record_id bigint, arrived_at timestamp_ntz, file_name string"
-        schema = f"{lineage}, kind string, malformed_text string, {spec.text_schema}"
-        return no_rows(self.spark, StructType.fromDDL(schema))
+    def records(self, scanned: DataFrame, spec: TableSpec) -> DataFrame:
+        """The records in a batch of `stream`."""
+
+    @abstractmethod
+    def _scan(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
+        """The files' contents, with at least `arrived_at` and `file_name`."""
+
+    def read(self, spec: TableSpec, except_files: DataFrame | None = None) -> DataFrame:
+        """All records of a dataset; none if nothing was delivered for it.
+
+        `except_files` has the `arrived_at` and `file_name` of files that are to be passed over.
+        """
+        if not is_folder(self.spark, self.folder(spec)):
+            self._require_root()
+            return no_rows(self.spark, StructType.fromDDL(f"{_RECORD}, {spec.text_schema}"))
+        scanned = self._scan(self.spark.read, spec)
+        if except_files is not None:
+            scanned = scanned.where(~_is_among(except_files))
+        return self.records(scanned, spec)
 
     def stream(self, spec: TableSpec, files_per_batch: int | None = None) -> DataFrame:
-        """A dataset's records as its files arrive, oldest first. Makes its folder if needed."""
+        """A dataset's files as they arrive, oldest first. Makes its folder if needed."""
         self._require_root()
         make_folder(self.spark, self.folder(spec))
-        reader = file_stream(self.spark, files_per_batch)
-        return self._classify(reader.load(self.folder(spec), **self._source(spec)), spec)
+        return self._scan(file_stream(self.spark, files_per_batch), spec)
 
     def _require_root(self) -> None:
         if not is_folder(self.spark, self.path):
             raise FileNotFoundError(f"no folder of deliveries at {self.path}")
 
-    def _source(self, spec: TableSpec) -> dict[str, str | bool]:
-        names = [*self.leading_fields, *placeholder_names(spec), "_unparsed"]
-        schema = ", ".join(f"{name} string" for name in names)
-        spans_lines = spec.name not in self.single_line
-        return {"format": "csv", "schema": schema, "multiLine": spans_lines, **_OPTIONS}
 
-    def _classify(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
-        kind = (
-            F.when(F.col("is_header"), HEADER)
-            .when(F.isnotnull("_unparsed"), MALFORMED)
-            .otherwise(DATA)
-        )
-        records = self._with_lineage(repair_headers(rows, spec), spec)
-        return as_parsed(records.withColumn("kind", kind), spec)
+def _is_among(files: DataFrame) -> Column:
+    """Whether a row comes from one of these files.
+
+    The list has one short entry per file, like Spark's own listing of a folder. As a constant it
+    lets Spark leave plain files unopened, which a join would not.
+    """
+    file = F.md5(F.concat_ws(" ", "arrived_at", "file_name"))
+    listed = files.agg(F.array_join(F.collect_set(file), " ")).first()[0]
+    return F.array_contains(F.split(F.lit(listed), " "), file)
 
 
 class PlainDeliveries(Deliveries):
-    """Files as a supplier sends them, in `<path>/<dataset>/`, with LF or CRLF line ends.
+    """Files as a supplier sends them, anywhere under `<path>/<dataset>/`, with LF or CRLF ends.
 
-    A file arrived when it was last modified (in UTC). `record_id` grows with that time; within
-    one second it comes from the record's content, so that reruns choose the same rows.
+    A file arrived when it was last modified (in UTC), and is named by its path below the dataset's
+    folder. Files of any size are read by many tasks. Only the `multi_line` datasets may have quoted
+    line breaks. A broken record costs its first line and no more; see `csv_lines`.
     """
 
+    files_are_final = True
+
+    def __init__(
+        self, spark: SparkSession, path: str, multi_line: Collection[str] = (REVIEWS.name,)
+    ) -> None:
+        super().__init__(spark, path)
+        self.multi_line = multi_line
+
     def folder(self, spec: TableSpec) -> str:
         return f"{self.path}/{spec.name}"
 
-    def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    def records(self, scanned: DataFrame, spec: TableSpec) -> DataFrame:
+        return records_from_lines(scanned, spec, spec.name in self.multi_line)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
+        depth = urlsplit(qualified(self.spark, self.folder(spec))).path.count("/")
+        below_folder = F.regexp_replace("_metadata.file_path", _URI_TO_DEPTH % depth, "")
         second = F.unix_seconds("_metadata.file_modification_time")
         epoch = F.lit("1970-01-01").cast("timestamp_ntz")
-        content = F.xxhash64(*[F.coalesce(name, F.lit("")) for name in spec.columns])
-        last = F.regexp_replace(spec.columns[-1], r"\r\z", "")
-        is_blank_line = F.coalesce(F.col("_unparsed").rlike(r"^\r?\z"), F.lit(False))
-        return rows.where(~is_blank_line).withColumns(
-            {
-                "record_id": F.shiftleft(second, 31) + F.pmod(content, F.lit(1 << 31)),
-                "arrived_at": F.timestamp_add("second", second, epoch),
-                "file_name": F.col("_metadata.file_name"),
-                "record_text": F.col("_unparsed"),
-                spec.columns[-1]: F.when(last != "", last),
-            }
+        return reader.text(self.folder(spec), lineSep="\n", recursiveFileLookup=True).select(
+            F.col("value").alias("text"),
+            F.timestamp_add("second", second, epoch).alias("arrived_at"),
+            F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file_name"),
+            F.col("_metadata.file_block_start").alias("split_start"),
         )
 
 
@@ -150,8 +171,6 @@ class LandedDeliveries(Deliveries):
     stop the reader, so these travel in the quoted field `unreadable` instead.
     """
 
-    leading_fields = (*LINEAGE, "unreadable")
-
     def folder(self, spec: TableSpec) -> str:
         return f"{self.path}/dataset={spec.name}"
 
@@ -172,14 +191,24 @@ class LandedDeliveries(Deliveries):
         )
         return self
 
-    def _with_lineage(self, rows: DataFrame, spec: TableSpec) -> DataFrame:
+    def records(self, scanned: DataFrame, spec: TableSpec) -> DataFrame:
         unreadable = F.col("unreadable")
+        kind = (
+            F.when(F.col("is_header") | is_header(unreadable, F.lit(spec.columns[0])), HEADER)
+            .when(F.isnotnull("_unparsed"), MALFORMED)
+            .otherwise(DATA)
+        )
         as_delivered = F.regexp_replace("_unparsed", r'^[^"]*+(?:"[^"]*+")++,,', "")
+        described = {"kind": kind, "record_text": F.coalesce(unreadable, as_delivered)}
+        return as_parsed(repair_headers(scanned, spec).withColumns(described), spec)
+
+    def _scan(self, reader: DataFrameReader | DataStreamReader, spec: TableSpec) -> DataFrame:
+        names = [*_LANDED_FIELDS, *placeholder_names(spec), "_unparsed"]
+        schema = ", ".join(f"{name} string" for name in names)
+        rows = reader.load(self.folder(spec), "csv", schema, multiLine=True, **_OPTIONS)
         return rows.withColumns(
             {
                 "record_id": F.col("record_id").cast("bigint"),
                 "arrived_at": F.col("arrived_at").cast("timestamp_ntz"),
-                "is_header": F.col("is_header") | is_header(unreadable, F.lit(spec.columns[0])),
-                "record_text": F.coalesce(unreadable, as_delivered),
             }
         )

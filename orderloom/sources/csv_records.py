@@ -2,7 +2,7 @@
 
 A record is a header, is malformed (broken quoting or a wrong field count) or is data. This
 module and `csv_files` both give the same shape: `LINEAGE`, `kind`, `malformed_text` and the
-dataset's columns as text.
+dataset's columns as text. Only the records of plain files have a `line_number`.
 """
 
 from collections.abc import Callable, Iterable
@@ -16,7 +16,7 @@ from orderloom.model.spec import TableSpec
 
 HEADER, MALFORMED, DATA = "header", "malformed", "data"
 
-LINEAGE = ("record_id", "arrived_at", "file_name")
+LINEAGE = ("record_id", "arrived_at", "file_name", "line_number")
 
 
 def by_dataset(specs: Iterable[TableSpec], value: Callable[[TableSpec], object]) -> Column:
@@ -54,6 +54,8 @@ def parse_records(records: DataFrame, spec: TableSpec) -> DataFrame:
 def as_parsed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """The shared shape: only a data record has fields, and only a malformed one keeps its text."""
     kind = F.col("kind")
+    if "line_number" not in rows.columns:
+        rows = rows.withColumn("line_number", F.lit(None).cast("bigint"))
     return rows.select(
         *LINEAGE,
         kind,

@@ -1,25 +1,25 @@
-"""Folders on the cluster's shared file system. Nothing here deletes or renames."""
+"""Folders on the cluster's shared file system. Only `scratch_space` deletes, and only its own."""
 
+import hashlib
 import logging
 import re
 import tempfile
 import uuid
-from contextlib import closing
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
+from contextvars import ContextVar
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from orderloom.session import session_settings
-
 # A stream works off a large backlog in batches of this size, so that a stop loses little work.
 MAX_BYTES_PER_BATCH = 512 * 1024**3
 
 MARKER_NAME = r"[\w.-]+"
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
-
+_scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 _log = logging.getLogger(__name__)
 
 
@@ -56,15 +56,29 @@ def materialized(rows: DataFrame) -> DataFrame:
 
     Unlike a checkpoint, Parquet lets each later step read only its own columns, and tells the
     planner the true size: a join broadcasts these rows if they are small and shuffles otherwise.
-    The shuffle files that led to the rows are released at once, as nothing reads them again.
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, "step")
-    with session_settings(spark, _RELEASE_SHUFFLES):
-        rows.write.parquet(folder)
+    rows.write.parquet(folder)
+    if (made := _scratch.get()) is not None:
+        made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the folders that `materialized` made in it on this thread."""
+    made: list[str] = []
+    outer = _scratch.set(made)
+    try:
+        yield
+    finally:
+        _scratch.reset(outer)
+        for folder in made:
+            file_system, location = _locate(spark, folder)
+            file_system.delete(location, True)
+
+
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
     """A reader of files as they appear, oldest first.
 
@@ -85,10 +99,11 @@ def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def qualified(spark: SparkSession, path: str) -> str:
-    """The path as a full URI, which means the same to other libraries and on other machines."""
+def qualified(spark: SparkSession, path: str, encoded: bool = True) -> str:
+    """The path as a full URI. Other libraries want it percent-encoded, and Spark does not."""
     file_system, location = _locate(spark, path)
-    return file_system.makeQualified(location).toUri().toString()
+    full = file_system.makeQualified(location)
+    return full.toUri().toASCIIString() if encoded else full.toString()
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -115,6 +130,26 @@ def write_small_file(spark: SparkSession, path: str, content: bytes) -> str:
     return qualified(spark, path)
 
 
+def read_small_file(spark: SparkSession, path: str) -> bytes | None:
+    """A file's content, or None if it does not exist."""
+    file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
+    with closing(file_system.open(location)) as file:
+        return bytes(file.readAllBytes())
+
+
+def folder_stamp(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and modification times of a folder's entries, or of one file."""
+    file_system, location = _locate(spark, path)
+    as_text = _java(spark, "org.apache.commons.lang3.ArrayUtils").toString
+    entries = re.findall(
+        r"path=(.*?); isDirectory=\w+;(?: length=(\d+))?.*? modification_time=(\d+)",
+        as_text(file_system.listStatus(location)),
+    )
+    return hashlib.sha256(repr(sorted(entries)).encode()).hexdigest()[:16]
+
+
 def list_markers(spark: SparkSession, folder: str) -> list[str]:
     """The names of the markers in a folder, sorted; none if the folder does not exist."""
     file_system, location = _locate(spark, folder)

@@ -1,19 +1,33 @@
 """The Parquet tables of a data folder. Schemas are declared, so opening one runs no job."""
 
 from collections.abc import Iterable, Iterator, Mapping
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderloom.model.raw import RAW
 from orderloom.model.spec import TableSpec
 from orderloom.sources.csv_files import LandedDeliveries
-from orderloom.sources.folders import file_stream
+from orderloom.sources.folders import file_stream, folder_stamp, make_folder
 from orderloom.sources.tables import REPLACE, History
 
 CSV_RECORDS_SCHEMA = (
     "record_id bigint, dataset string, file_name string, arrived_at timestamp_ntz, "
     "record_text string"
 )
+ASSIGNMENTS_SCHEMA = (
+    "assignment_id bigint, experiment string, customer_unique_id string, arm string, "
+    "assigned_at timestamp_ntz"
+)
+
+
+def load_id(spark: SparkSession, data_dir: str, table: str) -> str:
+    """A run id that stays the same while an input table's files do.
+
+    A job that is called again, or after a stop, thus resumes its first run without being told to.
+    """
+    return f"{table}-{folder_stamp(spark, f'{data_dir}/{table}.parquet')}"
 
 
 def raw_path(data_dir: str, spec: TableSpec) -> str:
@@ -56,24 +70,51 @@ def read_csv_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(CSV_RECORDS_SCHEMA).parquet(f"{data_dir}/csv_records.parquet")
 
 
-def land_csv_records(
+def read_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of which buyer was put into which arm of an A/B test."""
+    path = f"{data_dir}/experiment_assignments.parquet"
+    return spark.read.schema(ASSIGNMENTS_SCHEMA).parquet(path)
+
+
+def by_arrival(records: DataFrame) -> dict[datetime, DataFrame]:
+    """The archived records of each delivery, earliest first."""
+    arrivals = sorted(time for (time,) in records.select("arrived_at").distinct().collect())
+    return {
+        time: records.where(F.col("arrived_at") == F.lit(str(time)).cast("timestamp_ntz"))
+        for time in arrivals
+    }
+
+
+def land(
     spark: SparkSession,
-    data_dir: str,
+    parts: Iterable[DataFrame],
     root: str,
     tag: str,
     specs: Iterable[TableSpec] = RAW.values(),
 ) -> LandedDeliveries:
-    """Lay the archived records out as CSV files under `root`, once for each `tag`."""
+    """Lay archived records out as CSV files under `root`, part after part, once for each `tag`."""
     history = History(spark, f"{root}/deliveries")
     change = history.find(tag)
     if change is None:
         change = history.begin(REPLACE, tag)
-        records = read_csv_records(spark, data_dir)
-        LandedDeliveries(spark, history.folder(change)).land(records, specs)
+        make_folder(spark, history.folder(change))
+        for records in parts:
+            LandedDeliveries(spark, history.folder(change)).land(records, specs)
         history.publish(change)
     return LandedDeliveries(spark, history.folder(change))
 
 
+def land_csv_records(
+    spark: SparkSession,
+    data_dir: str,
+    root: str,
+    tag: str,
+    specs: Iterable[TableSpec] = RAW.values(),
+) -> LandedDeliveries:
+    """`land` a data folder's whole archive at once."""
+    return land(spark, [read_csv_records(spark, data_dir)], root, tag, specs)
+
+
 def stream_raw(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     return _stream(spark, raw_path(data_dir, spec), spec.schema)
 

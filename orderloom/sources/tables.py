@@ -2,29 +2,41 @@
 
 Plain Parquet has no transactions, and an overwrite deletes before it writes. So every change is
 written to a new folder and then published with one empty marker file. A stop before the marker
-leaves a folder that nobody reads. Each table expects one writer at a time.
+leaves a folder that nobody reads. Of two writers at a time, the later one to finish fails.
 """
 
 import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import takewhile
+from itertools import count, takewhile
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderloom.operators.joins import narrowed
 from orderloom.operators.merge import keep_best
-from orderloom.sources.folders import MARKER_NAME, create_marker, list_markers
+from orderloom.sources.folders import (
+    MARKER_NAME,
+    create_marker,
+    list_markers,
+    read_small_file,
+    write_small_file,
+)
 
-REPLACE, APPEND, UPSERT = "replace", "append", "upsert"
+REPLACE, APPEND, UPSERT, COMPACT = "replace", "append", "upsert", "compact"
+
+# The kinds of change that hold a whole table, so that nothing before them is read.
+BASES = (REPLACE, COMPACT)
 
 # The tag of the rows that a table starts with.
 CREATED = "_created"
 
-# A read merges all changes since the last replacement. After this many, the table is rewritten.
-MAX_OPEN_CHANGES = 100
+
+class ConcurrentWriteError(RuntimeError):
+    """Another writer changed the table first. Nothing was published, so the job can be rerun."""
 
 
 @dataclass(frozen=True)
@@ -46,31 +58,62 @@ class Change:
         return cls(int(number), kind, attempt, tag)
 
 
+def since_last_base(changes: Sequence[Change]) -> list[Change]:
+    """The changes that make up the table's state after the last of them."""
+    first = max((n for n, change in enumerate(changes) if change.kind in BASES), default=0)
+    return list(changes[first:])
+
+
 @dataclass(frozen=True)
 class History:
-    """The published changes under a folder."""
+    """The published changes under a folder.
+
+    A change takes effect by claiming its number: a file of that name, which only one writer can
+    create, holds the change's name. An empty marker repeats the name, so one listing gives all.
+    """
 
     spark: SparkSession
     path: str
 
+    @property
+    def claims(self) -> str:
+        return f"{self.path}/_claims"
+
     def changes(self) -> list[Change]:
-        return list(map(Change.from_name, list_markers(self.spark, f"{self.path}/_published")))
+        names = list_markers(self.spark, f"{self.path}/_published")
+        marked = {change.number: change for change in map(Change.from_name, names)}
+        return list(takewhile(bool, (marked.get(n) or self._claimed(n) for n in count(1))))
+
+    def version(self) -> int:
+        return len(self.changes())
 
     def find(self, tag: str) -> Change | None:
         return next((change for change in self.changes() if change.tag == tag), None)
 
-    def begin(self, kind: str, tag: str) -> Change:
+    def begin(self, kind: str, tag: str, after: int | None = None) -> Change:
+        """A change that is to follow version `after`, by default the present one."""
         if not re.fullmatch(MARKER_NAME, tag):
             raise ValueError(f"a tag names a folder; use letters, digits, '.', '_' or '-': {tag!r}")
-        last = max((change.number for change in self.changes()), default=0)
+        last = self.version() if after is None else after
         return Change(last + 1, kind, uuid.uuid4().hex[:8], tag)
 
     def folder(self, change: Change) -> str:
         return f"{self.path}/change={change.name}"
 
     def publish(self, change: Change) -> None:
+        claim = f"{self.claims}/{change.number}"
+        try:
+            write_small_file(self.spark, claim, change.name.encode())
+        except Py4JJavaError as error:
+            if read_small_file(self.spark, claim) is None:
+                raise
+            raise ConcurrentWriteError(f"another writer has created {claim}") from error
         create_marker(self.spark, f"{self.path}/_published/{change.name}")
 
+    def _claimed(self, number: int) -> Change | None:
+        name = read_small_file(self.spark, f"{self.claims}/{number}")
+        return Change.from_name(name.decode()) if name else None
+
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
@@ -82,7 +125,8 @@ class Table:
 
     Every write carries a tag, and a tag that is already published is not written again. That is
     what makes a repeated run or a replayed stream batch harmless. Each write returns the rows
-    that its tag stands for, read back from storage.
+    that its tag stands for, read back from storage. A write whose rows were derived from the table
+    passes the version that it read as `after`, and fails if the table has moved on.
     """
 
     def __init__(
@@ -102,14 +146,21 @@ class Table:
     def exists(self) -> bool:
         return bool(self.history.changes())
 
-    def read(self, before: str | None = None) -> DataFrame:
-        """The table as it is now or, given a tag, as it was just before that change."""
-        changes = self._open_changes(before)
-        rows = self.rows_of([change for change in changes if change.kind != UPSERT])
+    def read(self, before: str | None = None, keys: DataFrame | None = None) -> DataFrame:
+        """The table as it is now or, given a tag, as it was just before that change.
+
+        With `keys`, only the rows with one of those keys are read and merged.
+        """
+
+        def wanted(rows: DataFrame) -> DataFrame:
+            return rows if keys is None else narrowed(rows, keys, self.key)
+
+        changes = since_last_base([*takewhile(lambda c: c.tag != before, self.history.changes())])
+        rows = wanted(self.rows_of([change for change in changes if change.kind != UPSERT]))
         upserts = [change for change in changes if change.kind == UPSERT]
         if not upserts:
             return rows
-        newer = self._scan(upserts)
+        newer = wanted(self._scan(upserts))
         untouched = rows.join(newer.select(self.key), self.key, "left_anti")
         if len(upserts) > 1:
             newer = keep_best(newer, self.key, ["change"])
@@ -125,40 +176,33 @@ class Table:
         if not self.exists():
             self.replace(rows, CREATED)
 
-    def replace(self, rows: DataFrame, tag: str) -> DataFrame:
-        return self._write(rows, REPLACE, tag)
+    def replace(self, rows: DataFrame, tag: str, after: int | None = None) -> DataFrame:
+        return self._write(rows, REPLACE, tag, after)
 
-    def append(self, rows: DataFrame, tag: str) -> DataFrame:
+    def append(self, rows: DataFrame, tag: str, after: int | None = None) -> DataFrame:
         """Add rows. In a keyed table their keys must be new."""
-        return self._write(rows, APPEND, tag)
+        return self._write(rows, APPEND, tag, after)
 
-    def upsert(self, rows: DataFrame, tag: str) -> DataFrame:
+    def upsert(self, rows: DataFrame, tag: str, after: int | None = None) -> DataFrame:
         """Add or supersede rows by key, one row per key. Only these rows are written."""
         if not self.key:
             raise ValueError("an upsert needs a table with a key")
-        return self._write(rows, UPSERT, tag)
+        return self._write(rows, UPSERT, tag, after)
 
     def compact(self, tag: str) -> DataFrame:
-        """Rewrite the table as one folder, so that reads no longer merge many small changes."""
-        return self.replace(self.read(), tag)
-
-    def _open_changes(self, before: str | None = None) -> list[Change]:
-        changes: list[Change] = []
-        for change in takewhile(lambda change: change.tag != before, self.history.changes()):
-            changes = [change] if change.kind == REPLACE else [*changes, change]
-        return changes
+        """Maintenance: rewrite the same rows as one folder. No other write ever does that."""
+        version = self.history.version()
+        return self._write(self.read(), COMPACT, tag, version)
 
     def _scan(self, changes: Sequence[Change]) -> DataFrame:
         """One scan over the changes' folders, whose names appear as the column `change`."""
         reader = self.spark.read.schema(self.schema).option("basePath", self.history.path)
         return reader.parquet(*map(self.history.folder, changes))
 
-    def _write(self, rows: DataFrame, kind: str, tag: str) -> DataFrame:
+    def _write(self, rows: DataFrame, kind: str, tag: str, after: int | None) -> DataFrame:
         change = self.history.find(tag)
         if change is None:
-            if kind != REPLACE and len(self._open_changes()) >= MAX_OPEN_CHANGES:
-                self.compact(f"compacted-before-{tag}")
-            change = self.history.begin(kind, tag)
+            change = self.history.begin(kind, tag, after)
             folder = self.history.folder(change)
             rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by)
             self.history.publish(change)

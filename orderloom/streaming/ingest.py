@@ -12,6 +12,7 @@ from orderloom.plans.quality.time_rules import broken_time_rules, is_invalid
 from orderloom.plans.raw.layer import RawTable, screen_exports, screen_records
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
+from orderloom.sources.folders import scratch_space
 from orderloom.streaming.runner import start_batches, writer
 
 _ROUTED_SCHEMA = (
@@ -29,17 +30,24 @@ def load_deliveries(
 ) -> list[StreamingQuery]:
     """Insert the absent keys of arriving files into the raw tables under `root`, a query each.
 
-    A table that does not exist yet starts from its `stored` rows, if there are any. Geolocation is
-    left out: without a key, what counts as a repeat would depend on where batches are cut.
+    Files are taken oldest first, and within a batch the earliest delivery of a key wins, so it wins
+    however the batches are cut. A table that does not exist yet starts from its `stored` rows, if
+    there are any. Geolocation is left out: without a key, what counts as a repeat would depend on
+    where batches are cut.
     """
 
     def start(spec: TableSpec) -> StreamingQuery:
         table = RawTable(deliveries.spark, root, spec)
         if stored is not None:
             table.create_if_missing(stored[spec.name])
-        batches = screen_records(deliveries.stream(spec, files_per_batch), spec)
-        checkpoint = f"{root}/checkpoints/{spec.name}"
-        return start_batches(batches, table.insert_missing, checkpoint, interval)
+
+        def insert(files: DataFrame, tag: str) -> None:
+            with scratch_space(deliveries.spark):
+                batch = screen_records(deliveries.records(files, spec), spec)
+                table.insert_missing(batch, tag, by_delivery=True)
+
+        arriving = deliveries.stream(spec, files_per_batch)
+        return start_batches(arriving, insert, f"{root}/checkpoints/{spec.name}", interval)
 
     return run_each(deliveries.spark, start, KEYED_TABLES)
 

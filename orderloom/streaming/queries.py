@@ -6,7 +6,14 @@ from orderloom.model.raw import KEYED_TABLES, ORDER_ITEMS, ORDERS, PAYMENTS, REV
 from orderloom.plans.raw.layer import RawTable
 from orderloom.plans.raw.load import delivery_ledger
 from orderloom.sources.folders import new_run_folder
-from orderloom.sources.inputs import RawTables, land_csv_records, stream_raw, stream_staging
+from orderloom.sources.inputs import (
+    RawTables,
+    by_arrival,
+    land,
+    read_csv_records,
+    stream_raw,
+    stream_staging,
+)
 from orderloom.streaming import ingest
 from orderloom.streaming.reports import LiveBalances, LiveDailySales, LiveLateAlerts
 from orderloom.streaming.runner import wait_for
@@ -15,7 +22,8 @@ from orderloom.streaming.runner import wait_for
 def stream_raw_load(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream the delivered files into the eight keyed raw tables, and give the ledger."""
     root = root or new_run_folder(spark, "stream-raw")
-    deliveries = land_csv_records(spark, data_dir, root, "archive", KEYED_TABLES)
+    in_order = by_arrival(read_csv_records(spark, data_dir)).values()
+    deliveries = land(spark, in_order, root, "archive", KEYED_TABLES)
     wait_for(*ingest.load_deliveries(deliveries, root, RawTables(spark, data_dir)))
     return delivery_ledger(spark, root)
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from orderloom.functions.calendar import month_start
 from orderloom.functions.rules import flag
 from orderloom.plans.bi.orders import delivered_orders
 from orderloom.plans.bi.sales import AMOUNTS, order_sales
@@ -11,6 +12,7 @@ from orderloom.plans.bi.stored_sales import StoredDailySales
 from orderloom.plans.delivery.lateness import weekly_late_rates, with_alerts
 from orderloom.plans.quality.audits import order_balances
 from orderloom.plans.quality.views import of_orders
+from orderloom.sources.folders import materialized
 from orderloom.sources.tables import Table
 from orderloom.streaming.runner import start_aggregate, start_batches
 
@@ -19,27 +21,31 @@ class LiveDailySales:
     """Daily sales from a stream of items and a static table of orders.
 
     Each batch is summed per order and kept in a log, from which a later batch can tell whether an
-    order was counted already. Only the dates that a batch touches are written.
+    order was counted already. The log has a folder per purchase month and is sorted by date, so a
+    batch reads, as it writes, only the dates that it touches.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.checkpoint = f"{root}/checkpoint"
         self.days = StoredDailySales(spark, f"{root}/daily_sales")
         amounts = ", ".join(f"{name} decimal(28,2)" for name in AMOUNTS)
-        self.order_log = Table(spark, f"{root}/order_log", f"order_id string, {amounts}")
+        schema = f"order_id string, purchase_date date, {amounts}, month date"
+        self.order_log = Table(spark, f"{root}/order_log", schema, partition_by="month")
 
     def start(
         self, items: DataFrame, orders: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
+        """The orders are filtered once, here, into a lookup of two columns."""
         purchase_date = F.to_date("purchase_ts").alias("purchase_date")
-        dates = delivered_orders(orders).select("order_id", purchase_date)
+        dates = materialized(delivered_orders(orders).select("order_id", purchase_date))
+        dates = dates.withColumn("month", month_start("purchase_date"))
 
         def add(batch: DataFrame, tag: str) -> None:
-            sold = self.order_log.append(order_sales(batch), tag)
-            counted = of_orders(self.order_log.read(before=tag), sold).groupBy("order_id").count()
+            dated = order_sales(batch).join(dates, "order_id").hint("rebalance", "month")
+            sold = self.order_log.append(dated.sortWithinPartitions("month", "purchase_date"), tag)
+            counted = of_orders(self.logged_before(tag, sold), sold).groupBy("order_id").count()
             sales = (
-                sold.join(dates, "order_id")
-                .join(counted, "order_id", "left")
+                sold.join(counted, "order_id", "left")
                 .withColumn("delivered_orders", flag(F.isnull("count")))
                 .select("purchase_date", "delivered_orders", *AMOUNTS)
             )
@@ -47,6 +53,15 @@ class LiveDailySales:
 
         return start_batches(items, add, self.checkpoint, interval)
 
+    def logged_before(self, tag: str, sold: DataFrame) -> DataFrame:
+        """The log of earlier batches for the dates in `sold`, whose number the calendar bounds."""
+        log = self.order_log.read(before=tag)
+        if not log.inputFiles():
+            return log
+        days = [day for (day,) in sold.select("purchase_date").distinct().collect()]
+        months = list({day.replace(day=1) for day in days})
+        return log.where(F.col("month").isin(months) & F.col("purchase_date").isin(days))
+
     def read(self) -> DataFrame:
         return self.days.read().drop("refreshed")
 

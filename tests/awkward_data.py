@@ -42,6 +42,7 @@ def awkward_tables(seed: int = 7) -> dict[str, list[tuple]]:
         "staging_orders": _exports(chance, ORDERS, waiting["orders"] + stored["orders"][:40]),
         "staging_reviews": _exports(chance, REVIEWS, waiting["reviews"] + stored["reviews"][:40]),
         "csv_records": _csv_records(chance, waiting),
+        "experiment_assignments": _assignments(chance, stored["orders"]),
     }
 
 
@@ -114,6 +115,17 @@ def _order_times(chance: random.Random) -> tuple:
     return *events, latest.date() + timedelta(days=chance.choice([-20, -8, -4, -1, -1, 0, 5, 5]))
 
 
+def _assignments(chance: random.Random, orders: list[tuple]) -> list[tuple]:
+    """Buyers logged again and again, at or just around a purchase or 90 days before one."""
+    arms = [("coupon", "control"), ("coupon", "small"), ("coupon", "Control"), ("pilot", "box")]
+    buyers = [None, "", *(f"u{n}" for n in range(80))]
+    gaps = [timedelta(days, seconds) for days in (0, 90) for seconds in (-1, 0, 1)]
+    return [
+        (n, experiment, chance.choice(buyers), arm, chance.choice(orders)[3] - chance.choice(gaps))
+        for n, (experiment, arm) in enumerate(chance.choices(arms, k=250))
+    ]
+
+
 def _as_text(chance: random.Random, field: Field, value: object) -> str | None:
     if chance.random() < 0.08:
         form = TIME if field.dtype == DATE else field.dtype
@@ -146,6 +158,7 @@ def _csv_records(chance: random.Random, tables: dict[str, list[tuple]]) -> list[
         headers += [f'\ufeff"{first}"{rest}', f'{first},"']
         broken = ["", " ", f'"open{rest}', f'a"b{rest}', f'"a"b{rest}', f"a\nb{rest}", rest + ","]
         lookalikes = [rest, f" {first}{rest}", f"{first.upper()}{rest}", f'"{first},x"']
+        lookalikes += [f"{first}\ufeff{rest}", f"a\rb{rest}"]
         records += [(name, text) for text in sound + headers + broken + lookalikes]
     chance.shuffle(records)
     file_names = ["a.csv", 'b "final", v2/é.csv', ""]

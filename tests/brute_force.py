@@ -1,5 +1,6 @@
 """Slow and obvious versions of what the library computes in a distributed way."""
 
+import re
 import unicodedata
 from collections import defaultdict
 
@@ -11,6 +12,25 @@ def folded(label):
     return "".join(char for char in decomposed if not unicodedata.combining(char))
 
 
+def csv_records(content, columns, may_span_lines):
+    """Line number, kind and fields of each record of a file, read one after another."""
+    field = re.compile(r'(?:"((?:[^"]|"")*)"|([^",\n]*?))(,|\r?\n)')
+    content, position = content.removeprefix("\ufeff").removesuffix("\n") + "\n", 0
+    while position < len(content):
+        line, line_end = content.count("\n", 0, position) + 1, content.index("\n", position) + 1
+        fields, is_complete, limit = [], False, len(content) if may_span_lines else line_end
+        while not is_complete and (found := field.match(content, position, limit)):
+            fields.append((found[2] if found[1] is None else found[1].replace('""', '"')) or None)
+            position, is_complete = found.end(), found[3] != ","
+        if is_complete and (fields[0] or "").removeprefix("\ufeff") in (columns[0], "column1"):
+            yield line, "header", None
+        elif is_complete and len(fields) == len(columns):
+            yield line, "data", fields
+        else:
+            position = line_end
+            yield line, "malformed", None
+
+
 def component_roots(edges):
     """The smallest node that each node can reach."""
     neighbours = defaultdict(set)

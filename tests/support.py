@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from orderloom.model.raw import ORDERS, RAW, REVIEWS
 from orderloom.model.spec import DATE, MONEY, TIME, TableSpec
-from orderloom.sources.inputs import CSV_RECORDS_SCHEMA, staging_schema
+from orderloom.sources.inputs import ASSIGNMENTS_SCHEMA, CSV_RECORDS_SCHEMA, staging_schema
 from orderloom.sources.tables import CREATED, Change, History
 
 TABLES = {
@@ -28,6 +28,7 @@ TABLES = {
     "staging_orders": staging_schema(ORDERS),
     "staging_reviews": staging_schema(REVIEWS),
     "csv_records": CSV_RECORDS_SCHEMA,
+    "experiment_assignments": ASSIGNMENTS_SCHEMA,
 }
 
 
@@ -126,6 +127,13 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def rows_scanned(result: DataFrame) -> int:
+    """The rows that a plan without shuffles takes from its one scan, once it has been run."""
+    result.collect()
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numOutputRows").value()
+
+
 def run_sql(data_dir: str, statement: str) -> tuple[list[str], list[tuple]]:
     """The columns and rows of a statement in DuckDB, with the data folder's tables as views."""
     with duckdb.connect() as connection:

@@ -3,6 +3,7 @@
 import csv
 import io
 import os
+import random
 from datetime import datetime
 from itertools import product
 
@@ -10,11 +11,13 @@ import pytest
 from hypothesis import HealthCheck, Phase, given, settings
 from hypothesis import strategies as st
 
-from orderloom.model.raw import CATEGORY_TRANSLATION, REVIEWS, SELLERS
+from orderloom.model.raw import CATEGORY_TRANSLATION, RAW, REVIEWS, SELLERS
 from orderloom.plans.staging.importer import import_dataset
+from orderloom.session import session_settings
 from orderloom.sources.csv_files import LandedDeliveries, PlainDeliveries, repair_headers
 from orderloom.sources.csv_records import data_only, parse_records
 from orderloom.sources.inputs import CSV_RECORDS_SCHEMA
+from tests import brute_force
 from tests.support import assert_same_rows, frame, in_order, rows, write_files
 
 NAMES = CATEGORY_TRANSLATION.columns
@@ -23,6 +26,8 @@ NAMES = CATEGORY_TRANSLATION.columns
 TRICKY = '",\r\n\\ \t#\x00\ufeffa'
 
 fields = st.text(st.sampled_from(TRICKY) | st.characters(codec="utf-8"), max_size=12)
+# A record that starts with one of these is a header, not data.
+fields = fields.filter(lambda text: text.removeprefix("\ufeff") not in ("column1", "seller_id"))
 
 
 def archive(spark, spec, texts):
@@ -84,19 +89,56 @@ def test_malformed_records_are_set_aside_as_delivered_and_harm_no_neighbour(spar
     assert list(tmp_path.glob("category_translation/*/kind=malformed/*.parquet"))
 
 
-@pytest.mark.parametrize("single_line", [(), ("category_translation",)])
-def test_plain_files_give_the_same_rows_whatever_their_header(spark, tmp_path, single_line):
+def test_only_a_leading_byte_order_mark_is_overlooked_in_a_header(spark, tmp_path):
+    texts = ["\ufeffseller_id,,,", "seller\ufeff_id,,,", "seller_id\ufeff,,,"]
+    records = archive(spark, SELLERS, texts)
+    landed = LandedDeliveries(spark, f"{tmp_path}/landed").land(records, [SELLERS])
+    plain = PlainDeliveries(spark, write_files(tmp_path, {"sellers/a.csv": "\n".join(texts)}))
+    for parsed in (parse_records(records, SELLERS), landed.read(SELLERS), plain.read(SELLERS)):
+        assert [kind for _, kind in rows(parsed, "record_id", "kind")] == ["header", "data", "data"]
+
+
+@pytest.mark.parametrize("multi_line", [(), ("category_translation",)])
+def test_a_broken_record_in_a_plain_file_costs_only_its_line(spark, tmp_path, multi_line):
+    malformed = ['"open,x', 'a"b,x', '"a"b,x', "one", "a,b,c", "", "x," * 30_000, 'x,"never closed']
+    lines = [line for broken in malformed for line in (broken, *['good,"fine\r"'] * 1000)]
+    write_files(tmp_path, {"category_translation/week 1/é+.csv": "\r\n".join(lines)})
+    read = PlainDeliveries(spark, str(tmp_path), multi_line).read(CATEGORY_TRANSLATION)
+    assert rows(data_only(read), "file_name", *NAMES) == [("week 1/é+.csv", "good", "fine\r")] * 8000
+    set_aside = rows(read.where("kind = 'malformed'"), "line_number", "malformed_text")
+    assert set_aside == [(1001 * n + 1, text) for n, text in enumerate(malformed)]
+
+
+@pytest.mark.parametrize("multi_line", [(), ("category_translation",)])
+def test_files_in_many_splits_read_like_one_record_after_another(spark, tmp_path, multi_line):
+    chance = random.Random(3)
+    parts = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", '",a"\n', 'a,"\n', "column1,", "a,b\n"]
+    files = {f"{n}.csv": "\ufeff" + "".join(chance.choices(parts, k=9000)) for n in range(2)}
+    write_files(tmp_path / "category_translation", files)
+    deliveries = PlainDeliveries(spark, str(tmp_path), multi_line)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        read = deliveries.read(CATEGORY_TRANSLATION)
+    assert len(read.inputFiles()) > 20
+    assert rows(read, "file_name", "line_number", "kind", *NAMES) == [
+        (name, line, kind, *(fields or [None, None]))
+        for name, content in files.items()
+        for line, kind, fields in brute_force.csv_records(content, NAMES, bool(multi_line))
+    ]
+
+
+@pytest.mark.parametrize("multi_line", [(), ("category_translation",)])
+def test_plain_files_give_the_same_rows_whatever_their_header(spark, tmp_path, multi_line):
     body = 'cama,bed\r\n"bebê","baby"\r\npet,\r\n'
     header = ",".join(NAMES)
     variants = {
         "none.csv": body,
-        "proper.csv": f"{header}\n{body}\r\n".replace("\r", ""),
-        "placeholder.csv": f"column1,column2\r\n{header}\r\n{body}\r\n",
+        "proper.csv": f"{header}\n{body}".replace("\r", ""),
+        "placeholder.csv": f"column1,column2\r\n{header}\r\n{body}",
         "marked.csv": f'\ufeff"{NAMES[0]}","{NAMES[1]}"\r\n{body.rstrip()}',
         "marked_without_header.csv": f"\ufeff{body}",
     }
     write_files(tmp_path / "category_translation", variants)
-    read = PlainDeliveries(spark, str(tmp_path), single_line).read(CATEGORY_TRANSLATION)
+    read = PlainDeliveries(spark, str(tmp_path), multi_line).read(CATEGORY_TRANSLATION)
     pairs = [("cama", "bed"), ("bebê", "baby"), ("pet", None)]
     expected = in_order((name, "data", *pair) for name in variants for pair in pairs)
     assert rows(read.where("kind != 'header'"), "file_name", "kind", *NAMES) == expected
@@ -106,7 +148,7 @@ def test_plain_files_keep_quoted_line_breaks_and_rank_by_arrival(spark, tmp_path
     write_files(tmp_path / "category_translation", {"a.csv": 'x,"1\r\n2"\r\n', "b.csv": "y,3\n"})
     os.utime(tmp_path / "category_translation/a.csv", (0, 86_400))
     os.utime(tmp_path / "category_translation/b.csv", (0, 60))
-    read = PlainDeliveries(spark, str(tmp_path)).read(CATEGORY_TRANSLATION)
+    read = PlainDeliveries(spark, str(tmp_path), RAW).read(CATEGORY_TRANSLATION)
     assert [found[1:] for found in rows(read, "record_id", "arrived_at", *NAMES)] == [
         (datetime(1970, 1, 1, 0, 1), "y", "3"),
         (datetime(1970, 1, 2), "x", "1\r\n2"),

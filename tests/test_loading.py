@@ -5,13 +5,14 @@ from decimal import Decimal
 
 import pytest
 
-from orderloom.model.raw import ORDER_ITEMS, ORDERS, REVIEWS
+from orderloom.model.raw import ORDER_ITEMS, ORDERS, REVIEWS, SELLERS
 from orderloom.plans.bi.stored_sales import StoredDailySales
 from orderloom.plans.raw.layer import RawTable, order_progress, read_raw_layer, screen_exports
 from orderloom.plans.raw.load import load_raw_layer
 from orderloom.plans.raw.sql import ORDERS_INSERT_MISSING, ORDERS_UPSERT_LATEST
 from orderloom.sources.csv_files import PlainDeliveries
 from orderloom.sources.inputs import RawTables, read_staging, staging_schema
+from orderloom.sources.tables import ConcurrentWriteError
 from tests.shop import DELIVERY, stored_tables
 from tests.support import assert_same_rows, frame, rows, sql_rows, stopping_at, table, write_files
 
@@ -61,6 +62,33 @@ def test_a_stopped_load_resumes_and_a_second_load_inserts_nothing(spark, deliver
     again = load_raw_layer(deliveries, root, "again", stored)
     unchanged = [(dataset, 0, size) for dataset, *_, size in FIRST_LOAD]
     assert rows(again, "dataset", "inserted", "rows_after") == unchanged
+    assert orders.rejected().count() == reviews.rejected().count() == 1
+
+
+def test_a_later_load_opens_only_new_files_and_the_first_record_of_a_key_wins(spark, tmp_path):
+    root, inbox = f"{tmp_path}/raw", tmp_path / "inbox"
+    week = "".join(f"s{n % 100},{n},rio,RJ\n" for n in range(200))
+    deliveries = PlainDeliveries(spark, write_files(inbox, {"sellers/week1.csv": week}))
+    load_raw_layer(deliveries, root, "week1")
+    write_files(inbox, {"sellers/week2.csv": "s1,7,rio,RJ\ns100,100,rio,RJ\n"})
+    report = load_raw_layer(deliveries, root, "week2").where("dataset = 'sellers'")
+    assert rows(report, *COUNTS) == [("sellers", 100, 0, 1, 1, 101)]
+    stored = rows(RawTable(spark, root, SELLERS).read(), "seller_zip_code_prefix", "seller_id")
+    assert stored == [(n, f"s{n}") for n in range(101)]
+
+
+def test_a_load_that_another_one_overtakes_fails_and_can_be_run_again(spark, tmp_path, monkeypatch):
+    slow, quick = (RawTable(spark, str(tmp_path), ORDERS) for _ in range(2))
+    batch, append = exports(spark, (1, "o1", "2024-01-02")), slow.table.append
+
+    def overtaken(*arguments):
+        quick.insert_missing(batch, "quick")
+        return append(*arguments)
+
+    monkeypatch.setattr(slow.table, "append", overtaken)
+    with pytest.raises(ConcurrentWriteError):
+        slow.insert_missing(batch, "slow")
+    assert rows(slow.insert_missing(batch, "slow").after, "order_id") == [("o1",)]
 
 
 def test_a_reset_replaces_only_its_tables_and_only_when_it_succeeds(spark, deliveries, tmp_path):
@@ -78,6 +106,7 @@ def test_a_reset_replaces_only_its_tables_and_only_when_it_succeeds(spark, deliv
     raw = read_raw_layer(spark, root)
     assert rows(raw["orders"], "order_id", "order_status")[0] == ("o1", "canceled")
     assert rows(raw["sellers"]) == []
+    assert RawTable(spark, root, ORDERS).rejected().count() == 1
 
 
 def test_overlapping_batches_insert_what_one_batch_would(spark, awkward_dir, tmp_path):
@@ -88,6 +117,8 @@ def test_overlapping_batches_insert_what_one_batch_would(spark, awkward_dir, tmp
         orders.insert_missing(screen_exports(staged.where(part), ORDERS), f"part{n}")
     expected = sql_rows(awkward_dir, ORDERS_INSERT_MISSING)
     assert_same_rows(rows(orders.table.read(), *ORDERS.columns, "source_row_id"), expected)
+    unloadable = screen_exports(staged, ORDERS).where("reject_reason is not null")
+    assert rows(orders.rejected(), "source_row_id") == rows(unloadable, "source_row_id")
 
 
 def test_merging_exports_backwards_or_twice_never_rolls_an_order_back(spark, awkward_dir, tmp_path):
@@ -121,12 +152,21 @@ def test_stored_sales_catch_up_once_and_write_only_the_touched_dates(spark, tmp_
     assert figures() == [day(1, 1, False)]
 
     with_and_without_items = exports(spark, (2, "o3", "2024-01-02"), (3, "o9", "2024-01-09"))
+    orders.table.compact("before")
     orders.insert_missing(with_and_without_items, "tuesday")
+    orders.table.compact("after")
     sales.catch_up(orders.table, items)
     sales.catch_up(orders.table, items)
     assert figures() == [day(1, 1, False), day(2, 2, True)]
     assert sales.table.rows_of(sales.table.history.changes()[1:]).count() == 1
 
-    orders.upsert(exports(spark, (4, "o3", "2024-01-01")), "wednesday", [order_progress()])
+    moved = exports(spark, (4, "o3", "2024-01-03"), (5, "o2", "2024-01-03"))
+    orders.upsert(moved.where("order_id = 'o3'"), "wednesday", [order_progress()])
+    sales.table.compact("tidy")
+    sales.catch_up(orders.table, items)
+    assert figures() == [day(1, 1, False), day(2, 1, True), day(3, 1, True)]
+    assert sales.table.rows_of(sales.table.history.changes()[-1:]).count() == 2
+
+    orders.upsert(moved, "thursday", [order_progress()])
     sales.catch_up(orders.table, items)
-    assert figures() == [day(1, 2, False), day(2, 1, False)]
+    assert figures() == [day(1, 1, False), day(3, 2, True)]

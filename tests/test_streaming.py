@@ -5,22 +5,35 @@ The result must still be the one that SQL gives for all rows at once.
 
 import os
 import random
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
 
 from orderloom.cli import main
-from orderloom.model.raw import KEYED_TABLES, REVIEWS
+from orderloom.model.raw import KEYED_TABLES, ORDER_ITEMS, ORDERS, REVIEWS
 from orderloom.plans.raw.layer import RawTable
 from orderloom.plans.raw.load import delivery_ledger
-from orderloom.sources.csv_files import LandedDeliveries
+from orderloom.plans.raw.sql import absent, identity
+from orderloom.plans.sql_terms import accepted, data_records
 from orderloom.sources.folders import file_stream
-from orderloom.sources.inputs import RawTables, read_csv_records
+from orderloom.sources.inputs import RawTables, by_arrival, land, read_csv_records
 from orderloom.streaming import ingest, sql
 from orderloom.streaming.reports import LiveBalances, LiveDailySales, LiveLateAlerts
 from orderloom.streaming.runner import wait_for
 from tests.shop import DELIVERY
-from tests.support import TABLES, assert_same_rows, rows, sql_rows, stopping_at, write_files
+from tests.support import (
+    TABLES,
+    arrow_table,
+    assert_same_rows,
+    row,
+    rows,
+    rows_scanned,
+    sql_rows,
+    stopping_at,
+    table,
+    write_files,
+)
 
 PARTS = 3
 
@@ -71,6 +84,24 @@ def test_daily_sales_count_an_order_only_once(spark, awkward_dir, feed, expected
     assert_same_rows(sales.read().collect(), expected(sql.STREAM_DAILY_SALES))
 
 
+def test_a_batch_of_sales_reads_only_its_own_dates_of_the_log(spark, tmp_path):
+    days = [str(date(2024, 1, 1 + n)) for n in range(11)]
+    orders = table(spark, ORDERS, *[(d, "c", "delivered", d, None, None, None, d) for d in days])
+    (tmp_path / "items").mkdir()
+    for n in range(10):
+        sold = [row(ORDER_ITEMS, day, n, "p", "s", None, "1", "0") for day in days[n : n + 2]]
+        pq.write_table(arrow_table(ORDER_ITEMS.schema, sold), tmp_path / f"items/{n}.parquet")
+        os.utime(tmp_path / f"items/{n}.parquet", (0, 60 + n))
+    items = file_stream(spark, 1).schema(ORDER_ITEMS.schema).parquet(f"{tmp_path}/items")
+    sales = LiveDailySales(spark, f"{tmp_path}/out")
+    wait_for(sales.start(items, orders))
+
+    assert [counted for (counted,) in rows(sales.read(), "delivered_orders")] == [1] * 11
+    log = sales.order_log
+    read = [sales.logged_before(batch.tag, log.rows_of([batch])) for batch in log.history.changes()]
+    assert [*map(rows_scanned, read[1:])] == [2] * 9
+
+
 def test_late_alerts_are_revised_when_earlier_weeks_change(spark, feed, expected, tmp_path):
     orders = feed("raw_orders")
     alerts = LiveLateAlerts(spark, f"{tmp_path}/out")
@@ -96,7 +127,7 @@ def test_an_older_review_never_replaces_a_newer_one(spark, awkward_dir, feed, ex
     run_with_stops(start, "/reviews", exports)
     found = rows(reviews.table.read(), *REVIEWS.columns, "source_row_id")
     assert_same_rows(found, expected(sql.STREAM_LATEST_REVIEWS))
-    assert reviews.intake.read().count() == len(exports.rows)
+    assert reviews.intake.read().agg({"records": "sum"}).first()[0] == len(exports.rows)
     assert reviews.rejected().where("reject_reason is not null").count() > 0
 
 
@@ -115,17 +146,23 @@ def test_each_export_takes_exactly_one_route(spark, feed, expected, tmp_path):
     assert len(list(root.glob("orders/route=*"))) == 3
 
 
-def test_the_ledger_does_not_depend_on_the_batches(spark, awkward_dir, expected, tmp_path):
-    records, stored = read_csv_records(spark, awkward_dir), RawTables(spark, awkward_dir)
-    deliveries, root = LandedDeliveries(spark, f"{tmp_path}/in"), f"{tmp_path}/raw"
-
-    deliveries.land(records.where("hour(arrived_at) = 2"), KEYED_TABLES)
-    wait_for(*ingest.load_deliveries(deliveries, root, stored))
-    deliveries.land(records.where("hour(arrived_at) < 2").repartition(2), KEYED_TABLES)
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_a_key_is_stored_from_its_first_delivery(
+    spark, awkward_dir, expected, tmp_path, files_per_batch
+):
+    shuffled = read_csv_records(spark, awkward_dir).repartition(2, "record_text")
+    deliveries = land(spark, by_arrival(shuffled).values(), str(tmp_path), "all", KEYED_TABLES)
+    root, stored = f"{tmp_path}/raw", RawTables(spark, awkward_dir)
     with stopping_at("/orders", after_publishing=True):
-        wait_for(*ingest.load_deliveries(deliveries, root, stored, files_per_batch=1))
-    wait_for(*ingest.load_deliveries(deliveries, root, stored, files_per_batch=1))
+        wait_for(*ingest.load_deliveries(deliveries, root, stored, None, files_per_batch))
+    wait_for(*ingest.load_deliveries(deliveries, root, stored, None, files_per_batch))
+
     assert_same_rows(delivery_ledger(spark, root).collect(), expected(sql.STREAM_RAW_LOAD))
+    for spec in (ORDERS, REVIEWS):
+        new = absent(accepted(data_records(spec), spec), spec)
+        first = expected(f"SELECT {identity(spec, 'b')[0]}, min(arrived_at) FROM {new} GROUP BY 1")
+        loaded = RawTable(spark, root, spec).table.read().where("arrived_at is not null")
+        assert_same_rows(rows(loaded, *spec.key, "arrived_at"), first)
 
 
 def test_plain_files_stream_in_from_the_command_line(spark, tmp_path):

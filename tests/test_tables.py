@@ -1,13 +1,21 @@
 """Written tables change wholly or not at all, and once per tag."""
 
 from types import SimpleNamespace
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from orderloom.session import run_each, session_settings
-from orderloom.sources.folders import new_run_folder, shared_folder
-from orderloom.sources.tables import Table
+from orderloom.sources.folders import (
+    is_folder,
+    make_folder,
+    materialized,
+    new_run_folder,
+    scratch_space,
+    shared_folder,
+)
+from orderloom.sources.tables import APPEND, ConcurrentWriteError, Table
 from tests.support import frame, rows, stopping_at
 
 SCHEMA = "name string, id int"
@@ -39,13 +47,39 @@ def test_changes_apply_in_order_and_earlier_states_stay_readable(spark, things):
     assert all("-tidy/" in path for path in things.read().inputFiles())
 
 
-def test_a_table_with_many_changes_compacts_itself(spark, things, monkeypatch):
-    monkeypatch.setattr("orderloom.sources.tables.MAX_OPEN_CHANGES", 3)
-    for n in range(5):
-        things.upsert(frame(spark, SCHEMA, [(f"v{n}", n % 2)]), f"batch-{n}")
-    assert rows(things.read()) == [("v3", 1), ("v4", 0)]
-    assert rows(things.read(before="batch-3")) == [("v1", 1), ("v2", 0)]
-    assert len({path.rsplit("/", 1)[0] for path in things.read().inputFiles()}) == 3
+def test_a_write_never_rewrites_the_table_however_many_changes_it_has(spark, things):
+    things.create_if_missing(frame(spark, SCHEMA, [("a", 1), ("b", 2)]))
+    for n in range(150):
+        empty = things.history.begin(APPEND, f"batch-{n}", after=n + 1)
+        make_folder(spark, things.history.folder(empty))
+        things.history.publish(empty)
+    things.upsert(frame(spark, SCHEMA, [("z", 2)]), "last")
+    assert rows(things.rows_of(things.history.changes()[1:])) == [("z", 2)]
+    assert rows(things.read()) == [("a", 1), ("z", 2)]
+    assert rows(things.read(keys=frame(spark, SCHEMA, [("", 2), ("", 2)]))) == [("z", 2)]
+
+
+def test_the_second_of_two_writers_fails(spark, things):
+    version = things.history.version()
+    things.append(frame(spark, SCHEMA, [("first", 1)]), "one", after=version)
+    with pytest.raises(ConcurrentWriteError):
+        things.append(frame(spark, SCHEMA, [("second", 1)]), "other", after=version)
+    assert rows(things.read()) == [("first", 1)]
+
+
+def test_a_stop_between_claim_and_marker_blocks_nothing(spark, things):
+    with patch("orderloom.sources.tables.create_marker"):
+        things.append(frame(spark, SCHEMA, [("a", 1)]), "one")
+    things.append(frame(spark, SCHEMA, [("b", 2)]), "two")
+    assert rows(things.read()) == [("a", 1), ("b", 2)]
+
+
+def test_scratch_space_removes_only_what_was_made_in_it(spark):
+    outside = materialized(spark.range(3))
+    with scratch_space(spark):
+        folder = materialized(outside).inputFiles()[0].rsplit("/", 1)[0]
+        assert is_folder(spark, folder)
+    assert not is_folder(spark, folder) and outside.count() == 3
 
 
 def test_a_published_tag_is_not_written_again(spark, things):
