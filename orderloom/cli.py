@@ -8,11 +8,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.catalog import all_queries
-from orderloom.model.raw import RAW
+from orderloom.model.raw import RAW, REVIEWS
+from orderloom.operators.tally import row_counts
+from orderloom.plans.quality.audits import ORDER_STATUSES
 from orderloom.plans.raw.load import delivery_ledger
-from orderloom.plans.warehouse.run import Warehouse
+from orderloom.plans.warehouse.run import Policy, Warehouse
 from orderloom.session import build_session
 from orderloom.sources.csv_files import PlainDeliveries
+from orderloom.sources.folders import new_run_id
 from orderloom.sources.inputs import RawTables
 from orderloom.streaming.ingest import load_deliveries
 from orderloom.streaming.runner import wait_for
@@ -33,36 +36,52 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(args.rows, truncate=False)
 
 
+def _warehouse(spark: SparkSession, args: argparse.Namespace) -> Warehouse:
+    policy = Policy(args.statuses, blank_as_unknown=args.blank_as_unknown)
+    return Warehouse(spark, args.warehouse, policy=policy)
+
+
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    warehouse = Warehouse(spark, args.warehouse)
+    warehouse = _warehouse(spark, args)
     kpis = warehouse.run(
-        PlainDeliveries(spark, args.deliveries, args.single_line),
+        PlainDeliveries(spark, args.deliveries, args.multi_line),
         args.run_id,
         stored=RawTables(spark, args.stored) if args.stored else None,
         reset_all=args.reset_all,
         reset_reviews=args.reset_reviews,
         strict=args.strict,
     )
-    if args.database:
-        warehouse.export(args.database, args.run_id)
+    if args.catalog:
+        warehouse.publish_catalog(args.catalog)
     return kpis
 
 
+def _catch_up(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    deliveries = PlainDeliveries(spark, args.deliveries, args.multi_line)
+    return _warehouse(spark, args).catch_up(deliveries, args.run_id)
+
+
+def _compact(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    warehouse = _warehouse(spark, args)
+    warehouse.compact(new_run_id())
+    return row_counts(warehouse.raw_tables())
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    root = Warehouse(spark, args.warehouse).raw_root
-    deliveries = PlainDeliveries(spark, args.deliveries, args.single_line)
+    root = _warehouse(spark, args).raw_root
+    deliveries = PlainDeliveries(spark, args.deliveries, args.multi_line)
     stored = RawTables(spark, args.stored) if args.stored else None
     wait_for(*load_deliveries(deliveries, root, stored, args.interval))
     return delivery_ledger(spark, root)
 
 
 def _sql(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    Warehouse(spark, args.warehouse).publish_views()
+    _warehouse(spark, args).publish_views()
     return spark.sql(args.statement)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    return Warehouse(spark, args.warehouse).report(args.name, args.run_id)
+    return _warehouse(spark, args).report(args.name, args.run_id)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -82,17 +101,25 @@ def _parser() -> argparse.ArgumentParser:
 
     warehouse = argparse.ArgumentParser(add_help=False, parents=[result])
     warehouse.add_argument("--warehouse", required=True, help="the warehouse's root folder")
+    warehouse.add_argument(
+        "--statuses", nargs="+", default=ORDER_STATUSES, help="the order statuses that audits allow"
+    )
+    warehouse.add_argument(
+        "--blank-as-unknown",
+        action="store_true",
+        help="show blank categories and payment types as 'unknown' in the dashboard views",
+    )
 
     loading = argparse.ArgumentParser(add_help=False, parents=[warehouse])
     loading.add_argument("--deliveries", required=True, help="CSV files, a subfolder per dataset")
     loading.add_argument("--stored", help="a data folder whose raw tables seed a new warehouse")
     loading.add_argument(
-        "--single-line",
+        "--multi-line",
         nargs="*",
-        default=(),
+        default=[REVIEWS.name],
         choices=list(RAW),
         metavar="DATASET",
-        help="datasets without quoted line breaks, whose large files can be read in parallel",
+        help="the datasets whose quoted fields may hold line breaks (default: reviews)",
     )
 
     parser = argparse.ArgumentParser(prog="orderloom")
@@ -110,9 +137,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--reset-all", action="store_true", help="replace all raw tables")
     run.add_argument("--reset-reviews", action="store_true", help="replace the raw reviews")
     run.add_argument("--strict", action="store_true", help="fail instead of quarantining rows")
-    run.add_argument("--database", help="also store the views in this database of the catalog")
+    run.add_argument("--catalog", help="also publish the layers as <CATALOG>_raw, _clean and so on")
     run.set_defaults(job=_run)
 
+    update = commands.add_parser("catch-up", parents=[loading], help="add new files, no rebuild")
+    update.add_argument("--run-id", required=True, help="give the same id again to resume")
+    update.set_defaults(job=_catch_up)
+
+    compact = commands.add_parser("compact", parents=[warehouse], help="merge raw's small folders")
+    compact.set_defaults(job=_compact)
+
     stream = commands.add_parser("stream", parents=[loading], help="load new files into raw")
     stream.add_argument("--interval", help="keep running, with a batch this often: '1 minute'")
     stream.set_defaults(job=_stream)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import Rules, breaks_any, broken_names
 from orderloom.model.spec import Field, ForeignKey, Layer, RangeCheck, TableSpec
+from orderloom.operators.joins import lookup
 from orderloom.operators.merge import comparable
 from orderloom.operators.tally import stack
 
@@ -77,6 +78,23 @@ def key_findings(tables: Layer, spec: TableSpec, children: Iterable[TableSpec] =
     return findings.unpivot([], findings.columns, "rule_name", "violations")
 
 
+def orphan_tally(children: DataFrame, spec: TableSpec, parents: Layer) -> DataFrame:
+    """One row: all `rows`, and the `orphans` that lack at least one parent.
+
+    The children are counted per combination of ids before each join, which flattens hot ids.
+    """
+    ids = [key.column for key in spec.foreign_keys]
+    rows = children.select(*ids, F.lit(False).alias("is_orphan"), F.lit(1).alias("rows"))
+    for done, key in enumerate(spec.foreign_keys):
+        counted = rows.groupBy(*ids[done:], "is_orphan").agg(F.sum("rows").alias("rows"))
+        known = parents[key.parent].select(key.column, F.lit(True).alias("is_known"))
+        is_orphan = F.col("is_orphan") | (F.isnotnull(key.column) & F.isnull("is_known"))
+        rows = lookup(counted, known, [key.column]).withColumn("is_orphan", is_orphan)
+    return rows.selectExpr(
+        "zeroifnull(sum(rows)) as rows", "zeroifnull(sum(if(is_orphan, rows, 0))) as orphans"
+    )
+
+
 def length_violations(rows: DataFrame, key: Sequence[str], fields: Iterable[Field]) -> DataFrame:
     """One row per value that is over its field's width."""
     limited = [field for field in fields if field.width]

@@ -11,32 +11,45 @@ from orderloom.plans.bi import orders, payments, sales
 from orderloom.sources.views import publish
 
 
-def dashboard_views(raw_orders: DataFrame, clean: Layer, quality: Layer) -> dict[str, DataFrame]:
-    """All eleven views by name. Each joins only the tables that its own columns need."""
+def dashboard_views(
+    raw_orders: DataFrame, clean: Layer, quality: Layer, blank_as_unknown: bool = False
+) -> dict[str, DataFrame]:
+    """All eleven views by name. Each joins only the tables that its own columns need.
+
+    With `blank_as_unknown`, blank categories and payment types read 'unknown', as null ones do.
+    """
     valid, customers, items = quality["valid_orders"], clean["customers"], clean["order_items"]
     delivered = orders.delivered_only(valid)
     return {
         "orders_core": orders.orders_core(valid, customers),
         "order_items_enriched": sales.order_items_enriched(
-            quality["order_items_valid"], clean["products"], clean["sellers"]
+            quality["order_items_valid"], clean["products"], clean["sellers"], blank_as_unknown
         ),
         "payments_per_order": payments.payments_per_order(clean["payments"], valid),
         "daily_sales": sales.daily_sales(delivered, items),
         "delivery_lead_time": orders.delivery_lead_time(delivered),
         "late_orders": orders.late_orders(delivered),
-        "payment_mix": payments.payment_mix(quality["payments_valid"]),
-        "kpi_summary": orders.kpi_summary(raw_orders, clean["orders"]),
-        "category_sales_monthly": sales.category_sales_monthly(delivered, items, clean["products"]),
+        "payment_mix": payments.payment_mix(quality["payments_valid"], blank_as_unknown),
+        "kpi_summary": orders.kpi_summary(
+            raw_orders, clean["orders"], quality["invalid_orders_ids"], valid
+        ),
+        "category_sales_monthly": sales.category_sales_monthly(
+            delivered, items, clean["products"], blank_as_unknown
+        ),
         "state_lead_time": orders.state_lead_time(delivered, customers),
         "repeat_customers": sales.repeat_customers(delivered, customers, items),
     }
 
 
 def publish_dashboards(
-    raw_orders: DataFrame, clean: Layer, quality: Layer, prefix: str = ""
+    raw_orders: DataFrame,
+    clean: Layer,
+    quality: Layer,
+    prefix: str = "",
+    blank_as_unknown: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish the views by name, provided that every enriched item has a category."""
-    views = dashboard_views(raw_orders, clean, quality)
+    views = dashboard_views(raw_orders, clean, quality, blank_as_unknown)
     if not items_without_category(views["order_items_enriched"]).isEmpty():
         raise ValueError("an enriched item has no category; the dashboards were not published")
     return publish(views, prefix)

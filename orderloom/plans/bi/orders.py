@@ -9,7 +9,7 @@ from orderloom.functions.labels import is_label, label_key
 from orderloom.functions.rules import flag
 from orderloom.operators.quantiles import histogram, percentile_of_days
 from orderloom.operators.tally import counted, side_by_side
-from orderloom.plans.quality.time_rules import DELIVERY, ESTIMATE, PURCHASE, REPAIRED, is_invalid
+from orderloom.plans.quality.time_rules import DELIVERY, ESTIMATE, PURCHASE, REPAIRED
 from orderloom.plans.quality.views import valid_orders
 
 
@@ -114,27 +114,24 @@ def state_lead_time(delivered: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def kpi_summary(raw_orders: DataFrame, clean_orders: DataFrame) -> DataFrame:
-    """The headline figures in one row, from a single pass over the clean orders."""
-    counts = ~is_invalid() & is_delivered()
-    judged = clean_orders.select(
-        is_invalid().alias("invalid"),
-        F.when(counts, days_between(PURCHASE, DELIVERY)).alias("lead_time_days"),
-        F.when(counts, flag(is_after_promise(DELIVERY, ESTIMATE))).alias("late_flag"),
-    )
+def kpi_summary(
+    raw_orders: DataFrame, clean_orders: DataFrame, invalid_ids: DataFrame, valid: DataFrame
+) -> DataFrame:
+    """The headline figures in one row. Which orders are valid is for the quality views to say."""
     delivery = {
         "delivered_orders_valid": F.count("late_flag"),
         "on_time_orders": F.count_if(F.col("late_flag") == 0),
         "avg_lead_time_days": mean("lead_time_days"),
         "late_rate_pct": percent(F.sum("late_flag"), F.count("late_flag")),
     }
-    figures = judged.agg(
-        F.count("*").alias("total_orders_clean"),
-        F.count_if("invalid").alias("invalid_orders"),
-        *[figure.alias(name) for name, figure in delivery.items()],
+    figures = side_by_side(
+        counted(raw_orders, "total_orders_raw"),
+        counted(clean_orders, "total_orders_clean"),
+        counted(invalid_ids, "invalid_orders"),
+        delivered_only(valid).agg(*[figure.alias(name) for name, figure in delivery.items()]),
     )
     invalid_ratio = fraction(F.col("invalid_orders"), F.greatest("total_orders_raw", F.lit(1)))
-    return side_by_side(counted(raw_orders, "total_orders_raw"), figures).select(
+    return figures.select(
         "total_orders_raw",
         "total_orders_clean",
         "invalid_orders",

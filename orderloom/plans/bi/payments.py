@@ -11,6 +11,9 @@ from orderloom.operators.merge import lowest_first
 from orderloom.operators.quantiles import histogram, wide_percentile
 from orderloom.operators.spellings import respell
 
+# Payment types that are confirmed at checkout.
+INSTANT_PAYMENT_TYPES = ("credit_card", "debit_card", "pix", "bnpl")
+
 
 def payments_per_order(payments: DataFrame, valid: DataFrame) -> DataFrame:
     """The total paid for each valid order that has payments."""
@@ -45,6 +48,11 @@ def main_payment_type(payments: DataFrame) -> DataFrame:
     return chosen.select("order_id", label_key("spelling").alias("payment_type"))
 
 
+def is_instant() -> Column:
+    """Whether the `main_payment_type` is confirmed at checkout; null without payments."""
+    return F.col("payment_type").isin(*INSTANT_PAYMENT_TYPES)
+
+
 def payment_type_friction(delivered: DataFrame, payments: DataFrame) -> DataFrame:
     """Per month and main payment type: share of orders, late rate and median wait for approval."""
     keys = ["month_start", "payment_type"]

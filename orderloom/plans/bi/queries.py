@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderloom.model.raw import ORDERS
+from orderloom.model.spec import Layer
 from orderloom.operators.tally import row_counts
-from orderloom.plans.bi import dashboards, order_facts, orders, payments, sales
+from orderloom.plans.bi import dashboards, order_facts, orders, payments, peaks, sales
 from orderloom.plans.bi.orders import delivered_orders
 from orderloom.plans.bi.stored_sales import StoredDailySales
 from orderloom.plans.clean.transforms import ungated
-from orderloom.plans.quality.views import of_orders, quality_views, valid_orders
+from orderloom.plans.quality.views import invalid_orders_ids, of_orders, quality_views, valid_orders
 from orderloom.plans.raw.layer import RawTable, screen_exports
 from orderloom.sources.folders import new_run_folder, new_run_id
-from orderloom.sources.inputs import RawTables, read_staging
+from orderloom.sources.inputs import RawTables, load_id, read_staging
 from orderloom.sources.views import publish
 
 
@@ -59,7 +60,7 @@ def payment_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order totals, invalid ratio, on-time deliveries, mean lead time and late rate in one row."""
     stored = RawTables(spark, data_dir)["orders"]
-    return orders.kpi_summary(stored, stored)
+    return orders.kpi_summary(stored, stored, invalid_orders_ids(stored), valid_orders(stored))
 
 
 def category_sales_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,18 +89,20 @@ def payment_type_friction(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.payment_type_friction(delivered_orders(raw["orders"]), raw["payments"])
 
 
+def peak_week_instant_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Instantly paid orders against the rest, in peak weeks and in the others."""
+    raw = RawTables(spark, data_dir)
+    return peaks.peak_week_payments(delivered_orders(raw["orders"]), raw["payments"])
+
+
 def bi_views_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the quality views and the eleven dashboard views on them, and count the latter."""
-    raw = RawTables(spark, data_dir)
-    clean = ungated(raw)
-    views = dashboards.publish_dashboards(raw["orders"], clean, publish(quality_views(clean)))
-    return row_counts(views, "view_name")
+    return row_counts(_published_dashboards(spark, data_dir), "view_name")
 
 
 def bi_showcase_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Four ranked lists, read from the published views by name."""
-    needed = (daily_sales, delivery_lead_time, state_lead_time, payment_mix)
-    return dashboards.showcase(publish({view.__name__: view(spark, data_dir) for view in needed}))
+    """Four ranked lists, read by name from views that are published as `showcase_<view>`."""
+    return dashboards.showcase(_published_dashboards(spark, data_dir, prefix="showcase_"))
 
 
 def bi_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -149,6 +152,13 @@ def daily_sales_incremental_refresh(
     stored_sales = StoredDailySales(spark, f"{root}/daily_sales")
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
     exports = screen_exports(read_staging(spark, data_dir, ORDERS), ORDERS)
-    stored_orders.insert_missing(exports, new_run_id())
+    stored_orders.insert_missing(exports, load_id(spark, data_dir, "staging_orders"))
     stored_sales.catch_up(stored_orders.table, raw["order_items"])
     return stored_sales.read()
+
+
+def _published_dashboards(spark: SparkSession, data_dir: str, prefix: str = "") -> Layer:
+    raw = RawTables(spark, data_dir)
+    clean = ungated(raw)
+    quality = publish(quality_views(clean), prefix)
+    return dashboards.publish_dashboards(raw["orders"], clean, quality, prefix)

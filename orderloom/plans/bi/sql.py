@@ -119,6 +119,29 @@ PAYMENT_TYPE_FRICTION = f"""
         median(date_diff('second', purchase, order_approved_at)) / 60 AS p50_approval_minutes
     FROM {DELIVERED} JOIN main USING (order_id) GROUP BY 1, 2"""
 
+PEAK_WEEK_INSTANT_PAYMENTS = f"""
+    WITH paid AS (
+        SELECT *, (SELECT {label("payment_type")} FROM raw_payments p WHERE p.order_id = o.order_id
+                   ORDER BY payment_value DESC, payment_sequential LIMIT 1) AS paid_by
+        FROM {DELIVERED} o),
+    weekly AS (SELECT week_start, count(*) AS orders FROM paid GROUP BY 1),
+    periods AS (
+        SELECT own.week_start,
+            if(10 * own.orders > 12 * median(other.orders), 'peak', 'other') AS period
+        FROM weekly own JOIN weekly other ON abs(own.week_start - other.week_start) <= 91
+        GROUP BY own.week_start, own.orders),
+    grouped AS (
+        SELECT *, count(*) OVER whole AS orders, count(DISTINCT week_start) OVER whole AS weeks,
+            unnest(['all', if(paid_by IN ('credit_card', 'debit_card', 'pix', 'bnpl'),
+                              'instant', 'not_instant')]) AS payment_group
+        FROM paid JOIN periods USING (week_start) WINDOW whole AS (PARTITION BY period))
+    SELECT period, payment_group, weeks, count(*) AS delivered_orders,
+        {percent("count(*)", "max(orders)")} AS share_pct,
+        {count_where("late_flag = 1")} AS late_orders,
+        {percent("sum(late_flag)", "count(*)")} AS late_rate_pct,
+        median(date_diff('second', purchase, order_approved_at)) / 60 AS p50_approval_minutes
+    FROM grouped GROUP BY 1, 2, 3"""
+
 BI_VIEWS_PUBLISH = union_all(
     *[
         f"SELECT '{name}' AS view_name, count(*) AS row_count FROM ({view})"

@@ -1,19 +1,20 @@
 """The rules that stand between raw and clean: who breaks them, and how often."""
 
-from collections.abc import Iterable
-from functools import cache
+from dataclasses import replace
 from graphlib import TopologicalSorter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import breaks_any, broken_names
-from orderloom.model.clean import CLEAN
+from orderloom.model.clean import CLEAN, ENTITIES, ORDERS
 from orderloom.model.raw import RAW
 from orderloom.model.spec import Field, Layer, TableSpec
 from orderloom.operators import constraints
 from orderloom.operators.joins import lookup
-from orderloom.operators.tally import count_breaches, stack
+from orderloom.operators.layer_checks import layer_findings
+from orderloom.operators.tally import stack
+from orderloom.sources.folders import materialized
 
 
 def build_order() -> list[list[str]]:
@@ -30,25 +31,14 @@ def build_order() -> list[list[str]]:
 def entry_rules(spec: TableSpec) -> dict[str, Column]:
     """The row rules that a clean table adds to those of its raw table."""
     in_raw = RAW[spec.name].field
-    carried = _carried_fields(spec)
-    now_required = [f for f in carried if f.required and not in_raw(f.name).required]
-    narrower = [f for f in carried if f.width and f.width < in_raw(f.name).width]
+    now_required = [f for f in _carried_fields(spec) if f.required and not in_raw(f.name).required]
     added = {
         f"NN_{spec.name}": constraints.required_rules(now_required),
-        f"LEN_{spec.name}": constraints.width_rules(narrower),
+        f"LEN_{spec.name}": constraints.width_rules(_narrowed_fields(spec)),
     }
     return constraints.check_rules(spec) | {n: breaks_any(r) for n, r in added.items() if r}
 
 
-def entry_rule_names() -> list[str]:
-    """All rules that raw rows may break: range checks, tightened columns and foreign keys."""
-    return [
-        name
-        for spec in CLEAN.values()
-        for name in (*entry_rules(spec), *(key.name for key in spec.foreign_keys))
-    ]
-
-
 def with_quarantine_reason(rows: DataFrame, spec: TableSpec, parents: Layer) -> DataFrame:
     """The raw rows with `quarantine_reason`: the rules that they break, or null."""
     looked_up, parent_rules = constraints.with_parent_rules(rows, spec, parents)
@@ -64,45 +54,71 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("quarantine_reason"))
 
 
-def admitted_rows(raw: Layer, names: Iterable[str]) -> dict[str, DataFrame]:
-    """The raw rows of the named tables that pass the gate, as do their parents. Writes nothing."""
+def admitted_rows(raw: Layer, name: str, known: Layer | None = None) -> DataFrame:
+    """The raw rows of a table that pass the gate, as do their parents. Writes nothing.
+
+    `known` holds the admitted rows of tables that need not be judged again.
+    """
+    if known and name in known:
+        return known[name]
+    rows = raw[name].where(~breaks_any(entry_rules(CLEAN[name])))
+    for key in CLEAN[name].foreign_keys:
+        ids = admitted_rows(raw, key.parent, known).select(key.column)
+        rows = lookup(rows, ids, [key.column], "left_semi")
+    return rows
+
 
-    @cache
-    def passed(name: str) -> DataFrame:
-        rows = raw[name].where(~breaks_any(entry_rules(CLEAN[name])))
-        for key in CLEAN[name].foreign_keys:
-            rows = lookup(rows, passed(key.parent).select(key.column), [key.column], "left_semi")
-        return rows
+def admitted_ids(raw: Layer) -> dict[str, DataFrame]:
+    """For counting: the admitted rows of each table, with at least their ids.
 
-    return {name: passed(name) for name in names}
+    Three tables hang on the orders, so those are judged once and their ids written down.
+    """
+    orders = materialized(admitted_rows(raw, ORDERS.name).select("order_id", "customer_id"))
+    return {name: admitted_rows(raw, name, {ORDERS.name: orders}) for name in ENTITIES}
+
+
+def admission_counts(raw: Layer) -> DataFrame:
+    """Per table: its `raw_rows` and the `clean_rows` among them, from one pass over it."""
+    parents = admitted_ids(raw)
+    return stack(
+        with_quarantine_reason(raw[name], CLEAN[name], parents).agg(
+            F.lit(name).alias("tbl"),
+            F.count("*").alias("raw_rows"),
+            F.count_if(F.isnull("quarantine_reason")).alias("clean_rows"),
+        )
+        for name in ENTITIES
+    )
 
 
 def entry_report(raw: Layer) -> DataFrame:
     """`violations` per `rule_name` if all of raw were taken into clean, each rule judged alone.
 
-    Beside the entry rules it re-checks what raw should guarantee by itself: keys (`PK_`) and the
-    required columns and widths that clean does not tighten (`SHAPE_`).
+    Beside the entry rules it re-checks, over all tables, what raw should guarantee by itself: the
+    other widths ('LEN_other'), the presence of keys ('NN_other') and their uniqueness ('PK_all').
     """
-    reports = []
-    for name, spec in CLEAN.items():
-        rules = entry_rules(spec)
-        misshapen = breaks_any(constraints.shape_rules(_carried_fields(spec)))
-        rules[f"SHAPE_{name}"] = misshapen & ~breaks_any(rules)
-        reports.append(count_breaches(raw[name], rules))
-        if RAW[name].key:
-            reports.append(constraints.key_findings(raw, spec, CLEAN.values()))
-    return stack(reports)
-
-
-def integrity_report(clean: Layer) -> DataFrame:
-    """`violations` per key, range check and foreign key of built clean tables."""
-    keys = [constraints.key_findings(clean, spec, CLEAN.values()) for spec in CLEAN.values()]
-    checks = [
-        count_breaches(clean[name], constraints.check_rules(spec))
-        for name, spec in CLEAN.items()
-        if spec.checks
-    ]
-    return stack(keys + checks)
+
+    def rules(spec: TableSpec) -> dict[str, Column]:
+        narrower = _narrowed_fields(spec)
+        others = [field for field in _carried_fields(spec) if field not in narrower]
+        ids = [*(RAW[spec.name].key or spec.key[:1]), *(key.column for key in spec.foreign_keys)]
+        return entry_rules(spec) | {
+            "LEN_other": breaks_any(constraints.width_rules(others)),
+            "NN_other": breaks_any({name: F.isnull(name) for name in ids}),
+        }
+
+    keyed_as_in_raw = (replace(spec, key=RAW[name].key) for name, spec in CLEAN.items())
+    report = layer_findings(raw, keyed_as_in_raw, {name: rules(CLEAN[name]) for name in CLEAN})
+    return report.where(~F.col("rule_name").isin([f"PK_{name}" for name in CLEAN]))
+
+
+def integrity_report(clean: Layer, children: Layer | None = None) -> DataFrame:
+    """`violations` per key, range check and foreign key of built clean tables.
+
+    With `children`, only the foreign keys of those rows are followed, so `clean` may be an excerpt.
+    """
+    checks = {name: constraints.check_rules(spec) for name, spec in CLEAN.items()}
+    report = layer_findings(clean, CLEAN.values(), checks, children=children)
+    return report.where("rule_name != 'PK_all'")
 
 
 def orphan_rows(tables: Layer) -> DataFrame:
@@ -139,5 +155,10 @@ def out_of_range_rows(tables: Layer) -> DataFrame:
     )
 
 
+def _narrowed_fields(spec: TableSpec) -> list[Field]:
+    in_raw = RAW[spec.name].field
+    return [f for f in _carried_fields(spec) if f.width and f.width < in_raw(f.name).width]
+
+
 def _carried_fields(spec: TableSpec) -> list[Field]:
     return [field for field in spec.fields if field.name in RAW[spec.name].columns]

@@ -1,21 +1,32 @@
-"""The written clean layer. All eight tables are rebuilt together and published in one step."""
+"""The written clean layer. All eight tables change together and are published in one step."""
 
-from contextlib import ExitStack
+from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderloom.model.clean import CLEAN
+from orderloom.model.clean import CLEAN, GEOLOCATION, PRODUCTS
 from orderloom.model.raw import RAW
 from orderloom.model.spec import Layer
-from orderloom.operators.tally import row_counts
+from orderloom.operators.joins import narrowed
+from orderloom.operators.tally import count_grid, stack
 from orderloom.plans.clean import gate
 from orderloom.plans.clean.transforms import clean_table
 from orderloom.session import run_each
-from orderloom.sources.tables import REPLACE, Change, History
+from orderloom.sources.tables import APPEND, REPLACE, Change, History, since_last_base
+from orderloom.sources.views import published_rows_sql
 
-_REPORT_SCHEMA = "rule_name string, violations bigint"
+ADMITTED, QUARANTINED = "admitted", "quarantined"
+
+# New translations and points change old rows of these, so every build writes them whole.
+_REWRITTEN = (PRODUCTS.name, GEOLOCATION.name)
+
+_COUNTS = (
+    "tbl string, row_count bigint, offered bigint, held bigint, quarantined_before bigint, "
+    "quarantined_rows bigint"
+)
 
 
 class ConstraintError(RuntimeError):
@@ -23,46 +34,90 @@ class ConstraintError(RuntimeError):
 
 
 class CleanBuild:
-    """One build of the layer: its tables, quarantined rows, validation report and row counts."""
+    """One state of the layer: its tables, quarantined rows, validation report and row counts.
+
+    `changes` holds the last full rebuild and the catch-ups since. Each has a folder under every
+    table, with the admitted and the quarantined rows side by side.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, changes: Sequence[Change]) -> None:
         self.spark = spark
-        self.folder = folder
+        self.root = root
+        self.changes = since_last_base(changes)
 
     def table(self, name: str) -> DataFrame:
-        return self._read(name, CLEAN[name].schema)
+        changes = self.changes[-1:] if name in _REWRITTEN else self.changes
+        return self._judged(name, CLEAN[name].schema, ADMITTED, changes)
 
     def tables(self) -> dict[str, DataFrame]:
         return {name: self.table(name) for name in CLEAN}
 
+    def written(self, name: str) -> DataFrame:
+        """The rows of a table that the last change wrote."""
+        return self._judged(name, CLEAN[name].schema, ADMITTED, self.changes[-1:])
+
     def quarantined(self, name: str) -> DataFrame:
-        """The raw rows that a quarantining rebuild kept out of a table, with their reasons."""
-        return self._read(f"quarantine/{name}", f"{RAW[name].schema}, quarantine_reason string")
+        """The raw rows that are kept out of a table, with their present reasons."""
+        schema = f"{RAW[name].schema}, quarantine_reason string"
+        return self._judged(name, schema, QUARANTINED, self.changes[-1:])
+
+    def newly_held(self, name: str) -> DataFrame:
+        return self._judged(name, "is_new boolean", QUARANTINED, self.changes[-1:]).where("is_new")
 
     def validation(self) -> DataFrame:
-        return self._read("validation", _REPORT_SCHEMA)
+        return self._report("validation", "rule_name string, violations bigint")
 
     def row_counts(self) -> DataFrame:
-        return self._read("row_counts", "tbl string, row_count bigint")
-
-    def write_table(self, name: str, rows: DataFrame) -> None:
-        self.write(name, rows.to(StructType.fromDDL(CLEAN[name].schema)))
-
-    def write(self, name: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{self.folder}/{name}")
+        return self._report("row_counts", _COUNTS).select("tbl", "row_count")
+
+    def movements(self) -> DataFrame:
+        """Per table, what the last rebuild or catch-up did with the raw rows.
+
+        New rows were `admitted` or `held`, and rows from the earlier quarantine were `released`.
+        """
+        return self._report("row_counts", _COUNTS).selectExpr(
+            "tbl",
+            "offered - held as admitted",
+            "held",
+            "quarantined_before + held - quarantined_rows as released",
+            "quarantined_rows",
+            "row_count as clean_rows",
+        )
 
     def broken_rules(self) -> list[str]:
         """The rules that the written validation report, a row per rule, finds violated."""
         return sorted(row.rule_name for row in self.validation().where("violations > 0").collect())
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}")
+    def folder(self, name: str, change: Change | None = None) -> str:
+        return f"{self.root}/{name}/change={(change or self.changes[-1]).name}"
+
+    def write_report(self, name: str, rows: DataFrame) -> None:
+        rows.write.parquet(self.folder(name))
+
+    def write_admitted(self, name: str, rows: DataFrame) -> None:
+        rows = rows.to(StructType.fromDDL(CLEAN[name].schema))
+        rows.write.parquet(f"{self.folder(name)}/verdict={ADMITTED}")
+
+    def write_judged(self, name: str, judged: DataFrame) -> None:
+        """Write a table and its quarantine in one pass, so that the joins behind both run once."""
+        verdict = F.when(F.isnull("quarantine_reason"), ADMITTED).otherwise(QUARANTINED)
+        writer = judged.withColumn("verdict", verdict).write
+        writer.parquet(self.folder(name), mode="append", partitionBy="verdict")
+
+    def _judged(self, name: str, schema: str, verdict: str, changes: Sequence[Change]) -> DataFrame:
+        reader = self.spark.read.schema(f"{schema}, verdict string, change string")
+        folders = map(partial(self.folder, name), changes)
+        rows = reader.option("basePath", f"{self.root}/{name}").parquet(*folders)
+        return rows.where(f"verdict = '{verdict}'").drop("verdict", "change")
+
+    def _report(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(self.folder(name))
 
 
 class CleanLayer:
     """Readers see the last published build, whatever happens to a later attempt.
 
-    A rebuild under a tag that is already published is not done again.
+    A rebuild or catch-up under a tag that is already published is not done again.
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
@@ -73,7 +128,17 @@ class CleanLayer:
         changes = self.history.changes()
         if not changes:
             raise FileNotFoundError(f"no clean layer is published under {self.history.path}")
-        return CleanBuild(self.spark, self.history.folder(changes[-1]))
+        return self._build(changes[-1])
+
+    def live_sql(self, name: str) -> str:
+        """A query of one table that follows every later build by itself."""
+        return published_rows_sql(
+            self.history,
+            f"{self.history.path}/{name}",
+            CLEAN[name].schema,
+            partition=("verdict", ADMITTED),
+            last_only=name in _REWRITTEN,
+        )
 
     def rebuild_strict(self, raw: Layer, tag: str) -> DataFrame:
         """Take in every raw row or none. Returns `violations` per rule and `published`."""
@@ -81,47 +146,98 @@ class CleanLayer:
             return self._build(done).validation().withColumn("published", F.lit(True))
         change = self.history.begin(REPLACE, tag)
         build = self._build(change)
-        build.write("validation", gate.entry_report(raw).hint("rebalance"))
+        build.write_report("validation", gate.entry_report(raw))
         passed = not build.broken_rules()
         if passed:
-            run_each(self.spark, lambda n: build.write_table(n, clean_table(n, raw[n], raw)), CLEAN)
-            build.write("row_counts", row_counts(build.tables()))
+            tables = {name: clean_table(name, raw[name], raw) for name in CLEAN}
+            run_each(self.spark, lambda name: build.write_admitted(name, tables[name]), CLEAN)
+            build.write_report("row_counts", _counts(build, raw, None))
             self.history.publish(change)
         return build.validation().withColumn("published", F.lit(passed))
 
     def rebuild_with_quarantine(self, raw: Layer, tag: str) -> CleanBuild:
         """Take in the raw rows that fit, and set aside the others and whatever depends on them."""
+        return self._take_in(raw, raw, None, tag)
+
+    def catch_up(self, raw: Layer, added: Layer, tag: str) -> CleanBuild:
+        """Reach the state of a full rebuild, given the rows `added` to raw since the last build.
+
+        Only those rows and the quarantine are judged, so a row returns once its missing parents
+        have come. Fact tables are appended to, and only the prefixes with new points are averaged
+        again.
+        """
+        return self._take_in(raw, added, self.current(), tag)
+
+    def _take_in(self, raw: Layer, new: Layer, before: CleanBuild | None, tag: str) -> CleanBuild:
         if done := self.history.find(tag):
             return self._build(done)
-        change = self.history.begin(REPLACE, tag)
+        if before:
+            change = self.history.begin(APPEND, tag, after=before.changes[-1].number)
+        else:
+            change = self.history.begin(REPLACE, tag)
         build = self._build(change)
-        _write_with_quarantine(build, raw)
+        for group in gate.build_order():
+            run_each(self.spark, partial(_judge, build, before, raw, new), group)
+        reports = {"validation": _validation, "row_counts": partial(_counts, new=new, before=before)}
+        run_each(self.spark, lambda name: build.write_report(name, reports[name](build)), reports)
         if broken := build.broken_rules():
             raise ConstraintError(f"the rebuilt clean layer breaks {', '.join(broken)}")
         self.history.publish(change)
         return build
 
-    def _build(self, change: Change) -> CleanBuild:
-        return CleanBuild(self.spark, self.history.folder(change))
-
-
-def _write_with_quarantine(build: CleanBuild, raw: Layer) -> None:
-    """Judge each table against its written parents, so that a quarantine cascades."""
-    reports: dict[str, DataFrame] = {}
-    with ExitStack() as cached:
-
-        def write_admitted(name: str) -> None:
-            parents = {key.parent: build.table(key.parent) for key in CLEAN[name].foreign_keys}
-            judged = gate.with_quarantine_reason(raw[name], CLEAN[name], parents)
-            if parents:
-                # The table and its quarantine share one run of the joins.
-                cached.callback(judged.persist().unpersist)
-            build.write_table(name, clean_table(name, gate.admitted(judged), raw))
-            reports[f"quarantine/{name}"] = gate.quarantined(judged)
-
-        for group in gate.build_order():
-            run_each(build.spark, write_admitted, group)
-        tables = build.tables()
-        reports["validation"] = gate.integrity_report(tables).hint("rebalance")
-        reports["row_counts"] = row_counts(tables)
-        run_each(build.spark, lambda name: build.write(name, reports[name]), reports)
+    def _build(self, last: Change) -> CleanBuild:
+        earlier = self.history.changes()[: last.number - 1]
+        return CleanBuild(self.spark, self.history.path, [*earlier, last])
+
+
+def _judge(build: CleanBuild, before: CleanBuild | None, raw: Layer, new: Layer, name: str) -> None:
+    """Judge a table against its written parents, so that a quarantine or a release cascades."""
+    rows = new[name]
+    parents = {key.parent: build.table(key.parent) for key in CLEAN[name].foreign_keys}
+    if before:
+        waiting = before.quarantined(name).drop("quarantine_reason")
+        rows = stack([rows.withColumn("is_new", F.lit(True)), waiting])
+        parents = {n: narrowed(parent, rows, CLEAN[n].key) for n, parent in parents.items()}
+    judged = gate.with_quarantine_reason(rows, CLEAN[name], parents)
+    if name not in _REWRITTEN:
+        build.write_judged(name, clean_table(name, judged, raw))
+        return
+    if gate.entry_rules(CLEAN[name]):
+        build.write_judged(name, gate.quarantined(judged))
+    admitted = gate.admitted_rows(raw, name)
+    if before and name == GEOLOCATION.name:
+        prefixes = new[name].select(GEOLOCATION.key[0]).distinct()
+        moved = clean_table(name, narrowed(admitted, prefixes, prefixes.columns), raw)
+        unmoved = before.table(name).join(prefixes, prefixes.columns, "left_anti")
+        build.write_admitted(name, moved.unionByName(unmoved))
+    else:
+        build.write_admitted(name, clean_table(name, admitted, raw))
+
+
+def _validation(build: CleanBuild) -> DataFrame:
+    """After a catch-up, only rows with a key that it has written or referred to can be at fault."""
+    if len(build.changes) == 1:
+        return gate.integrity_report(build.tables())
+    written = {name: build.written(name) for name in CLEAN}
+
+    def touched(name: str) -> DataFrame:
+        key = CLEAN[name].key
+        children = [n for n in CLEAN if any(link.parent == name for link in CLEAN[n].foreign_keys)]
+        mentions = stack(written[table].select(*key) for table in (name, *children))
+        return narrowed(build.table(name), mentions, key)
+
+    appended = {name: touched(name) for name in CLEAN if name not in _REWRITTEN}
+    return gate.integrity_report(written | appended, children=written)
+
+
+def _counts(build: CleanBuild, new: Layer, before: CleanBuild | None) -> DataFrame:
+    def frames(name: str) -> dict[str, DataFrame]:
+        own = {"row_count": build.table(name), "quarantined_rows": build.quarantined(name)}
+        if before:
+            own |= {"held": build.newly_held(name), "quarantined_before": before.quarantined(name)}
+        return own | {"offered": new[name]}
+
+    counts = count_grid({name: frames(name) for name in CLEAN}, "tbl")
+    if before:
+        return counts
+    return counts.selectExpr("*", "quarantined_rows as held", "0L as quarantined_before")

@@ -1,10 +1,8 @@
 """Entry points that check a data folder's raw tables and build clean ones from them."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from orderloom.model.clean import CLEAN, GEOLOCATION
-from orderloom.operators.tally import count_grid
+from orderloom.model.clean import GEOLOCATION
 from orderloom.plans.clean import gate, transforms
 from orderloom.plans.clean.layer import CleanLayer
 from orderloom.sources.folders import new_run_folder, new_run_id
@@ -15,26 +13,16 @@ from orderloom.sources.tables import Table
 def clean_layer_rebuild(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Rebuild the clean layer only if no raw row breaks a rule, and count the offenders."""
     layer = CleanLayer(spark, root or new_run_folder(spark, "clean"))
-    report = layer.rebuild_strict(RawTables(spark, data_dir), new_run_id())
-    return report.where(F.col("rule_name").isin(gate.entry_rule_names()))
+    return layer.rebuild_strict(RawTables(spark, data_dir), new_run_id())
 
 
 def clean_layer_quarantine_rebuild(
     spark: SparkSession, data_dir: str, root: str | None = None
 ) -> DataFrame:
     """Rebuild the clean layer with the offenders in quarantine, and count both per table."""
-    raw = RawTables(spark, data_dir)
     layer = CleanLayer(spark, root or new_run_folder(spark, "clean"))
-    build = layer.rebuild_with_quarantine(raw, new_run_id())
-    tables = {
-        name: {
-            "raw_rows": raw[name],
-            "quarantined_rows": build.quarantined(name),
-            "clean_rows": build.table(name),
-        }
-        for name in CLEAN
-    }
-    return count_grid(tables, "tbl")
+    counts = layer.rebuild_with_quarantine(RawTables(spark, data_dir), new_run_id()).movements()
+    return counts.selectExpr("tbl", "admitted + held as raw_rows", "quarantined_rows", "clean_rows")
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,4 +85,4 @@ def foreign_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _admitted(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return gate.admitted_rows(RawTables(spark, data_dir), [name])[name]
+    return gate.admitted_rows(RawTables(spark, data_dir), name)

@@ -1,5 +1,7 @@
 """The clean-layer results in DuckDB's SQL."""
 
+from collections.abc import Callable
+
 from orderloom.plans.sql_terms import label, union_all, width
 
 # Each foreign key's child table, column and parent table.
@@ -90,9 +92,36 @@ _ROW_RULE_COUNTS = union_all(
     ]
 )
 
+
+def _in_all_tables(rule_name: str, offenders: Callable[[str], str]) -> str:
+    rows = union_all(*[f"SELECT 1 FROM raw_{table} {offenders(table)}" for table in ROW_KEYS])
+    return f"SELECT '{rule_name}', count(*) FROM ({rows})"
+
+
+def _too_long(table: str) -> str:
+    others = [f"{width(name)} > {most}" for name, most in _WIDTHS[table].items() if most != 2]
+    return f"WHERE {' OR '.join(others)}"
+
+
+def _lacking_an_id(table: str) -> str:
+    parents = [column for child, column, _ in FOREIGN_KEYS.values() if child == table]
+    return f"WHERE ({' || '.join([ROW_KEYS[table], *parents])}) IS NULL"
+
+
+def _sharing_a_key(table: str) -> str:
+    is_keyed = table != "geolocation"
+    return f"WHERE {is_keyed} QUALIFY count(*) OVER (PARTITION BY {ROW_KEYS[table]}) > 1"
+
+
+_GUARANTEES_OF_RAW = union_all(
+    _in_all_tables("LEN_other", _too_long),
+    _in_all_tables("NN_other", _lacking_an_id),
+    _in_all_tables("PK_all", _sharing_a_key),
+)
+
 CLEAN_LAYER_REBUILD = f"""
     SELECT *, sum(violations) OVER () = 0 AS published
-    FROM ({union_all(_ROW_RULE_COUNTS, ORPHAN_COUNTS)})"""
+    FROM ({union_all(_ROW_RULE_COUNTS, ORPHAN_COUNTS, _GUARANTEES_OF_RAW)})"""
 
 CLEAN_GEOLOCATION = f"""{WITH_ADMITTED}
     SELECT geolocation_zip_code_prefix, min(geolocation_city) AS geolocation_city,

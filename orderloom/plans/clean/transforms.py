@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.calendar import days_between, is_after_promise
 from orderloom.functions.labels import label_key
-from orderloom.model.clean import CLEAN, GEOLOCATION, ORDERS, PRODUCTS
+from orderloom.model.clean import GEOLOCATION, ORDERS, PRODUCTS
 from orderloom.model.spec import SMALLINT
 from orderloom.operators.joins import lookup
 
@@ -71,14 +71,17 @@ def clean_geolocation(points: DataFrame) -> DataFrame:
 
 
 def clean_table(name: str, rows: DataFrame, raw: Mapping[str, DataFrame]) -> DataFrame:
-    """The clean form of `rows` from raw table `name`. Five of the eight are plain copies."""
+    """The clean form of `rows` from raw table `name`. Five of the eight are plain copies.
+
+    Further columns are carried along, except for products and geolocation.
+    """
     if name == ORDERS.name:
         rows = clean_orders(rows)
     elif name == PRODUCTS.name:
         rows = clean_products(rows, raw["category_translation"])
     elif name == GEOLOCATION.name:
         rows = clean_geolocation(rows)
-    return rows.select(CLEAN[name].columns)
+    return rows
 
 
 def ungated(raw: Mapping[str, DataFrame]) -> Mapping[str, DataFrame]:

@@ -1,6 +1,6 @@
 """Audits of a layer. They report findings and neither fail nor change data."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
@@ -9,11 +9,14 @@ from pyspark.sql import functions as F
 from orderloom.functions.calendar import week_start
 from orderloom.functions.decimals import TOTAL, fraction, or_zero
 from orderloom.functions.labels import is_label
-from orderloom.functions.rules import breaks_any
+from orderloom.functions.rules import Rules, breaks_any
 from orderloom.model.clean import CLEAN, ENTITIES, REVIEW_SCORE
 from orderloom.model.spec import Layer
 from orderloom.operators import constraints
-from orderloom.operators.tally import count_breaches, count_grid, stack
+from orderloom.operators.joins import narrowed
+from orderloom.operators.layer_checks import Balance, layer_findings
+from orderloom.operators.tally import count_breaches, stack
+from orderloom.plans.clean.layer import CleanBuild
 from orderloom.plans.quality.time_rules import (
     APPROVAL,
     DELIVERY,
@@ -38,32 +41,44 @@ ORDER_STATUSES = (
 MAX_WEEKLY_INVALID_RATIO = Decimal("0.02")
 
 
-def layer_reconciliation(raw: Layer, clean: Layer) -> DataFrame:
-    """The rows of each table in both layers, and how many did not reach clean."""
-    counts = count_grid({n: {"raw_rows": raw[n], "clean_rows": clean[n]} for n in ENTITIES}, "tbl")
-    return counts.withColumn("diff", F.col("raw_rows") - F.col("clean_rows"))
-
-
 def sanity_audit(raw: Layer, clean: Layer) -> DataFrame:
     """Rows and orphans per table, each layer measured against itself alone."""
 
     def measure(layer: Layer, side: str, name: str) -> DataFrame:
-        rows, missing_parent = constraints.with_parent_rules(layer[name], CLEAN[name], layer)
-        return rows.agg(
-            F.lit(name).alias("tbl"),
-            F.count("*").alias(f"{side}_rows"),
-            F.count_if(breaks_any(missing_parent)).alias(f"{side}_orphans"),
-        )
+        counts = constraints.orphan_tally(layer[name], CLEAN[name], layer)
+        return counts.select(F.lit(name), "*").toDF("tbl", f"{side}_rows", f"{side}_orphans")
 
     layers = {"raw": raw, "clean": clean}
-    measured = stack(measure(layer, side, n) for side, layer in layers.items() for n in ENTITIES)
-    return measured.groupBy("tbl").agg(
-        F.max("raw_rows").alias("raw_rows"),
-        F.max("clean_rows").alias("clean_rows"),
-        (F.max("raw_rows") - F.max("clean_rows")).alias("diff"),
-        F.max("raw_orphans").alias("raw_orphans"),
-        F.max("clean_orphans").alias("clean_orphans"),
-    )
+    return _reconciled(measure(layer, side, n) for side, layer in layers.items() for n in ENTITIES)
+
+
+def sanity_after_gate(raw: Layer, build: CleanBuild, deep: DataFrame) -> DataFrame:
+    """The report of `sanity_audit` for a layer that has just been rebuilt and given a `deep_audit`.
+
+    Every raw orphan is in quarantine, so only that is searched. The clean orphans are those that
+    the deep audit found, where a row counts once for each foreign key that it breaks.
+    """
+
+    def raw_orphans(name: str) -> DataFrame:
+        held, keys = build.quarantined(name), CLEAN[name].foreign_keys
+        parents = {key.parent: narrowed(raw[key.parent], held, [key.column]) for key in keys}
+        counts = constraints.orphan_tally(held, CLEAN[name], parents)
+        return counts.select(F.lit(name).alias("tbl"), F.col("orphans").alias("raw_orphans"))
+
+    def clean_orphans(name: str) -> DataFrame:
+        own = deep.where(F.col("subject").isin([key.name for key in CLEAN[name].foreign_keys]))
+        return own.select(F.lit(name).alias("tbl"), F.col("findings").alias("clean_orphans"))
+
+    sizes = build.movements().selectExpr("tbl", "admitted + held as raw_rows", "clean_rows")
+    children = [name for name in ENTITIES if CLEAN[name].foreign_keys]
+    parts = [sizes, *map(raw_orphans, children), *map(clean_orphans, children)]
+    return _reconciled(parts).where(F.col("tbl").isin(*ENTITIES))
+
+
+def _reconciled(parts: Iterable[DataFrame]) -> DataFrame:
+    names = ("raw_rows", "clean_rows", "raw_orphans", "clean_orphans")
+    sums = stack(parts).groupBy("tbl").agg(*(F.zeroifnull(F.sum(n)).alias(n) for n in names))
+    return sums.selectExpr("tbl", *names[:2], "raw_rows - clean_rows as diff", *names[2:])
 
 
 def duplicate_key_counts(tables: Layer) -> DataFrame:
@@ -96,12 +111,20 @@ def null_key_counts(tables: Layer) -> DataFrame:
 
 def domain_violation_counts(tables: Layer, statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
     """Rows with an unknown status, a score outside 1 to 5 or a negative payment."""
-    domains = {
+    return stack(count_breaches(tables[n], rules) for n, rules in _domain_rules(statuses).items())
+
+
+def _domain_rules(statuses: Sequence[str]) -> dict[str, Rules]:
+    return {
         "orders": {"order_status": ~is_label(F.col("order_status"), *statuses)},
         "reviews": constraints.range_rules(REVIEW_SCORE),
         "payments": {"payment_value": F.col("payment_value") < 0},
     }
-    return stack(count_breaches(tables[name], rules) for name, rules in domains.items())
+
+
+def _early_events() -> Rules:
+    events = {"approvals": APPROVAL, "handovers": HANDOVER, "deliveries": DELIVERY}
+    return {f"early_{name}": F.col(event) < F.col(PURCHASE) for name, event in events.items()}
 
 
 def foreign_key_status(tables: Layer) -> DataFrame:
@@ -112,8 +135,7 @@ def foreign_key_status(tables: Layer) -> DataFrame:
 
 def earlier_than_purchase(orders: DataFrame) -> DataFrame:
     """Orders with any event before the purchase; the time rules miss an early handover."""
-    events = {"approvals": APPROVAL, "handovers": HANDOVER, "deliveries": DELIVERY}
-    early = {f"early_{name}": F.col(event) < F.col(PURCHASE) for name, event in events.items()}
+    early = _early_events()
     return orders.agg(
         F.count_if(breaks_any(early)).alias("flagged_orders"),
         *[F.count_if(condition).alias(name) for name, condition in early.items()],
@@ -158,29 +180,26 @@ def economic_consistency(
 
 
 def deep_audit(tables: Layer, statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
-    """Uniqueness, null keys, domains, time logic, payments and foreign keys in one report."""
-
-    def null_keys(name: str) -> DataFrame:
+    """Uniqueness, null keys, domains, time logic, payments and foreign keys, in one pass."""
+    domains, rules, checks = _domain_rules(statuses), {}, {}
+    for name in ENTITIES:
         lacks_key = breaks_any({column: F.isnull(column) for column in CLEAN[name].key})
-        return count_breaches(tables[name], {name: lacks_key})
-
-    orders = F.lit("orders")
-    unbalanced = economic_consistency(tables["order_items"], tables["payments"])
-    checks = {
-        "null_keys": stack(map(null_keys, ENTITIES)),
-        "domain": domain_violation_counts(tables, statuses),
-        "time_logic": earlier_than_purchase(tables["orders"]).select(orders, "flagged_orders"),
-        "economic": unbalanced.agg(orders, F.count("*")),
-    }
-    findings = stack(constraints.key_findings(tables, CLEAN[n], CLEAN.values()) for n in ENTITIES)
-    keys = findings.select(
-        F.when(F.col("rule_name").startswith("PK_"), "duplicate_keys").otherwise("foreign_key"),
-        F.regexp_replace("rule_name", "^PK_", ""),
-        "violations",
+        rules[name] = {f"NN_{name}": lacks_key, **domains.get(name, {})}
+        checks |= {f"PK_{name}": ("duplicate_keys", name), f"NN_{name}": ("null_keys", name)}
+        checks |= {column: ("domain", column) for column in domains.get(name, {})}
+        checks |= {key.name: ("foreign_key", key.name) for key in CLEAN[name].foreign_keys}
+    rules["orders"]["early"] = breaks_any(_early_events())
+    checks |= {"early": ("time_logic", "orders"), "unbalanced": ("economic", "orders")}
+
+    owed = {"order_items": F.expr("price + freight_value"), "payments": -F.col("payment_value")}
+    report = layer_findings(tables, map(CLEAN.get, ENTITIES), rules, Balance("orders", owed))
+    names = ", ".join(f"'{rule}', array{check}" for rule, check in checks.items())
+    return (
+        report.selectExpr(f"map({names})[rule_name] as names", "violations")
+        .where("names is not null")
+        .selectExpr("names[0]", "names[1]", "violations", "violations = 0")
+        .toDF("check_name", "subject", "findings", "passed")
     )
-    parts = [keys, *(found.select(F.lit(check), "*") for check, found in checks.items())]
-    report = stack(part.toDF("check_name", "subject", "findings") for part in parts)
-    return report.withColumn("passed", F.col("findings") == 0)
 
 
 def weekly_invalid_guardrail(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from orderloom.model.clean import ENTITIES
 from orderloom.operators import tally
 from orderloom.plans.clean import gate
 from orderloom.plans.clean.transforms import clean_orders, ungated
@@ -14,7 +13,7 @@ from orderloom.sources.views import publish
 def quality_sanity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and orphans per table, in the raw layer and in the clean layer derived from it."""
     raw = RawTables(spark, data_dir)
-    return audits.sanity_audit(raw, gate.admitted_rows(raw, ENTITIES))
+    return audits.sanity_audit(raw, gate.admitted_ids(raw))
 
 
 def quality_deep_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,8 +28,8 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per table, the raw rows, those that the clean layer admits and the difference."""
-    raw = RawTables(spark, data_dir)
-    return audits.layer_reconciliation(raw, gate.admitted_rows(raw, ENTITIES))
+    counts = gate.admission_counts(RawTables(spark, data_dir))
+    return counts.selectExpr("*", "raw_rows - clean_rows as diff")
 
 
 def orphan_counts(spark: SparkSession, data_dir: str) -> DataFrame:

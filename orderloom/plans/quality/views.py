@@ -34,8 +34,8 @@ def invalid_orders_time_logic(
     return judged.where("broken").drop("broken")
 
 
-def invalid_orders_ids(orders: DataFrame) -> DataFrame:
-    return orders.where(is_invalid()).select("order_id")
+def invalid_orders_ids(orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES) -> DataFrame:
+    return orders.where(is_invalid(rules)).select("order_id")
 
 
 def invalid_orders_summary(violations: DataFrame) -> DataFrame:
@@ -62,9 +62,9 @@ def orders_repaired(orders: DataFrame) -> DataFrame:
     return orders.withColumns(repaired_times())
 
 
-def orders_quality_snapshot(orders: DataFrame) -> DataFrame:
+def orders_quality_snapshot(orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES) -> DataFrame:
     """One row: all, invalid and valid orders, and the invalid fraction."""
-    total, invalid = F.count("*"), F.count_if(is_invalid())
+    total, invalid = F.count("*"), F.count_if(is_invalid(rules))
     return orders.agg(
         total.alias("total_orders"),
         invalid.alias("invalid_orders"),
@@ -73,22 +73,22 @@ def orders_quality_snapshot(orders: DataFrame) -> DataFrame:
     )
 
 
-def order_views(orders: DataFrame) -> dict[str, DataFrame]:
+def order_views(orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES) -> dict[str, DataFrame]:
     """The six views that need only the orders."""
-    violations = invalid_orders_time_logic(orders)
+    violations = invalid_orders_time_logic(orders, rules)
     return {
         "invalid_orders_time_logic": violations,
-        "invalid_orders_ids": invalid_orders_ids(orders),
+        "invalid_orders_ids": invalid_orders_ids(orders, rules),
         "invalid_orders_summary": invalid_orders_summary(violations),
-        "valid_orders": valid_orders(orders),
+        "valid_orders": valid_orders(orders, rules),
         "orders_repaired": orders_repaired(orders),
-        "orders_quality_snapshot": orders_quality_snapshot(orders),
+        "orders_quality_snapshot": orders_quality_snapshot(orders, rules),
     }
 
 
-def quality_views(clean: Layer) -> dict[str, DataFrame]:
+def quality_views(clean: Layer, rules: Sequence[TimeRule] = TIME_RULES) -> dict[str, DataFrame]:
     """All eight views by name."""
-    views = order_views(clean["orders"])
+    views = order_views(clean["orders"], rules)
     return views | {
         "order_items_valid": of_orders(clean["order_items"], views["valid_orders"]),
         "payments_valid": of_orders(clean["payments"], views["valid_orders"]),

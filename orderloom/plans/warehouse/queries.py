@@ -1,10 +1,35 @@
-"""The entry point that takes a data folder through every layer."""
+"""Entry points that take a data folder through the layers of a warehouse."""
+
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from orderloom.functions.decimals import or_zero
+from orderloom.functions.labels import UNKNOWN, is_label
+from orderloom.model.spec import TIME
+from orderloom.operators.tally import stack
+from orderloom.plans.warehouse.run import Policy, Warehouse
+from orderloom.session import run_each
+from orderloom.sources.folders import new_run_folder
+from orderloom.sources.inputs import (
+    RawTables,
+    by_arrival,
+    land,
+    land_csv_records,
+    load_id,
+    read_csv_records,
+)
+from orderloom.sources.tables import Table
 
-from orderloom.plans.warehouse.run import Warehouse
-from orderloom.sources.folders import new_run_folder, new_run_id
-from orderloom.sources.inputs import RawTables, land_csv_records
+_SHOWING_BLANKS_AS_UNKNOWN = Policy(blank_as_unknown=True)
+
+# The dashboard views that put money under a label: the label, and the money.
+_LABELLED_MONEY = {
+    "order_items_enriched": ("product_category", "price + freight_value"),
+    "category_sales_monthly": ("product_category", "gross_sales"),
+    "payment_mix": ("payment_type", "amount"),
+}
 
 
 def warehouse_full_run(
@@ -12,8 +37,66 @@ def warehouse_full_run(
 ) -> DataFrame:
     """Build a warehouse from the stored raw tables and the deliveries, and give its KPIs.
 
-    The `root` and `run_id` of a run that was stopped resume it.
+    By default a run is named after its deliveries, so calling again with its `root` resumes it.
     """
-    root, run_id = root or new_run_folder(spark, "warehouse"), run_id or new_run_id()
+    root = root or new_run_folder(spark, "warehouse")
+    run_id = run_id or load_id(spark, data_dir, "csv_records")
     deliveries = land_csv_records(spark, data_dir, root, run_id)
     return Warehouse(spark, root).run(deliveries, run_id, stored=RawTables(spark, data_dir))
+
+
+def clean_layer_catch_up(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Load one delivery at a time, and count the rows that clean admits, holds and releases.
+
+    Called again with the same `root`, it takes only the deliveries that it has not finished.
+    """
+    warehouse = Warehouse(spark, root or new_run_folder(spark, "clean-catch-up"))
+    warehouse.seed(RawTables(spark, data_dir))
+    reports = {None: warehouse.clean_layer.current().movements().limit(0)}
+    for arrival, records in by_arrival(read_csv_records(spark, data_dir)).items():
+        run_id = f"arrived-{arrival:%Y%m%dT%H%M%S.%f}"
+        delivery = land(spark, [records], warehouse.root, run_id)
+        reports[str(arrival)] = warehouse.catch_up(delivery, run_id)
+    return stack(
+        report.select(F.lit(arrival).cast(TIME).alias("arrived_at"), "*")
+        for arrival, report in reports.items()
+    )
+
+
+def warehouse_live_catalog(
+    spark: SparkSession,
+    data_dir: str,
+    root: str | None = None,
+    policy: Policy = _SHOWING_BLANKS_AS_UNKNOWN,
+) -> DataFrame:
+    """Publish the four layers once, and show how another session sees them before and after a run.
+
+    Per object: its rows and, for three dashboard views, the money that is labelled 'unknown'.
+    """
+    root = root or new_run_folder(spark, "live-catalog")
+    run_id = load_id(spark, data_dir, "csv_records")
+    catalog = f"shop_{hashlib.sha256(root.encode()).hexdigest()[:12]}"
+    warehouse, reader = Warehouse(spark, root, policy=policy), spark.newSession()
+    warehouse.seed(RawTables(spark, data_dir))
+    published = warehouse.publish_catalog(catalog)
+    objects = [(layer, name) for layer, names in published.items() for name in names]
+
+    def observed(moment: str) -> DataFrame:
+        figures = stack(run_each(reader, lambda each: _figures(reader, catalog, *each), objects))
+        figures = figures.withColumnsRenamed({n: f"{n}_{moment}" for n in ("rows", "unknown")})
+        return Table(spark, f"{root}/reports/seen_{moment}", figures.schema).append(figures, run_id)
+
+    before = observed("before")
+    warehouse.refresh(land_csv_records(spark, data_dir, root, run_id), run_id)
+    return before.join(observed("after"), ["layer", "object_name"]).select(
+        "layer", "object_name", "rows_before", "rows_after", "unknown_before", "unknown_after"
+    )
+
+
+def _figures(reader: SparkSession, catalog: str, layer: str, name: str) -> DataFrame:
+    figures = {"layer": F.lit(layer), "object_name": F.lit(name), "rows": F.count("*")}
+    if name in _LABELLED_MONEY:
+        label, money = map(F.expr, _LABELLED_MONEY[name])
+        figures["unknown"] = or_zero(F.sum(F.when(is_label(label, UNKNOWN), money)))
+    rows = reader.table(f"{catalog}_{layer}.{name}")
+    return rows.agg(*(figure.alias(column) for column, figure in figures.items()))

@@ -1,39 +1,84 @@
 """One run through raw, clean, quality and the dashboards."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.functions.decimals import total
+from orderloom.model.clean import CLEAN
+from orderloom.model.raw import RAW
 from orderloom.model.spec import Layer
 from orderloom.operators.tally import row_counts, side_by_side, stack
 from orderloom.plans.bi.dashboards import publish_dashboards
-from orderloom.plans.clean.layer import CleanLayer, ConstraintError
+from orderloom.plans.clean.layer import CleanBuild, CleanLayer, ConstraintError
 from orderloom.plans.quality import audits, verification
-from orderloom.plans.quality.views import quality_views
-from orderloom.plans.raw.layer import read_raw_layer
-from orderloom.plans.raw.load import load_raw_layer
+from orderloom.plans.quality.time_rules import TIME_RULES, TimeRule
+from orderloom.plans.quality.views import order_views, quality_views
+from orderloom.plans.raw.layer import RawTable, read_raw_layer
+from orderloom.plans.raw.load import load_raw_layer, load_tables
+from orderloom.plans.warehouse.live_views import dashboard_statements, quality_statements
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
-from orderloom.sources.tables import History, Table
-from orderloom.sources.views import publish, publish_stored
+from orderloom.sources.tables import APPEND, COMPACT, CREATED, History, Table
+from orderloom.sources.views import publish, publish_permanently, published_rows_sql
+
+LAYERS = ("raw", "clean", "quality", "bi")
+
+
+@dataclass(frozen=True)
+class Policy:
+    """What a warehouse allows, and how its dashboards show blank categories and payment types."""
+
+    statuses: Sequence[str] = audits.ORDER_STATUSES
+    time_rules: Sequence[TimeRule] = TIME_RULES
+    blank_as_unknown: bool = False
+
+
+DEFAULT_POLICY = Policy()
 
 
 class Warehouse:
     """The folders `raw`, `clean` and `reports` under one root, and the views over them."""
 
-    def __init__(self, spark: SparkSession, root: str, view_prefix: str = "") -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, view_prefix: str = "", policy: Policy = DEFAULT_POLICY
+    ) -> None:
         self.spark = spark
         self.root = root
         self.view_prefix = view_prefix
+        self.policy = policy
         self.raw_root = f"{root}/raw"
         self.clean_layer = CleanLayer(spark, f"{root}/clean")
 
     def raw_tables(self) -> dict[str, DataFrame]:
         return read_raw_layer(self.spark, self.raw_root)
 
-    def run(
+    def seed(self, stored: Layer) -> None:
+        """Start a new warehouse from stored raw tables, and build its first clean layer."""
+        run_each(self.spark, lambda name: self._raw(name).create_if_missing(stored[name]), RAW)
+        self.clean_layer.rebuild_with_quarantine(self.raw_tables(), CREATED)
+
+    def catch_up(self, deliveries: Deliveries, run_id: str) -> DataFrame:
+        """Load new files and bring clean up to date. Returns the build's `movements`.
+
+        If this load is all that clean has not seen, only its rows and the quarantine are judged.
+        After a stream or an abandoned run has changed raw too, clean is rebuilt instead, with the
+        same outcome. Running the same id again finishes a catch-up that was stopped.
+        """
+        loads = load_tables(deliveries, self.raw_root, run_id)
+        if not all(map(partial(self._lacks_only, run_id), RAW)):
+            return self.clean_layer.rebuild_with_quarantine(self.raw_tables(), run_id).movements()
+        added = {name: load.written.select(RAW[name].columns) for name, load in loads.items()}
+        return self.clean_layer.catch_up(self.raw_tables(), added, run_id).movements()
+
+    def compact(self, run_id: str) -> None:
+        """Maintenance: rewrite each raw table as one folder, with the same rows."""
+        run_each(self.spark, lambda name: self._raw(name).compact(f"compact-{run_id}"), RAW)
+
+    def refresh(
         self,
         deliveries: Deliveries,
         run_id: str,
@@ -41,8 +86,8 @@ class Warehouse:
         reset_all: bool = False,
         reset_reviews: bool = False,
         strict: bool = False,
-    ) -> DataFrame:
-        """Load the deliveries, rebuild clean, audit it, publish all views and return the KPIs.
+    ) -> CleanBuild:
+        """Load the deliveries, rebuild clean and audit it.
 
         A layer that fails raises, and the later ones are not touched. Every write is tagged with
         `run_id`, so running the same id again skips what is done and finishes the rest. With
@@ -51,9 +96,17 @@ class Warehouse:
         loaded = load_raw_layer(deliveries, self.raw_root, run_id, stored, reset_all, reset_reviews)
         self._keep({"raw_load": loaded}, run_id)
         raw = self.raw_tables()
-        clean = self._rebuild_clean(raw, run_id, strict)
-        quality = self._audit(raw, clean, run_id)
-        dashboards = publish_dashboards(raw["orders"], clean, quality, self.view_prefix)
+        build = self._rebuild_clean(raw, run_id, strict)
+        self._audit(raw, build, run_id)
+        return build
+
+    def run(
+        self, deliveries: Deliveries, run_id: str, stored: Layer | None = None, **flags: bool
+    ) -> DataFrame:
+        """`refresh` with these arguments, publish all views in this session and return the KPIs."""
+        clean = self.refresh(deliveries, run_id, stored, **flags).tables()
+        raw = self.raw_tables()
+        quality, dashboards = self._publish(raw["orders"], clean)
 
         layers = {"raw": raw, "clean": clean, "quality": quality, "bi": dashboards}
         sizes = stack(
@@ -66,20 +119,34 @@ class Warehouse:
     def publish_views(self) -> dict[str, DataFrame]:
         """Make the quality and dashboard views of the last run queryable in this session."""
         clean = self.clean_layer.current().tables()
-        quality = publish(quality_views(clean), self.view_prefix)
-        raw_orders = self.raw_tables()["orders"]
-        return quality | publish_dashboards(raw_orders, clean, quality, self.view_prefix)
+        quality, dashboards = self._publish(self.raw_tables()["orders"], clean)
+        return quality | dashboards
+
+    def publish_catalog(self, name: str) -> dict[str, list[str]]:
+        """Publish each layer as the namespace `<name>_<layer>`, and return the objects in each.
 
-    def export(self, database: str, run_id: str) -> None:
-        """Store the rows of all views as permanent views in a database, for dashboard tools."""
-        root = f"{self.root}/exports"
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{root}}", root=root)
-        views = self.publish_views()
+        Every session on the same catalog can query them. They hold no rows and follow each later
+        load and build by themselves, so this is needed again only for another policy.
+        """
+        raw, clean, quality, bi = (f"{name}_{layer}" for layer in LAYERS)
+
+        def raw_sql(table: str) -> str:
+            history = self._raw(table).history
+            return published_rows_sql(history, history.path, RAW[table].schema)
 
-        def store(name: str) -> None:
-            publish_stored(views[name], f"{root}/{name}", f"{database}.{name}", run_id)
+        def each(statement: Callable[[str], str], tables: Collection[str]) -> dict[str, str]:
+            return dict(zip(tables, run_each(self.spark, statement, tables), strict=True))
 
-        run_each(self.spark, store, views)
+        statements = {
+            "raw": each(raw_sql, RAW),
+            "clean": each(self.clean_layer.live_sql, CLEAN),
+            "quality": quality_statements(clean, quality, self.policy.time_rules),
+            "bi": dashboard_statements(raw, clean, quality, bi, self.policy.blank_as_unknown),
+        }
+        for layer, views in statements.items():
+            location = f"{self.root}/catalog/{layer}"
+            publish_permanently(self.spark, f"{name}_{layer}", location, views)
+        return {layer: list(views) for layer, views in statements.items()}
 
     def report(self, name: str, run_id: str) -> DataFrame:
         """A report that a run kept, such as 'raw_load', 'deep_audit' or 'row_counts'."""
@@ -89,25 +156,40 @@ class Warehouse:
             raise FileNotFoundError(f"run {run_id} kept no report named {name}")
         return self.spark.read.parquet(history.folder(change))
 
-    def _rebuild_clean(self, raw: Layer, run_id: str, strict: bool) -> Layer:
+    def _raw(self, name: str) -> Table:
+        return RawTable(self.spark, self.raw_root, RAW[name]).table
+
+    def _lacks_only(self, run_id: str, table: str) -> bool:
+        """Whether this run's append is the table's last change, and a build followed the one before."""
+        built = {change.tag for change in self.clean_layer.history.changes()}
+        *earlier, last = (one for one in self._raw(table).history.changes() if one.kind != COMPACT)
+        return (last.tag, last.kind) == (run_id, APPEND) and bool(earlier) and earlier[-1].tag in built
+
+    def _rebuild_clean(self, raw: Layer, run_id: str, strict: bool) -> CleanBuild:
         if not strict:
-            return self.clean_layer.rebuild_with_quarantine(raw, run_id).tables()
+            return self.clean_layer.rebuild_with_quarantine(raw, run_id)
         if broken := self.clean_layer.rebuild_strict(raw, run_id).where("violations > 0").collect():
             raise ConstraintError(f"raw rows break {', '.join(row.rule_name for row in broken)}")
-        return self.clean_layer.current().tables()
+        return self.clean_layer.current()
 
-    def _audit(self, raw: Layer, clean: Layer, run_id: str) -> Layer:
-        """Keep the audit reports, and publish the quality views if they verify."""
-        views = quality_views(clean)
+    def _audit(self, raw: Layer, build: CleanBuild, run_id: str) -> None:
+        """Keep the audit reports, and fail unless the quality views verify."""
+        orders, policy = build.table("orders"), self.policy
         reports = {
-            "sanity_audit": audits.sanity_audit(raw, clean),
-            "deep_audit": audits.deep_audit(clean),
-            "verification": verification.verify(clean["orders"], views),
+            "deep_audit": audits.deep_audit(build.tables(), policy.statuses),
+            "verification": verification.verify(orders, order_views(orders, policy.time_rules)),
         }
-        verdict = self._keep(reports, run_id)["verification"].first()
+        deep, verified = self._keep(reports, run_id).values()
+        self._keep({"sanity_audit": audits.sanity_after_gate(raw, build, deep)}, run_id)
+        verdict = verified.first()
         if verdict.diff_should_be_zero or verdict.still_bad_after_fix:
             raise ConstraintError(f"the quality views do not verify: {verdict.asDict()}")
-        return publish(views, self.view_prefix)
+
+    def _publish(self, raw_orders: DataFrame, clean: Layer) -> tuple[Layer, Layer]:
+        prefix, policy = self.view_prefix, self.policy
+        quality = publish(quality_views(clean, policy.time_rules), prefix)
+        dashboards = publish_dashboards(raw_orders, clean, quality, prefix, policy.blank_as_unknown)
+        return quality, dashboards
 
     def _keep(self, reports: Mapping[str, DataFrame], run_id: str) -> dict[str, DataFrame]:
         def keep(name: str) -> DataFrame:

@@ -1,10 +1,20 @@
-"""The result of a full run in DuckDB's SQL."""
+"""The results of the warehouse's runs in DuckDB's SQL."""
 
+import re
+
+from orderloom.model.clean import CLEAN
 from orderloom.model.raw import RAW
-from orderloom.plans.bi.sql import kpis
+from orderloom.plans.bi.sql import (
+    BI_VIEWS_PUBLISH,
+    CATEGORY_SALES_MONTHLY,
+    ORDER_ITEMS_ENRICHED,
+    PAYMENT_MIX,
+    kpis,
+)
 from orderloom.plans.clean.sql import admitted_tables
+from orderloom.plans.quality.sql import QUALITY_VIEWS_PUBLISH
 from orderloom.plans.raw.sql import WITH_ACCEPTED, inserted
-from orderloom.plans.sql_terms import delivered
+from orderloom.plans.sql_terms import delivered, label, union_all
 
 _LOADED = ", ".join(
     f"""loaded_{name} AS (
@@ -19,3 +29,48 @@ WAREHOUSE_FULL_RUN = f"""{WITH_ACCEPTED}, {_LOADED}, {admitted_tables("loaded")}
          FROM {delivered("admitted_orders")} JOIN admitted_order_items USING (order_id)
         ) AS gross_sales
     FROM ({kpis("loaded_orders", "admitted_orders")})"""
+
+_LABELLED_MONEY = {
+    "order_items_enriched": (ORDER_ITEMS_ENRICHED, "product_category", "price + freight_value"),
+    "category_sales_monthly": (CATEGORY_SALES_MONTHLY, "product_category", "gross_sales"),
+    "payment_mix": (PAYMENT_MIX, "payment_type", "amount"),
+}
+
+
+def _shown(table: str) -> str:
+    """A clean table's rows as the dashboards see them, with blank labels as 'unknown'."""
+    columns = "*"
+    if name := {"products": "product_category_name", "payments": "payment_type"}.get(table):
+        columns = f"* REPLACE (if(trim({name}, ' ') <> '', {name}, 'unknown') AS {name})"
+    elif table == "geolocation":
+        labels = f"{label('geolocation_city')}, {label('geolocation_state')}"
+        columns = f"DISTINCT geolocation_zip_code_prefix, {labels}"
+    return f"shown_{table} AS (SELECT {columns} FROM admitted_{table})"
+
+
+def _catalog(layer: str) -> str:
+    """Every object's rows and unknown money, when raw holds the tables `<layer>_<table>`."""
+    counts = union_all(
+        *[f"SELECT 'clean', '{name}', count(*) FROM raw_{name}" for name in CLEAN],
+        f"SELECT 'quality', view_name, row_count FROM ({QUALITY_VIEWS_PUBLISH})",
+        f"SELECT 'bi', view_name, row_count FROM ({BI_VIEWS_PUBLISH})",
+    )
+    money = union_all(
+        *[
+            f"""SELECT '{name}' AS object_name, coalesce(sum({amount}), 0) AS money
+                FROM ({view}) WHERE {label(column)} = 'unknown'"""
+            for name, (view, column, amount) in _LABELLED_MONEY.items()
+        ]
+    )
+    counts, money = (re.sub(r"\braw_", "shown_", statement) for statement in (counts, money))
+    raw = [f"SELECT 'raw', '{name}', count(*) FROM {layer}_{name}" for name in RAW]
+    return f"""(
+        WITH {admitted_tables(layer)}, {", ".join(map(_shown, CLEAN))}
+        FROM ({union_all(*raw, counts)}) objects(layer, object_name, row_count)
+        LEFT JOIN ({money}) USING (object_name))"""
+
+
+WAREHOUSE_LIVE_CATALOG = f"""{WITH_ACCEPTED}, {_LOADED}
+    SELECT layer, object_name, earlier.row_count AS rows_before, later.row_count AS rows_after,
+        earlier.money AS unknown_before, later.money AS unknown_after
+    FROM {_catalog("raw")} earlier JOIN {_catalog("loaded")} later USING (layer, object_name)"""

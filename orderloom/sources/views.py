@@ -1,10 +1,12 @@
-"""Publishing DataFrames as views that SQL can query by name."""
+"""Publishing rows as views that SQL can query by name."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from orderloom.sources.tables import Table
+from orderloom.sources.folders import make_folder, qualified
+from orderloom.sources.tables import BASES, UPSERT, History, no_rows
 
 
 def publish(views: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataFrame]:
@@ -17,14 +19,50 @@ def publish(views: Mapping[str, DataFrame], prefix: str = "") -> dict[str, DataF
     return {name: rows.sparkSession.table(prefix + name) for name, rows in views.items()}
 
 
-def publish_stored(rows: DataFrame, path: str, view: str, tag: str) -> None:
-    """Store the rows under `path` and point the permanent view `view` at them.
+def publish_permanently(
+    spark: SparkSession, namespace: str, location: str, statements: Mapping[str, str]
+) -> None:
+    """Create or replace a view per statement, in order, for every session on the same catalog."""
+    location = qualified(spark, location, encoded=False)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {quoted(location)}")
+    for name, statement in statements.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {namespace}.{name} AS {statement}")
 
-    Every session on the same catalog can then read them, and sees the old rows or the new ones,
-    never a mixture.
+
+def published_rows_sql(
+    history: History,
+    folder: str,
+    schema: str,
+    partition: tuple[str, str] | None = None,
+    last_only: bool = False,
+) -> str:
+    """A query of the changes under `folder` that count at the moment when it is run.
+
+    It looks them up in the history each time and prunes the other folders, so a view of it needs
+    no upkeep and never shows an unfinished write. It fails on a table with pending upserts, until
+    that is compacted. An empty file is written to declare the columns while there are no rows.
     """
-    spark = rows.sparkSession
-    table = Table(spark, path, rows.schema)
-    table.replace(rows, tag)
-    folder = table.history.folder(table.history.changes()[-1]).replace("`", "``")
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder}`")
+    spark, columns = history.spark, StructType.fromDDL(schema)
+    subfolder = "/{}={}".format(*partition) if partition else ""
+    no_rows(spark, columns).write.mode("ignore").parquet(f"{folder}/change=schema{subfolder}")
+    make_folder(spark, history.claims)
+
+    def table(file_format: str, path: str) -> str:
+        return f"{file_format}.`{qualified(spark, path, encoded=False).replace('`', '``')}`"
+
+    kind = "split_part(name, '-', 2)"
+    is_base = "true" if last_only else f"{kind} IN {BASES}"
+    refusal = f"raise_error({quoted(f'compact {folder} before reading it through a view')})"
+    counting = f"""
+        SELECT aggregate(sort_array(collect_list(value)), array(''), (earlier, name) -> CASE
+            WHEN {is_base} THEN array(name)
+            WHEN {kind} != '{UPSERT}' THEN array_append(earlier, name) END)
+        FROM {table("text", history.claims)}"""
+    within = " AND {} = '{}'".format(*partition) if partition else ""
+    return f"""SELECT {", ".join(columns.names)} FROM {table("parquet", folder)}
+        WHERE array_contains(coalesce(({counting}), {refusal}), change){within}"""
+
+
+def quoted(text: str) -> str:
+    """A string literal of Spark SQL."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

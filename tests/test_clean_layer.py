@@ -5,9 +5,10 @@ import pytest
 from orderloom.model.clean import CLEAN
 from orderloom.plans.clean import gate
 from orderloom.plans.clean.layer import CleanLayer, ConstraintError
+from orderloom.plans.clean.queries import clean_geolocation
 from orderloom.plans.quality import audits
 from tests.shop import stored_tables
-from tests.support import rows, stopping_at
+from tests.support import rows, stopping_at, write_data_folder
 
 OFFENDERS = {
     "customers": [("c2", "u2", 1001, "rio", "RJX")],
@@ -30,7 +31,7 @@ def test_sound_rows_are_published_with_declared_schemas_and_row_counts(spark, la
     layer.rebuild_strict(stored_tables(spark), "sound")
     build = layer.current()
     for name, spec in CLEAN.items():
-        written = spark.read.parquet(f"{build.folder}/{name}")
+        written = spark.read.parquet(f"{build.folder(name)}/verdict=admitted")
         assert written.dtypes == [(field.name, field.dtype) for field in spec.fields]
     assert rows(build.row_counts()) == [(name, 1) for name in sorted(CLEAN)]
     assert rows(build.table("geolocation")) == [(1001, "Río", "RJ", 2.0, None)]
@@ -39,24 +40,25 @@ def test_sound_rows_are_published_with_declared_schemas_and_row_counts(spark, la
 
 
 def test_any_violation_keeps_the_previous_layer(spark, layer):
-    published = layer.current().folder
+    published = layer.current().changes
     raw = stored_tables(
-        spark, sellers=[("s1",)], products=[("p2", "x" * 101)], reviews=[("r2", "o1", 6)]
+        spark, sellers=[("s1",)], products=[("p2", "x" * 101)], reviews=[("r2", None, 6)]
     )
     report = layer.rebuild_strict(raw, "dirty")
     assert rows(report.where("violations > 0 or published")) == [
         ("CK_review_score", 1, False),
-        ("PK_sellers", 1, False),
-        ("SHAPE_products", 1, False),
+        ("LEN_other", 1, False),
+        ("NN_other", 1, False),
+        ("PK_all", 2, False),
     ]
-    assert layer.current().folder == published
+    assert layer.current().changes == published
 
 
 def test_quarantine_cascades_and_a_stop_midway_publishes_nothing(spark, layer):
-    published, raw = layer.current().folder, stored_tables(spark, **OFFENDERS)
+    published, raw = layer.current().changes, stored_tables(spark, **OFFENDERS)
     with stopping_at("clean"):
         layer.rebuild_with_quarantine(raw, "second")
-    assert layer.current().folder == published
+    assert layer.current().changes == published
 
     build = layer.rebuild_with_quarantine(raw, "second")
     reasons = {name: rows(build.quarantined(name), "quarantine_reason") for name in OFFENDERS}
@@ -67,8 +69,28 @@ def test_quarantine_cascades_and_a_stop_midway_publishes_nothing(spark, layer):
         "geolocation": [("NN_geolocation",)],
     }
     assert rows(build.row_counts()) == [(name, 1) for name in sorted(CLEAN)]
-    assert layer.current().folder == build.folder
-    assert layer.rebuild_with_quarantine(raw, "second").folder == build.folder
+    assert layer.current().changes == build.changes
+    assert layer.rebuild_with_quarantine(raw, "second").changes == build.changes
+    from_reports = audits.sanity_after_gate(raw, build, audits.deep_audit(build.tables()))
+    assert rows(from_reports) == rows(audits.sanity_audit(raw, build.tables()))
+
+
+def test_a_catch_up_that_would_repeat_a_stored_key_is_not_published(spark, layer):
+    published, raw = layer.current().changes, stored_tables(spark)
+    added = {name: rows if name == "payments" else rows.limit(0) for name, rows in raw.items()}
+    with pytest.raises(ConstraintError, match="breaks PK_payments$"):
+        layer.catch_up(raw, added, "again")
+    assert layer.current().changes == published
+
+
+def test_points_that_are_left_out_are_written_with_their_reasons(spark, tmp_path):
+    points = [(1, 0.0, 0.0, "rio", "RJ  "), (2, 0.0, 0.0, None, "RJ"), (3, 0.0, 0.0, None, "RJX")]
+    folder = write_data_folder(tmp_path / "data", {"raw_geolocation": points})
+    assert rows(clean_geolocation(spark, folder, f"{tmp_path}/out")) == [(1, "rio", "RJ  ", 0, 0)]
+    assert rows(spark.read.parquet(f"{tmp_path}/out").drop("change")) == [
+        (*points[1], "NN_geolocation"),
+        (*points[2], "NN_geolocation,LEN_geolocation"),
+    ]
 
 
 def test_a_repeated_key_fails_the_quarantining_rebuild(spark, tmp_path):

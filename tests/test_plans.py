@@ -6,14 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderloom.model.clean import ORDER_ITEMS
-from orderloom.operators.constraints import with_parent_rules
+from orderloom.model.raw import GEOLOCATION, REVIEWS
+from orderloom.operators.constraints import orphan_tally, with_parent_rules
 from orderloom.operators.joins import lookup
+from orderloom.operators.merge import missing_rows
 from orderloom.plans.bi import queries as bi
 from orderloom.plans.bi.payments import payment_mix
 from orderloom.plans.quality import queries as quality
 from orderloom.plans.quality.views import of_orders
 from orderloom.plans.staging import queries as staging
 from orderloom.sources.folders import materialized
+from orderloom.sources.inputs import RawTables
+from orderloom.sources.tables import Table
 from tests.support import physical_plan
 
 
@@ -61,6 +65,40 @@ def test_foreign_key_checks_spread_the_children_of_popular_parents(cluster):
     assert largest_task_share(looked_up, *rules.values()) < 0.1
 
 
+def shuffled_rows(result):
+    """How many rows each shuffle wrote while the result was computed."""
+    result.collect()
+    counts, waiting = [], [result._jdf.queryExecution().executedPlan().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "Exchange":
+            counts.append(node.metrics().apply("shuffleRecordsWritten").value())
+        if node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        waiting += [node.children().apply(n) for n in range(node.children().size())]
+    return counts
+
+
+def test_counting_orphans_never_shuffles_the_narrow_rows_of_a_hot_key(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    items = with_hot_keys(session, *[key.column for key in ORDER_ITEMS.foreign_keys])
+    parents = {key.parent: session.range(-1, 900).toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
+    tally = orphan_tally(items, ORDER_ITEMS, parents)
+    assert max(shuffled_rows(tally)) <= 3000 * 16
+    assert tally.collect() == [(90_000, 9_000)]
+
+
+def test_a_small_batch_narrows_the_stored_table_before_any_shuffle(spark, sample_dir, tmp_path):
+    raw = RawTables(spark, sample_dir)
+    points = materialized(raw["geolocation"].limit(3))
+    assert max(shuffled_rows(missing_rows(points, raw["geolocation"], GEOLOCATION, []))) < 50
+    reviews = Table(spark, str(tmp_path), REVIEWS.schema, REVIEWS.key)
+    for tag in ("first", "second"):
+        reviews.upsert(raw["reviews"], tag)
+    assert max(shuffled_rows(reviews.read(keys=materialized(raw["reviews"].limit(3))))) <= 6
+
+
 def test_the_payment_mix_joins_once_and_splits_a_hot_order(cluster):
     payments = with_hot_keys(cluster, "order_id").selectExpr(
         "order_id", "'boleto' as payment_type", "cast(id as decimal(12,2)) as payment_value"
@@ -87,6 +125,7 @@ def test_materialized_rows_are_broadcast_only_while_they_are_small(cluster):
         (quality.valid_orders, 1, 0),
         (quality.orders_repaired, 1, 0),
         (quality.economic_consistency, 2, 1),
+        (quality.quality_deep_audit, 7, 2),
         (staging.not_null_violations, 1, 0),
         (staging.key_violations, 1, 2),
         (staging.reviews_keep_latest, 1, 1),
@@ -101,6 +140,13 @@ def test_scans_and_shuffles(cluster, sample_dir, query, scans, shuffles):
     assert (plan.count("FileScan"), plan.count("Exchange")) == (scans, shuffles)
 
 
+@pytest.mark.parametrize(
+    ("query", "scans"), [(quality.layer_reconciliation, 13), (quality.quality_sanity_audit, 31)]
+)
+def test_audits_of_both_layers_judge_the_orders_once(cluster, sample_dir, query, scans):
+    assert physical_plan(query(cluster, sample_dir)).count("FileScan") == scans
+
+
 def test_daily_sales_reads_three_columns_of_the_items(spark, sample_dir):
     plan = physical_plan(bi.daily_sales(spark, sample_dir))
     scanned = re.findall(r"FileScan parquet \[(.*?)\]", plan)

@@ -3,14 +3,19 @@
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from orderloom.catalog import all_queries
 from orderloom.cli import main
+from orderloom.plans.bi import dashboards
 from orderloom.plans.bi.order_facts import fact_table, write_order_facts
-from orderloom.plans.bi.queries import bi_views_publish
+from orderloom.plans.bi.queries import bi_showcase_report, bi_views_publish
 from orderloom.plans.clean.layer import ConstraintError
-from orderloom.plans.warehouse.run import Warehouse
+from orderloom.plans.quality.time_rules import HANDOVER, PURCHASE, TIME_RULES, TimeRule
+from orderloom.plans.warehouse.run import Policy, Warehouse
+from orderloom.session import run_each
 from orderloom.sources.csv_files import PlainDeliveries
+from orderloom.sources.inputs import RawTables
 from tests.shop import DELIVERY, stored_tables
 from tests.support import rows, stopping_at, write_files
 
@@ -40,15 +45,61 @@ def test_a_failed_layer_stops_the_later_ones_and_the_run_resumes(spark, tmp_path
     location = ["--warehouse", warehouse.root]
     output = f"{tmp_path}/kpis"
     second_run = ["run", *location, "--deliveries", deliveries.path, "--run-id", "week2"]
-    main([*second_run, "--output", output, "--database", "shop"])
+    main([*second_run, "--output", output, "--catalog", "shop", "--statuses", "shipped"])
+    main(["compact", *location])
+    assert rows(warehouse.report("deep_audit", "week2").where("subject = 'order_status'"))[0][2] == 2
     assert rows(spark.read.parquet(output)) == [KPIS]
-    assert rows(spark.newSession().table("shop.kpi_summary")) == [KPIS[:-1]]
+    assert rows(spark.newSession().table("shop_bi.kpi_summary")) == [KPIS[:-1]]
     main(["sql", *location, "select sum(gross_sales) from daily_sales"])
     main(["report", *location, "deep_audit", "--run-id", "week1"])
     printed = capsys.readouterr().out
     assert "33.50" in printed and "FK_items_seller" in printed
 
 
+def test_catalog_and_session_views_agree_under_a_policy(spark, awkward_dir, tmp_path):
+    fifth_rule = TimeRule("T5", PURCHASE, HANDOVER, "the seller's handover is not at once")
+    policy = Policy(time_rules=(*TIME_RULES, fifth_rule), blank_as_unknown=True)
+    warehouse = Warehouse(spark.newSession(), f"{tmp_path}/it's a shop", policy=policy)
+    warehouse.publish_catalog("strict")
+    reader = spark.newSession()
+    assert reader.table("strict_bi.orders_core").count() == 0
+
+    warehouse.seed(RawTables(spark, awkward_dir))
+    with stopping_at("clean"):
+        warehouse.clean_layer.rebuild_with_quarantine(stored_tables(spark), "never published")
+    views, objects = warehouse.publish_views(), warehouse.publish_catalog("strict")
+
+    def compare(name):
+        lasting = reader.table(f"strict_{'bi' if name in objects['bi'] else 'quality'}.{name}")
+        assert (lasting.dtypes, rows(lasting)) == (views[name].dtypes, rows(views[name])), name
+
+    run_each(spark, compare, views)
+    kpis, core = views["kpi_summary"].first(), views["orders_core"]
+    assert kpis.total_orders_clean - kpis.invalid_orders == core.count()
+    assert kpis.delivered_orders_valid == core.where("is_delivered = 1").count() > 0
+    assert ("T5",) in rows(views["invalid_orders_summary"], "violation_code")
+    types = {name for (name,) in rows(views["payment_mix"], "payment_type")}
+    assert "unknown" in types and "" not in types
+
+
+def test_the_showcase_replaces_no_view_of_the_session(spark, awkward_dir):
+    session = spark.newSession()
+    session.range(1).createTempView("daily_sales")
+    bi_showcase_report(session, awkward_dir)
+    assert session.table("daily_sales").columns == ["id"]
+
+
+def test_a_null_category_shows_in_the_probe_and_stops_publication(spark, awkward_dir, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr("orderloom.plans.bi.sales.or_unknown", lambda name, *_: F.col(name))
+    enriched = all_queries()["order_items_enriched"](session, awkward_dir)
+    lacking = dashboards.items_without_category(enriched).count()
+    assert dashboards.category_coverage(enriched).first().null_category == lacking > 0
+    with pytest.raises(ValueError, match="no category"):
+        bi_views_publish(session, awkward_dir)
+    assert not session.catalog.tableExists("daily_sales")
+
+
 def test_publishing_again_replaces_the_views(spark, empty_dir, awkward_dir):
     session = spark.newSession()
     for data_dir, has_rows in ((empty_dir, False), (awkward_dir, True)):
@@ -71,12 +122,3 @@ def test_a_rerun_replaces_the_fact_table(spark, tmp_path):
     assert rows(facts.read(), "order_id", "item_count") == [("o1", 1), ("o2", 0)]
     write_order_facts(facts, stored_tables(spark), "second")
     assert rows(facts.read(), "order_id", "item_count") == [("o1", 1)]
-
-
-@pytest.mark.parametrize(
-    "name", ["orders_upsert_latest", "daily_sales_incremental_refresh", "stream_raw_load"]
-)
-def test_calling_a_job_again_with_its_root_changes_nothing(spark, awkward_dir, tmp_path, name):
-    job = all_queries()[name]
-    first = rows(job(spark, awkward_dir, root=str(tmp_path)))
-    assert first and rows(job(spark, awkward_dir, root=str(tmp_path))) == first

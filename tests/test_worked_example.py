@@ -134,7 +134,8 @@ def test_days_count_midnights_and_the_promise_ends_at_the_next_one(orders):
 def test_headline_figures(orders):
     delivered = delivered_orders(orders)
     kpis = (11, 11, 4, Decimal("0.3636"), 6, 5, *money("5.00", "16.67"))
-    assert rows(kpi_summary(orders, orders)) == [kpis]
+    invalid, valid = views.invalid_orders_ids(orders), views.valid_orders(orders)
+    assert rows(kpi_summary(orders, orders, invalid, valid)) == [kpis]
     assert rows(lead_times.lead_time_percentiles(delivered)) == [(Decimal("5.00"), 4, 8, 9.2)]
     assert rows(lead_times.lead_time_distribution(delivered, 5)) == [(0, 3), (5, 1), (10, 1)]
 
