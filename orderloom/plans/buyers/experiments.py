@@ -1,97 +1,138 @@
-"""Read-outs of A/B tests in which buyers are split between a control and a treatment arm."""
+"""Read-outs of A/B tests in which buyers are assigned to a control arm and one or more others."""
 
-from collections.abc import Sequence
+from datetime import datetime
 from statistics import NormalDist
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderloom.functions.calendar import seconds_between
 from orderloom.functions.rules import flag
+from orderloom.operators.joins import lookup
+from orderloom.operators.tally import stack
 from orderloom.plans.bi.orders import with_buyer
-from orderloom.plans.bi.payments import main_payment_type
+from orderloom.plans.bi.payments import is_instant, main_payment_type
 from orderloom.plans.bi.sales import with_gross_sales
 from orderloom.plans.buyers.retention import BUYER
+from orderloom.sources.folders import materialized
 
-CONTROL, TREATMENT = "control", "treatment"
-
-PROMOTIONS = ("second_purchase_coupon", "instant_payment_nudge")
-
-# Payment types that are confirmed at checkout.
-INSTANT_PAYMENT_TYPES = ("credit_card", "debit_card")
+CONTROL = "control"
+PLACEBO_EXPERIMENT = "A/A test"
+WINDOW_DAYS = 90
 
 # Each metric is a ratio of two sums over the columns of `buyer_outcomes`.
 METRICS = {
-    "repeat_rate": ("repeated", "buyers"),
+    "repeat_rate": ("returned", "buyers"),
     "revenue_per_buyer": ("revenue", "buyers"),
     "late_rate": ("late_orders", "orders"),
     "instant_payment_share": ("instant_orders", "paid_orders"),
 }
 
 
+def enrolments(assignments: DataFrame, start: datetime | None = None) -> DataFrame:
+    """One row per experiment and buyer: the `arm` and `assigned_at` of their first assignment.
+
+    Ties go to the one logged first. A buyer who was later logged under another arm stays in the
+    first, since only that was random, and is marked `crossed_over`. Assignments without a buyer or
+    from before `start` are left out.
+    """
+    known = assignments.where(F.isnotnull(BUYER))
+    if start:
+        known = known.where(F.col("assigned_at") >= F.lit(str(start)).cast("timestamp_ntz"))
+    first = F.min(F.struct("assigned_at", "assignment_id", "arm"))
+    return known.groupBy("experiment", BUYER).agg(
+        first["arm"].alias("arm"),
+        first["assigned_at"].alias("assigned_at"),
+        (F.min("arm") != F.max("arm")).alias("crossed_over"),
+    )
+
+
+def placebo_assignments(customers: DataFrame, start: datetime) -> DataFrame:
+    """An A/A test: all buyers split by a hash. It shows how large a lift chance alone can give."""
+    arm = F.when(F.sha2(BUYER, 256) < "8", CONTROL).otherwise("placebo")
+    return customers.select(
+        F.lit(0).alias("assignment_id"),
+        F.lit(PLACEBO_EXPERIMENT).alias("experiment"),
+        BUYER,
+        arm.alias("arm"),
+        F.lit(str(start)).cast("timestamp_ntz").alias("assigned_at"),
+    )
+
+
 def buyer_outcomes(
-    delivered: DataFrame, customers: DataFrame, items: DataFrame, payments: DataFrame
+    enrolled: DataFrame,
+    delivered: DataFrame,
+    customers: DataFrame,
+    items: DataFrame,
+    payments: DataFrame,
+    window_days: int = WINDOW_DAYS,
 ) -> DataFrame:
-    """One row per buyer with the numerators and denominators of the `METRICS`."""
-    orders = with_gross_sales(with_buyer(delivered, customers), items)
+    """Each of the `enrolments` with the numerators and denominators of the `METRICS`.
+
+    An order counts if it was bought after the assignment and at most `window_days` later. A buyer
+    without such orders, or unknown to the shop, counts with zeros.
+    """
+    enrolled = materialized(enrolled)
+    is_in_window = seconds_between("assigned_at", "purchase_ts").between(1, window_days * 86_400)
+    orders = lookup(with_buyer(delivered, customers), enrolled, [BUYER], "inner")
+    orders = with_gross_sales(orders.where(is_in_window), items)
     return (
-        orders.join(main_payment_type(payments), "order_id", "left")
-        .groupBy(BUYER)
+        stack([enrolled, orders.join(main_payment_type(payments), "order_id", "left")])
+        .groupBy("experiment", "arm", BUYER, "crossed_over")
         .agg(
             F.lit(1).alias("buyers"),
-            F.count("*").alias("orders"),
-            flag(F.count("*") >= 2).alias("repeated"),
-            F.coalesce(F.sum("gross_sales"), F.lit(0)).alias("revenue"),
-            F.sum("late_flag").alias("late_orders"),
+            F.count("order_id").alias("orders"),
+            flag(F.count("order_id") > 0).alias("returned"),
+            F.zeroifnull(F.sum("gross_sales")).alias("revenue"),
+            F.zeroifnull(F.sum("late_flag")).alias("late_orders"),
             F.count("payment_type").alias("paid_orders"),
-            F.count_if(F.col("payment_type").isin(*INSTANT_PAYMENT_TYPES)).alias("instant_orders"),
+            F.count_if(is_instant()).alias("instant_orders"),
         )
     )
 
 
-def assign_arms(buyers: DataFrame, experiments: Sequence[str] = PROMOTIONS) -> DataFrame:
-    """Each buyer once per `experiment`, in an `arm` that a hash of both names decides.
-
-    A checkout service can compute the same SHA-256 without a lookup, and the arms of different
-    experiments are independent. With logged assignments, join those instead.
-    """
-    digest = F.sha2(F.concat_ws(":", "experiment", BUYER), 256)
-    enrolled = buyers.withColumn("experiment", F.explode(F.lit(list(experiments))))
-    return enrolled.withColumn("arm", F.when(digest < "8", CONTROL).otherwise(TREATMENT))
-
-
-def readout(assigned: DataFrame, confidence: float = 0.95) -> DataFrame:
-    """Per experiment and metric: both arms' values, the lift and its confidence interval.
+def readout(outcomes: DataFrame, confidence: float = 0.95) -> DataFrame:
+    """Per experiment, arm and metric: its value, the lift over control and a confidence interval.
 
+    The comparison is null for the control arm itself and in an experiment that has none.
     `split_z_score` tests the even split of buyers; a large one means that assignment is broken.
     """
 
-    def of_arm(arm: str, column: str) -> Column:
-        return F.sum(F.when(F.col("arm") == arm, F.col(column)))
+    def of_control(column: str) -> Column:
+        is_control, experiment = F.col("arm") == CONTROL, Window.partitionBy("experiment", "metric")
+        return F.when(~is_control, F.max(F.when(is_control, F.col(column))).over(experiment))
 
     estimates = F.array(*[_estimate(name, *columns) for name, columns in METRICS.items()])
+    treated, untreated = F.col("buyers"), of_control("buyers")
     compared = (
-        assigned.groupBy("experiment", "arm")
-        .agg(F.count("*").alias("size"), estimates.alias("estimates"))
-        .select("experiment", "arm", "size", F.inline("estimates"))
-        .groupBy("experiment", "metric")
+        outcomes.groupBy("experiment", "arm")
         .agg(
-            F.coalesce(of_arm(CONTROL, "size"), F.lit(0)).alias("control_buyers"),
-            F.coalesce(of_arm(TREATMENT, "size"), F.lit(0)).alias("treatment_buyers"),
-            of_arm(CONTROL, "value").alias("control_value"),
-            of_arm(TREATMENT, "value").alias("treatment_value"),
-            (of_arm(TREATMENT, "value") - of_arm(CONTROL, "value")).alias("lift"),
-            F.sqrt(of_arm(TREATMENT, "variance") + of_arm(CONTROL, "variance")).alias("std_error"),
+            F.count("*").alias("buyers"),
+            F.count_if("crossed_over").alias("crossed_over"),
+            estimates.alias("estimates"),
+        )
+        .select("*", F.inline("estimates"))
+        .select(
+            "experiment",
+            "arm",
+            "metric",
+            "buyers",
+            "crossed_over",
+            ((treated - untreated) / F.sqrt(treated + untreated)).alias("split_z_score"),
+            "value",
+            of_control("value").alias("control_value"),
+            F.sqrt(F.col("variance") + of_control("variance")).alias("std_error"),
         )
     )
-    lift, treated, untreated = F.col("lift"), F.col("treatment_buyers"), F.col("control_buyers")
+    lift = F.col("value") - F.col("control_value")
     margin = F.col("std_error") * NormalDist().inv_cdf((1 + confidence) / 2)
     return compared.withColumns(
         {
+            "lift": lift,
             "relative_lift_pct": F.try_divide(100 * lift, F.abs("control_value")),
             "ci_low": lift - margin,
             "ci_high": lift + margin,
             "significant": F.coalesce(F.abs(lift) > margin, F.lit(False)),
-            "split_z_score": (treated - untreated) / F.sqrt(treated + untreated),
         }
     )
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from orderloom.plans.bi.orders import delivered_orders
 from orderloom.plans.buyers import cross_sell, experiments, retention
 from orderloom.plans.quality.views import valid_orders
-from orderloom.sources.inputs import RawTables
+from orderloom.sources.inputs import RawTables, read_assignments
 
 
 def repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,13 +48,13 @@ def category_cross_sell(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def promotion_experiment_readout(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The lift of the coupon and the payment nudge in four metrics, with 95% intervals.
-
-    Arms come from hashing the buyer. On orders from before a launch, this is the A/A test that
-    shows how large a lift must be to stand out from chance.
-    """
+    """Each logged A/B test in four metrics over 90 days from assignment, with 95% intervals."""
     raw = RawTables(spark, data_dir)
     outcomes = experiments.buyer_outcomes(
-        delivered_orders(raw["orders"]), raw["customers"], raw["order_items"], raw["payments"]
+        experiments.enrolments(read_assignments(spark, data_dir)),
+        delivered_orders(raw["orders"]),
+        raw["customers"],
+        raw["order_items"],
+        raw["payments"],
     )
-    return experiments.readout(experiments.assign_arms(outcomes))
+    return experiments.readout(outcomes)

@@ -1,7 +1,7 @@
-"""Experiment read-outs against NumPy, and on a planted effect."""
+"""Experiment read-outs against NumPy, and on an effect that is planted in made-up orders."""
 
-import hashlib
 from collections import defaultdict
+from datetime import datetime
 
 import numpy as np
 import pytest
@@ -10,23 +10,34 @@ from pyspark.sql import functions as F
 from orderloom.plans.buyers import experiments
 from orderloom.plans.buyers.queries import promotion_experiment_readout
 from orderloom.plans.sql_terms import BOUGHT, label
-from tests.support import rows, run_sql
+from tests.support import assert_same_rows, rows, run_sql
 
 OUTCOMES = f"""
-    SELECT customer_unique_id, 1 AS buyers, count(*) AS orders, (count(*) > 1)::INT AS repeated,
-        coalesce(sum(gross), 0) AS revenue, sum(late_flag) AS late_orders,
+    WITH enrolled AS (
+        SELECT * FROM experiment_assignments WHERE customer_unique_id IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY experiment, customer_unique_id ORDER BY assigned_at, assignment_id) = 1),
+    bought AS (
+        SELECT *,
+            (SELECT sum(price + freight_value) FROM raw_order_items WHERE order_id = o.order_id)
+                AS gross,
+            (SELECT {label("payment_type")} FROM raw_payments WHERE order_id = o.order_id
+             ORDER BY payment_value DESC, payment_sequential LIMIT 1) AS paid_by
+        FROM {BOUGHT} o)
+    SELECT experiment, arm, 1 AS buyers, count(order_id) AS orders, least(orders, 1) AS returned,
+        coalesce(sum(gross), 0) AS revenue, coalesce(sum(late_flag), 0) AS late_orders,
         count(paid_by) AS paid_orders, count(*) FILTER (paid_by LIKE '%_card') AS instant_orders
-    FROM (SELECT *,
-              (SELECT sum(price + freight_value) FROM raw_order_items WHERE order_id = o.order_id)
-                  AS gross,
-              (SELECT {label("payment_type")} FROM raw_payments WHERE order_id = o.order_id
-               ORDER BY payment_value DESC, payment_sequential LIMIT 1) AS paid_by
-          FROM {BOUGHT} o)
-    GROUP BY 1"""
+    FROM enrolled e LEFT JOIN bought b ON b.customer_unique_id = e.customer_unique_id
+        AND purchase > assigned_at AND purchase <= assigned_at + INTERVAL 90 DAY
+    GROUP BY experiment, arm, e.customer_unique_id"""
+
+LAUNCH = datetime(2024, 3, 1)
 
 
 def ratio_and_variance(buyers, numerator, denominator):
     y, x = (np.array([buyer[name] for buyer in buyers], float) for name in (numerator, denominator))
+    if not x.any():
+        return None, None
     ratio = y.sum() / x.sum()
     return ratio, np.var((y - ratio * x) / x.mean(), ddof=1) / len(buyers)
 
@@ -34,43 +45,60 @@ def ratio_and_variance(buyers, numerator, denominator):
 def test_readout_matches_numpy(spark, data_dir):
     columns, outcomes = run_sql(data_dir, OUTCOMES)
     arms = defaultdict(list)
-    for experiment in experiments.PROMOTIONS:
-        for outcome in outcomes:
-            is_treated = hashlib.sha256(f"{experiment}:{outcome[0]}".encode()).digest()[0] >= 128
-            arms[experiment, is_treated].append(dict(zip(columns, outcome, strict=True)))
+    for outcome in outcomes:
+        arms[outcome[:2]].append(dict(zip(columns, outcome, strict=True)))
 
     found = promotion_experiment_readout(spark, data_dir).collect()
-    assert len(found) == (8 if outcomes else 0)
+    assert len(found) == 4 * len(arms)
     for row in found:
-        control, treatment = arms[row.experiment, False], arms[row.experiment, True]
+        own, control = arms[row.experiment, row.arm], arms.get((row.experiment, "control"))
+        value, variance = ratio_and_variance(own, *experiments.METRICS[row.metric])
+        assert (row.buyers, row.value) == pytest.approx((len(own), value))
+        if row.arm == "control" or not control:
+            assert (row.lift, row.significant) == (None, False)
+            continue
         base, base_variance = ratio_and_variance(control, *experiments.METRICS[row.metric])
-        value, variance = ratio_and_variance(treatment, *experiments.METRICS[row.metric])
         lift, margin = value - base, 1.959964 * (base_variance + variance) ** 0.5
-        assert (row.control_buyers, row.treatment_buyers) == (len(control), len(treatment))
         assert (row.control_value, row.lift) == pytest.approx((base, lift))
         assert (row.ci_low, row.ci_high) == pytest.approx((lift - margin, lift + margin), rel=1e-5)
         assert row.significant == (abs(lift) > margin)
 
 
-def test_a_planted_effect_shows_in_its_own_experiment_and_metric_only(spark):
-    def chance(seed):
-        return F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(100))
-
-    buyers = spark.range(40_000).withColumn("customer_unique_id", F.col("id").cast("string"))
-    got_coupon = F.expr("experiment = 'second_purchase_coupon' and arm = 'treatment'")
-    outcomes = experiments.assign_arms(buyers).withColumns(
-        {
-            **dict.fromkeys(["buyers", "orders", "paid_orders"], F.lit(1)),
-            "repeated": (chance(1) < F.when(got_coupon, 6).otherwise(3)).cast("int"),
-            "revenue": chance(2),
-            "late_orders": (chance(3) < 8).cast("int"),
-            "instant_orders": (chance(4) < 80).cast("int"),
-        }
+def test_an_effect_in_the_orders_is_recovered_and_orders_outside_the_window_change_nothing(spark):
+    buyers = spark.range(40_000).selectExpr(
+        "id", "string(id) as customer_id", "string(id) as customer_unique_id"
+    )
+    placebo = experiments.placebo_assignments(buyers, LAUNCH)
+    coupon = placebo.withColumns(
+        {"experiment": F.lit("coupon"), "arm": F.expr("if(customer_unique_id % 2 = 0, 'control', '5%')")}
+    )
+    trial_run = coupon.withColumns(
+        {"arm": F.lit("control"), "assigned_at": F.expr("assigned_at - interval 30 days")}
     )
-    readout = experiments.readout(outcomes, confidence=0.999)
-    (effect,) = readout.where("significant").collect()
-    assert (effect.experiment, effect.metric) == ("second_purchase_coupon", "repeat_rate")
-    assert effect.ci_low < 0.03 < effect.ci_high and abs(effect.split_z_score) < 3
 
-    lopsided = experiments.readout(outcomes.where("arm = 'control'"))
-    assert set(rows(lopsided, "treatment_buyers", "lift", "significant")) == {(0, None, False)}
+    def orders(condition, delay):
+        return buyers.where(condition).selectExpr(
+            f"id || '{delay}' as order_id",
+            "customer_id",
+            f"timestamp_ntz '{LAUNCH}' + interval {delay} as purchase_ts",
+            "int(pmod(hash(id, 1), 100) < 8) as late_flag",
+        )
+
+    def read_out(delivered):
+        items = delivered.selectExpr("order_id", "10.00 as price", "0.00 as freight_value")
+        payments = delivered.selectExpr(
+            "order_id", "1 as payment_sequential", "'pix' as payment_type", "10.00 as payment_value"
+        )
+        enrolled = experiments.enrolments(placebo.union(coupon).union(trial_run), start=LAUNCH)
+        outcomes = experiments.buyer_outcomes(enrolled, delivered, buyers, items, payments, 30)
+        return experiments.readout(outcomes, confidence=0.999)
+
+    later = orders("pmod(xxhash64(id), 100) < 3 + 3 * (id % 2)", "30 days")
+    found = read_out(later).collect()
+    effects = {row.metric: row for row in found if row.significant}
+    assert {(row.experiment, row.arm) for row in effects.values()} == {("coupon", "5%")}
+    assert effects.keys() == {"repeat_rate", "revenue_per_buyer"}
+    assert effects["repeat_rate"].ci_low < 0.03 < effects["repeat_rate"].ci_high
+
+    outside = orders("id % 2 = 1", "0 seconds").union(orders("id % 2 = 1", "2592001 seconds"))
+    assert_same_rows(rows(read_out(later.union(outside))), found)
