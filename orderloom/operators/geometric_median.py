@@ -7,35 +7,33 @@ first cell size, however many points there are. The median of the cells is found
 A cell's points are on average no nearer to any position than their centroid is, and no farther
 than their root mean square distance. That bounds the least possible sum of distances from below
 and the result's sum from above. A group whose bounds are too far apart goes through again, with
-the grid centred on its result.
+a finer grid centred on its result, for as long as it takes.
 """
 
-import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.operators.joins import lookup
 from orderloom.operators.tally import stack
+from orderloom.shipping import ship_package
 from orderloom.sources.folders import materialized
 
 # A result's sum of distances is at most this much above the least, plus the slack per point.
 RELATIVE_TOLERANCE = 1e-3
 SLACK_PER_POINT = 1e-6
 
-# A cell's side as a share of its distance from the grid's centre, for each pass.
-CELL_SIZES = (0.05, 0.05, 0.03, 0.03, 0.02, 0.02, 0.01, 0.01)
+# A cell's side as a share of its distance from the grid's centre, and how it shrinks per pass.
+FIRST_CELL_SIZE = 0.05
+_REFINEMENT = 0.8
 
 _RESOLUTION = SLACK_PER_POINT / 10
 _SOLVER_TOLERANCE = RELATIVE_TOLERANCE / 50
-_MAX_SOLVER_STEPS = 500
-
-# The solver travels with the task, so that executors need not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# After this many steps a group goes on in the next pass, on a grid that is centred anew.
+_STEPS_PER_PASS = 500
 
 
 def geometric_medians(points: DataFrame) -> DataFrame:
@@ -46,14 +44,15 @@ def geometric_medians(points: DataFrame) -> DataFrame:
         f"key {points.schema['key'].dataType.simpleString()}, points bigint, "
         "center_x double, center_y double, proven boolean"
     )
-    finished = []
-    for cell_size in CELL_SIZES:
+    ship_package(points.sparkSession)
+    finished, cell_size = [], FIRST_CELL_SIZE
+    while True:
         solved = materialized(_cells(points, centers, cell_size).mapInArrow(_solve_batches, schema))
         finished.append(solved.where("proven").drop("proven"))
         centers = solved.where("not proven").select("key", "center_x", "center_y")
         if centers.isEmpty():
             return stack(finished)
-    raise ArithmeticError(f"no geometric median was proven for key {centers.first().key!r}")
+        cell_size *= _REFINEMENT
 
 
 def _cells(points: DataFrame, centers: DataFrame, cell_size: float) -> DataFrame:
@@ -116,7 +115,7 @@ def _weighted_medians(
 
     mass = np.bincount(group, weight)
     mean = weighted_sum(position) / mass
-    for _ in range(_MAX_SOLVER_STEPS):
+    for _ in range(_STEPS_PER_PASS):
         offset = position - median[group]
         distance = np.hypot(np.abs(offset), _RESOLUTION)
         direction = offset / distance

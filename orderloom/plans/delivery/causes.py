@@ -52,17 +52,25 @@ def root_causes(delivered: DataFrame, customers: DataFrame, points: DataFrame) -
     )
 
 
-def review_queue(extremes: DataFrame, causes: DataFrame, due_days: int = 7) -> DataFrame:
-    """The extreme late orders as cases to close: each with its cause and a date to be done by.
+def review_queue(
+    extremes: DataFrame, causes: DataFrame, items: DataFrame, due_days: int = 7
+) -> DataFrame:
+    """The extreme late orders as cases to close: each with its cause, owner and due date.
 
-    A case comes up on the Monday after the delivery, in `review_date`.
+    A case comes up on the Monday after the delivery, in `review_date`. If the cause is 'Seller',
+    `seller_id` names the order's seller with the earliest shipping deadline, who owns the case.
     """
     review_date = F.date_add(week_start("actual_delivery_date"), 7)
-    return extremes.join(causes, "order_id").select(
+    deadline = F.col("shipping_limit_date")
+    first_due = F.min(F.struct(deadline.isNull(), deadline, "seller_id"))["seller_id"]
+    owners = items.groupBy("order_id").agg(first_due.alias("seller_id"))
+    cases = extremes.join(causes, "order_id").join(owners, "order_id", "left")
+    return cases.select(
         "order_id",
         "lead_time_days",
         "threshold",
         "root_cause",
+        F.when(F.col("root_cause") == "Seller", F.col("seller_id")).alias("seller_id"),
         review_date.alias("review_date"),
         F.date_add(review_date, due_days).alias("due_date"),
     )

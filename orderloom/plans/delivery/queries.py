@@ -77,12 +77,13 @@ def late_order_root_cause(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def extreme_late_review_queue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The weekly review's cases: each extreme late order with its cause and a due date."""
+    """The weekly review's cases: each extreme late order with its cause, owner and due date."""
     raw = RawTables(spark, data_dir)
     delivered = delivered_orders(raw["orders"])
     return causes.review_queue(
         lateness.extreme_late_orders(delivered),
         causes.root_causes(delivered, raw["customers"], raw["geolocation"]),
+        raw["order_items"],
     )
 
 

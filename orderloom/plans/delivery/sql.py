@@ -121,6 +121,9 @@ LATE_ORDER_ROOT_CAUSE = f"""
 
 EXTREME_LATE_REVIEW_QUEUE = f"""
     SELECT order_id, lead_time_days, threshold, root_cause,
+        (SELECT seller_id FROM raw_order_items i
+         WHERE i.order_id = raw_orders.order_id AND root_cause = 'Seller'
+         ORDER BY shipping_limit_date NULLS LAST, seller_id LIMIT 1) AS seller_id,
         order_delivered_customer_date::DATE + (8 - isodow(order_delivered_customer_date))::INT
             AS review_date,
         review_date + 7 AS due_date

@@ -10,7 +10,8 @@ from orderloom.sources.folders import materialized
 _PREFIXES_PER_TASK = 100_000
 _MIN_TASKS = 4
 _SEED = 20
-_MAX_ITERATIONS = 500
+# Lloyd's steps always settle, so they run until they have. Spark just insists on some number.
+_UNTIL_SETTLED = 2**31 - 1
 _SETTLED_DEGREES = 1e-5
 _DECIMALS = 6
 
@@ -52,7 +53,7 @@ def _zone_centers(prefixes: DataFrame, zones: int) -> list[list[float]]:
         .withColumn("features", array_to_vector(F.array("lat", "lng")))
     )
     k_means = KMeans(
-        k=zones, weightCol="customers", seed=_SEED, maxIter=_MAX_ITERATIONS, tol=_SETTLED_DEGREES
+        k=zones, weightCol="customers", seed=_SEED, maxIter=_UNTIL_SETTLED, tol=_SETTLED_DEGREES
     )
     centers = k_means.fit(laid_out).clusterCenters()
     return sorted(center.round(_DECIMALS).tolist() for center in centers)
