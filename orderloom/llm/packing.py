@@ -17,6 +17,7 @@ from orderloom.llm.inputs import distinct_documents
 from orderloom.llm.tasks import map_groups, map_slices, materialized
 from orderloom.llm.texts import Texts
 from orderloom.llm.tokenizing import encoder
+from orderloom.operators.tally import stack
 
 # Pieces per group times the capacity. It bounds the search's table at four bytes per cell.
 CELLS_PER_GROUP = 1 << 24
@@ -59,29 +60,35 @@ def pack(pieces: DataFrame, capacity: int, group_size: int | None = None) -> Dat
     1 to `capacity`. Other columns are carried along, except those named like the two new ones.
     """
     group_size = group_size or max(CELLS_PER_GROUP // capacity, 1)
-    pieces = materialized(pieces.drop("sequence_id", "offset"))
-    first = _packed(pieces.where(F.col("length") < capacity), capacity, group_size)
+    pieces = pieces.drop("sequence_id", "offset")
+    numbered = materialized(
+        pieces.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("sequence"))
+    )
+    is_full = F.col("row.length") >= capacity
+    first = _packed(numbered.where(~is_full), capacity, group_size)
     # At most one sequence of a group is half empty, so these are few and merge with each other.
     is_sparse = 2 * F.col("fill") <= capacity
-    again = first.where(is_sparse).select("row.*").union(pieces.where(F.col("length") >= capacity))
-    second = _packed(again, capacity, group_size)
-    settled = first.where(~is_sparse).select("row.*", 2 * F.col("sequence"), "offset")
-    return settled.union(second.select("row.*", 2 * F.col("sequence") + 1, "offset")).toDF(
-        *pieces.columns, "sequence_id", "offset"
+    parts = [
+        numbered.where(is_full).withColumn("offset", F.lit(0)),
+        first.where(~is_sparse),
+        _packed(first.where(is_sparse), capacity, group_size),
+    ]
+    return stack(
+        part.select("row.*", (len(parts) * F.col("sequence") + n).alias("sequence_id"), "offset")
+        for n, part in enumerate(parts)
     )
 
 
 def sequences(packed: DataFrame) -> DataFrame:
-    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` that an attention mask needs."""
+    """Per `sequence_id`: its `ids`, and the `doc_ids` and `lengths` for an attention mask."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
+    joined = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids))
     return (
         packed.groupBy("sequence_id")
         .agg(in_order.alias("pieces"))
         .select(
             "sequence_id",
-            F.aggregate("pieces.ids", F.lit(b""), lambda so_far, ids: F.concat(so_far, ids)).alias(
-                "ids"
-            ),
+            joined.alias("ids"),
             F.col("pieces.doc_id").alias("doc_ids"),
             F.col("pieces.length").alias("lengths"),
         )
@@ -89,7 +96,7 @@ def sequences(packed: DataFrame) -> DataFrame:
 
 
 def _packed(pieces: DataFrame, capacity: int, group_size: int) -> DataFrame:
-    """Each piece as a struct `row`, with its `sequence`, its `offset` and that sequence's `fill`."""
+    """Each piece, a struct `row`, with its `sequence`, its `offset` and that sequence's `fill`."""
     groups = max(-(-pieces.count() // group_size), 1)
 
     def pack_group(group: pa.Table) -> pa.Table:
@@ -108,12 +115,12 @@ def _packed(pieces: DataFrame, capacity: int, group_size: int) -> DataFrame:
             }
         )
 
-    dealt = pieces.select(
-        F.pmod(F.xxhash64("doc_id", "piece"), F.lit(groups)).alias("group"),
-        "doc_id",
-        "piece",
-        F.col("length").cast("long"),
-        F.struct("*").alias("row"),
+    dealt = pieces.selectExpr(
+        "row",
+        "row.doc_id",
+        "row.piece",
+        "bigint(row.length) as length",
+        f"pmod(xxhash64(row.doc_id, row.piece), {groups}) as group",
     )
-    schema = f"row struct<{pieces.schema.toDDL()}>, sequence long, offset long, fill long"
+    schema = f"{pieces.select('row').schema.toDDL()}, sequence long, offset long, fill long"
     return materialized(map_groups(dealt, ["group"], pack_group, schema))
