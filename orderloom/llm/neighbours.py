@@ -38,7 +38,7 @@ class SearchSettings:
     projections: int = 16
     confidence: float = 0.97
     shard_size: int = 1 << 15
-    block_size: int = 256
+    block_size: int = 1 << 13
     seed: int = 0
 
 
@@ -57,7 +57,8 @@ def nearest_neighbours(
     id, the smallest vector counts.
     """
     vectors, queries = _usable(vectors), _usable(queries)
-    shards = vectors.count() // settings.shard_size + 1
+    cores = vectors.sparkSession.sparkContext.defaultParallelism
+    shards = max(vectors.count() // settings.shard_size + 1, cores)
     blocks = queries.count() // settings.block_size + 1
 
     def dealt(rows: DataFrame, own: int, others: int) -> DataFrame:
@@ -98,7 +99,10 @@ def chi_square_quantile(probability: float, degrees: int) -> float:
     low, high = 0.0, 10.0 * degrees + 100
     while high - low > 1e-9:
         middle = (low + high) / 2
-        low, high = (middle, high) if chi_square_cdf(middle, degrees) < probability else (low, middle)
+        if chi_square_cdf(middle, degrees) < probability:
+            low = middle
+        else:
+            high = middle
     return high
 
 
