@@ -58,14 +58,15 @@ OUTSIDE, IN_MAIN, IN_ARTICLE = range(3)
 class Place(NamedTuple):
     """An open element and what it, or one around it, says about the text inside.
 
-    `path` numbers the enclosing block elements, outermost first.
+    `path` numbers the enclosing block elements, outermost first. `furniture` is the number of the
+    innermost element that is marked as such, or 0.
     """
 
     tag: str = ""
     block_tag: str = ""
     path: tuple[int, ...] = ()
     region: int = OUTSIDE
-    furniture: bool = False
+    furniture: int = 0
     in_form: bool = False
     in_link: bool = False
 
@@ -76,6 +77,10 @@ class Block:
     link_chars: int
     place: Place
 
+    @property
+    def plain_chars(self) -> int:
+        return max(len(self.text) - self.link_chars, 0)
+
 
 def split_blocks(html: str) -> list[Block]:
     """The page's blocks in order, with references decoded and white space made single spaces."""
@@ -109,7 +114,7 @@ class _Reader:
 
     def add_text(self, text: str) -> None:
         place = self._open[-1]
-        if place.furniture and not self._block_place().furniture:
+        if place.furniture != self._block_place().furniture:
             return
         text = unescape(text)
         self._texts.append(text)
@@ -157,11 +162,14 @@ class _Reader:
     def _push(self, tag: str, attributes: str, is_block: bool) -> None:
         _, block_tag, path, region, furniture, in_form, in_link = self._open[-1]
         own_region, is_furniture, is_header = _meaning(tag, attributes)
+        self._elements += 1
         if is_block:
-            self._elements += 1
             self._open_blocks.append(len(self._open))
             block_tag, path = tag, (*path[: self._DEEPEST_PATH], self._elements)
-        furniture = furniture or is_furniture or (is_header and region == OUTSIDE)
+        if is_furniture or (is_header and region == OUTSIDE):
+            furniture = self._elements
+        elif own_region == IN_MAIN:
+            furniture = 0
         # Some sites wrap the whole page in a form, so an article inside one is not part of it.
         in_form = tag == "form" or (in_form and own_region == OUTSIDE)
         in_link = in_link or (tag == "a" and "href" in attributes.lower())
@@ -178,7 +186,7 @@ def _meaning(tag: str, attributes: str) -> tuple[int, bool, bool]:
         return OUTSIDE, False, False
     if tag == "main" or values.get("role") == "main":
         return IN_MAIN, False, False
-    # The id of a heading or section is mostly made from its title, and says nothing of its role.
+    # The id of a heading is mostly made from its title, and says nothing of its role.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
     words = {word.lower() for word in _NAME_WORD.findall(names)}

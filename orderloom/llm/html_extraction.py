@@ -3,12 +3,13 @@
 The method follows Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 The first pass judges each block alone, by its length, its share of stop words and its share of
 link text. The second gives every block that is still ambiguous the label of its nearest decided
-neighbours. What the markup says counts as well: furniture is never text, and inside an element
-that declares itself the article, a lack of stop words is not enough to reject a block, so tables,
-lists and other languages survive there.
+neighbours. What the markup says counts as well: furniture is never text, and inside the element
+that holds the article, a lack of stop words is not enough to reject a block, so tables, lists and
+other languages survive there.
 """
 
-from dataclasses import dataclass
+from collections import Counter
+from dataclasses import dataclass, replace
 from enum import Enum, auto
 from os.path import commonprefix
 
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.html_blocks import HEADINGS, OUTSIDE, Block, split_blocks
+from orderloom.llm.html_blocks import HEADINGS, IN_ARTICLE, OUTSIDE, Block, split_blocks
 from orderloom.llm.tasks import map_slices
 from orderloom.llm.texts import Texts
 from orderloom.llm.words import STOP_WORDS
@@ -63,9 +64,10 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
 
 def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
-    blocks = [block for block in split_blocks(html) if not block.place.furniture]
+    blocks = _with_implied_article(_without_furniture(split_blocks(html)))
     region = max((block.place.region for block in blocks), default=OUTSIDE)
-    labels = [_judged_alone(block, region, rules) for block in blocks]
+    is_titled = any(one.place.block_tag == "h1" and one.place.region == region for one in blocks)
+    labels = [_judged_alone(block, region, is_titled, rules) for block in blocks]
     if Label.GOOD not in labels:
         labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
     before, after = _nearest_decided(labels, 1), _nearest_decided(labels, -1)
@@ -82,12 +84,45 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     return "\n".join(block.text for index, block in enumerate(blocks) if is_text(index))
 
 
-def _judged_alone(block: Block, page_region: int, rules: BlockRules) -> Label:
+def _without_furniture(blocks: list[Block]) -> list[Block]:
+    """An element with the title and most of the text is a layout wrapper, whatever its name."""
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.place.furniture] += block.plain_chars
+    titled = {block.place.furniture for block in blocks if block.place.block_tag == "h1"}
+    kept = {0, *(n for n in titled if 0 not in titled and 2 * sizes[n] > sizes.total())}
+    return [block for block in blocks if block.place.furniture in kept]
+
+
+def _with_implied_article(blocks: list[Block]) -> list[Block]:
+    """Where none is declared, the article is the smallest element with the title and most text."""
+    if any(block.place.region == IN_ARTICLE for block in blocks):
+        return blocks
+    sizes = Counter()
+    for block in blocks:
+        sizes.update(dict.fromkeys(block.place.path, block.plain_chars))
+    total = sum(block.plain_chars for block in blocks)
+    around_titles = (block.place.path[:-1] for block in blocks if block.place.block_tag == "h1")
+    article = max((n for path in around_titles for n in path if 2 * sizes[n] > total), default=None)
+    if all(article in block.place.path for block in blocks):
+        return blocks
+    return [
+        replace(block, place=block.place._replace(region=IN_ARTICLE))
+        if article in block.place.path
+        else block
+        for block in blocks
+    ]
+
+
+def _judged_alone(block: Block, page_region: int, is_titled: bool, rules: BlockRules) -> Label:
     place, length = block.place, len(block.text)
-    if place.in_form or block.link_chars > rules.most_links * length:
+    is_prose_element = place.block_tag == "p" or place.block_tag in HEADINGS
+    if place.in_form:
         return Label.BAD
+    if block.link_chars > rules.most_links * length:
+        return Label.AMBIGUOUS if place.region == IN_ARTICLE and is_prose_element else Label.BAD
     if place.region < page_region:
-        return Label.AMBIGUOUS if place.block_tag == "h1" else Label.BAD
+        return Label.AMBIGUOUS if place.block_tag == "h1" and not is_titled else Label.BAD
     if length < rules.short:
         return Label.AMBIGUOUS
     words = block.text.lower().split()
@@ -96,7 +131,6 @@ def _judged_alone(block: Block, page_region: int, rules: BlockRules) -> Label:
         return Label.GOOD
     if density >= rules.few_stop_words:
         return Label.NEARLY_GOOD
-    is_prose_element = place.block_tag == "p" or place.block_tag in HEADINGS
     return Label.AMBIGUOUS if place.region != OUTSIDE or is_prose_element else Label.BAD
 
 

@@ -38,6 +38,13 @@ def test_without_telling_markup_the_block_rules_decide():
     assert main_text(page).split("\n") == ["Title", ONE, "In between.", TWO, "The end."]
 
 
+def test_the_element_around_the_title_stands_in_for_an_undeclared_article():
+    page = f"""<div class="page sidebar-left"><div><p>{OTHER}</div>
+        <div><h1>Title</h1><div><p>{ONE}<p><a href="/">A source</a><p>{TWO}<div>{"7 " * 50}</div></div>
+        </div><div class="sidebar"><p>Subscribe</div></div>"""
+    assert main_text(page).split("\n") == ["Title", ONE, "A source", TWO, " ".join("7" * 50)]
+
+
 @pytest.mark.parametrize(
     ("inside", "expected"),
     [
