@@ -51,7 +51,7 @@ def test_a_failed_layer_stops_the_later_ones_and_the_run_resumes(spark, tmp_path
     assert rows(spark.read.parquet(output)) == [KPIS]
     assert rows(spark.newSession().table("shop_bi.kpi_summary")) == [KPIS[:-1]]
     main(["sql", *location, "select sum(gross_sales) from daily_sales"])
-    main(["report", *location, "deep_audit", "--run-id", "week1"])
+    main(["report", *location, "deep_audit", "--run-id", "week1", "--rows", "25"])
     printed = capsys.readouterr().out
     assert "33.50" in printed and "FK_items_seller" in printed
 
@@ -66,7 +66,7 @@ def test_catalog_and_session_views_agree_under_a_policy(spark, awkward_dir, tmp_
 
     warehouse.seed(RawTables(spark, awkward_dir))
     with stopping_at("clean"):
-        warehouse.clean_layer.rebuild_with_quarantine(stored_tables(spark), "never published")
+        warehouse.clean_layer.rebuild_with_quarantine(stored_tables(spark), "unfinished")
     views, objects = warehouse.publish_views(), warehouse.publish_catalog("strict")
 
     def compare(name):
