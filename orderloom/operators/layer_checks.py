@@ -45,7 +45,8 @@ def layer_findings(
     links = {name: [key for key in foreign_keys if key.parent == name] for name in specs}
 
     def of_parent(spec: TableSpec, key: ForeignKey) -> Column:
-        amount = balance.amounts.get(spec.name) if balance and balance.parent == key.parent else None
+        is_balanced = balance and balance.parent == key.parent
+        amount = balance.amounts.get(spec.name) if is_balanced else None
         source = links[key.parent].index(key) + 1
         named = _mention(subject(key.parent), [spec.field(key.column)], source, amount)
         return F.when(F.isnotnull(key.column), named)
@@ -87,11 +88,12 @@ def _mention(
 
     `source` is 0 for a row's own key, and otherwise numbers the foreign keys to that table.
     """
-    texts = [comparable(field) for field in key if field.dtype == STRING] or [F.expr("string(null)")]
+    texts = [comparable(field) for field in key if field.dtype == STRING]
+    first, *others = texts or [F.expr("string(null)")]
     (number,) = [field.name for field in key if field.dtype != STRING] or ["null"]
     return F.struct(
         F.expr(f"{subject} as subject"),
-        (F.to_json(F.array(*texts)) if texts[1:] else texts[0]).alias("text"),
+        (F.to_json(F.array(*texts)) if others else first).alias("text"),
         F.expr(f"bigint({number}) as number"),
         F.expr(f"{source} as source"),
         (F.lit(amount) * 100).cast("bigint").alias("cents"),

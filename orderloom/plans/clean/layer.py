@@ -178,7 +178,8 @@ class CleanLayer:
         build = self._build(change)
         for group in gate.build_order():
             run_each(self.spark, partial(_judge, build, before, raw, new), group)
-        reports = {"validation": _validation, "row_counts": partial(_counts, new=new, before=before)}
+        counts = partial(_counts, new=new, before=before)
+        reports = {"validation": _validation, "row_counts": counts}
         run_each(self.spark, lambda name: build.write_report(name, reports[name](build)), reports)
         if broken := build.broken_rules():
             raise ConstraintError(f"the rebuilt clean layer breaks {', '.join(broken)}")

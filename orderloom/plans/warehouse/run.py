@@ -160,10 +160,11 @@ class Warehouse:
         return RawTable(self.spark, self.raw_root, RAW[name]).table
 
     def _lacks_only(self, run_id: str, table: str) -> bool:
-        """Whether this run's append is the table's last change, and a build followed the one before."""
+        """Whether this run's append is the only change of the table that no build followed."""
         built = {change.tag for change in self.clean_layer.history.changes()}
         *earlier, last = (one for one in self._raw(table).history.changes() if one.kind != COMPACT)
-        return (last.tag, last.kind) == (run_id, APPEND) and bool(earlier) and earlier[-1].tag in built
+        was_current = bool(earlier) and earlier[-1].tag in built
+        return was_current and (last.tag, last.kind) == (run_id, APPEND)
 
     def _rebuild_clean(self, raw: Layer, run_id: str, strict: bool) -> CleanBuild:
         if not strict:

@@ -66,10 +66,9 @@ def _numbered(lines: DataFrame) -> DataFrame:
     def before(column: str, *within: str) -> Column:
         return F.sum(column).over(Window.partitionBy(*within).orderBy(*_SPLIT)) - F.col(column)
 
-    sizes = F.min("place").alias("first"), F.count("*").alias("n"), F.count_if("is_odd").alias("odd")
     splits = (
         lines.groupBy(_SPLIT)
-        .agg(*sizes)
+        .agg(*map(F.expr, ("min(place) as first", "count(*) as n", "count_if(is_odd) as odd")))
         .select(
             *_SPLIT,
             (before("n") - F.col("first") + 1).alias("to_record_id"),

@@ -32,7 +32,9 @@ RECORDS = [
 
 def test_rows_wait_for_their_parents_and_a_stop_changes_no_count(spark, tmp_path):
     tables = {f"raw_{name}": [row(RAW[name], *one) for one in STORED[name]] for name in RAW}
-    tables["csv_records"] = [(n, name, "a.csv", at, text) for n, (at, name, text) in enumerate(RECORDS)]
+    tables["csv_records"] = [
+        (n, name, "a.csv", at, text) for n, (at, name, text) in enumerate(RECORDS)
+    ]
     data_dir, root = write_data_folder(tmp_path / "data", tables), f"{tmp_path}/shop"
     layer = Warehouse(spark, root).clean_layer
     with stopping_at("/clean"):
@@ -66,7 +68,8 @@ def test_catching_up_equals_a_full_rebuild(spark, sample_dir, tmp_path):
     warehouse = Warehouse(spark, f"{tmp_path}/shop")
     caught_up = warehouse.clean_layer.current()
     assert [change.kind for change in caught_up.changes] == [REPLACE, APPEND, APPEND, APPEND]
-    full = CleanLayer(spark, f"{tmp_path}/full").rebuild_with_quarantine(warehouse.raw_tables(), "all")
+    raw = warehouse.raw_tables()
+    full = CleanLayer(spark, f"{tmp_path}/full").rebuild_with_quarantine(raw, "all")
     for name in CLEAN:
         assert_same_rows(caught_up.table(name).collect(), full.table(name).collect())
         assert_same_rows(caught_up.quarantined(name).collect(), full.quarantined(name).collect())
@@ -78,4 +81,5 @@ def test_rows_that_reached_raw_in_another_way_are_not_missed(spark, tmp_path):
     deliveries = PlainDeliveries(spark, write_files(inbox, {"sellers/a.csv": "s2,,,\n"}))
     load_tables(deliveries, warehouse.raw_root, "abandoned")
     write_files(inbox, {"sellers/b.csv": "s3,,,\n"})
-    assert rows(warehouse.catch_up(deliveries, "next").where("tbl = 'sellers'"), "clean_rows") == [(3,)]
+    report = warehouse.catch_up(deliveries, "next")
+    assert rows(report.where("tbl = 'sellers'"), "clean_rows") == [(3,)]

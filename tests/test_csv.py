@@ -104,7 +104,8 @@ def test_a_broken_record_in_a_plain_file_costs_only_its_line(spark, tmp_path, mu
     lines = [line for broken in malformed for line in (broken, *['good,"fine\r"'] * 1000)]
     write_files(tmp_path, {"category_translation/week 1/é+.csv": "\r\n".join(lines)})
     read = PlainDeliveries(spark, str(tmp_path), multi_line).read(CATEGORY_TRANSLATION)
-    assert rows(data_only(read), "file_name", *NAMES) == [("week 1/é+.csv", "good", "fine\r")] * 8000
+    good = rows(data_only(read), "file_name", *NAMES)
+    assert good == [("week 1/é+.csv", "good", "fine\r")] * 8000
     set_aside = rows(read.where("kind = 'malformed'"), "line_number", "malformed_text")
     assert set_aside == [(1001 * n + 1, text) for n, text in enumerate(malformed)]
 
@@ -112,7 +113,8 @@ def test_a_broken_record_in_a_plain_file_costs_only_its_line(spark, tmp_path, mu
 @pytest.mark.parametrize("multi_line", [(), ("category_translation",)])
 def test_files_in_many_splits_read_like_one_record_after_another(spark, tmp_path, multi_line):
     chance = random.Random(3)
-    parts = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a", '",a"\n', 'a,"\n', "column1,", "a,b\n"]
+    parts = ['"', '"', '""', ",", "\n", "\n", "\r\n", "\r", "a"]
+    parts += ['",a"\n', 'a,"\n', "column1,", "a,b\n"]
     files = {f"{n}.csv": "\ufeff" + "".join(chance.choices(parts, k=9000)) for n in range(2)}
     write_files(tmp_path / "category_translation", files)
     deliveries = PlainDeliveries(spark, str(tmp_path), multi_line)

@@ -69,9 +69,8 @@ def test_an_effect_in_the_orders_is_recovered_and_orders_outside_the_window_chan
         "id", "string(id) as customer_id", "string(id) as customer_unique_id"
     )
     placebo = experiments.placebo_assignments(buyers, LAUNCH)
-    coupon = placebo.withColumns(
-        {"experiment": F.lit("coupon"), "arm": F.expr("if(customer_unique_id % 2 = 0, 'control', '5%')")}
-    )
+    arm = F.expr("if(customer_unique_id % 2 = 0, 'control', '5%')")
+    coupon = placebo.withColumns({"experiment": F.lit("coupon"), "arm": arm})
     trial_run = coupon.withColumns(
         {"arm": F.lit("control"), "assigned_at": F.expr("assigned_at - interval 30 days")}
     )

@@ -83,7 +83,8 @@ def test_counting_orphans_never_shuffles_the_narrow_rows_of_a_hot_key(spark):
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     items = with_hot_keys(session, *[key.column for key in ORDER_ITEMS.foreign_keys])
-    parents = {key.parent: session.range(-1, 900).toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
+    ids = session.range(-1, 900)
+    parents = {key.parent: ids.toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
     tally = orphan_tally(items, ORDER_ITEMS, parents)
     assert max(shuffled_rows(tally)) <= 3000 * 16
     assert tally.collect() == [(90_000, 9_000)]

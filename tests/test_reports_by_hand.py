@@ -2,6 +2,7 @@
 
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import accumulate
 
 import pytest
 
@@ -33,7 +34,7 @@ def item(order_id, number, price="1", product="p", seller="s", deadline=None):
 
 def test_root_causes_and_their_owners(report):
     def took(name, customer, payment, seller, carrier, due="01-01"):
-        days = [f"01-{1 + day:02d}" for day in (payment, payment + seller, payment + seller + carrier)]
+        days = [f"01-{1 + day:02d}" for day in accumulate((payment, seller, carrier))]
         return order(name, customer, "01-01", days[2], due, *days[:2])
 
     tables = {
@@ -105,7 +106,11 @@ def test_seller_scorecard(report):
             item("untimed", 1, "7", seller="b"),
         ],
     )
-    assert found == [("A", 1, 5, 1, 0, 0, 10), ("a", 3, 11, 2, 1, 1, 19), ("b", 1, 7, 1, 0, 0, None)]
+    assert found == [
+        ("A", 1, 5, 1, 0, 0, 10),
+        ("a", 3, 11, 2, 1, 1, 19),
+        ("b", 1, 7, 1, 0, 0, None),
+    ]
 
 
 def test_cohorts(report):
@@ -134,8 +139,8 @@ def test_cohorts(report):
 
 def test_nudges(report):
     # Each first order is delivered on 1 January, so messages go out on the 8th, 15th and 31st.
-    returns = {"before": "01-07 23:59:59", "first day": "01-08", "last day": "01-14", "next": "01-15"}
-    returns["same second"] = "01-01"
+    returns = {"before": "01-07 23:59:59", "first day": "01-08", "last day": "01-14"}
+    returns |= {"next": "01-15", "same second": "01-01"}
     found = report(
         "retention_nudge_schedule",
         orders=[
@@ -209,7 +214,8 @@ def test_peak_weeks(report):
         for n in range(size)
     ]
     payments = [("4.0", 1, "PIX", 1, "1"), ("4.1", 1, "boleto", 1, "1")]
-    assert [line[:5] for line in report("peak_week_instant_payments", orders=orders, payments=payments)] == [
+    found = report("peak_week_instant_payments", orders=orders, payments=payments)
+    assert [line[:5] for line in found] == [
         ("other", "all", 5, 71, 100),
         ("other", "not_instant", 5, 71, 100),
         ("peak", "all", 1, 7, 100),

@@ -1,4 +1,4 @@
-"""Every job that loads can be stopped, resumed and repeated with one root, and adds nothing twice."""
+"""Every loading job can be stopped, resumed and repeated in one root, and adds nothing twice."""
 
 import pyarrow.dataset as ds
 import pytest
@@ -41,6 +41,7 @@ def test_a_stopped_job_resumes_and_a_repeat_changes_nothing(spark, awkward_dir,
 
     for intake in tmp_path.rglob("*_intake"):
         history = History(spark, str(intake))
-        loads = [ds.dataset(f"{history.folder(load)}/verdict=rejected") for load in history.changes()]
+        folders = map(history.folder, history.changes())
+        loads = [ds.dataset(f"{folder}/verdict=rejected") for folder in folders]
         rejected = ds.dataset(loads).to_table()["source_row_id"].to_pylist()
         assert len(rejected) == len(set(rejected)) > 0

@@ -47,7 +47,7 @@ def test_a_failed_layer_stops_the_later_ones_and_the_run_resumes(spark, tmp_path
     second_run = ["run", *location, "--deliveries", deliveries.path, "--run-id", "week2"]
     main([*second_run, "--output", output, "--catalog", "shop", "--statuses", "shipped"])
     main(["compact", *location])
-    assert rows(warehouse.report("deep_audit", "week2").where("subject = 'order_status'"))[0][2] == 2
+    assert ("domain", "order_status", 2, False) in rows(warehouse.report("deep_audit", "week2"))
     assert rows(spark.read.parquet(output)) == [KPIS]
     assert rows(spark.newSession().table("shop_bi.kpi_summary")) == [KPIS[:-1]]
     main(["sql", *location, "select sum(gross_sales) from daily_sales"])
