@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import Rules, breaks_any, broken_names
 from orderloom.model.spec import Field, ForeignKey, Layer, RangeCheck, TableSpec
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.merge import comparable
 from orderloom.operators.tally import stack
 
@@ -78,13 +78,15 @@ def key_findings(tables: Layer, spec: TableSpec, children: Iterable[TableSpec] =
     return findings.unpivot([], findings.columns, "rule_name", "violations")
 
 
-def orphan_tally(children: DataFrame, spec: TableSpec, parents: Layer) -> DataFrame:
-    """One row: all `rows`, and the `orphans` that lack at least one parent.
+def orphan_tally(
+    children: DataFrame, spec: TableSpec, parents: Layer, also: Column | bool = False
+) -> DataFrame:
+    """One row: all `rows`, and the `orphans` that lack a parent or for which `also` holds.
 
     The children are counted per combination of ids before each join, which flattens hot ids.
     """
     ids = [key.column for key in spec.foreign_keys]
-    rows = children.select(*ids, F.lit(False).alias("is_orphan"), F.lit(1).alias("rows"))
+    rows = children.select(*ids, F.lit(also).alias("is_orphan"), F.lit(1).alias("rows"))
     for done, key in enumerate(spec.foreign_keys):
         counted = rows.groupBy(*ids[done:], "is_orphan").agg(F.sum("rows").alias("rows"))
         known = parents[key.parent].select(key.column, F.lit(True).alias("is_known"))
@@ -126,10 +128,13 @@ def check_violations(rows: DataFrame, spec: TableSpec) -> DataFrame:
     )
 
 
-def orphans(children: DataFrame, parents: DataFrame, foreign_key: ForeignKey) -> DataFrame:
-    """The child rows that name a parent which does not exist."""
+def orphans(
+    children: DataFrame, parents: DataFrame, foreign_key: ForeignKey, row_id: Sequence[str]
+) -> DataFrame:
+    """The child rows, told apart by `row_id`, that name a parent which does not exist."""
     column = foreign_key.column
-    return children.where(F.isnotnull(column)).join(parents.select(column), column, "left_anti")
+    naming = children.where(F.isnotnull(column))
+    return salted_join(naming, parents.select(column), column, "left_anti", row_id)
 
 
 def with_parent_rules(
@@ -137,13 +142,12 @@ def with_parent_rules(
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The children looked up in their parents, and for each foreign key whether it is broken.
 
-    Parent keys must be unique. Both sides of each join are plain shuffles, so adaptive execution
-    splits the children of a very popular parent over many tasks.
+    Parent keys must be unique. The children of a very popular parent are spread over many tasks.
     """
-    rules = {}
+    rules, looked_up = {}, children
     for foreign_key in spec.foreign_keys:
-        found = f"_{foreign_key.name}"
-        ids = parents[foreign_key.parent].select(F.col(foreign_key.column).alias(found))
-        children = children.join(ids, F.col(foreign_key.column) == F.col(found), "left")
-        rules[foreign_key.name] = F.isnotnull(foreign_key.column) & F.isnull(found)
-    return children, rules
+        column, found = foreign_key.column, f"_{foreign_key.name}"
+        ids = parents[foreign_key.parent].select(column, F.lit(True).alias(found))
+        looked_up = salted_join(looked_up, ids, column, "left", spec.key, source=children)
+        rules[foreign_key.name] = F.isnotnull(column) & F.isnull(found)
+    return looked_up, rules

@@ -2,9 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# No other key can then hold more than about one in this many rows.
+_SALTED_KEYS = 64
+_ROWS_PER_SAMPLE = 256
+
 
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
@@ -25,3 +29,39 @@ def lookup(
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows with a key of the batch. A small batch thus spares a large table its shuffle."""
     return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi")
+
+
+def salted_join(
+    rows: DataFrame,
+    parents: DataFrame,
+    key: str,
+    how: str,
+    row_id: Sequence[str],
+    source: DataFrame | None = None,
+) -> DataFrame:
+    """`rows.join(parents, key, how)`, with the most frequent keys spread over all partitions.
+
+    Adaptive execution splits by compressed bytes, and so overlooks a hot key whose rows hold little
+    else. Here such rows are dealt by their `row_id`, and their parents are copied to meet them.
+    Keys are ranked in a sample of `source`, by default the rows themselves. Parents that are small
+    enough to be broadcast need none of this. `how` must not keep unmatched parents.
+    """
+    spark = rows.sparkSession
+    estimate = parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if estimate <= spark._jconf.autoBroadcastJoinThreshold():
+        return rows.join(parents, key, how)
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    is_frequent = F.array_contains(_most_frequent(source or rows, key, row_id), F.col(key))
+    salts = F.when(is_frequent, partitions).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+    copies = parents.withColumn("_salts", salts).select(
+        *parents.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
+    )
+    return dealt.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def _most_frequent(rows: DataFrame, key: str, row_id: Sequence[str]) -> Column:
+    """An array of keys. Sample and ties go by value, so both sides of a join get the same ones."""
+    sample = rows.where(F.xxhash64(*row_id) % _ROWS_PER_SAMPLE == 0)
+    leading = sample.groupBy(key).count().orderBy(F.desc("count"), key).limit(_SALTED_KEYS)
+    return leading.agg(F.collect_list(key)).scalar()

@@ -11,6 +11,8 @@ from orderloom.functions.calendar import month_start
 from orderloom.functions.decimals import or_zero, total
 from orderloom.functions.labels import label_key, or_unknown
 from orderloom.functions.rules import flag
+from orderloom.model.raw import ORDER_ITEMS
+from orderloom.operators.joins import salted_join
 from orderloom.operators.spellings import respell
 from orderloom.plans.bi.orders import with_buyer
 
@@ -74,9 +76,9 @@ def category_sales_monthly(
     named = products.select(
         "product_id", or_unknown("product_category_name", blank_as_unknown).alias(category)
     )
-    categorised = items.join(
-        named.withColumn(category, label_key(category)), "product_id", "left"
-    ).withColumn(category, or_unknown(category))
+    keyed = named.withColumn(category, label_key(category))
+    categorised = salted_join(items, keyed, "product_id", "left", ORDER_ITEMS.key)
+    categorised = categorised.withColumn(category, or_unknown(category))
     months = delivered.select("order_id", month_start("purchase_ts").alias("month_start"))
     sales = order_sales(categorised, category).join(months, "order_id")
     return respell(_sales_per(sales, "month_start", category), category, named)

@@ -80,14 +80,13 @@ def admitted_ids(raw: Layer) -> dict[str, DataFrame]:
 def admission_counts(raw: Layer) -> DataFrame:
     """Per table: its `raw_rows` and the `clean_rows` among them, from one pass over it."""
     parents = admitted_ids(raw)
-    return stack(
-        with_quarantine_reason(raw[name], CLEAN[name], parents).agg(
-            F.lit(name).alias("tbl"),
-            F.count("*").alias("raw_rows"),
-            F.count_if(F.isnull("quarantine_reason")).alias("clean_rows"),
-        )
-        for name in ENTITIES
-    )
+
+    def count(spec: TableSpec) -> DataFrame:
+        is_faulty = breaks_any(entry_rules(spec))
+        tally = constraints.orphan_tally(raw[spec.name], spec, parents, also=is_faulty)
+        return tally.selectExpr(f"'{spec.name}'", "rows", "rows - orphans")
+
+    return stack(count(CLEAN[name]).toDF("tbl", "raw_rows", "clean_rows") for name in ENTITIES)
 
 
 def entry_report(raw: Layer) -> DataFrame:
@@ -124,7 +123,7 @@ def integrity_report(clean: Layer, children: Layer | None = None) -> DataFrame:
 def orphan_rows(tables: Layer) -> DataFrame:
     """Every child row without a parent, once per foreign key, with the id that is missing."""
     return stack(
-        constraints.orphans(tables[name], tables[key.parent], key).select(
+        constraints.orphans(tables[name], tables[key.parent], key, spec.key).select(
             F.lit(key.name).alias("fk_name"),
             constraints.row_key(spec.key).alias("row_key"),
             F.col(key.column).alias("missing_id"),

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+from orderloom.cli import main
 from orderloom.model.clean import CLEAN
 from orderloom.model.raw import RAW
 from orderloom.plans.clean.layer import CleanLayer
@@ -81,5 +82,7 @@ def test_rows_that_reached_raw_in_another_way_are_not_missed(spark, tmp_path):
     deliveries = PlainDeliveries(spark, write_files(inbox, {"sellers/a.csv": "s2,,,\n"}))
     load_tables(deliveries, warehouse.raw_root, "abandoned")
     write_files(inbox, {"sellers/b.csv": "s3,,,\n"})
-    report = warehouse.catch_up(deliveries, "next")
+    places = ["--warehouse", warehouse.root, "--deliveries", str(inbox)]
+    main(["catch-up", *places, "--run-id", "next", "--output", f"{tmp_path}/report"])
+    report = spark.read.parquet(f"{tmp_path}/report")
     assert rows(report.where("tbl = 'sellers'"), "clean_rows") == [(3,)]

@@ -8,17 +8,18 @@ from pyspark.sql import functions as F
 from orderloom.model.clean import ORDER_ITEMS
 from orderloom.model.raw import GEOLOCATION, REVIEWS
 from orderloom.operators.constraints import orphan_tally, with_parent_rules
-from orderloom.operators.joins import lookup
+from orderloom.operators.joins import lookup, salted_join
 from orderloom.operators.merge import missing_rows
 from orderloom.plans.bi import queries as bi
 from orderloom.plans.bi.payments import payment_mix
+from orderloom.plans.clean import queries as clean
 from orderloom.plans.quality import queries as quality
 from orderloom.plans.quality.views import of_orders
 from orderloom.plans.staging import queries as staging
 from orderloom.sources.folders import materialized
 from orderloom.sources.inputs import RawTables
 from orderloom.sources.tables import Table
-from tests.support import physical_plan
+from tests.support import assert_same_rows, physical_plan
 
 
 @pytest.fixture
@@ -59,12 +60,31 @@ def test_a_lookup_spreads_a_hot_key_that_a_plain_join_does_not(cluster):
 
 def test_foreign_key_checks_spread_the_children_of_popular_parents(cluster):
     items = with_hot_keys(cluster, *[key.column for key in ORDER_ITEMS.foreign_keys])
-    ids = cluster.range(-1, 900)
+    items, ids = items.withColumn("order_item_id", F.col("id")), cluster.range(-1, 900)
     parents = {key.parent: ids.toDF(key.column) for key in ORDER_ITEMS.foreign_keys}
     looked_up, rules = with_parent_rules(items, ORDER_ITEMS, parents)
     assert largest_task_share(looked_up, *rules.values()) < 0.1
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_salting_spreads_hot_rows_that_look_too_small_to_be_split(cluster, how):
+    cluster.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    children = with_hot_keys(cluster, "key")
+    parents = cluster.range(500 if how == "left_anti" else -1, 900).toDF("key")
+    plain = children.join(parents, "key", how)
+    salted = salted_join(children, parents, "key", how, ["id"])
+    assert largest_task_share(plain) > 1 / 3 and largest_task_share(salted) < 0.1
+    assert sorted(salted.collect()) == sorted(plain.collect())
+
+
+@pytest.mark.parametrize(
+    "query",
+    [bi.category_sales_monthly, clean.foreign_key_violations, clean.clean_layer_quarantine_rebuild],
+)
+def test_salted_and_broadcast_joins_give_the_same_rows(spark, cluster, sample_dir, query):
+    assert_same_rows(query(cluster, sample_dir).collect(), query(spark, sample_dir).collect())
+
+
 def shuffled_rows(result):
     """How many rows each shuffle wrote while the result was computed."""
     result.collect()
