@@ -93,14 +93,14 @@ def find_overlaps(
 
     docs = id_and_text(docs).where("doc_id is not null")
     docs = docs.select("doc_id", F.xxhash64("text").alias("doc_text"), "text")
-    found = map_slices(docs, of_documents, f"doc_id long, doc_text long, {_WINDOWS}").select(
-        "doc_id", "doc_text", "window", F.col("position").alias("at"), F.col("values").alias("found")
+    found = map_slices(docs, of_documents, f"doc_id long, doc_text long, {_WINDOWS}").selectExpr(
+        "doc_id", "doc_text", "window", "position as found_at", "values as found"
     )
-    shift = (F.col("at") - F.col("position")).alias("shift")
+    match = F.struct(F.expr("found_at - position as shift"), "position", "slots", "values", "found")
     shared = (
         found.join(wanted, "window")
         .groupBy("doc_id", "doc_text", "item_id", "item_text", "text_words")
-        .agg(F.collect_set(F.struct(shift, "position", "slots", "values", "found")).alias("windows"))
+        .agg(F.collect_set(match).alias("windows"))
     )
 
     def judged(batches: Batches) -> Batches:

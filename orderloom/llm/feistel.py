@@ -14,12 +14,9 @@ from typing import Self
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-ROUNDS = 10
-
+from orderloom.llm.expressions import let
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """`body(value)` with `value` computed once: inside a lambda, Spark repeats shared parts."""
-    return F.transform(F.array(value), lambda held: body(held))[0]
+ROUNDS = 10
 
 
 @dataclass(frozen=True)
@@ -41,15 +38,18 @@ class Cipher:
 
     def _rounds(self, tweak: str, symbols: Column, radix: Callable[[Column], Column]) -> Column:
         def one_round(state: Column, number: Column) -> Column:
-            def moved(symbol: Column, place: Column, other_half: Column) -> Column:
-                message = F.concat_ws("|", F.lit(f"{self.secret}|{tweak}"), number, place, other_half)
+            def is_changing(place: Column) -> Column:
+                return place % 2 == number % 2
+
+            def moved(symbol: Column, place: Column, half: Column) -> Column:
+                message = F.concat_ws("|", F.lit(f"{self.secret}|{tweak}"), number, place, half)
                 step = F.conv(F.substring(F.sha2(message, 256), 1, 14), 16, 10).cast("long")
                 shifted = F.pmod(symbol - step if self.backwards else symbol + step, radix(place))
-                return F.when(place % 2 == number % 2, shifted).otherwise(symbol)
+                return F.when(is_changing(place), shifted).otherwise(symbol)
 
-            masked = F.transform(state, lambda symbol, place: F.when(place % 2 != number % 2, symbol))
+            resting = F.transform(state, lambda symbol, place: F.when(~is_changing(place), symbol))
             return let(
-                F.array_join(masked.cast("array<string>"), ",", "_"),
+                F.array_join(resting.cast("array<string>"), ",", "_"),
                 lambda half: F.transform(state, lambda symbol, place: moved(symbol, place, half)),
             )
 

@@ -5,8 +5,6 @@ Spark's committed output are ever read, so a lost or repeated task cannot damage
 """
 
 import mmap
-import shutil
-import tempfile
 import uuid
 from collections.abc import Iterable, Sequence
 
@@ -26,14 +24,12 @@ def write_file(folder: str, suffix: str, parts: Iterable[np.ndarray | bytes]) ->
 
 
 def mapped(folder: str, name: str) -> np.ndarray:
-    """A file's bytes, mapped read-only. A remote file is first copied to a nameless local one."""
+    """A file's bytes, mapped read-only. One in a store that is not mounted is read instead."""
     file_system, path = fs.FileSystem.from_uri(folder)
-    is_local = isinstance(file_system, fs.LocalFileSystem)
-    with open(f"{path}/{name}", "rb") if is_local else tempfile.TemporaryFile() as file:
-        if not is_local:
-            with file_system.open_input_stream(f"{path}/{name}", compression=None) as remote:
-                shutil.copyfileobj(remote, file)
-            file.flush()
+    if not isinstance(file_system, fs.LocalFileSystem):
+        with file_system.open_input_file(f"{path}/{name}") as remote:
+            return np.frombuffer(remote.read_buffer(), np.uint8)
+    with open(f"{path}/{name}", "rb") as file:
         return np.frombuffer(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ), np.uint8)
 
 

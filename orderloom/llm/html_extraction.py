@@ -79,7 +79,7 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
             None if other is None else (blocks[other], labels[other])
             for other in (before[index], after[index])
         ]
-        return _inherits_good(blocks[index], *neighbours, next_is_decided=after[index] == index + 1)
+        return _inherits_good(blocks[index], *neighbours, is_adjacent=after[index] == index + 1)
 
     return "\n".join(block.text for index, block in enumerate(blocks) if is_text(index))
 
@@ -147,7 +147,7 @@ def _nearest_decided(labels: list[Label], step: int) -> list[int | None]:
 type Neighbour = tuple[Block, Label] | None
 
 
-def _inherits_good(block: Block, before: Neighbour, after: Neighbour, next_is_decided: bool) -> bool:
+def _inherits_good(block: Block, before: Neighbour, after: Neighbour, is_adjacent: bool) -> bool:
     """Neighbours that agree decide. Otherwise the one that is closer in the page's tree does.
 
     The edge of a declared article counts as a good neighbour, and the edge of the page as a bad
@@ -161,7 +161,7 @@ def _inherits_good(block: Block, before: Neighbour, after: Neighbour, next_is_de
         return len(commonprefix([place.path, neighbour[0].place.path])), neighbour[1] is Label.GOOD
 
     votes = vote(before), vote(after)
-    if next_is_decided and place.block_tag in HEADINGS and (votes[1][1] or place.block_tag != "h1"):
+    if is_adjacent and place.block_tag in HEADINGS and (votes[1][1] or place.block_tag != "h1"):
         return votes[1][1]
     if place.region != OUTSIDE:
         return votes[0][1] or votes[1][1]

@@ -8,7 +8,7 @@ import numpy as np
 class KdTree:
     """Cells are halved at the median of their widest axis until each holds at most `leaf_size`.
 
-    The tree is complete, so it is stored by level: the children of node i are 2i and 2i + 1.
+    The tree is complete, so it is stored by level: node i has the children 2i and 2i + 1.
     """
 
     def __init__(self, points: np.ndarray, leaf_size: int = 64) -> None:
@@ -24,7 +24,7 @@ class KdTree:
         self._points = np.vstack([points, np.full_like(points[:1], np.inf)])[self._members]
 
     def leaves_within(self, query: np.ndarray, squared_radius: float) -> np.ndarray:
-        """The leaves whose boxes reach into the ball, found by descending three levels at a time."""
+        """The leaves whose boxes reach into the ball, found three levels at a time."""
         nodes, level, deepest = np.zeros(1, np.int64), 0, len(self._boxes) - 1
         while level < deepest:
             step = min(3, deepest - level)
@@ -62,4 +62,4 @@ def _halves(points: np.ndarray, cell: np.ndarray) -> list[np.ndarray]:
 
 def _boxes(points: np.ndarray, cells: list[np.ndarray]) -> np.ndarray:
     """The lowest and the highest corner of each cell."""
-    return np.array([[corner(points[cell], axis=0) for cell in cells] for corner in (np.min, np.max)])
+    return np.array([[end(points[cell], axis=0) for cell in cells] for end in (np.min, np.max)])

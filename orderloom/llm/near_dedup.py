@@ -69,7 +69,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = DEFAULT_SIMILARI
     roots = connected_components(confirmed(_seats_by_leader(suspects, similarity)))
     pools = materialized(_open_pools(members, roots))
     if not pools.isEmpty():
-        roots = connected_components(roots.union(confirmed(_all_seats(pools, suspects, similarity))))
+        further_links = confirmed(_all_seats(pools, suspects, similarity))
+        roots = connected_components(roots.union(further_links))
 
     originals = lookup(sketches, firsts, _DIGEST).withColumn("node", F.coalesce("first", "doc_id"))
     return lookup(originals, roots, ["node"]).select(
@@ -112,8 +113,10 @@ def _shared_buckets(sketches: DataFrame, firsts: DataFrame) -> DataFrame:
 
 
 def _blocks(similarity: Similarity, counted: Column | bool = True) -> Column:
-    weight = F.when(F.lit(counted), F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)))
-    return F.ceil(F.sum(weight) / similarity.block_shingles)
+    """How many blocks the counted documents fill; null without any. A huge one fills one."""
+    size = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT))
+    weight = F.least(size, F.lit(similarity.block_shingles))
+    return F.ceil(F.sum(F.when(F.lit(counted), weight)) / similarity.block_shingles)
 
 
 def _own_block(blocks: Column) -> Column:
@@ -126,7 +129,8 @@ def _every_block(blocks: Column) -> Column:
 
 def _seats_by_leader(suspects: DataFrame, similarity: Similarity) -> DataFrame:
     """Each document in one block of its leader's pool, and the leader in all of them."""
-    pools, blocks = suspects.groupBy("pool").agg(_blocks(similarity).alias("blocks")), F.col("blocks")
+    pools = suspects.groupBy("pool").agg(_blocks(similarity).alias("blocks"))
+    blocks = F.col("blocks")
     followers = lookup(suspects, pools, ["pool"]).select("doc_id", "pool", _own_block(blocks))
     seats = followers.union(pools.select("pool", "pool", _every_block(blocks)))
     return seats.toDF("doc_id", "pool", "block").select(
@@ -185,7 +189,7 @@ def _all_seats(pools: DataFrame, suspects: DataFrame, similarity: Similarity) ->
     is_outsider = F.col("root") != F.col("largest")
 
     def role(condition: Column, match: int, is_left: bool) -> Column:
-        return F.when(condition, F.struct(F.lit(match).alias("match"), F.lit(is_left).alias("left")))
+        return F.when(condition, F.expr(f"struct({match} as match, {is_left} as left)"))
 
     roles = F.array(
         role(is_outsider & is_central, 1, True),

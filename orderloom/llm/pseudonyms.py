@@ -26,7 +26,8 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderloom.llm.feistel import Cipher, let
+from orderloom.llm.expressions import let
+from orderloom.llm.feistel import Cipher
 
 _FIRST_DAY = date(1900, 1, 1)
 # The 73,049 days from 1900 to 2099, as a number of two symbols.

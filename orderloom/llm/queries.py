@@ -61,7 +61,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def token_file_round_trip(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Write the documents as binary token files under `root`, and describe what they read back as."""
+    """Write the documents as binary token files under `root`, and describe what is read back."""
     root = root or new_run_folder(spark, "token_files")
     docs = read_table(spark, data_dir, "documents")
     write_token_files(docs, root, tokenizer_file("word_bpe_49k.json"), stages.END_ID)

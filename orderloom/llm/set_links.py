@@ -27,8 +27,8 @@ def tile_links(seats: DataFrame, docs: DataFrame, width: int, threshold: Fractio
             roots = ids.copy()
             for first, count in zip(*equal_runs(batch["tile"].to_numpy()), strict=True):
                 offsets = sets.offsets[first : first + count + 1]
-                hashes = sets.hashes[offsets[0] : offsets[-1]]
-                roots[first : first + count] = ids[first + _roots(hashes, np.diff(offsets), threshold)]
+                hashes, sizes = sets.hashes[offsets[0] : offsets[-1]], np.diff(offsets)
+                roots[first : first + count] = ids[first + _roots(hashes, sizes, threshold)]
             yield pa.record_batch({"doc_id": ids, "other": roots}).filter(ids != roots)
 
     seated = seats.join(docs.select("doc_id", "text"), "doc_id")

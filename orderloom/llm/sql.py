@@ -53,7 +53,8 @@ shared AS (
 ),
 links AS (
     SELECT shared.doc_id, other_id
-    FROM shared JOIN sizes one ON one.doc_id = shared.doc_id JOIN sizes other ON other.doc_id = other_id
+    FROM shared JOIN sizes one ON one.doc_id = shared.doc_id
+    JOIN sizes other ON other.doc_id = other_id
     WHERE 100 * common >= 75 * (one.n_shingles + other.n_shingles - common)
 ),
 reached AS (

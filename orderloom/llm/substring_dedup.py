@@ -19,11 +19,12 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.anchors import SHORTEST_WINDOW, repeated_anchors
-from orderloom.llm.arrays import changes, equal_runs, offsets_of, owners, ranges
+from orderloom.llm.arrays import equal_runs, offsets_of, owners, ranges
+from orderloom.llm.expressions import let
 from orderloom.llm.inputs import distinct_documents
 from orderloom.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices, materialized, slices
@@ -107,8 +108,8 @@ def _sort_shards(stretches: DataFrame, length: int, shard_bytes: int) -> DataFra
 def _shard_pieces(shard: pa.RecordBatch, number: int, length: int) -> pa.RecordBatch:
     """Runs of windows that are repeats, and runs of earliest windows that other shards may have."""
     shard = shard.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    texts = Texts.of(shard["bytes"])
-    starts, windows, anchors, occurrences = (f.to_numpy() for f in shard["runs"].flatten().flatten())
+    texts, runs = Texts.of(shard["bytes"]), shard["runs"].flatten()
+    starts, windows, anchors, occurrences = (field.to_numpy() for field in runs.flatten())
     stretch = owners(shard["runs"].value_lengths().to_numpy())
     to_shard = (texts.offsets[:-1] - shard["start"].to_numpy())[stretch]
     positions, run = ranges(starts + to_shard, windows), owners(windows)
@@ -135,8 +136,8 @@ def _shard_pieces(shard: pa.RecordBatch, number: int, length: int) -> pa.RecordB
     )
 
 
-def _judge_windows(text: bytes, positions: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """Whether the window at each position equals one at an earlier position, and its sorted rank."""
+def _judge_windows(text: bytes, positions: np.ndarray, length: int) -> tuple[np.ndarray, ...]:
+    """Whether the window at each position equals an earlier one, and its rank in sorted order."""
     order, group = suffix_array(text, length)
     kinds = np.flatnonzero(common_prefixes(text, order, group, length) < length)
     ranks = np.empty(len(text), np.int32)
@@ -156,12 +157,12 @@ def _merge_shards(pieces: DataFrame, length: int, crowd: int) -> DataFrame:
         .where("is_shared")
     )
 
-    def piece(route, start, content, ranks):
+    def piece(route: Column, start: Column, content: Column, ranks: Column) -> Column:
         return F.struct(
             route.alias("route"), start.alias("start"), content.alias("bytes"), ranks.alias("ranks")
         )
 
-    def single_window(rank, index):
+    def single_window(rank: Column, index: Column) -> Column:
         content = F.substring("bytes", index + 1, length)
         return piece(F.xxhash64(content), F.col("start") + index, content, F.array(rank))
 
@@ -231,10 +232,14 @@ def _without(docs: DataFrame, spans: DataFrame) -> DataFrame:
         F.coalesce("spans", F.array()).alias("spans"),
     )
     n_bytes = F.length("bytes").cast("long")
-    kept_parts = F.zip_with(
-        F.array_prepend("spans.end", F.lit(0).cast("long")),
-        F.array_append("spans.start", n_bytes),
-        lambda start, end: F.substring("bytes", start + 1, end - start).cast("string"),
-    )
-    kept = F.array_join(kept_parts, "").cast("binary")
+
+    def between_spans(content: Column) -> Column:
+        parts = F.zip_with(
+            F.array_prepend("spans.end", F.lit(0).cast("long")),
+            F.array_append("spans.start", n_bytes),
+            lambda start, end: F.substring(content, start + 1, end - start).cast("string"),
+        )
+        return F.array_join(parts, "").cast("binary")
+
+    kept = let(F.col("bytes"), between_spans)
     return rows.select("doc_id", n_bytes.alias("n_bytes"), "spans", kept.alias("kept"))

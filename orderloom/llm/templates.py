@@ -76,5 +76,6 @@ class Templates:
         with_slots = starts[(slots > 0) & (2 * slots <= width)]
         placeholders = mixed(np.arange(len(Slot)))[self.slots]
         canonical = np.where(self.slots == Slot.NONE, self.values, placeholders)
-        hashes = window_hashes(self.values, width)[starts], window_hashes(canonical, width)[with_slots]
-        return np.concatenate(hashes), np.concatenate([starts, with_slots])
+        as_read = window_hashes(self.values, width)[starts]
+        as_templates = window_hashes(canonical, width)[with_slots]
+        return np.append(as_read, as_templates), np.append(starts, with_slots)

@@ -34,6 +34,7 @@ _SHARDS = (
     "first_doc_id long, last_doc_id long, documents long, tokens long, id_bytes long, "
     "ids_file string, index_file string"
 )
+_DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 _TEXT_BYTES_PER_STEP = 2 << 20
 _TOKENS_PER_STEP = 1 << 20
 
@@ -61,9 +62,9 @@ def write_token_files(
     tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     shards = max(tasks, text_bytes(docs) // shard_bytes)
     in_order = docs.repartitionByRange(shards, "doc_id").sortWithinPartitions("doc_id")
-    tokens_so_far = F.sum("tokens").over(Window.orderBy("first_doc_id"))
-    manifest = map_partitions(in_order, write_shard, _SHARDS)
-    manifest.withColumn("start", tokens_so_far - F.col("tokens")).write.parquet(f"{folder}/manifest")
+    tokens_before = F.sum("tokens").over(Window.orderBy("first_doc_id")) - F.col("tokens")
+    manifest = map_partitions(in_order, write_shard, _SHARDS).withColumn("start", tokens_before)
+    manifest.write.parquet(f"{folder}/manifest")
     return read_manifest(spark, folder)
 
 
@@ -85,7 +86,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
     manifest = read_manifest(spark, folder)
     one_each = manifest.repartitionByRange(max(manifest.count(), 1), "first_doc_id")
-    return map_partitions(one_each, read_shards, "doc_id long, start long, n_tokens long, ids binary")
+    return map_partitions(one_each, read_shards, _DOCUMENTS)
 
 
 class TokenShard:

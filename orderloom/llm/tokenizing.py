@@ -7,6 +7,7 @@ several times as fast as encoding whole texts, with the same ids.
 
 import re
 import string
+from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain, repeat
 
@@ -102,7 +103,7 @@ class Encoder:
             for piece in pieces
         ]
 
-    def _letter_spellings(self):
+    def _letter_spellings(self) -> tuple[dict[int, str], Callable[[str], object]]:
         """What the tokenizer's own preparation makes of each letter and of a leading space."""
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 

@@ -81,8 +81,7 @@ def train(
     known = flat("truths").reshape(len(table), len(categories)).T
     features = Features(len(table), rows, flat("keys"))
     chain, unseen = Chain.fit(features, known, table["fold"].to_numpy(), training)
-    right, judged = ((unseen >= 0.5) == known).sum(axis=1), (~np.isnan(known)).sum(axis=1)
-    accuracy = [float(hits / total) if total else None for hits, total in zip(right, judged)]
+    accuracy = np.ma.array((unseen >= 0.5) == known, mask=np.isnan(known)).mean(axis=1).tolist()
     return ToxicityModel(tuple(categories), chain, dict(zip(categories, accuracy, strict=True)))
 
 
@@ -95,7 +94,8 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     names = ["doc_id", *(f"{category}_probability" for category in model.categories)]
 
     def scored(batch: pa.RecordBatch) -> pa.RecordBatch:
-        return pa.record_batch([batch["doc_id"], *model.probabilities(batch["text"]).values()], names)
+        probabilities = model.probabilities(batch["text"])
+        return pa.record_batch([batch["doc_id"], *probabilities.values()], names)
 
     schema = ", ".join(["doc_id long", *(f"`{name}` double" for name in names[1:])])
     return map_slices(id_and_text(docs), scored, schema)

@@ -1,5 +1,5 @@
 from hypothesis import HealthCheck, settings
 
 # A Spark session in the same process makes single examples take uneven time.
-settings.register_profile("beside_spark", deadline=None, suppress_health_check=[HealthCheck.too_slow])
-settings.load_profile("beside_spark")
+settings.register_profile("patient", deadline=None, suppress_health_check=[HealthCheck.too_slow])
+settings.load_profile("patient")

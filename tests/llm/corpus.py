@@ -10,8 +10,8 @@ from tests.support import frame
 
 # Names that the operators use for their own columns.
 CLASHING_COLUMNS = """anchor bucket bytes count first fold group ids kept keys length n_shingles
-    node offset piece pii_kinds pool position root route row score sequence_id shard spans start tile
-    values window""".split()
+    node offset piece pii_kinds pool position root route row score sequence_id shard spans start
+    tile values window""".split()
 
 _SYLLABLES = "ka lo mi ren tu sa vel dor né qui ab sto ü fen".split()
 _FUNCTION_WORDS = "the of and to in is that with".split()

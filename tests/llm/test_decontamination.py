@@ -42,7 +42,7 @@ def benchmark(spark):
 
 @pytest.fixture(scope="module")
 def overlaps(spark, benchmark):
-    texts = [f"{prose(n, 50)} zz {text} zz {prose(-n, 50)}" for n, (text, _) in enumerate(CASES.values())]
+    texts = [f"{prose(1, 50)} zz {text} zz {prose(2, 50)}" for text, _ in CASES.values()]
     found = find_overlaps(documents(spark, enumerate(texts)), benchmark).collect()
     assert len(found) == len({row.doc_id for row in found})
     return {list(CASES)[row.doc_id]: row for row in found}
@@ -78,7 +78,8 @@ def test_the_sample_corpus_against_a_plain_search(spark, data_root):
         return {tuple(words[start : start + 13]) for start in range(len(words) - 12)}
 
     folder = f"{data_root}/sf0.01"
-    wanted = set().union(*(phrases(row.text) for row in read_table(spark, folder, "benchmark").collect()))
+    questions = rows(read_table(spark, folder, "benchmark"), "text")
+    wanted = set().union(*(phrases(text) for (text,) in questions))
     texts = rows(read_table(spark, folder, "documents"), "doc_id", "text")
     expected = [(doc_id, not wanted.isdisjoint(phrases(text))) for doc_id, text in texts]
     assert any(is_leak for _, is_leak in expected)

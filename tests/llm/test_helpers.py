@@ -54,10 +54,11 @@ def test_a_hash_table_finds_what_was_stored_and_nothing_else(tmp_path):
     hashes = mixed(np.arange(6000))
     is_stored = (np.arange(6000) % 2 == 0) & (bucket_of(hashes, 3) > 0)
     counts = np.stack([np.arange(6000) + 1, np.arange(6000) % 7]) * is_stored
+    folder = tmp_path.as_uri()
     for key_type in (np.uint32, np.uint64):
         shards = [is_stored & (bucket_of(hashes, 3) == shard) for shard in (1, 2)]
-        files = [write_shard(tmp_path.as_uri(), hashes[s], counts[:, s], 3, key_type) for s in shards]
-        table = HashTable(tmp_path.as_uri(), 2, (None, *files), (0, *map(np.sum, shards)))
+        files = [write_shard(folder, hashes[s], counts[:, s], 3, key_type) for s in shards]
+        table = HashTable(folder, 2, (None, *files), (0, *map(np.sum, shards)))
         numbers, found = table.lookup(hashes)
         assert found.tolist() == counts.tolist()
         assert sorted(numbers[is_stored]) == list(range(len(table)))

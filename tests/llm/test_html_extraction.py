@@ -14,6 +14,7 @@ from tests.support import frame, rows
 
 # All pages are made up.
 ONE, TWO, OTHER = (prose(seed, 60) for seed in range(3))
+FRAGMENTS = "< > </ <p> </p> <li> <a </a> <b> <h1> <td> <tr> ' \" = <!-- x &".split()
 LINKS = "<ul>" + "".join(f'<li><a href="/{n}">More about {n}</a>' for n in range(4)) + "</ul>"
 
 
@@ -40,8 +41,8 @@ def test_without_telling_markup_the_block_rules_decide():
 
 def test_the_element_around_the_title_stands_in_for_an_undeclared_article():
     page = f"""<div class="page sidebar-left"><div><p>{OTHER}</div>
-        <div><h1>Title</h1><div><p>{ONE}<p><a href="/">A source</a><p>{TWO}<div>{"7 " * 50}</div></div>
-        </div><div class="sidebar"><p>Subscribe</div></div>"""
+        <div><h1>Title</h1><div><p>{ONE}<p><a href="/">A source</a><p>{TWO}<div>{"7 " * 50}
+        </div></div></div><div class="sidebar"><p>Subscribe</div></div>"""
     assert main_text(page).split("\n") == ["Title", ONE, "A source", TWO, " ".join("7" * 50)]
 
 
@@ -61,7 +62,7 @@ def test_text_of_an_article(inside, expected):
     assert main_text(f"<form><article>{inside}</article></form>") == expected
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <li> <a </a> <b> <td> <tr> ' \" = <!-- x &".split())))
+@given(st.lists(st.sampled_from(FRAGMENTS)))
 def test_any_markup_can_be_read(parts):
     assert "\n\n" not in main_text("<article>" + " ".join(parts))
 
@@ -76,9 +77,10 @@ def test_hostile_markup_takes_linear_time(unit):
 def test_odd_rows(spark):
     long_page = "<article>" + f"<p>{ONE}" * 5000
     values = [(1, None, None), (2, "u", ""), (None, "u", LINKS), *[(3, "u", long_page)] * 2]
-    pages = frame(spark, "page_id long, url string, html string", values).selectExpr("*", "1 as text")
+    pages = frame(spark, "page_id long, url string, html string", values)
     whole = (3, "u", "\n".join([ONE] * 5000))
-    assert rows(extract_main_text(pages)) == [(None, "u", ""), (1, None, ""), (2, "u", ""), whole, whole]
+    found = rows(extract_main_text(pages.selectExpr("*", "1 as text")))
+    assert found == [(None, "u", ""), (1, None, ""), (2, "u", ""), whole, whole]
     assert extract_main_text(pages.limit(0)).count() == 0
 
 

@@ -35,7 +35,8 @@ class PlainModel:
             n = Counter(counts.values())
             self.discounts[length] = [0, 0.5, 1, 1.5]
             if all(n[k] for k in (1, 2, 3, 4)):
-                estimated = [k - (k + 1) * n[1] / (n[1] + 2 * n[2]) * n[k + 1] / n[k] for k in (1, 2, 3)]
+                y = n[1] / (n[1] + 2 * n[2])
+                estimated = [k - (k + 1) * y * n[k + 1] / n[k] for k in (1, 2, 3)]
                 if min(estimated) > 0:
                     self.discounts[length] = [0, *estimated]
             for gram, count in counts.items():
@@ -102,7 +103,8 @@ def test_the_sample_corpus_against_plain_counts(spark, sample_dir):
     for doc_id, text in texts.items():
         counts = [seen[token] for token in tokens(text)]
         base = math.fsum(math.log10((count + 1) / (total + len(seen) + 1)) for count in counts)
-        expected.append((doc_id, held_out[doc_id], len(counts), sum(map(bool, counts)), total, base))
+        known = sum(map(bool, counts))
+        expected.append((doc_id, held_out[doc_id], len(counts), known, total, base))
     found = language_model_scores(spark, sample_dir).collect()
     assert_same_rows([row[:6] for row in found], expected)
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

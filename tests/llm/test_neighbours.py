@@ -1,4 +1,5 @@
 import math
+from itertools import product
 
 import numpy as np
 import pytest
@@ -20,7 +21,9 @@ def vectors(spark, values):
     return table.selectExpr("*", "0 as shard", "0 as score", "0 as query_id")
 
 
-@pytest.mark.parametrize(("degrees", "tabulated"), [(1, 3.841), (2, 5.991), (7, 14.067), (16, 26.296)])
+@pytest.mark.parametrize(
+    ("degrees", "tabulated"), [(1, 3.841), (2, 5.991), (7, 14.067), (16, 26.296)]
+)
 def test_chi_square_quantiles(degrees, tabulated):
     assert chi_square_quantile(0.95, degrees) == pytest.approx(tabulated, abs=1e-3)
 
@@ -36,7 +39,7 @@ def test_the_tree_hands_out_each_point_once_and_in_its_ring(count):
 
 def test_on_clustered_vectors_the_search_stops_early():
     chance = np.random.default_rng(0)
-    points = np.repeat(chance.normal(size=(400, 64)), 20, axis=0) + chance.normal(0, 0.2, (8000, 64))
+    points = chance.normal(np.repeat(chance.normal(size=(400, 64)), 20, axis=0), 0.2)
     index = ProjectionIndex(np.arange(8000), points, SearchSettings())
     for query in range(0, 8000, 80):
         assert (index.search(query, points[query], 5)[0] // 20 == query // 20).all()
@@ -45,7 +48,7 @@ def test_on_clustered_vectors_the_search_stops_early():
 
 def test_recall_and_scores_on_the_sample_embeddings(spark, data_root):
     table = read_table(spark, f"{data_root}/sf0.1", "embeddings")
-    ids, points = map(np.array, zip(*sorted(table.select("vec_id", "embedding").collect()), strict=True))
+    ids, points = map(np.array, zip(*rows(table, "vec_id", "embedding"), strict=True))
     assert (ids == np.arange(len(ids))).all()
     units = points / np.linalg.norm(points, axis=1, keepdims=True)
     cosines = units @ units.T - 3 * np.eye(len(ids))
@@ -56,7 +59,7 @@ def test_recall_and_scores_on_the_sample_embeddings(spark, data_root):
         nearest_neighbours(table, table.where("vec_id % 50 = 0"), 5, in_tiles),
     ):
         found = rows(result)
-        assert [row[:2] for row in found] == [(query, n) for query in ids[::50] for n in range(1, 6)]
+        assert [row[:2] for row in found] == list(product(ids[::50], range(1, 6)))
         assert all(abs(score - cosines[query, near]) < 1e-12 for query, _, near, score in found)
         assert len(true & {(query, near) for query, _, near, _ in found}) >= 0.95 * len(true)
 

@@ -30,12 +30,12 @@ def by_sequence(pieces, capacity):
     return grouped
 
 
-@given(st.integers(1, 21).flatmap(lambda n: st.tuples(st.just(n), st.lists(st.integers(1, n), max_size=8))))
-def test_bins_are_valid_and_between_the_optimum_and_best_fit(case):
-    capacity, sizes = case[0], np.array(case[1], np.int64)
+@given(st.integers(1, 21), st.lists(st.integers(0, 20), max_size=8))
+def test_bins_are_valid_and_between_the_optimum_and_best_fit(capacity, numbers):
+    sizes = np.array(numbers, np.int64) % capacity + 1
     fills = np.bincount(assign_bins(sizes, capacity), sizes)
     assert ((fills > 0) & (fills <= capacity)).all()
-    optimum = fewest_bins(case[1], capacity)
+    optimum = fewest_bins(sizes.tolist(), capacity)
     assert lower_bound(sizes, capacity) <= optimum <= len(fills) <= len(best_fit(sizes, capacity))
 
 
@@ -62,9 +62,9 @@ def test_sequences_hold_every_document_whole(spark, group_size):
         assert (4 * piece.start, 4 * piece.length) == (len(joined[piece.doc_id]), len(piece.ids))
         assert piece.piece == -(-piece.start // 64) and (piece.length == 64 or piece.piece == 0)
         joined[piece.doc_id] += piece.ids
-    tokenizer = Tokenizer.from_file(path)
+    encode = Tokenizer.from_file(path).encode
     assert joined == {
-        doc_id: np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
+        doc_id: np.array([*encode(text, add_special_tokens=False).ids, 2], "<u4").tobytes()
         for doc_id, text in by_id(values).items()
     }
     expected = {n: b"".join(p.ids for p in own) for n, own in by_sequence(pieces, 64).items()}

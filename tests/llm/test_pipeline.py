@@ -9,7 +9,7 @@ from tests.llm.corpus import by_id, documents, odd_rows, prose
 from tests.support import arrow_table, assert_same_rows, in_order, rows
 
 # Made-up abuse, benchmark question and card number.
-TOXIC = [(n, f"{prose(n, 40)} blorg {prose(-n, 40)}") for n in range(100, 130)]
+TOXIC = [(n, f"{prose(n, 40)} blorg {prose(n + 900, 40)}") for n in range(100, 130)]
 QUESTION, CARD = prose(777, 30), "4111111111111111"
 CLEAN = [(n, prose(n, 80)) for n in range(100)]
 COPIES = [(200, prose(1, 80)), (201, prose(2, 80) + " and more")]

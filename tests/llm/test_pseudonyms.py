@@ -113,9 +113,12 @@ def test_odd_rows(spark, replaced):
 def test_the_sample_corpus_loses_its_personal_data_without_python_or_a_shuffle(spark, sample_dir):
     result = pseudonymized_documents(spark, sample_dir)
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
-    personal = re.compile(r"[\w.]+@[\w.]+\w|\b\d{16}\b|\(\d{3}\) [\d-]{8}|(?:\d+\.){3}\d+|\w{40}(?=\")")
+    personal = re.compile(
+        r'[\w.]+@[\w.]+\w|\b\d{16}\b|\(\d{3}\) [\d-]{8}|(?:\d+\.){3}\d+|\w{40}(?=")'
+    )
     before = rows(read_table(spark, sample_dir, "documents"), "doc_id", "text")
-    for (_, old), (_, new, count) in zip(before, rows(result, "doc_id", "text", "n_replaced"), strict=True):
+    after = rows(result, "doc_id", "text", "n_replaced")
+    for (_, old), (_, new, count) in zip(before, after, strict=True):
         assert personal.sub("", old) == personal.sub("", new)
         assert count == len(personal.findall(old))
         assert not any(value in new for value in personal.findall(old))

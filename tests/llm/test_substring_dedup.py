@@ -12,7 +12,8 @@ from orderloom.llm.substring_dedup import merged_repeats, remove_repeats
 from orderloom.llm.suffix_arrays import common_prefixes, merge_runs, suffix_array
 from tests.llm.corpus import by_id, documents, odd_rows, prose
 
-REPETITIVE = st.lists(st.sampled_from([b"a", b"ab", b"\0", b"\xff", b"abracadabra" * 3])).map(b"".join)
+PARTS = [b"a", b"ab", b"\0", b"\xff", b"abracadabra" * 3]
+REPETITIVE = st.lists(st.sampled_from(PARTS)).map(b"".join)
 
 
 def brute_force(values, length):
@@ -69,7 +70,7 @@ def test_a_route_is_merged_across_batches():
 
 
 def test_copies_passages_and_odd_rows(spark):
-    passage, exactly, nearly = prose(1, 80), "é" * 20 + prose(2, 99)[:1] + "0123456789" * 6, "x" * 99
+    passage, exactly, nearly = prose(1, 80), "é" * 20 + "0123456789" * 6, "x" * 99
     values = [
         (5, prose(3, 200)),
         (4, prose(3, 200)),
@@ -85,6 +86,7 @@ def test_copies_passages_and_odd_rows(spark):
     found = removed(spark, values, 100)
     assert found == brute_force(values, 100)
     assert found[5][2] == b"" and not found[4][1] and not found[63][1]
+    assert found[61] == (102, [(1, 101)], b"[]")
     assert found[2**63 - 1] == (5000, [(1, 5000)], b"y")
 
 
@@ -95,7 +97,8 @@ def test_tiny_shards_give_the_same_result(spark, length, crowd):
         (n, "".join(source[(at := chance.randrange(3000)) : at + 250] for _ in range(3)))
         for n in chance.sample(range(1000), 120)
     ]
-    assert removed(spark, values, length, shard_bytes=600, crowd=crowd) == brute_force(values, length)
+    found = removed(spark, values, length, shard_bytes=600, crowd=crowd)
+    assert found == brute_force(values, length)
 
 
 @pytest.mark.parametrize("values", [[], [(1, None), (2, "short")]])

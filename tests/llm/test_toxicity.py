@@ -18,15 +18,16 @@ def labelled(number):
     """Made-up abuse: a text is severe if it both insults and threatens."""
     chance = random.Random(number)
     insult, threat = chance.random() < 0.3, chance.random() < 0.3
-    words = [chance.choice(["Blorg!", "snarf"])] * insult + [chance.choice(["zap", "SMITE"])] * threat
-    text = " ".join([prose(number, 30), *words, prose(-number, 30)])
+    words = chance.sample(["Blorg!", "snarf"], insult) + chance.sample(["zap", "SMITE"], threat)
+    text = " ".join([prose(number, 30), *words, prose(number + 5000, 30)])
     return number, int(insult), int(threat), int(insult and threat), text
 
 
 @pytest.fixture(scope="module")
 def model(spark):
     known = [*map(labelled, range(600))]
-    awkward = [(None, 1, 1, 1, ""), (9001, 1, 1, 1, ""), (9005, None, 0, None, ""), (77777, 1, 0, 0, "")]
+    awkward = [(None, 1, 1, 1, ""), (9001, 1, 1, 1, ""), (9005, None, 0, None, "")]
+    awkward.append((77777, 1, 0, 0, "has no document"))
     docs = documents(spark, [(row[0], row[-1]) for row in known] + odd_rows())
     return toxicity.train(docs, frame(spark, LABELS, known + known[:9] + awkward), CATEGORIES)
 
@@ -73,7 +74,8 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
-    docs, labels = (read_table(spark, f"{data_root}/sf0.1", name) for name in ("documents", "labels"))
+    folder = f"{data_root}/sf0.1"
+    docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
     is_held_out = F.col("doc_id") % 4 == 0
     model = toxicity.train(docs, labels.where(~is_held_out), ["quality", "toxic"])
     judged = toxicity.score(docs, model).join(labels.where(is_held_out), "doc_id")
@@ -81,4 +83,4 @@ def test_held_out_accuracy_on_the_sample_corpus(spark, data_root):
     # Some of these labels are noise: about one toxic label in twenty is on a harmless text.
     assert ((probability >= 0.5) == truth).mean() >= 0.98
     assert truth[probability >= 0.5].mean() >= 0.95
-    assert (probability[truth == 1] >= 0.5).mean() >= 0.85
+    assert (probability[truth == 1] >= 0.5).mean() >= 0.9
