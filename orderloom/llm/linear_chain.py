@@ -1,4 +1,4 @@
-"""A chain of sparse logistic regressions, one per category.
+"""A chain of logistic regressions on sparse features, one per category.
 
 Each link sees the features and the probabilities that the links before it give (Read et al.,
 "Classifier Chains for Multi-label Classification", 2011). In training, those probabilities come
@@ -6,7 +6,8 @@ from models that have not seen the row. Otherwise they would look more reliable
 new rows, and later links would lean on them too much.
 """
 
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Self
 
@@ -14,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from orderloom.llm.arrays import offsets_of
+_REMEMBERED_STEPS = 10
 
 
 @dataclass(frozen=True)
@@ -25,17 +26,20 @@ class Features:
     rows: np.ndarray
     keys: np.ndarray
 
+    def among(self, keys: np.ndarray) -> "Features":
+        kept = np.flatnonzero(pc.is_in(self.keys, pa.array(keys)))
+        return Features(self.count, self.rows[kept], self.keys[kept])
+
 
 @dataclass(frozen=True)
 class Training:
-    """A feature is considered if its G statistic and its log odds ratio both reach their minimum."""
+    """A feature is used if its G statistic and its log odds ratio both reach their minimum."""
 
     folds: int = 5
-    most_features: int = 2048
+    most_features: int = 384
     least_evidence: float = 12.0
     least_log_odds: float = 1.5
-    lasso: float = 0.05
-    ridge: float = 0.003
+    ridge: float = 0.01
     tolerance: float = 0.01
 
 
@@ -50,11 +54,37 @@ class Link:
     weights: np.ndarray
     dense_weights: np.ndarray
 
+    @classmethod
+    def fit(
+        cls, features: Features, earlier: list[np.ndarray], truth: np.ndarray, training: Training
+    ) -> Self:
+        """Learn from the rows whose `truth` is not NaN. With one class only, predict that class."""
+        is_used, is_positive = ~np.isnan(truth), truth == 1
+        dense = np.array([np.ones(features.count), *earlier])
+        if not is_positive.any() or (is_positive == is_used).all():
+            certainty = 20.0 if is_positive.any() else -20.0
+            return cls(features.keys[:0], np.zeros(0), certainty * (np.arange(len(dense)) == 0))
+        keys, columns = np.unique(features.keys, return_inverse=True)
+        rows, split = features.rows.astype(np.int64), len(keys)
+
+        def pulled_back(by_row: np.ndarray) -> np.ndarray:
+            return np.append(np.bincount(columns, by_row[rows], split), dense @ by_row)
+
+        def loss_and_slope(weights: np.ndarray) -> tuple[float, np.ndarray]:
+            margins = weights[split:] @ dense + np.bincount(rows, weights[columns], features.count)
+            loss = (np.logaddexp(0, margins) - is_positive * margins) @ is_used
+            slope = pulled_back(is_used * (_sigmoid(margins) - is_positive))
+            return loss + training.ridge * weights @ weights / 2, slope + training.ridge * weights
+
+        scale = 1 / np.sqrt(1 + pulled_back(is_used))
+        weights = _minimum(loss_and_slope, scale, training.tolerance)
+        return cls(keys, weights[:split], weights[split:])
+
     def predict(self, features: Features, earlier: Sequence[np.ndarray]) -> np.ndarray:
-        margins = self.dense_weights @ np.array([np.ones(features.count), *earlier])
-        known = np.flatnonzero(pc.is_in(features.keys, pa.array(self.keys)))
-        weights = self.weights[np.searchsorted(self.keys, features.keys[known])]
-        return _sigmoid(margins + np.bincount(features.rows[known], weights, features.count))
+        known = features.among(self.keys)
+        margins = self.dense_weights @ np.array([np.ones(known.count), *earlier])
+        weights = self.weights[np.searchsorted(self.keys, known.keys)]
+        return _sigmoid(margins + np.bincount(known.rows, weights, known.count))
 
 
 @dataclass(frozen=True)
@@ -68,111 +98,79 @@ class Chain:
         """The chain, and each link's out-of-fold probabilities for the training rows.
 
         `labels` has a row of 1, 0 or NaN for each category. A link learns only from the rows whose
-        label it knows; without any, it gives every row a probability of almost zero.
+        label it knows. A fold's labels play no part in choosing its model's features either.
         """
         encoded = pa.array(features.keys).dictionary_encode()
-        sample = _Sample(features, encoded.dictionary.to_numpy(), encoded.indices.to_numpy())
+        keys, codes = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+        def presence(truth: np.ndarray) -> np.ndarray:
+            """In how many negative and how many positive rows each key is present."""
+            by_class = (codes[(truth == label)[features.rows]] for label in (0, 1))
+            return np.array([np.bincount(own, minlength=len(keys)) for own in by_class])
+
         links, out_of_fold = [], []
         for truth in labels:
-            is_known, unseen = ~np.isnan(truth), np.zeros(features.count)
-            for fold in np.unique(folds):
-                link = sample.fit(truth, is_known & (folds != fold), out_of_fold, training)
-                unseen[folds == fold] = link.predict(features, out_of_fold)[folds == fold]
-            links.append(sample.fit(truth, is_known, out_of_fold, training))
+            # Each fold is held out in turn, and lastly nothing, for the link that is kept.
+            held_out = [*(folds == fold for fold in np.unique(folds)), np.zeros(len(truth), bool)]
+            shown = [np.where(is_held, np.nan, truth) for is_held in held_out]
+            everywhere, chosen = presence(truth), []
+            for is_held, own in zip(held_out, shown, strict=True):
+                hidden = presence(np.where(is_held, truth, np.nan))
+                chosen.append(keys[_telling(everywhere - hidden, own, training)])
+            candidates, unseen = features.among(np.concatenate(chosen)), np.zeros(len(truth))
+            for is_held, own, own_keys in zip(held_out, shown, chosen, strict=True):
+                link = Link.fit(candidates.among(own_keys), out_of_fold, own, training)
+                unseen[is_held] = link.predict(candidates, out_of_fold)[is_held]
+            links.append(link)
             out_of_fold.append(unseen)
         return cls(tuple(links)), np.array(out_of_fold)
 
     def predict(self, features: Features) -> list[np.ndarray]:
+        known = features.among(np.concatenate([link.keys for link in self.links]))
         probabilities = []
         for link in self.links:
-            probabilities.append(link.predict(features, probabilities))
+            probabilities.append(link.predict(known, probabilities))
         return probabilities
 
 
-@dataclass(frozen=True)
-class _Sample:
-    """`codes` gives each entry of `features` as a place among the distinct `keys`."""
-
-    features: Features
-    keys: np.ndarray
-    codes: np.ndarray
-
-    def fit(
-        self, truth: np.ndarray, is_used: np.ndarray, earlier: list[np.ndarray], training: Training
-    ) -> Link:
-        is_positive = is_used & (truth == 1)
-        if not is_positive.any() or (is_positive == is_used).all():
-            certainty = 20.0 if is_positive.any() else -20.0
-            return Link(self.keys[:0], np.zeros(0), np.array([certainty] + [0.0] * len(earlier)))
-        chosen = self._telling_features(is_used, is_positive, training)
-        column = np.full(len(self.keys), -1, np.int32)
-        column[chosen] = np.arange(len(chosen))
-        entries = np.flatnonzero((column >= 0)[self.codes])
-        entries = entries[is_used[self.features.rows[entries]]]
-        columns = column[self.codes[entries]]
-        by_column = self.features.rows[entries[np.argsort(columns, kind="stable")]]
-        edges = offsets_of(np.bincount(columns, minlength=len(chosen)))
-        used = np.flatnonzero(is_used)
-        dense = [(used, values[used]) for values in (np.ones(len(truth)), *earlier)]
-        sparse = [(rows, np.ones(len(rows))) for rows in np.split(by_column, edges)[1:-1]]
-        weights = _coordinate_descent([*dense, *sparse], is_positive, training)
-        dense_weights, weights = weights[: len(dense)], weights[len(dense) :]
-        kept = np.flatnonzero(weights)
-        kept = kept[np.argsort(self.keys[chosen[kept]])]
-        return Link(self.keys[chosen[kept]], weights[kept], dense_weights)
-
-    def _telling_features(
-        self, is_used: np.ndarray, is_positive: np.ndarray, training: Training
-    ) -> np.ndarray:
-        """The features that differ most between the classes, strongest first."""
-        row_class = np.where(is_used, is_positive, 2).astype(np.int8)
-        tally = np.bincount(3 * self.codes + row_class[self.features.rows], None, 3 * len(self.keys))
-        candidates = np.flatnonzero(tally[0::3] + tally[1::3] > 1)
-        present = np.stack([tally[3 * candidates], tally[3 * candidates + 1]])
-        totals = np.bincount(row_class, minlength=2)[:2, None]
-        table = np.stack([present, totals - present])
-        expected = table.sum(axis=1, keepdims=True) * totals / totals.sum()
-        evidence = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
-        odds = np.log((table[0] + 0.5) / (table[1] + 0.5))
-        evidence[np.abs(odds[1] - odds[0]) < training.least_log_odds] = 0
-        telling = np.flatnonzero(evidence >= training.least_evidence)
-        strongest = np.argsort(-evidence[telling], kind="stable")[: training.most_features]
-        return candidates[telling[strongest]]
-
-
-def _coordinate_descent(
-    columns: list[tuple[np.ndarray, np.ndarray]], is_positive: np.ndarray, training: Training
+def _telling(presence: np.ndarray, truth: np.ndarray, training: Training) -> np.ndarray:
+    """The features that differ most between the two classes."""
+    candidates = np.flatnonzero(presence.sum(axis=0) > 2)
+    totals = np.array([[np.sum(truth == 0)], [np.sum(truth == 1)]])
+    table = np.stack([presence[:, candidates], totals - presence[:, candidates]])
+    expected = table.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
+    evidence = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
+    odds = np.log((table[0] + 0.5) / (table[1] + 0.5))
+    evidence[np.abs(odds[1] - odds[0]) < training.least_log_odds] = 0
+    telling = np.flatnonzero(evidence >= training.least_evidence)
+    strongest = np.argsort(-evidence[telling], kind="stable")[: training.most_features]
+    return candidates[telling[strongest]]
+
+
+def _minimum(
+    loss_and_slope: Callable[[np.ndarray], tuple[float, np.ndarray]],
+    scale: np.ndarray,
+    tolerance: float,
 ) -> np.ndarray:
-    """Elastic-net weights by one bounded Newton step at a time. The first column is the constant.
-
-    Between full sweeps only the non-zero weights are visited, as in Friedman et al. (2010). Each
-    weight's bound follows its last step, which keeps Newton's method from overshooting.
-    """
-    weights, margins = np.zeros(len(columns)), np.zeros(len(is_positive))
-    bounds = np.ones(len(columns))
-
-    def sweep(indices: Sequence[int]) -> float:
-        largest = 0.0
-        for index in indices:
-            (rows, values), weight = columns[index], weights[index]
-            own = margins[rows]
-            slope = values @ (_sigmoid(own) - is_positive[rows]) + training.ridge * weight
-            steepest = _sigmoid(np.maximum(np.abs(own) - bounds[index] * values, 0))
-            curvature = values**2 @ (steepest * (1 - steepest)) + training.ridge
-            pull = weight * curvature - slope
-            target = np.sign(pull) * max(abs(pull) - training.lasso * (index > 0), 0) / curvature
-            step = min(max(target - weight, -bounds[index]), bounds[index])
-            bounds[index] = max(2 * abs(step), bounds[index] / 2, 4 * training.tolerance)
-            if step:
-                weights[index] += step
-                margins[rows] += step * values
-                largest = max(largest, abs(step))
-        return largest
-
-    while sweep(range(len(columns))) > training.tolerance:
-        while sweep(np.flatnonzero(weights)) > training.tolerance:
-            pass
-    return weights
+    """Minimise a strictly convex loss by L-BFGS. `scale` guesses its inverse curvatures."""
+    point, history = np.zeros(len(scale)), deque(maxlen=_REMEMBERED_STEPS)
+    loss, slope = loss_and_slope(point)
+    while np.abs(slope).max() > tolerance:
+        direction, shares = slope.copy(), []
+        for moved, turned in reversed(history):
+            shares.append(moved @ direction / (moved @ turned))
+            direction -= shares[-1] * turned
+        direction *= scale
+        if history:
+            moved, turned = history[-1]
+            direction *= moved @ turned / (turned @ (scale * turned))
+        for moved, turned in history:
+            direction += (shares.pop() - turned @ direction / (moved @ turned)) * moved
+        while (trial := loss_and_slope(point - direction))[0] > loss - 1e-4 * slope @ direction:
+            direction /= 2
+        history.append((-direction, trial[1] - slope))
+        point, (loss, slope) = point - direction, trial
+    return point
 
 
 def _sigmoid(margins: np.ndarray) -> np.ndarray:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderloom.llm import toxicity
 from orderloom.llm.inputs import read_table
-from orderloom.llm.linear_chain import Chain, Features, Training
+from orderloom.llm.linear_chain import Chain, Features, Link, Training
 from tests.llm.corpus import documents, odd_rows, prose
 from tests.support import frame, rows
 
@@ -49,9 +49,12 @@ def test_later_links_are_fed_probabilities_from_models_that_have_not_seen_the_ro
     folds, truth = np.arange(200) % 5, np.arange(200) < 50
     features = Features(200, np.flatnonzero(truth), folds[truth].astype(np.int32))
     chain, unseen = Chain.fit(features, np.array([truth, truth], float), folds, Training())
-    assert chain.predict(features)[0][truth].min() > 0.8
+    by_heart = chain.predict(features)[0]
+    assert by_heart[truth].min() > 0.8
     assert unseen[0].max() < 0.1
-    assert chain.links[1].dense_weights[1] == 0
+    honest = Link.fit(features, [unseen[0]], truth * 1.0, Training())
+    misled = Link.fit(features, [by_heart], truth * 1.0, Training())
+    assert chain.links[1].dense_weights[1] == honest.dense_weights[1] < misled.dense_weights[1] / 50
 
 
 def test_odd_rows_are_scored_and_kept(spark, model):
