@@ -31,7 +31,7 @@ _REPEATED = "doc_id long, start long, windows long, anchor long, occurrences lon
 
 
 def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
-    """The runs of `windows` consecutive windows from `start` whose `anchor` is also chosen elsewhere.
+    """The runs of `windows` consecutive windows from `start` whose `anchor` occurs again.
 
     `occurrences` is the number of such runs in the corpus, or `UNCOUNTED` for a frequent anchor.
     """
@@ -60,7 +60,8 @@ def _anchors(batch: pa.RecordBatch, length: int) -> np.ndarray:
     starts, counts = equal_runs(chosen)
     starts, counts = starts[chosen[starts] >= 0], counts[chosen[starts] >= 0]
     document = np.searchsorted(texts.offsets, starts, side="right") - 1
-    anchors = combined([mixed(eight[chosen[starts] + shift]) for shift in shifts])
+    # The chosen hashes are all small. Mixing them once more spreads them evenly over the buckets.
+    anchors = mixed(combined([mixed(eight[chosen[starts] + shift]) for shift in shifts]))
     doc_ids = batch["doc_id"].to_numpy()[document]
     return np.stack([doc_ids, starts - texts.offsets[document], counts, anchors.view(np.int64)])
 
@@ -77,7 +78,7 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
 
 
 def _dealt(table: np.ndarray, buckets: int) -> pa.RecordBatch:
-    """Deal records by anchor. Of a frequent anchor, one goes there as a witness; the rest spread."""
+    """Deal records by anchor. Of a frequent one, a witness goes there and the rest spread."""
     anchors = table[3].view(np.uint64)
     order = hash_order(anchors)
     starts, counts = equal_runs(anchors[order])
