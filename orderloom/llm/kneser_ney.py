@@ -41,7 +41,8 @@ from orderloom.llm.tasks import (
     slices,
 )
 from orderloom.llm.texts import spaced_words
-from orderloom.sources.folders import qualified
+from orderloom.operators.tally import stack
+from orderloom.sources.folders import qualified, scratch_space
 
 GRAMS_PER_SHARD = 1 << 19
 
@@ -52,6 +53,8 @@ _RANKED_WORDS = 1024
 _FALLBACK_DISCOUNTS = (0.5, 1.0, 1.5)
 _TEXT_BYTES_PER_STEP = 3 << 20
 _BYTES_PER_WORD_RECORD = 32
+# Written parcels are shuffled in this many parts, one after another, to need less disk at once.
+_WAVES = 2
 
 # What is counted for an n-gram. All but the first describe it as the context of longer n-grams:
 # the sum of their counts, and how many of them have a count of 1, of 2 and of more.
@@ -126,18 +129,21 @@ def train(
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     folder = qualified(spark, folder)
     word_shards = text_bytes(texts) // (_BYTES_PER_WORD_RECORD * grams_per_shard) + 1
-    words = map_partitions(texts, partial(_deal_words, shards=word_shards), PARCELS)
-    vocabulary, _ = _level(words, partial(_store_words, folder, word_shards), folder, word_shards, 2)
-
-    shards = vocabulary.total // grams_per_shard + 1
-    deal = partial(_deal_grams, vocabulary=vocabulary.table, order=order, shards=shards)
-    parcels, levels = map_slices(texts, deal, PARCELS, slice_bytes=_TEXT_BYTES_PER_STEP), []
-    for n in range(order, 0, -1):
-        lower_shards = shards if n > 2 else word_shards
-        store = partial(_store_grams, folder, n, shards, lower_shards)
-        level, parcels = _level(parcels, store, folder, shards, 1 if n == order else 5)
-        levels.insert(0, level)
-        shards = lower_shards
+    with scratch_space(spark):
+        words = [map_partitions(texts, partial(_deal_words, shards=word_shards), PARCELS)]
+        store = partial(_store_words, folder, word_shards)
+        vocabulary, _ = _level(words, store, folder, word_shards, columns=2)
+
+        shards = vocabulary.total // grams_per_shard + 1
+        deal = partial(_deal_grams, vocabulary=vocabulary.table, order=order, shards=shards)
+        waves, levels = [map_slices(texts, deal, PARCELS, slice_bytes=_TEXT_BYTES_PER_STEP)], []
+        for n in range(order, 0, -1):
+            lower_shards = shards if n > 2 else word_shards
+            store = partial(_store_grams, folder, n, shards, lower_shards)
+            level, parcels = _level(waves, store, folder, shards, columns=1 if n == order else 5)
+            levels.insert(0, level)
+            shards = lower_shards
+            waves = [parcels.where(F.col("bucket") % _WAVES == w) for w in range(_WAVES)[:shards]]
     model = LanguageModel(vocabulary, tuple(levels))
     description = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(model))))
     description.write.text(f"{folder}/model")
@@ -295,11 +301,17 @@ def _summary(
 
 
 def _level(
-    parcels: DataFrame, store: Callable[[pa.Table], pa.Table], folder: str, shards: int, columns: int
+    waves: list[DataFrame],
+    store: Callable[[pa.Table], pa.Table],
+    folder: str,
+    shards: int,
+    columns: int,
 ) -> tuple[Level, DataFrame]:
-    """Run `store` on every shard's parcels. The driver receives one short row per file."""
-    stored = materialized(
-        map_groups(parcels, ["bucket"], lambda group: store(group), f"{PARCELS}, {_SUMMARY}")
+    """Run `store` on every shard's parcels. Only one short row per file is collected."""
+    schema = f"{PARCELS}, {_SUMMARY}"
+    stored = stack(
+        materialized(map_groups(wave, ["bucket"], lambda group: store(group), schema))
+        for wave in waves
     )
     files, sizes, total, frequencies = [None] * shards, [0] * shards, 0, np.zeros(5, np.int64)
     for row in stored.where("file is not null").drop("parcel").collect():
