@@ -69,7 +69,7 @@ def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
     is_titled = any(one.place.block_tag == "h1" and one.place.region == region for one in blocks)
     labels = [_judged_alone(block, region, is_titled, rules) for block in blocks]
     if Label.GOOD not in labels:
-        labels = [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+        labels = _with_best_promoted(blocks, labels)
     before, after = _nearest_decided(labels, 1), _nearest_decided(labels, -1)
 
     def is_text(index: int) -> bool:
@@ -134,6 +134,16 @@ def _judged_alone(block: Block, page_region: int, is_titled: bool, rules: BlockR
     return Label.AMBIGUOUS if place.region != OUTSIDE or is_prose_element else Label.BAD
 
 
+def _with_best_promoted(blocks: list[Block], labels: list[Label]) -> list[Label]:
+    """On a page without a good block, the nearly good ones count as such, or else paragraphs."""
+    if Label.NEARLY_GOOD in labels:
+        return [Label.GOOD if label is Label.NEARLY_GOOD else label for label in labels]
+    return [
+        Label.GOOD if label is Label.AMBIGUOUS and block.place.block_tag == "p" else label
+        for block, label in zip(blocks, labels, strict=True)
+    ]
+
+
 def _nearest_decided(labels: list[Label], step: int) -> list[int | None]:
     """For each block, the last good or bad one met before it when walking in this direction."""
     nearest, last = [None] * len(labels), None
@@ -150,8 +160,8 @@ type Neighbour = tuple[Block, Label] | None
 def _inherits_good(block: Block, before: Neighbour, after: Neighbour, is_adjacent: bool) -> bool:
     """Neighbours that agree decide. Otherwise the one that is closer in the page's tree does.
 
-    The edge of a declared article counts as a good neighbour, and the edge of the page as a bad
-    one. A subheading directly above a rejected block, such as a list of links, goes with it.
+    Within an article one good neighbour is enough, and its edge counts as one; the edge of the page
+    is a bad one. A subheading directly above a rejected block, such as a list of links, goes too.
     """
     place = block.place
 

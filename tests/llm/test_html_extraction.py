@@ -46,6 +46,11 @@ def test_the_element_around_the_title_stands_in_for_an_undeclared_article():
     assert main_text(page).split("\n") == ["Title", ONE, "A source", TWO, " ".join("7" * 50)]
 
 
+def test_a_page_with_little_text_keeps_it():
+    page = f"<div>{LINKS}</div><div><h1>Closed</h1><p>Back on Monday.</div><footer>{OTHER}</footer>"
+    assert main_text(page) == "Closed\nBack on Monday."
+
+
 @pytest.mark.parametrize(
     ("inside", "expected"),
     [
