@@ -12,7 +12,7 @@ from orderloom.plans.bi.stored_sales import StoredDailySales
 from orderloom.plans.delivery.lateness import weekly_late_rates, with_alerts
 from orderloom.plans.quality.audits import order_balances
 from orderloom.plans.quality.views import of_orders
-from orderloom.sources.folders import materialized
+from orderloom.sources.folders import new_run_id
 from orderloom.sources.tables import Table
 from orderloom.streaming.runner import start_aggregate, start_batches
 
@@ -31,14 +31,15 @@ class LiveDailySales:
         amounts = ", ".join(f"{name} decimal(28,2)" for name in AMOUNTS)
         schema = f"order_id string, purchase_date date, {amounts}, month date"
         self.order_log = Table(spark, f"{root}/order_log", schema, partition_by="month")
+        self.dates = Table(spark, f"{root}/order_dates", "order_id string, purchase_date date")
 
     def start(
         self, items: DataFrame, orders: DataFrame, interval: str | None = None
     ) -> StreamingQuery:
         """The orders are filtered once, here, into a lookup of two columns."""
         purchase_date = F.to_date("purchase_ts").alias("purchase_date")
-        dates = materialized(delivered_orders(orders).select("order_id", purchase_date))
-        dates = dates.withColumn("month", month_start("purchase_date"))
+        self.dates.replace(delivered_orders(orders).select("order_id", purchase_date), new_run_id())
+        dates = self.dates.read().withColumn("month", month_start("purchase_date"))
 
         def add(batch: DataFrame, tag: str) -> None:
             dated = order_sales(batch).join(dates, "order_id").hint("rebalance", "month")
