@@ -33,10 +33,11 @@ class Features:
 
 @dataclass(frozen=True)
 class Training:
-    """A feature is used if its G statistic and its log odds ratio both reach their minimum."""
+    """A feature is used if its rows, G statistic and log odds ratio all reach their minimum."""
 
     folds: int = 5
     most_features: int = 384
+    least_rows: int = 3
     least_evidence: float = 12.0
     least_log_odds: float = 1.5
     ridge: float = 0.01
@@ -116,7 +117,7 @@ class Chain:
             everywhere, chosen = presence(truth), []
             for is_held, own in zip(held_out, shown, strict=True):
                 hidden = presence(np.where(is_held, truth, np.nan))
-                chosen.append(keys[_telling(everywhere - hidden, own, training)])
+                chosen.append(_telling(keys, everywhere - hidden, own, training))
             candidates, unseen = features.among(np.concatenate(chosen)), np.zeros(len(truth))
             for is_held, own, own_keys in zip(held_out, shown, chosen, strict=True):
                 link = Link.fit(candidates.among(own_keys), out_of_fold, own, training)
@@ -133,18 +134,28 @@ class Chain:
         return probabilities
 
 
-def _telling(presence: np.ndarray, truth: np.ndarray, training: Training) -> np.ndarray:
-    """The features that differ most between the two classes."""
-    candidates = np.flatnonzero(presence.sum(axis=0) > 2)
-    totals = np.array([[np.sum(truth == 0)], [np.sum(truth == 1)]])
-    table = np.stack([presence[:, candidates], totals - presence[:, candidates]])
+def evidence(presence: np.ndarray, totals: np.ndarray, training: Training) -> np.ndarray:
+    """Each feature's G statistic, or 0 if it is too weak to be used.
+
+    `presence` counts the negative and the positive rows that have a feature, and `totals` all.
+    """
+    totals = np.reshape(totals, (2, 1))
+    table = np.stack([presence, totals - presence])
     expected = table.sum(axis=1, keepdims=True) * totals / max(totals.sum(), 1)
-    evidence = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
+    statistic = 2 * (table * np.log((table + 1e-9) / (expected + 1e-9))).sum(axis=(0, 1))
     odds = np.log((table[0] + 0.5) / (table[1] + 0.5))
-    evidence[np.abs(odds[1] - odds[0]) < training.least_log_odds] = 0
-    telling = np.flatnonzero(evidence >= training.least_evidence)
-    strongest = np.argsort(-evidence[telling], kind="stable")[: training.most_features]
-    return candidates[telling[strongest]]
+    is_lopsided = np.abs(odds[1] - odds[0]) >= training.least_log_odds
+    is_common = presence.sum(axis=0) >= training.least_rows
+    return statistic * (is_lopsided & is_common & (statistic >= training.least_evidence))
+
+
+def _telling(
+    keys: np.ndarray, presence: np.ndarray, truth: np.ndarray, training: Training
+) -> np.ndarray:
+    """The keys that differ most between the two classes; ties go to the smaller key."""
+    strength = evidence(presence, np.array([np.sum(truth == 0), np.sum(truth == 1)]), training)
+    strongest = np.lexsort((keys, -strength))[: training.most_features]
+    return keys[strongest[strength[strongest] > 0]]
 
 
 def _minimum(

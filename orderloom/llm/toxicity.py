@@ -12,15 +12,24 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import equal_runs, mixed, owners
 from orderloom.llm.inputs import distinct_documents, id_and_text
-from orderloom.llm.linear_chain import DEFAULT_TRAINING, Chain, Features, Training
-from orderloom.llm.tasks import lists, map_slices, prepare, slices
+from orderloom.llm.linear_chain import DEFAULT_TRAINING, Chain, Features, Training, evidence
+from orderloom.llm.tasks import (
+    Batches,
+    lists,
+    map_partitions,
+    map_slices,
+    materialized,
+    prepare,
+    slices,
+)
 from orderloom.llm.texts import Texts
 from orderloom.llm.words import STOP_WORDS, Words
+from orderloom.sources.folders import scratch_space
 
 MAX_TRAINING_ROWS = 20_000
 
@@ -71,16 +80,16 @@ def train(
     labelled = distinct_documents(docs).join(F.broadcast(sample), "doc_id")
     labelled = labelled.withColumn("fold", F.pmod(F.xxhash64("text"), F.lit(training.folds)))
     schema = "doc_id long, truths array<double>, fold long, keys array<int>"
-    table = map_slices(labelled, _described, schema).where("size(keys) > 0").toArrow()
-    table = table.sort_by("doc_id")
+    with scratch_space(docs.sparkSession):
+        described = materialized(map_slices(labelled, _described, schema).where("size(keys) > 0"))
+        useful = _useful_keys(described, len(categories), training)
 
-    def flat(name: str) -> np.ndarray:
-        return pc.list_flatten(table[name]).to_numpy()
+        def reduced(batches: Batches) -> Batches:
+            return (_with_keys(batch, _features_of(batch).among(useful)) for batch in batches)
 
-    rows = owners(pc.list_value_length(table["keys"]).to_numpy()).astype(np.int32)
-    known = flat("truths").reshape(len(table), len(categories)).T
-    features = Features(len(table), rows, flat("keys"))
-    chain, unseen = Chain.fit(features, known, table["fold"].to_numpy(), training)
+        table = map_partitions(described, reduced, schema).toArrow().sort_by("doc_id")
+    known = pc.list_flatten(table["truths"]).to_numpy().reshape(len(table), len(categories)).T
+    chain, unseen = Chain.fit(_features_of(table), known, table["fold"].to_numpy(), training)
     accuracy = np.ma.array((unseen >= 0.5) == known, mask=np.isnan(known)).mean(axis=1).tolist()
     return ToxicityModel(tuple(categories), chain, dict(zip(categories, accuracy, strict=True)))
 
@@ -151,6 +160,49 @@ def text_features(texts: pa.Array) -> Features:
 
 
 def _described(batch: pa.RecordBatch) -> pa.RecordBatch:
-    features = text_features(batch["text"])
+    return _with_keys(batch, text_features(batch["text"]))
+
+
+def _with_keys(batch: pa.RecordBatch, features: Features) -> pa.RecordBatch:
     keys = lists(np.bincount(features.rows, minlength=len(batch)), features.keys)
-    return batch.drop_columns("text").append_column("keys", keys)
+    return batch.select(["doc_id", "truths", "fold"]).append_column("keys", keys)
+
+
+def _features_of(rows: pa.RecordBatch | pa.Table) -> Features:
+    lengths = pc.list_value_length(rows["keys"]).to_numpy()
+    return Features(len(rows), owners(lengths), pc.list_flatten(rows["keys"]).to_numpy())
+
+
+def _useful_keys(described: DataFrame, categories: int, training: Training) -> np.ndarray:
+    """The few features that any model of the chain will choose, so that no others are collected.
+
+    There is a model for each category and left-out fold, and one that leaves out none.
+    """
+    cells = F.array(
+        *(
+            F.expr(f"count_if(truths[{category}] = {label} and fold != {left_out})")
+            for category in range(categories)
+            for left_out in range(training.folds + 1)
+            for label in (0, 1)
+        )
+    )
+    totals = np.reshape(described.agg(cells).first()[0], (-1, 2))
+
+    def weighed(batches: Batches) -> Batches:
+        for batch in batches:
+            presence = batch["presence"].flatten().to_numpy().reshape(len(batch), -1, 2)
+            for model, own_totals in enumerate(totals):
+                strength = evidence(presence[:, model].T, own_totals, training)
+                columns = {"key": batch["key"], "model": np.full(len(batch), model)}
+                yield pa.record_batch(columns | {"strength": strength}).filter(strength > 0)
+
+    counted = (
+        described.select("truths", "fold", F.explode("keys").alias("key"))
+        .groupBy("key")
+        .agg(cells.alias("presence"), F.count("*").alias("rows"))
+        .where(F.col("rows") >= training.least_rows)
+    )
+    place = F.row_number().over(Window.partitionBy("model").orderBy(F.desc("strength"), "key"))
+    ranked = map_partitions(counted, weighed, "key int, model long, strength double")
+    chosen = ranked.withColumn("place", place).where(F.col("place") <= training.most_features)
+    return np.unique(chosen.select("key").toArrow()["key"].to_numpy())
