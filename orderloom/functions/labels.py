@@ -30,13 +30,15 @@ _TO_SEVERAL = {composed: plain for composed, plain in _DECOMPOSED.items() if len
 # pattern looks each of them up there, and removes the accents and the table itself.
 _TABLE = "\uffff" + "".join(f"{composed}{plain};" for composed, plain in _TO_SEVERAL.items())
 _LOOK_UP = f"([{''.join(_TO_SEVERAL)}])(?=(?s:.*)\uffff.*?\\1([^;]*))|{_ACCENT}|\uffff[^\uffff]*$"
+_MAY_NEED_TABLE = f"[{min(_TO_SEVERAL)}-{max(_TO_SEVERAL)}]"
 
 
 def label_key(label: Column | str) -> Column:
     """The form that all spellings of a label share. Leading spaces count and null stays null."""
     folded = F.lower(F.rtrim(label))
     plain = F.translate(folded, "".join(_TO_ONE), "".join(_TO_ONE.values()))
-    decomposed = F.regexp_replace(F.concat(plain, F.lit(_TABLE)), _LOOK_UP, "$2")
+    table = F.when(F.rlike(label, F.lit(_MAY_NEED_TABLE)), _TABLE).otherwise(_TABLE[0])
+    decomposed = F.regexp_replace(F.concat(plain, table), _LOOK_UP, "$2")
     return F.when(F.octet_length(label) == F.length(label), folded).otherwise(decomposed)
 
 
@@ -44,7 +46,8 @@ def label_key_sql(label: str) -> str:
     """`label_key` as Spark SQL."""
     folded = f"lower(rtrim({label}))"
     plain = f"translate({folded}, r'{''.join(_TO_ONE)}', r'{''.join(_TO_ONE.values())}')"
-    decomposed = f"regexp_replace({plain} || r'{_TABLE}', r'{_LOOK_UP}', '$2')"
+    table = f"if({label} RLIKE r'{_MAY_NEED_TABLE}', r'{_TABLE}', r'{_TABLE[0]}')"
+    decomposed = f"regexp_replace({plain} || {table}, r'{_LOOK_UP}', '$2')"
     return f"if(octet_length({label}) = length({label}), {folded}, {decomposed})"
 
 
