@@ -40,7 +40,7 @@ _CLOSED_BY = {
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 _MARKUP = re.compile(
-    rf"""<(?: !--.*?(?:-->|\Z)
+    rf"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
           | (script|style|title|textarea|iframe)(?=[\s/>]){_ATTRIBUTES}
                 (?: (?<=/)> | .*?(?:</\1\s*>|\Z) )
           | (/?)([a-z][^\s/>]*+)({_ATTRIBUTES})(?:>|\Z)
@@ -59,7 +59,7 @@ class Place(NamedTuple):
     """An open element and what it, or one around it, says about the text inside.
 
     `path` numbers the enclosing block elements, outermost first. `furniture` is the number of the
-    innermost element that is marked as such, or 0.
+    innermost element that is marked as such, and `article` that of the innermost article, or 0.
     """
 
     tag: str = ""
@@ -67,6 +67,7 @@ class Place(NamedTuple):
     path: tuple[int, ...] = ()
     region: int = OUTSIDE
     furniture: int = 0
+    article: int = 0
     in_form: bool = False
     in_link: bool = False
 
@@ -160,9 +161,12 @@ class _Reader:
         return self._open[self._open_blocks[-1]]
 
     def _push(self, tag: str, attributes: str, is_block: bool) -> None:
-        _, block_tag, path, region, furniture, in_form, in_link = self._open[-1]
-        own_region, is_furniture, is_header = _meaning(tag, attributes)
+        _, block_tag, path, region, furniture, article, in_form, in_link = self._open[-1]
+        in_code = not is_block and bool(self._open_tags["pre"] or self._open_tags["code"])
+        own_region, is_furniture, is_header = _meaning(tag, attributes, in_code)
         self._elements += 1
+        if tag == "article":
+            article = self._elements
         if is_block:
             self._open_blocks.append(len(self._open))
             block_tag, path = tag, (*path[: self._DEEPEST_PATH], self._elements)
@@ -174,13 +178,16 @@ class _Reader:
         in_form = tag == "form" or (in_form and own_region == OUTSIDE)
         in_link = in_link or (tag == "a" and "href" in attributes.lower())
         region = max(region, own_region)
-        self._open.append(Place(tag, block_tag, path, region, furniture, in_form, in_link))
+        self._open.append(Place(tag, block_tag, path, region, furniture, article, in_form, in_link))
         self._open_tags[tag] += 1
 
 
 @lru_cache(maxsize=4096)
-def _meaning(tag: str, attributes: str) -> tuple[int, bool, bool]:
-    """The region that an element opens, whether it is furniture, and whether it is a header."""
+def _meaning(tag: str, attributes: str, in_code: bool) -> tuple[int, bool, bool]:
+    """The region that an element opens, whether it is furniture, and whether it is a header.
+
+    In a code listing, a class such as "comment" only chooses a colour.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     if tag in ("html", "body"):
         return OUTSIDE, False, False
@@ -189,7 +196,7 @@ def _meaning(tag: str, attributes: str) -> tuple[int, bool, bool]:
     # The id of a heading is mostly made from its title, and says nothing of its role.
     naming = ("class", "role") if tag in HEADINGS else ("class", "role", "id")
     names = _STATE_NAME.sub("", " ".join(values.get(name, "") for name in naming))
-    words = {word.lower() for word in _NAME_WORD.findall(names)}
+    words = set() if in_code else {word.lower() for word in _NAME_WORD.findall(names)}
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"

@@ -8,6 +8,7 @@ that holds the article, a lack of stop words is not enough to reject a block, so
 other languages survive there.
 """
 
+import re
 from collections import Counter
 from dataclasses import dataclass, replace
 from enum import Enum, auto
@@ -22,6 +23,15 @@ from orderloom.llm.tasks import map_slices
 from orderloom.llm.texts import Texts
 from orderloom.llm.words import STOP_WORDS
 
+# The headings that stand above reader comments, in the languages that have stop words.
+_COMMENTS_HEADING = re.compile(
+    r"""(?: (?:\d+\ |reader\ |user\ )? (?:comments?|kommentare?|comentarios?|commentaires?)
+          | \d+\ (?:responses?|repl(?:y|ies))
+          | (?:add|leave|post)\ a\ (?:comment|reply)
+        ) (?:\ \(\d+\))? :?""",
+    re.VERBOSE | re.IGNORECASE,
+)
+
 
 class Label(Enum):
     GOOD = auto()
@@ -64,7 +74,8 @@ def extract_main_text(pages: DataFrame, rules: BlockRules = DEFAULT_RULES) -> Da
 
 
 def main_text(html: str, rules: BlockRules = DEFAULT_RULES) -> str:
-    blocks = _with_implied_article(_without_furniture(split_blocks(html)))
+    blocks = _without_comment_sections(_without_furniture(split_blocks(html)))
+    blocks = _with_implied_article(_without_side_articles(blocks, rules))
     region = max((block.place.region for block in blocks), default=OUTSIDE)
     is_titled = any(one.place.block_tag == "h1" and one.place.region == region for one in blocks)
     labels = [_judged_alone(block, region, is_titled, rules) for block in blocks]
@@ -94,6 +105,43 @@ def _without_furniture(blocks: list[Block]) -> list[Block]:
     return [block for block in blocks if block.place.furniture in kept]
 
 
+def _without_comment_sections(blocks: list[Block]) -> list[Block]:
+    """Drop a heading such as "3 comments" with the rest of the element that it stands in.
+
+    Comments come last. If a heading of the same rank follows, it was a chapter of the article.
+    """
+    kept, section = [], []
+    for block in blocks:
+        tag = block.place.block_tag
+        opens = tag in HEADINGS and tag != "h1" and _COMMENTS_HEADING.fullmatch(block.text)
+        if section:
+            heading = section[0].place
+            if block.place.path[: len(heading.path) - 1] != heading.path[:-1]:
+                section = []
+            elif tag in HEADINGS and tag <= heading.block_tag and not opens:
+                if tag == "h1" or len(block.place.path) == len(heading.path):
+                    kept += section
+                    section = []
+        (section if section or opens else kept).append(block)
+    return kept
+
+
+def _without_side_articles(blocks: list[Block], rules: BlockRules) -> list[Block]:
+    """Beside or inside the article with the title, other articles are teasers or comments.
+
+    Only where that one has next to no text of its own may a longer one hold the story.
+    """
+    titled = {block.place.article for block in blocks if block.place.block_tag == "h1"} - {0}
+    if not titled:
+        return blocks
+    sizes = Counter()
+    for block in blocks:
+        sizes[block.place.article] += block.plain_chars
+    own = max(sizes[number] for number in titled)
+    kept = {0, *titled, *(n for n, size in sizes.items() if own < min(size, rules.long))}
+    return [block for block in blocks if block.place.article in kept]
+
+
 def _with_implied_article(blocks: list[Block]) -> list[Block]:
     """Where none is declared, the article is the smallest element with the title and most text."""
     if any(block.place.region == IN_ARTICLE for block in blocks):

@@ -46,6 +46,31 @@ def test_the_element_around_the_title_stands_in_for_an_undeclared_article():
     assert main_text(page).split("\n") == ["Title", ONE, "A source", TWO, " ".join("7" * 50)]
 
 
+@pytest.mark.parametrize(
+    "layout",
+    [
+        "<article>{story}<article><p>{other}</article></article>",
+        "<article>{story}</article><article><h2>Next</h2><p>{other} {other} {other}</article>",
+        "<article>{story}<h2>2 Comments</h2><h3>Jo</h3><p>{other}<h2>Leave a reply</h2></article>",
+        "<div>{story}<div><h3>Kommentare (1)</h3><div><p>{other}</div></div></div>",
+        "<div>{story}</div><h2>Reader comments</h2><p>{other}",
+    ],
+)
+def test_comments_and_teasers_go_without_a_telling_class(layout):
+    page = layout.format(story=f"<h1>Title</h1><p>{ONE}<p>{TWO}</p>", other=OTHER)
+    assert main_text(page).split("\n") == ["Title", ONE, TWO]
+
+
+def test_an_inner_article_that_holds_the_story_stays():
+    page = f"<article><h1>Title</h1><p>By Jo<article><p>{ONE}</article></article>"
+    assert main_text(page).split("\n") == ["Title", "By Jo", ONE]
+
+
+def test_a_chapter_about_comments_stays():
+    page = f"<article><h1>Syntax</h1><h2>Comments</h2><p>{ONE}<h2>Names</h2><p>{TWO}</article>"
+    assert main_text(page).split("\n") == ["Syntax", "Comments", ONE, "Names", TWO]
+
+
 def test_a_page_with_little_text_keeps_it():
     page = f"<div>{LINKS}</div><div><h1>Closed</h1><p>Back on Monday.</div><footer>{OTHER}</footer>"
     assert main_text(page) == "Closed\nBack on Monday."
@@ -61,6 +86,9 @@ def test_a_page_with_little_text_keeps_it():
         ("<ul><li>a<li>b</ul><table><tr><td>1<td>2<tr><td>3</table>", "a\nb\n1\n2\n3"),
         ("<P>1 < 2 <button>Share</button>always</div></span>", "1 < 2 always"),
         ("<h2 id='comments-in-code'>Comments in code</h2>", "Comments in code"),
+        ("<pre><code>x = 1 <span class='comment'># one</span></code></pre>", "x = 1 # one"),
+        ("<pre><button>Copy</button><span hidden>1</span>x</pre>", "x"),
+        ("<p>a<!-->b<!--->c<!-- x --!>d<!-- y -->", "abcd"),
     ],
 )
 def test_text_of_an_article(inside, expected):
