@@ -16,11 +16,13 @@ reverse it. Everything here is built from Spark's own functions; no Python runs
 | phone  | 8 to 15 digits in a telephone layout      | punctuation, the first digit after a plus |
 
 Sixteen digits that fail Luhn's check are replaced too, since a mistyped card is still personal.
+Between slashes the month comes first, unless that number is above 12. A date such as 25/12/2020
+becomes another with a day above 12, and so is not linked to the same day in other layouts.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -34,9 +36,24 @@ _FIRST_DAY = date(1900, 1, 1)
 _DAY_RADICES = (17, 4297)
 _DATE_LAYOUTS = {
     r"\d{4}-\d\d-\d\d": "yyyy-MM-dd",
+    r"\d{4}/\d\d/\d\d": "yyyy/MM/dd",
     r"\d\d\.\d\d\.\d{4}": "dd.MM.yyyy",
     r"\d\d/\d\d/\d{4}": "MM/dd/yyyy",
 }
+_YEARS = 200
+# The 49 leap years among them, as a number of two symbols.
+_LEAP_RADIX = 7
+# The days of a common year that cannot be read as a month, from "13/01" to "31/12".
+_LATE_DAYS = [
+    f"{day:%d/%m}" for day in (_FIRST_DAY + timedelta(n) for n in range(365)) if day.day > 12
+]
+# Countries whose IBANs end in a full group of four, by the number of groups after the first.
+_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HU|LB|PL|SV",
+}
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1\d\d|[1-9]?\d)"
 
 
@@ -153,6 +170,29 @@ def _date(value: Column, cipher: Cipher) -> Column:
     return let(F.coalesce(*layouts), in_layout)
 
 
+def _day_first_date(value: Column, cipher: Cipher) -> Column:
+    """Day and year are permuted together; 29 February moves to another leap year."""
+    days = F.split(F.lit(" ".join(_LATE_DAYS)), " ")
+    day, year = F.substring(value, 1, 5), F.substring(value, 7, 4).cast("int") - _FIRST_DAY.year
+    place, leap = F.array_position(days, day) - 1, F.floor(year / 4) - 1
+
+    def written(day: Column, year: Column) -> Column:
+        return F.concat_ws("/", day, year + _FIRST_DAY.year)
+
+    common_day = let(
+        cipher.permute("day first", F.array(place, year), F.lit([len(_LATE_DAYS), _YEARS])),
+        lambda new: written(F.get(days, new[0].cast("int")), new[1]),
+    )
+    leap_symbols = F.array(F.floor(leap / _LEAP_RADIX), leap % _LEAP_RADIX)
+    leap_day = let(
+        cipher.permute("leap day", leap_symbols, _LEAP_RADIX),
+        lambda new: written(day, 4 * (new[0] * _LEAP_RADIX + new[1] + 1)),
+    )
+    is_leap_day = (day == "29/02") & (year % 4 == 0) & (year > 0)
+    moved = F.when(place >= 0, common_day).when(is_leap_day, leap_day)
+    return F.when(year.between(0, _YEARS - 1), moved)
+
+
 def _ssn(value: Column, cipher: Cipher) -> Column:
     """Areas run from 001 to 899 without 666; no group is 00 and no serial 0000."""
     area, group, serial = (F.split(value, "-")[place].cast("int") for place in range(3))
@@ -202,8 +242,14 @@ def _phone(value: Column, cipher: Cipher) -> Column:
 
 EMAIL = Kind("email", r"[\w%+-][\w.%+-]{0,63}@(?:[A-Za-z\d-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email)
 SECRET = Kind("secret", r"[\da-f]{32,128}|[\dA-F]{32,128}", _secret)
-IBAN = Kind("iban", r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)", _iban)
+IBAN = Kind(
+    "iban",
+    "".join(rf"(?:{codes})\d\d(?: [A-Z\d]{{4}}){{{n}}}|" for n, codes in _IBAN_GROUPS.items())
+    + r"[A-Z]{2}\d\d(?:[A-Z\d]{11,30}|(?: [A-Z\d]{4}){2,7}(?: \d{1,3})?)",
+    _iban,
+)
 IPV4 = Kind("ipv4", rf"(?<!\d\.){_OCTET}(?:\.{_OCTET}){{3}}(?!\.\d)", _ipv4)
+DAY_FIRST_DATE = Kind("date", r"(?:1[3-9]|2\d|3[01])/\d\d/\d{4}", _day_first_date)
 DATE = Kind("date", "|".join(_DATE_LAYOUTS), _date)
 SSN = Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn)
 CARD = Kind(
@@ -215,7 +261,7 @@ PHONE = Kind(
     r"|\+\d(?:[ .-]?\(?\d\)?){6,13}\d",
     _phone,
 )
-KINDS = (EMAIL, SECRET, IBAN, IPV4, DATE, SSN, CARD, PHONE)
+KINDS = (EMAIL, SECRET, IBAN, IPV4, DAY_FIRST_DATE, DATE, SSN, CARD, PHONE)
 
 
 def pseudonymize(docs: DataFrame, key: str, kinds: Sequence[Kind] = KINDS) -> DataFrame:
@@ -244,7 +290,8 @@ def restored(text: Column, key: str, kinds: Sequence[Kind] = KINDS) -> Column:
 
 def _replaced(text: Column, cipher: Cipher, kinds: Sequence[Kind]) -> Column:
     any_kind = "|".join(f"(?:{kind.pattern})" for kind in kinds)
-    candidate = rf"(?<![A-Za-z\d])(?:{any_kind})(?![A-Za-z\d])"
+    # A value is no part of a longer word, but a date may go on with a time, as in 2024-02-29T08:15.
+    candidate = rf"(?<![A-Za-z\d])(?:{any_kind})(?:(?![A-Za-z\d])|(?<=-\d\d-\d\d)(?=T\d\d:))"
 
     def judged(value: Column) -> Column:
         verdict = F.struct(F.lit(None).cast("string").alias("kind"), value.alias("value"))

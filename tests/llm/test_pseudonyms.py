@@ -15,19 +15,24 @@ from tests.support import evaluated, in_order, physical_plan, rows
 
 # The key and all personal data here are made up for the test.
 KEY = "test key"
+DAY_FIRST = [
+    *(f"{13 + n % 16}/{1 + n % 12:02d}/{1900 + n}" for n in range(0, 200, 3)),
+    *"31/12/2099 29/02/1904 29/02/2000 29/02/2096".split(),
+]
 VALID = {
     "email": ["jo.doe+news@mail3.example.com", "A_B@EXAMPLE.ORG"],
     "secret": ["0123456789abcdef" * 2, "FEDCBA9876" * 4],
     "iban": ["DE89370400440532013000", "GB82 WEST 1234 5698 7654 32"],
     "ipv4": [f"{n}.{255 - n}.{n % 10}.99" for n in range(0, 256, 5)],
     "date": [str(date(1900, 1, 1) + timedelta(n)) for n in range(0, 73049, 397)]
-    + ["2024-02-29", "29.02.2024", "02/29/2024", "2099-12-31"],
+    + ["2024-02-29", "29.02.2024", "02/29/2024", "2024/02/29", "2099-12-31", *DAY_FIRST],
     "ssn": [f"{area:03d}-01-9999" for area in range(1, 900, 3)],
     "card": ["4111111111111111", "4111 1111 1111 1111", "3782-822463-10005", "4111111111111112"],
     "phone": ["+1 (136) 555-7479", "202-555-0143", "(202) 555-0143", "+44 20 7946 0958"],
 }
 INVALID = [
     *"2023-02-29 1899-12-31 2024-13-01 666-12-3456 123-00-4567 256.1.1.1 1.2.3.4.5".split(),
+    *"31/04/2020 29/02/1900 29/02/2023 29/02/2104 13/13/2020 25/12/1899 25/12/2100".split(),
     *"DE88370400440532013000 4111111111112 3.1415926535897932 12345 v4.0 +12 a@b".split(),
 ]
 
@@ -79,6 +84,20 @@ def test_a_value_is_linked_across_its_layouts(replaced):
     assert len({datetime.strptime(replaced[day][0], form) for day, form in layouts.items()}) == 1
 
 
+def test_a_date_with_the_day_first_cannot_be_mistaken_afterwards_either(replaced):
+    days = [datetime.strptime(replaced[day][0], "%d/%m/%Y") for day in DAY_FIRST]
+    assert len(set(days)) == len(DAY_FIRST)
+    assert all(day.day > 12 and 1900 <= day.year <= 2099 for day in days)
+
+
+def test_what_follows_a_value_does_not_hide_it(spark):
+    followed = {"2024-02-29": "T08:15:00Z", "BE68 5390 0754 7034": " 250 EUR"}
+    texts = [*followed, *map("".join, followed.items())]
+    new = evaluated(spark, lambda text: pseudonymized(text, KEY)["text"], texts)
+    assert not set(new) & set(texts)
+    assert new[2:] == [*map("".join, zip(new[:2], followed.values(), strict=True))]
+
+
 def test_the_network_is_the_stated_permutation(spark):
     def plain(symbols, radices):
         secret = hashlib.sha256(KEY.encode()).hexdigest()
