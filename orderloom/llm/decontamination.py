@@ -8,6 +8,8 @@ the document repeats one too, and different people stay different. "Tom has 5 ap
 end, which would be another question. Case and punctuation never count.
 
 Documents are not shuffled. A bit filter of fixed size lets through the few windows that may match.
+A stock phrase may stand in many questions and in a large share of all documents, so `find_leaks`
+first sets aside the stretches of text that match too few words to be a leak of any question.
 """
 
 from collections import Counter, defaultdict
@@ -17,13 +19,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import ranges
 from orderloom.llm.inputs import id_and_text
 from orderloom.llm.tasks import Batches, lists, map_partitions, map_slices, materialized
 from orderloom.llm.templates import Slot, Templates
+from orderloom.operators.joins import lookup
 
 # The filter has this many 64-bit words, 8 MB, and each window sets two bits in one of them.
 _FILTER_WORDS = 1 << 20
@@ -75,6 +78,30 @@ def find_overlaps(
     any length are searched whole. Documents without an id are left out, while questions without one
     count. Repeated rows count once, and different texts under one id are each judged alone.
     """
+    return _judged(*_candidate_windows(docs, benchmark, matching), matching)
+
+
+def find_leaks(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
+) -> DataFrame:
+    """All rows of `find_overlaps` that are leaks, found without pairing up mere stock phrases."""
+    found, wanted = _candidate_windows(docs, benchmark, matching)
+    return _judged(_long_stretches(found, wanted, matching), wanted, matching).where("is_leak")
+
+
+def drop_contaminated(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
+) -> DataFrame:
+    """The rows, with all their columns, whose text holds no leak. Ids play no part."""
+    by_text = docs.select(F.xxhash64(F.col("text").cast("string")).alias("doc_id"), "text")
+    leaks = materialized(find_leaks(by_text, benchmark, matching).select("doc_id").distinct())
+    return docs.join(leaks, F.xxhash64(docs["text"].cast("string")) == leaks["doc_id"], "left_anti")
+
+
+def _candidate_windows(
+    docs: DataFrame, benchmark: DataFrame, matching: Matching
+) -> tuple[DataFrame, DataFrame]:
+    """The windows of documents that pass the bit filter, and all windows of the questions."""
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).distinct()
     items = items.select("item_id", F.xxhash64("text").alias("item_text"), "text")
     item_widths = range(min(matching.shortest_question, matching.window), matching.window + 1)
@@ -96,6 +123,38 @@ def find_overlaps(
     found = map_slices(docs, of_documents, f"doc_id long, doc_text long, {_WINDOWS}").selectExpr(
         "doc_id", "doc_text", "window", "position as found_at", "values as found"
     )
+    return found, wanted
+
+
+def _long_stretches(found: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
+    """The windows of those stretches of text that match enough words, of whatever questions.
+
+    A stretch ends at a gap that is too wide for any passage to span. Each window meets one summary
+    row here, however many questions have it, and copies of a row are reduced before the shuffle.
+    """
+    lengths = wanted.groupBy("window").agg(
+        F.least(F.min("text_words"), F.lit(matching.least_words)).alias("needed"),
+        F.max("text_words").alias("longest"),
+    )
+    document = Window.partitionBy("doc_id", "doc_text")
+    so_far = document.orderBy("found_at")
+    stretch = Window.partitionBy("doc_id", "doc_text", "stretch")
+    start, end = F.col("found_at"), F.col("found_at") + F.size("found")
+    is_first = start - F.col("reached") > F.max("longest").over(document) + matching.window
+    new_words = F.greatest(end - F.greatest("reached", start), F.lit(0))
+    return (
+        lookup(found, lengths, ["window"], "inner")
+        .distinct()
+        .withColumn("reached", F.max(end).over(so_far.rowsBetween(Window.unboundedPreceding, -1)))
+        .withColumn("is_first", is_first)
+        .withColumn("stretch", F.count_if("is_first").over(so_far))
+        .withColumn("is_long", F.sum(new_words).over(stretch) >= F.min("needed").over(stretch))
+        .where("is_long")
+        .select(found.columns)
+    )
+
+
+def _judged(found: DataFrame, wanted: DataFrame, matching: Matching) -> DataFrame:
     match = F.struct(F.expr("found_at - position as shift"), "position", "slots", "values", "found")
     shared = (
         found.join(wanted, "window")
@@ -119,16 +178,6 @@ def find_overlaps(
     return map_partitions(shared, judged, schema)
 
 
-def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, matching: Matching = DEFAULT_MATCHING
-) -> DataFrame:
-    """The rows, with all their columns, whose text holds no leak. Ids play no part."""
-    by_text = docs.select(F.xxhash64(F.col("text").cast("string")).alias("doc_id"), "text")
-    leaks = find_overlaps(by_text, benchmark, matching).where("is_leak")
-    leaks = materialized(leaks.select("doc_id").distinct())
-    return docs.join(leaks, F.xxhash64(docs["text"].cast("string")) == leaks["doc_id"], "left_anti")
-
-
 def _bit_filter(windows: DataFrame) -> np.ndarray:
     bits = " | ".join(f"shiftleft(1L, int(window >> {shift} & 63))" for shift in _FILTER_SHIFTS)
     words = (
@@ -177,33 +226,36 @@ def _windows(
 
 def _best_passage(windows: list[dict], item_words: int, matching: Matching) -> _Passage:
     passages = []
-    for aligned in _alignments(windows, drift=min(matching.window, item_words // 2)):
+    for aligned, matched in _alignments(windows, drift=min(matching.window, item_words // 2)):
         slots = [(slot, value, found) for slot, value, found in aligned if slot != Slot.NONE]
         consistency = _consistency(slots)
-        is_long = len(aligned) >= min(matching.least_words, item_words)
+        is_long = matched >= min(matching.least_words, item_words)
         is_leak = is_long and consistency >= matching.least_consistency
         changed = sum(value != found for _, value, found in slots)
-        passages.append(_Passage(is_leak, len(aligned), consistency, changed))
+        passages.append(_Passage(is_leak, matched, consistency, changed))
     return max(passages, key=lambda passage: (*passage[:3], -passage.changed_slots))
 
 
-def _alignments(windows: list[dict], drift: int) -> Iterator[list[tuple[int, int, int]]]:
-    """Per passage, each matched word of the question: its slot, its value and the value found.
+def _alignments(windows: list[dict], drift: int) -> Iterator[tuple[list[tuple[int, ...]], int]]:
+    """Per passage: the slot, value and value found of each matched word, and the words matched.
 
     Windows belong to one passage if their shifts differ by a few inserted or dropped words. Where
-    they disagree about a word, the shift with the most windows decides.
+    they disagree about a word, the shift with the most windows decides. A word of the document
+    counts once, even if it matches several places of a question that repeats itself.
     """
     by_shift = defaultdict(list)
     for window in windows:
         by_shift[window["shift"]].append(window)
     shifts = np.array(sorted(by_shift))
     for passage in np.split(shifts, np.flatnonzero(np.diff(shifts) > drift) + 1):
-        words = {}
+        words, covered = {}, set()
         for shift in sorted(passage.tolist(), key=lambda shift: len(by_shift[shift])):
             for window in by_shift[shift]:
                 matched = zip(window["slots"], window["values"], window["found"], strict=True)
                 words.update(enumerate(matched, window["position"]))
-        yield list(words.values())
+                start = window["position"] + shift
+                covered.update(range(start, start + len(window["found"])))
+        yield list(words.values()), min(len(words), len(covered))
 
 
 def _consistency(slots: list[tuple[int, int, int]]) -> float:

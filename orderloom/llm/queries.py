@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm import kneser_ney, stages, toxicity
-from orderloom.llm.decontamination import find_overlaps
+from orderloom.llm.decontamination import find_leaks
 from orderloom.llm.html_extraction import extract_main_text
 from orderloom.llm.inputs import id_and_text, read_table, tokenizer_file
 from orderloom.llm.near_dedup import duplicate_classes
@@ -46,8 +46,8 @@ def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: whether it leaks benchmark questions, how many, and whether in altered form."""
     docs = read_table(spark, data_dir, "documents")
-    overlaps = find_overlaps(docs, read_table(spark, data_dir, "benchmark"))
-    leaks = overlaps.where("is_leak").groupBy("doc_id").agg(
+    passages = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
+    leaks = passages.groupBy("doc_id").agg(
         F.count("*").alias("n_items"),
         F.max("matched_words").alias("matched_words"),
         F.max("changed_slots").alias("changed_slots"),

@@ -1,8 +1,10 @@
+import random
 import re
 
 import pytest
 
-from orderloom.llm.decontamination import drop_contaminated, find_overlaps
+from orderloom.llm import decontamination
+from orderloom.llm.decontamination import drop_contaminated, find_leaks, find_overlaps
 from orderloom.llm.inputs import read_table
 from orderloom.llm.queries import benchmark_contamination
 from tests.llm.corpus import documents, odd_rows, prose
@@ -67,6 +69,46 @@ def test_odd_rows_stay_and_leaks_go_whatever_their_id(spark, benchmark):
     assert rows(find_overlaps(docs, benchmark), "doc_id") == [(1,), (9005,)]
 
 
+def test_a_phrase_that_the_question_repeats_counts_once(spark):
+    refrain = "row the boat gently down the wide stream"
+    benchmark = frame(spark, "item_id long, text string", [(1, f"{refrain} {refrain} at dawn")])
+    found = find_overlaps(documents(spark, [(1, f"we {refrain} today")]), benchmark)
+    assert rows(found, "is_leak", "matched_words") == [(False, 8)]
+
+
+def test_setting_short_stretches_aside_loses_no_leak(spark, benchmark):
+    chance = random.Random(4)
+
+    def fragment():
+        words = chance.choice([QUESTION, QUESTION, LISTING, SHORT]).split()
+        changed = (word if chance.random() < 0.9 else "zz" for word in words)
+        return f"{' '.join(changed)} {prose(chance.random(), chance.choice([0, 3, 30, 45]))}"
+
+    texts = [" ".join(fragment() for _ in range(1 + n % 3)) for n in range(400)]
+    docs = documents(spark, enumerate([*texts, *(text for text, _ in CASES.values())]))
+    overlaps = rows(find_overlaps(docs, benchmark))
+    leaks = [row for row in overlaps if row[2]]
+    assert 100 < len(leaks) < len(overlaps) - 50
+    assert rows(find_leaks(docs, benchmark)) == leaks
+
+
+def test_a_stock_phrase_does_not_pair_each_document_with_each_question(spark, monkeypatch):
+    phrase = "which of the following is the best answer to this"
+    questions = [(n, f"{phrase} {prose(n, 20)}") for n in range(300)]
+    benchmark = frame(spark, "item_id long, text string", questions)
+    texts = [f"{phrase} zz {prose(1000 + n, 60)} {phrase} zz" for n in range(300)]
+    docs = documents(spark, enumerate([*texts, f"zz {prose(7, 20)}"]))
+    paired, judged = [], decontamination._judged
+
+    def watched(found, *others):
+        paired.extend(rows(found.select("doc_id").distinct()))
+        return judged(found, *others)
+
+    monkeypatch.setattr(decontamination, "_judged", watched)
+    assert rows(find_leaks(docs, benchmark), "doc_id", "item_id") == [(300, 7)]
+    assert paired == [(300,)]
+
+
 def test_empty_tables(spark, benchmark):
     assert find_overlaps(documents(spark, []), benchmark).count() == 0
     assert drop_contaminated(documents(spark, [(1, QUESTION)]), benchmark.limit(0)).count() == 1
