@@ -44,7 +44,8 @@ def salted_join(
     Adaptive execution splits by compressed bytes, and so overlooks a hot key whose rows hold little
     else. Here such rows are dealt by their `row_id`, and their parents are copied to meet them.
     Keys are ranked in a sample of `source`, by default the rows themselves. Parents that are small
-    enough to be broadcast need none of this. `how` must not keep unmatched parents.
+    enough to be broadcast need none of this. Rows with a null key match nothing, so they are always
+    dealt. `how` must not keep unmatched parents.
     """
     spark = rows.sparkSession
     estimate = parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
@@ -53,7 +54,8 @@ def salted_join(
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     is_frequent = F.array_contains(_most_frequent(source or rows, key, row_id), F.col(key))
     salts = F.when(is_frequent, partitions).otherwise(1)
-    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), salts))
+    places = F.when(F.isnull(key), partitions).otherwise(salts)
+    dealt = rows.withColumn("_salt", F.pmod(F.hash(*row_id), places))
     copies = parents.withColumn("_salts", salts).select(
         *parents.columns, F.explode(F.sequence(F.lit(0), F.col("_salts") - 1)).alias("_salt")
     )

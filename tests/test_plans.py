@@ -77,6 +77,16 @@ def test_salting_spreads_hot_rows_that_look_too_small_to_be_split(cluster, how):
     assert sorted(salted.collect()) == sorted(plain.collect())
 
 
+@pytest.mark.parametrize("how", ["left", "left_anti"])
+def test_salting_spreads_the_rows_without_a_key(cluster, how):
+    cluster.conf.unset("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes")
+    children = with_hot_keys(cluster, "key").withColumn("key", F.nullif("key", F.lit(-1)))
+    parents = cluster.range(500).toDF("key")
+    salted = salted_join(children, parents, "key", how, ["id"])
+    assert largest_task_share(salted) < 0.1
+    assert_same_rows(salted.collect(), children.join(parents, "key", how).collect())
+
+
 @pytest.mark.parametrize(
     "query",
     [bi.category_sales_monthly, clean.foreign_key_violations, clean.clean_layer_quarantine_rebuild],
