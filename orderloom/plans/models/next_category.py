@@ -2,7 +2,8 @@
 
 The model is a first-order Markov chain over the sequence in which buyers discover categories.
 Only neighbours in that sequence are counted, so the work grows with the purchases, not with
-their pairs. Every array here holds category names, each at most once.
+their pairs. Rankings reach only as deep as the buyer with the most categories can need, so no array
+grows with the catalogue.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -24,16 +25,22 @@ def recommend(purchases: DataFrame, count: int = 3) -> DataFrame:
         F.collect_list("category").alias("known"),
         F.min_by("category", F.struct(-F.col("items"), "moment")).alias("previous"),
     )
+    # No more than the known categories can drop out, so this much of each ranking is enough.
+    depth = F.size("known") + count
+    deepest = buyers.agg(F.max(depth)).first()[0] or count
+    best_first = (F.desc("count"), "category")
+    rank = F.row_number().over(Window.partitionBy("previous").orderBy(*best_first))
     followers = (
         discoveries.where(F.isnotnull("previous"))
         .groupBy("previous", "category")
         .count()
+        .withColumn("rank", rank)
+        .where(F.col("rank") <= deepest)
         .groupBy("previous")
         .agg(_ranking().alias("followers"))
     )
-    best_sellers = discoveries.groupBy("category").count().agg(_ranking()).scalar()
-    # No more than the known categories can drop out, so this much of each ranking is enough.
-    depth = F.size("known") + count
+    leading = discoveries.groupBy("category").count().orderBy(*best_first).limit(deepest)
+    best_sellers = leading.agg(_ranking()).scalar()
     candidates = F.concat(
         F.slice(F.coalesce("followers", F.array()), 1, depth), F.slice(best_sellers, 1, depth)
     )
