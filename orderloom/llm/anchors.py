@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from orderloom.llm.arrays import combined, equal_runs, hash_order, mixed, owners, ranges
 from orderloom.llm.inputs import text_bytes
-from orderloom.llm.parcels import PARCELS, bucket_of, packed, unpacked
+from orderloom.llm.parcels import PARCELS, Post, bucket_of, unpacked
 from orderloom.llm.tasks import Batches, gathered, map_groups, map_partitions, slices
 from orderloom.llm.texts import Texts, octets
 
@@ -35,13 +35,14 @@ def repeated_anchors(docs: DataFrame, length: int) -> DataFrame:
 
     `occurrences` is the number of such runs in the corpus, or `UNCOUNTED` for a frequent anchor.
     """
-    buckets = text_bytes(docs) // _TEXT_BYTES_PER_BUCKET + 1
+    post = Post(text_bytes(docs) // _TEXT_BYTES_PER_BUCKET + 1)
 
     def deal(batches: Batches) -> Batches:
         tables = map(partial(_anchors, length=length), slices(batches, "text"))
-        return (_dealt(table, buckets) for table in gathered(tables, _RECORDS_PER_STEP))
+        return (_dealt(table, post) for table in gathered(tables, _RECORDS_PER_STEP))
 
-    return map_groups(map_partitions(docs, deal, PARCELS), ["bucket"], _repeated, _REPEATED)
+    parcels = post.delivered(map_partitions(docs, deal, PARCELS))
+    return map_groups(parcels, ["bucket"], _repeated, _REPEATED)
 
 
 def _anchors(batch: pa.RecordBatch, length: int) -> np.ndarray:
@@ -77,7 +78,7 @@ def _leftmost_least(hashes: np.ndarray, width: int) -> np.ndarray:
     return least.astype(np.int32)
 
 
-def _dealt(table: np.ndarray, buckets: int) -> pa.RecordBatch:
+def _dealt(table: np.ndarray, post: Post) -> pa.RecordBatch:
     """Deal records by anchor. Of a frequent one, a witness goes there and the rest spread."""
     anchors = table[3].view(np.uint64)
     order = hash_order(anchors)
@@ -85,9 +86,9 @@ def _dealt(table: np.ndarray, buckets: int) -> pa.RecordBatch:
     is_frequent, is_spread = np.zeros((2, len(order)), bool)
     is_frequent[order] = is_spread[order] = np.repeat(counts > _MOST_COUNTED, counts)
     is_spread[order[starts]] = False
-    bucket = bucket_of(np.where(is_spread, mixed(table[0] + table[1]), anchors), buckets)
-    by_bucket = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
-    return packed(np.vstack([table, is_frequent]).take(by_bucket, axis=1), bucket[by_bucket])
+    bucket = bucket_of(np.where(is_spread, mixed(table[0] + table[1]), anchors), post.buckets)
+    by_bucket = np.argsort(bucket.astype(np.min_scalar_type(post.buckets)), kind="stable")
+    return post.packed(np.vstack([table, is_frequent]).take(by_bucket, axis=1), bucket[by_bucket])
 
 
 def _repeated(parcels: pa.Table) -> pa.Table:

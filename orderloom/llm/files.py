@@ -6,18 +6,26 @@ Spark's committed output are ever read, so a lost or repeated task cannot damage
 
 import mmap
 import uuid
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 import numpy as np
-from pyarrow import fs
+from pyarrow import NativeFile, fs
 
 
-def write_file(folder: str, suffix: str, parts: Iterable[np.ndarray | bytes]) -> str:
-    """Write `parts` one after another to a new file in `folder`, and return its name."""
+@contextmanager
+def new_file(folder: str, suffix: str) -> Iterator[tuple[str, NativeFile]]:
+    """An unused name in `folder`, and that file open for writing."""
     file_system, path = fs.FileSystem.from_uri(folder)
     file_system.create_dir(path)
     name = f"{uuid.uuid4().hex}{suffix}"
     with file_system.open_output_stream(f"{path}/{name}", compression=None) as file:
+        yield name, file
+
+
+def write_file(folder: str, suffix: str, parts: Iterable[np.ndarray | bytes]) -> str:
+    """Write `parts` one after another to a new file in `folder`, and return its name."""
+    with new_file(folder, suffix) as (name, file):
         for part in parts:
             file.write(part)
     return name

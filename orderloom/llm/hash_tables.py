@@ -1,89 +1,126 @@
 """Read-only tables from 64-bit hashes to rows of counts, as sorted arrays in mapped files.
 
-A table is cut into shards by ranges of the hash, one file each. Within a shard, the next bits of
-a hash choose a slot of about eight entries from a directory, and only the hash's low bits are
-stored, sorted within the slot. Most entries have the same few rows of counts, so each distinct row
-is stored once and an entry holds its number. An n-gram then takes about six bytes.
+A table is cut into shards by ranges of the hash. Within a shard, the next bits of a hash choose a
+slot of about eight entries from a directory, and only the hash's low bits are stored, sorted within
+the slot. Most entries have the same few rows of counts, so each distinct row is stored once and an
+entry holds its number. An n-gram then takes about six bytes.
+
+A shard is small enough to be built in memory, so a large table has thousands. They are dealt in
+turn into a bounded number of files, and a lookup searches all shards of a file at once.
 """
 
 from dataclasses import dataclass
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 
 from orderloom.llm.arrays import combined, equal_runs, mixed, offsets_of
-from orderloom.llm.files import mapped_arrays, write_arrays
+from orderloom.llm.files import mapped
 from orderloom.llm.parcels import bucket_of
 
 _ENTRIES_PER_SLOT = 8
 # Each mapped file holds a descriptor, of which a process commonly has 1,024.
-_open_shard = lru_cache(maxsize=768)(mapped_arrays)
+_open_file = lru_cache(maxsize=768)(mapped)
+
+
+class Shard(NamedTuple):
+    """A shard's size, the width of its row numbers, and the bytes at which its arrays start."""
+
+    entries: int = 0
+    code_bytes: int = 0
+    directory: int = 0
+    keys: int = 0
+    codes: int = 0
+    rows: int = 0
 
 
 def write_shard(
-    folder: str, hashes: np.ndarray, counts: np.ndarray, shards: int, key_type: type
-) -> str:
-    """Store distinct `hashes` of one shard with their `counts`, shaped (columns, entries).
+    file: pa.NativeFile, hashes: np.ndarray, counts: np.ndarray, shards: int, key_bytes: int
+) -> Shard:
+    """Append distinct `hashes` of one shard with their `counts`, shaped (columns, entries).
 
-    With 32-bit keys, a hash that is absent is mistaken for another once in 500 million times.
+    With keys of four bytes, an absent hash is mistaken for another once in 500 million times.
     """
     slots = len(hashes) // _ENTRIES_PER_SLOT + 1
-    slot, keys = _slot_of(hashes, shards, slots), hashes.astype(key_type)
-    order = np.argsort(slot << 32 | keys if keys.itemsize == 4 else keys)
+    slot, keys = _slot_of(hashes, shards, slots), hashes.astype(f"u{key_bytes}")
+    order = np.argsort(slot << 32 | keys if key_bytes == 4 else keys)
     rows = pa.array(combined([mixed(column) for column in counts])).dictionary_encode()
     codes = rows.indices.to_numpy()
     distinct_rows = np.zeros((len(rows.dictionary), len(counts)), np.uint64)
     distinct_rows[codes] = counts.T
     directory = offsets_of(np.bincount(slot, minlength=slots)).astype(np.uint32)
     codes = codes[order].astype(np.min_scalar_type(len(distinct_rows)))
-    return write_arrays(folder, ".counts", [directory, keys[order], codes, distinct_rows.ravel()])
+    starts = []
+    for array in (directory, keys[order], codes, distinct_rows.ravel()):
+        starts.append(file.tell())
+        file.write(np.ascontiguousarray(array, f"<u{array.itemsize}"))
+        file.write(bytes(-array.nbytes % 8))
+    return Shard(len(hashes), codes.itemsize, *starts)
 
 
 @dataclass(frozen=True)
 class HashTable:
-    """`files` has a name for each shard, or None if it is empty; `sizes` counts their entries."""
+    """Shard n lies in file n modulo their number. A file without entries has None for a name."""
 
     folder: str
     columns: int
+    key_bytes: int
     files: tuple[str | None, ...]
-    sizes: tuple[int, ...]
+    shards: tuple[Shard, ...]
 
     def __len__(self) -> int:
-        return sum(self.sizes)
+        return int(self._layout[0].sum())
+
+    @cached_property
+    def _layout(self) -> np.ndarray:
+        return np.array(self.shards).T.copy()
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's number among all entries, or -1, and its counts, or zeros."""
         numbers = np.full(len(hashes), -1)
         counts = np.zeros((len(hashes), self.columns), np.int64)
-        shard_of = bucket_of(hashes, len(self.files)).astype(np.min_scalar_type(len(self.files)))
-        by_shard = np.argsort(shard_of, kind="stable")
-        entries_before = offsets_of(np.array(self.sizes))
-        for start, length in zip(*equal_runs(shard_of[by_shard]), strict=True):
-            asked = by_shard[start : start + length]
-            shard = shard_of[asked[0]]
-            if name := self.files[shard]:
-                directory, keys, codes, rows = _open_shard(self.folder, name)
-                found, entries = _search(directory, keys, hashes[asked], len(self.files))
-                numbers[asked[found]] = entries_before[shard] + entries
-                counts[asked[found]] = rows.reshape(-1, self.columns).take(codes[entries], axis=0)
+        shard_of = bucket_of(hashes, len(self.shards))
+        file_of = (shard_of % len(self.files)).astype(np.min_scalar_type(len(self.files)))
+        by_file = np.argsort(file_of, kind="stable")
+        entries_before = offsets_of(self._layout[0])
+        for start, length in zip(*equal_runs(file_of[by_file]), strict=True):
+            asked = by_file[start : start + length]
+            if name := self.files[file_of[asked[0]]]:
+                data = _open_file(self.folder, name)
+                is_found, entries = self._search(data, shard_of[asked], hashes[asked])
+                found, entries = asked[is_found], entries[is_found]
+                numbers[found] = entries_before[shard_of[found]] + entries
+                counts[found] = self._counts(data, shard_of[found], entries)
         return numbers, counts.T
 
-
-def _slot_of(hashes: np.ndarray, shards: int, slots: int) -> np.ndarray:
+    def _search(
+        self, data: np.ndarray, shard_of: np.ndarray, hashes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Bisect every hash's slot at once. Gives whether it is there, and where in its shard."""
+        shard = Shard(*self._layout.take(shard_of, axis=1))
+        directory, keys = data.view("<u4"), data.view(f"<u{self.key_bytes}")
+        slots = shard.entries // _ENTRIES_PER_SLOT + 1
+        slot = shard.directory // 4 + _slot_of(hashes, len(self.shards), slots)
+        first, wanted = shard.keys // self.key_bytes, hashes.astype(keys.dtype)
+        at, last = first + directory[slot], first + directory[slot + 1] - 1
+        is_filled = (at <= last) & (shard.entries > 0)
+        for bit in reversed(range(int((last - at).max()).bit_length())):
+            further = np.minimum(at + (1 << bit), last)
+            at += (further - at) * (keys[further] <= wanted)
+        return is_filled & (keys[at] == wanted), at - first
+
+    def _counts(self, data: np.ndarray, shard_of: np.ndarray, entries: np.ndarray) -> np.ndarray:
+        shard = Shard(*self._layout.take(shard_of, axis=1))
+        four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
+        own_bytes = (1 << 8 * shard.code_bytes) - 1
+        codes = four_bytes[shard.codes + entries * shard.code_bytes] & own_bytes
+        rows = sliding_window_view(data.view("<i8"), self.columns)
+        return rows[shard.rows // 8 + codes * self.columns]
+
+
+def _slot_of(hashes: np.ndarray, shards: int, slots: np.ndarray | int) -> np.ndarray:
     place_in_shard = (hashes >> np.uint64(32)) * np.uint64(shards) << np.uint64(32)
     return bucket_of(place_in_shard, slots)
-
-
-def _search(
-    directory: np.ndarray, keys: np.ndarray, hashes: np.ndarray, shards: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Bisect every hash's slot at once. Gives the hashes that are present and their entries."""
-    slot, wanted = _slot_of(hashes, shards, len(directory) - 1), hashes.astype(keys.dtype)
-    entry, last = directory[slot].astype(np.int64), directory[slot + 1].astype(np.int64) - 1
-    is_filled = entry <= last
-    for bit in reversed(range(int((last - entry).max()).bit_length())):
-        further = np.minimum(entry + (1 << bit), last)
-        entry += (further - entry) * (keys[further] <= wanted)
-    found = np.flatnonzero(is_filled & (keys.take(entry, mode="clip") == wanted))
-    return found, entry[found]

@@ -12,14 +12,15 @@ an even choice among the known tokens and one for all unknown words.
 Tokens are the runs between ASCII white space, with A to Z in lower case, and one end per text.
 A text starts from a context of beginning marks. Nothing is pruned.
 
-Counting takes one shuffle per order. N-grams are dealt by their own hash after being summed within
-each task, so a frequent word or phrase burdens no task more than another.
+Orders are counted from the highest down. N-grams are dealt by their own hash after being summed
+within each task, so a frequent word or phrase burdens no task more than another.
 """
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass
 from functools import partial
+from itertools import groupby
 from typing import Self
 
 import numpy as np
@@ -28,23 +29,26 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderloom.llm.arrays import combined, equal_runs, hash_order, mixed, offsets_of, ranges
-from orderloom.llm.hash_tables import HashTable, write_shard
+from orderloom.llm.files import new_file
+from orderloom.llm.hash_tables import HashTable, Shard, write_shard
 from orderloom.llm.inputs import id_and_text, text_bytes
-from orderloom.llm.parcels import PARCELS, bucket_of, packed, unpacked
+from orderloom.llm.parcels import FAN_OUT, PARCELS, Post, bucket_of, unpacked
 from orderloom.llm.tasks import (
     Batches,
     gathered,
-    map_groups,
     map_partitions,
     map_slices,
     materialized,
     slices,
+    spread,
+    whole_groups,
 )
 from orderloom.llm.texts import spaced_words
 from orderloom.operators.tally import stack
 from orderloom.sources.folders import qualified, scratch_space
 
 GRAMS_PER_SHARD = 1 << 19
+MOST_FILES = 128
 
 _END = np.uint64(0x454E44)
 _UNKNOWN, _BEGINNING, _FIRST_KNOWN = range(3)
@@ -59,7 +63,10 @@ _WAVES = 2
 # What is counted for an n-gram. All but the first describe it as the context of longer n-grams:
 # the sum of their counts, and how many of them have a count of 1, of 2 and of more.
 _COUNT, _FOLLOWING, _BY_ONES, _BY_TWOS, _BY_MORE = range(5)
-_SUMMARY = "file string, entries long, total long, frequencies array<long>"
+_SUMMARY = "file string, shard array<long>, total long, frequencies array<long>"
+
+# A shard's distinct hashes, their counts, and its parcels for the order below.
+type _Counted = tuple[np.ndarray, np.ndarray, list[pa.RecordBatch]]
 
 
 @dataclass(frozen=True)
@@ -119,31 +126,39 @@ class LanguageModel:
 
 
 def train(
-    docs: DataFrame, folder: str, order: int = 3, grams_per_shard: int = GRAMS_PER_SHARD
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    grams_per_shard: int = GRAMS_PER_SHARD,
+    most_files: int = MOST_FILES,
+    fan_out: int = FAN_OUT,
 ) -> LanguageModel:
     """Count every n-gram of every row's `text` and store the model in a new, shared folder.
 
     A null or empty text is just its end, and repeated rows count each time. Without any rows, the
     model gives every token a probability of 1.
+
+    The last three arguments do not change the counts. They bound a task's memory, the files per
+    order (each written by one task, shard after shard), and the ways that a shuffle divides.
     """
     spark, texts = docs.sparkSession, docs.select(F.col("text").cast("string"))
     folder = qualified(spark, folder)
-    word_shards = text_bytes(texts) // (_BYTES_PER_WORD_RECORD * grams_per_shard) + 1
+    word_post = Post(text_bytes(texts) // (_BYTES_PER_WORD_RECORD * grams_per_shard) + 1, fan_out)
+    stored = partial(_level, folder=folder, most_files=most_files)
     with scratch_space(spark):
-        words = [map_partitions(texts, partial(_deal_words, shards=word_shards), PARCELS)]
-        store = partial(_store_words, folder, word_shards)
-        vocabulary, _ = _level(words, store, folder, word_shards, columns=2)
+        words = map_partitions(texts, partial(_deal_words, post=word_post), PARCELS)
+        vocabulary, _ = stored(words, word_post, _count_words, columns=2, key_bytes=8)
 
-        shards = vocabulary.total // grams_per_shard + 1
-        deal = partial(_deal_grams, vocabulary=vocabulary.table, order=order, shards=shards)
-        waves, levels = [map_slices(texts, deal, PARCELS, slice_bytes=_TEXT_BYTES_PER_STEP)], []
+        post = Post(vocabulary.total // grams_per_shard + 1, fan_out)
+        deal = partial(_deal_grams, vocabulary=vocabulary.table, order=order, post=post)
+        parcels, levels = map_slices(texts, deal, PARCELS, slice_bytes=_TEXT_BYTES_PER_STEP), []
         for n in range(order, 0, -1):
-            lower_shards = shards if n > 2 else word_shards
-            store = partial(_store_grams, folder, n, shards, lower_shards)
-            level, parcels = _level(waves, store, folder, shards, columns=1 if n == order else 5)
+            onward = post if n > 2 else word_post
+            columns, waves = (1, 1) if n == order else (5, _WAVES)
+            count = partial(_count_grams, n, onward)
+            level, parcels = stored(parcels, post, count, columns=columns, waves=waves)
             levels.insert(0, level)
-            shards = lower_shards
-            waves = [parcels.where(F.col("bucket") % _WAVES == w) for w in range(_WAVES)[:shards]]
+            post = onward
     model = LanguageModel(vocabulary, tuple(levels))
     description = spark.range(0, 1, 1, 1).select(F.lit(json.dumps(asdict(model))))
     description.write.text(f"{folder}/model")
@@ -193,7 +208,7 @@ def numbered_tokens(column: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray
     distinct = pa.array(hashes).dictionary_encode()
     words, codes = distinct.dictionary.to_numpy(), distinct.indices.to_numpy()
     entries, (seen, rank) = vocabulary.lookup(words)
-    shards = len(vocabulary.files)
+    shards = len(vocabulary.shards)
     place = np.where(rank < _RANKED_WORDS, bucket_of(words, shards), entries)
     numbers = np.where(seen, _FIRST_KNOWN + rank * shards + place, _UNKNOWN)
     return numbers[codes], seen[codes], lengths
@@ -224,100 +239,114 @@ def _summed(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndar
     return order[starts], sums
 
 
-def _deal_words(batches: Batches, shards: int) -> Batches:
+def _deal_words(batches: Batches, post: Post) -> Batches:
     tables = (_token_hashes(step["text"])[0][None] for step in slices(batches, "text"))
     for table in gathered(tables, 4 * GRAMS_PER_SHARD):
         hashes = np.sort(table[0])
         starts, counts = equal_runs(hashes)
         words = hashes[starts]
-        yield packed(np.stack([words.view(np.int64), counts]), bucket_of(words, shards))
+        yield post.packed(np.stack([words.view(np.int64), counts]), bucket_of(words, post.buckets))
 
 
-def _store_words(folder: str, shards: int, parcels: pa.Table) -> pa.Table:
-    table = unpacked(parcels)
+def _count_words(table: np.ndarray) -> _Counted:
     hashes = table[0].view(np.uint64)
     kept, counts = _summed(hashes, table[1:])
     rank = np.minimum(np.argsort(np.argsort(-counts[_COUNT], kind="stable")), _RANKED_WORDS)
-    file = write_shard(folder, hashes[kept], np.vstack([counts, rank]), shards, np.uint64)
-    return _summary(parcels, file, counts, [])
+    return hashes[kept], np.vstack([counts, rank]), []
 
 
 def _gram_hashes(grams: np.ndarray) -> np.ndarray:
     return combined([mixed(tokens) for tokens in grams])
 
 
-def _gram_parcels(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
+def _gram_parcels(grams: np.ndarray, counts: np.ndarray, post: Post) -> pa.RecordBatch:
     hashes = _gram_hashes(grams)
     kept, counts = _summed(hashes, counts)
-    bucket = bucket_of(hashes[kept], shards)
+    bucket = bucket_of(hashes[kept], post.buckets)
     # Within a parcel the first tokens ascend, which leaves little of them after compression.
     order = np.argsort(bucket << 36 | grams[0][kept])
     table = np.vstack([grams.take(kept[order], axis=1), counts.take(order, axis=1)])
-    return packed(table, bucket[order])
+    return post.packed(table, bucket[order])
 
 
 def _deal_grams(
-    batch: pa.RecordBatch, vocabulary: HashTable, order: int, shards: int
+    batch: pa.RecordBatch, vocabulary: HashTable, order: int, post: Post
 ) -> pa.RecordBatch:
     tokens, _, lengths = numbered_tokens(batch["text"], vocabulary)
     padded, places = _padded(tokens, lengths, order)
     grams = np.stack([padded[places - back] for back in reversed(range(order))])
-    return _gram_parcels(grams, np.ones((1, len(places)), np.int8), shards)
+    return _gram_parcels(grams, np.ones((1, len(places)), np.int8), post)
 
 
-def _store_grams(
-    folder: str, order: int, shards: int, lower_shards: int, parcels: pa.Table
-) -> pa.Table:
-    """Store one shard of an order, and tell the order below of its suffixes and contexts."""
-    table = unpacked(parcels)
+def _count_grams(order: int, onward: Post, table: np.ndarray) -> _Counted:
+    """Sum one shard of an order, and tell the order below of its suffixes and contexts."""
     hashes = _gram_hashes(table[:order])
     kept, counts = _summed(hashes, table[order:])
-    file = write_shard(folder, hashes[kept], counts, shards, np.uint32)
     if order == 1:
-        return _summary(parcels, file, counts, [])
+        return hashes[kept], counts, []
     is_seen = counts[_COUNT] > 0
     grams, own = table[:order].take(kept[is_seen], axis=1), counts[_COUNT][is_seen]
-    del table, hashes
     never = np.zeros(len(own), bool)
-    as_suffix = _gram_parcels(grams[1:], [~never, never, never, never, never], lower_shards)
-    as_context = _gram_parcels(grams[:-1], [never, own, own == 1, own == 2, own > 2], lower_shards)
-    return _summary(parcels, file, counts, [as_suffix, as_context])
+    as_suffix = _gram_parcels(grams[1:], [~never, never, never, never, never], onward)
+    as_context = _gram_parcels(grams[:-1], [never, own, own == 1, own == 2, own > 2], onward)
+    return hashes[kept], counts, [as_suffix, as_context]
 
 
 def _summary(
-    parcels: pa.Table, file: str, counts: np.ndarray, onward: list[pa.RecordBatch]
+    bucket: int, file: str, shard: Shard, counts: np.ndarray, onward: list[pa.RecordBatch]
 ) -> pa.Table:
     """One row that describes a stored shard, followed by the parcels that it sends on."""
     frequencies = np.bincount(np.minimum(counts[_COUNT], 5), minlength=6)[1:]
     row = {
-        "bucket": parcels["bucket"][:1],
+        "bucket": pa.array([bucket], pa.int32()),
         "parcel": pa.nulls(1, pa.binary()),
         "file": [file],
-        "entries": [counts.shape[1]],
+        "shard": [list(shard)],
         "total": [counts[_COUNT].sum()],
         "frequencies": [frequencies],
     }
     return pa.concat_tables([pa.table(row), *map(pa.table, onward)], promote_options="default")
 
 
+def _by_bucket(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    for batch in whole_groups(batches, "bucket"):
+        for start, length in zip(*equal_runs(batch["bucket"].to_numpy()), strict=True):
+            yield batch["bucket"][start].as_py(), batch.slice(start, length)
+
+
 def _level(
-    waves: list[DataFrame],
-    store: Callable[[pa.Table], pa.Table],
+    parcels: DataFrame,
+    post: Post,
+    count: Callable[[np.ndarray], _Counted],
     folder: str,
-    shards: int,
+    most_files: int,
     columns: int,
+    key_bytes: int = 4,
+    waves: int = 1,
 ) -> tuple[Level, DataFrame]:
-    """Run `store` on every shard's parcels. Only one short row per file is collected."""
-    schema = f"{PARCELS}, {_SUMMARY}"
-    stored = stack(
-        materialized(map_groups(wave, ["bucket"], lambda group: store(group), schema))
-        for wave in waves
-    )
-    files, sizes, total, frequencies = [None] * shards, [0] * shards, 0, np.zeros(5, np.int64)
+    """Run `count` on every shard's records and store it. One short row per shard is collected."""
+    files: list[str | None] = [None] * min(post.buckets, most_files)
+
+    def store(batches: Batches) -> Batches:
+        for _, group in groupby(_by_bucket(batches), lambda shard: shard[0] % most_files):
+            with new_file(folder, ".counts") as (name, file):
+                for bucket, own in group:
+                    hashes, counts, onward = count(unpacked(own))
+                    shard = write_shard(file, hashes, counts, post.buckets, key_bytes)
+                    yield from _summary(bucket, name, shard, counts, onward).to_batches()
+
+    def stored_wave(wave: int) -> DataFrame:
+        own = spread(numbered.where(F.col("number") % waves == wave), ["number"])
+        in_order = own.sortWithinPartitions("number", "bucket")
+        return materialized(map_partitions(in_order, store, f"{PARCELS}, {_SUMMARY}"))
+
+    numbered = post.delivered(parcels).withColumn("number", F.col("bucket") % most_files)
+    stored = stack(map(stored_wave, range(min(waves, len(files)))))
+    shards, total, frequencies = [Shard()] * post.buckets, 0, np.zeros(5, np.int64)
     for row in stored.where("file is not null").drop("parcel").collect():
-        files[row.bucket], sizes[row.bucket] = row.file, row.entries
+        files[row.bucket % most_files], shards[row.bucket] = row.file, Shard(*row.shard)
         total += row.total
         frequencies += row.frequencies
-    table = HashTable(folder, columns, tuple(files), tuple(sizes))
+    table = HashTable(folder, columns, key_bytes, tuple(files), tuple(shards))
     onward = stored.where("file is null").select("bucket", "parcel")
     return Level(table, total, tuple(frequencies.tolist())), onward

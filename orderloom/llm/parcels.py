@@ -4,15 +4,23 @@ A Spark row for each record would cost several times its bytes and most of the p
 table here is an int64 array of shape (columns, records).
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
 
 from orderloom.llm.arrays import equal_runs
+from orderloom.llm.tasks import Batches, gathered, map_partitions, materialized
 
 PARCELS = "bucket int, parcel binary"
+# A step of half a million records then leaves about a thousand in each parcel.
+FAN_OUT = 512
+
+_RECORDS_PER_STEP = 1 << 19
 
 
 def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -21,24 +29,76 @@ def bucket_of(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return (high_half * np.uint64(buckets) >> np.uint64(32)).view(np.int64)
 
 
-def packed(table: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
-    """A parcel for each run of equal `buckets`. It is smallest if the first column ascends."""
+@dataclass(frozen=True)
+class Post:
+    """Takes records to their `buckets`, dividing them at most `fan_out` ways at a time.
+
+    Dealt straight into thousands of buckets, one step's records would make parcels too small to be
+    worth packing. So a parcel is first addressed to a span of buckets, and opened and dealt more
+    finely where the parcels of that span meet. Each such hop is a shuffle; the same records arrive.
+    """
+
+    buckets: int
+    fan_out: int = FAN_OUT
+
+    def packed(self, table: np.ndarray, bucket: np.ndarray) -> pa.RecordBatch:
+        """Parcels of records in order of `bucket`; smallest if their first column ascends."""
+        return _addressed(table, bucket, self._spans()[0])
+
+    def delivered(self, parcels: DataFrame) -> DataFrame:
+        """The records of `packed` parcels, in parcels for one bucket each."""
+        for span in self._spans()[1:]:
+            together = parcels.hint("rebalance", "bucket").sortWithinPartitions("bucket")
+            forward = partial(_forwarded, span=span)
+            parcels = materialized(map_partitions(together, forward, PARCELS))
+        return parcels
+
+    def _spans(self) -> list[int]:
+        if self.fan_out < 2:
+            raise ValueError("records must be divided at least two ways")
+        spans = [1]
+        while spans[0] * self.fan_out < self.buckets:
+            spans.insert(0, spans[0] * self.fan_out)
+        return spans
+
+
+def unpacked(parcels: pa.Table | pa.RecordBatch) -> np.ndarray:
+    """The records of one or more parcels."""
+    decompressor = zstandard.ZstdDecompressor()
+    tables = [_decoded(decompressor.decompress(parcel.as_py())) for parcel in parcels["parcel"]]
+    return np.concatenate(tables, axis=1)
+
+
+def _addressed(table: np.ndarray, bucket: np.ndarray, span: int) -> pa.RecordBatch:
+    """A parcel to the first bucket of each span. A last column says how much further each goes."""
+    further = bucket % span
+    address = bucket - further
+    if span > 1:
+        table = np.vstack([table, further]).take(np.lexsort((table[0], address)), axis=1)
     compressor = zstandard.ZstdCompressor(level=1)
-    starts, lengths = equal_runs(buckets)
+    starts, lengths = equal_runs(address)
     parcels = [
         _compressed(table[:, start : start + length], compressor)
         for start, length in zip(starts, lengths, strict=True)
     ]
     return pa.record_batch(
-        {"bucket": buckets[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
+        {"bucket": address[starts].astype(np.int32), "parcel": pa.array(parcels, pa.binary())}
     )
 
 
-def unpacked(parcels: pa.Table) -> np.ndarray:
-    """The records of one or more parcels."""
+def _forwarded(batches: Batches, span: int) -> Batches:
     decompressor = zstandard.ZstdDecompressor()
-    tables = [_decoded(decompressor.decompress(parcel.as_py())) for parcel in parcels["parcel"]]
-    return np.concatenate(tables, axis=1)
+
+    def opened() -> Iterator[np.ndarray]:
+        for batch in batches:
+            for address, parcel in zip(batch["bucket"], batch["parcel"], strict=True):
+                table = _decoded(decompressor.decompress(parcel.as_py()))
+                table[-1] += address.as_py()
+                yield table
+
+    for table in gathered(opened(), _RECORDS_PER_STEP):
+        in_order = table.take(np.lexsort((table[0], table[-1])), axis=1)
+        yield _addressed(in_order[:-1], in_order[-1], span)
 
 
 def _compressed(table: np.ndarray, compressor: zstandard.ZstdCompressor) -> bytes:

@@ -1,13 +1,16 @@
 import re
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from orderloom.llm.arrays import hash_order, mixed
-from orderloom.llm.hash_tables import HashTable, write_shard
-from orderloom.llm.parcels import bucket_of, packed, unpacked
+from orderloom.llm.files import new_file
+from orderloom.llm.hash_tables import HashTable, Shard, write_shard
+from orderloom.llm.parcels import Post, bucket_of, unpacked
 from orderloom.llm.tasks import slices, whole_groups
 from orderloom.llm.texts import spaced_words
 from orderloom.llm.words import Words
@@ -39,7 +42,19 @@ def test_hash_order_is_a_stable_sort(values):
 @given(st.lists(st.tuples(LONGS, LONGS, st.integers(0, 3)), min_size=1))
 def test_parcels_give_back_their_records(records):
     table = np.array(records).T
-    assert unpacked(pa.table(packed(table, table[2]))).tolist() == table.tolist()
+    assert unpacked(Post(4).packed(table, table[2])).tolist() == table.tolist()
+
+
+@pytest.mark.parametrize("fan_out", [4, 7, 37])
+def test_records_reach_their_buckets_over_any_number_of_hops(spark, fan_out):
+    hashes, post = np.sort(mixed(np.arange(5000) // 2)), Post(37, fan_out)
+    table = np.stack([hashes.view(np.int64), bucket_of(hashes, 37), -np.arange(5000) // 3])
+    sent = post.packed(table, table[1])
+    assert len(sent) <= fan_out
+    arrived = post.delivered(spark.createDataFrame(pa.table(sent))).toArrow()
+    assert sorted(unpacked(arrived).T.tolist()) == sorted(table.T.tolist())
+    for n, bucket in enumerate(arrived["bucket"].to_pylist()):
+        assert set(unpacked(arrived.slice(n, 1))[1]) == {bucket}
 
 
 @given(st.lists(st.integers(0, 5), min_size=1), st.integers(1, 4))
@@ -50,16 +65,23 @@ def test_regrouped_batches_never_split_a_key(keys, size):
     assert sum(len(set(group)) for group in groups) == len(set(keys))
 
 
-def test_a_hash_table_finds_what_was_stored_and_nothing_else(tmp_path):
+@pytest.mark.parametrize("key_bytes", [4, 8])
+@pytest.mark.parametrize("file_count", [1, 2, 3])
+def test_a_hash_table_finds_what_was_stored_and_nothing_else(tmp_path, file_count, key_bytes):
     hashes = mixed(np.arange(6000))
-    is_stored = (np.arange(6000) % 2 == 0) & (bucket_of(hashes, 3) > 0)
-    counts = np.stack([np.arange(6000) + 1, np.arange(6000) % 7]) * is_stored
-    folder = tmp_path.as_uri()
-    for key_type in (np.uint32, np.uint64):
-        shards = [is_stored & (bucket_of(hashes, 3) == shard) for shard in (1, 2)]
-        files = [write_shard(folder, hashes[s], counts[:, s], 3, key_type) for s in shards]
-        table = HashTable(folder, 2, (None, *files), (0, *map(np.sum, shards)))
-        numbers, found = table.lookup(hashes)
-        assert found.tolist() == counts.tolist()
-        assert sorted(numbers[is_stored]) == list(range(len(table)))
-        assert (numbers[~is_stored] == -1).all()
+    shard_of = bucket_of(hashes, 3)
+    is_stored = (np.arange(6000) % 2 == 0) & (shard_of > 0)
+    # Shard 0 is empty, and the row numbers of the others take one byte and two.
+    counts = np.stack([np.arange(6000) * (shard_of == 2) + 1, np.arange(6000) % 7]) * is_stored
+    folder, files, shards = tmp_path.as_uri(), [None] * file_count, [Shard()] * 3
+    for number, group in groupby((1, 2), lambda shard: shard % file_count):
+        with new_file(folder, ".counts") as (files[number], file):
+            for shard in group:
+                own = is_stored & (shard_of == shard)
+                shards[shard] = write_shard(file, hashes[own], counts[:, own], 3, key_bytes)
+    table = HashTable(folder, 2, key_bytes, tuple(files), tuple(shards))
+    numbers, found = table.lookup(hashes)
+    assert [shard.code_bytes for shard in shards] == [0, 1, 2]
+    assert found.tolist() == counts.tolist()
+    assert sorted(numbers[is_stored]) == list(range(len(table)))
+    assert (numbers[~is_stored] == -1).all()

@@ -82,6 +82,17 @@ def test_scores_follow_the_textbook_and_probabilities_sum_to_one(spark, tmp_path
         assert model.probabilities(numbers, lengths)[after_context].sum() == pytest.approx(1)
 
 
+def test_many_shards_in_few_files_and_several_hops_give_the_same_scores(spark, tmp_path):
+    known = [(n, prose(n % 170, 5 + n % 30)) for n in range(400)]
+    texts = known + [(n, prose(n, 20)) for n in range(1000, 1020)]
+    layout = {"grams_per_shard": 200, "most_files": 3, "fan_out": 4}
+    model = kneser_ney.train(documents(spark, known), str(tmp_path), **layout)
+    assert len(model.levels[-1].table.shards) > 16 and len([*tmp_path.glob("*.counts")]) == 4 * 3
+    plain = PlainModel([text for _, text in known], 3)
+    found = rows(kneser_ney.score(documents(spark, texts), model), "doc_id", "score")
+    assert_same_rows(found, [(doc_id, plain.score(text)) for doc_id, text in texts])
+
+
 def test_odd_rows_are_learned_and_scored(spark, tmp_path):
     docs, plain = documents(spark, odd_rows()), PlainModel([text for _, text in odd_rows()], 3)
     found = kneser_ney.score(docs, kneser_ney.train(docs, str(tmp_path)))
