@@ -15,13 +15,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 
 from orderloom.llm.arrays import combined, equal_runs, mixed, offsets_of
 from orderloom.llm.files import mapped
 from orderloom.llm.parcels import bucket_of
 
 _ENTRIES_PER_SLOT = 8
+_LOW_BYTES = (1 << 8 * np.arange(5)) - 1
 # Each mapped file holds a descriptor, of which a process commonly has 1,024.
 _open_file = lru_cache(maxsize=768)(mapped)
 
@@ -72,53 +72,54 @@ class HashTable:
     shards: tuple[Shard, ...]
 
     def __len__(self) -> int:
-        return int(self._layout[0].sum())
+        return int(self._layout.entries.sum())
 
     @cached_property
-    def _layout(self) -> np.ndarray:
-        return np.array(self.shards).T.copy()
+    def _layout(self) -> Shard:
+        """Each field as an array over all shards."""
+        return Shard(*np.array(self.shards).T.copy())
 
     def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each hash's number among all entries, or -1, and its counts, or zeros."""
         numbers = np.full(len(hashes), -1)
-        counts = np.zeros((len(hashes), self.columns), np.int64)
+        # NumPy moves a row faster if it is one opaque item.
+        rows = np.zeros(len(hashes), f"V{8 * self.columns}")
         shard_of = bucket_of(hashes, len(self.shards))
-        file_of = (shard_of % len(self.files)).astype(np.min_scalar_type(len(self.files)))
+        file_numbers = np.arange(len(self.shards)) % len(self.files)
+        file_of = file_numbers.astype(np.min_scalar_type(len(self.files)))[shard_of]
         by_file = np.argsort(file_of, kind="stable")
-        entries_before = offsets_of(self._layout[0])
+        entries_before = offsets_of(self._layout.entries)
         for start, length in zip(*equal_runs(file_of[by_file]), strict=True):
             asked = by_file[start : start + length]
             if name := self.files[file_of[asked[0]]]:
                 data = _open_file(self.folder, name)
-                is_found, entries = self._search(data, shard_of[asked], hashes[asked])
-                found, entries = asked[is_found], entries[is_found]
-                numbers[found] = entries_before[shard_of[found]] + entries
-                counts[found] = self._counts(data, shard_of[found], entries)
-        return numbers, counts.T
-
-    def _search(
-        self, data: np.ndarray, shard_of: np.ndarray, hashes: np.ndarray
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """Bisect every hash's slot at once. Gives whether it is there, and where in its shard."""
-        shard = Shard(*self._layout.take(shard_of, axis=1))
+                found, shard, entry = self._search(data, hashes[asked])
+                numbers[asked[found]] = entries_before[shard] + entry
+                rows.put(asked[found], self._rows(data, shard, entry))
+        return numbers, rows.view("<i8").reshape(-1, self.columns).T
+
+    def _search(self, data: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Bisect every hash's slot at once. Gives those present, their shards and their entries."""
+        layout, shard = self._layout, bucket_of(hashes, len(self.shards))
         directory, keys = data.view("<u4"), data.view(f"<u{self.key_bytes}")
-        slots = shard.entries // _ENTRIES_PER_SLOT + 1
-        slot = shard.directory // 4 + _slot_of(hashes, len(self.shards), slots)
-        first, wanted = shard.keys // self.key_bytes, hashes.astype(keys.dtype)
-        at, last = first + directory[slot], first + directory[slot + 1] - 1
-        is_filled = (at <= last) & (shard.entries > 0)
+        entries, first = layout.entries[shard], layout.keys[shard] // self.key_bytes
+        slot = _slot_of(hashes, len(self.shards), entries // _ENTRIES_PER_SLOT + 1)
+        slot += layout.directory[shard] >> 2
+        at, last = first + directory.take(slot), first + directory.take(slot + 1) - 1
+        is_filled, wanted = (at <= last) & (entries > 0), hashes.astype(keys.dtype)
         for bit in reversed(range(int((last - at).max()).bit_length())):
             further = np.minimum(at + (1 << bit), last)
-            at += (further - at) * (keys[further] <= wanted)
-        return is_filled & (keys[at] == wanted), at - first
+            at += (further - at) * (keys.take(further) <= wanted)
+        found = np.flatnonzero(is_filled & (keys.take(at) == wanted))
+        return found, shard[found], (at - first)[found]
 
-    def _counts(self, data: np.ndarray, shard_of: np.ndarray, entries: np.ndarray) -> np.ndarray:
-        shard = Shard(*self._layout.take(shard_of, axis=1))
+    def _rows(self, data: np.ndarray, shard: np.ndarray, entry: np.ndarray) -> np.ndarray:
+        layout, width = self._layout, self._layout.code_bytes[shard]
         four_bytes = np.ndarray(len(data) - 3, "<u4", data, strides=(1,))
-        own_bytes = (1 << 8 * shard.code_bytes) - 1
-        codes = four_bytes[shard.codes + entries * shard.code_bytes] & own_bytes
-        rows = sliding_window_view(data.view("<i8"), self.columns)
-        return rows[shard.rows // 8 + codes * self.columns]
+        codes = four_bytes[layout.codes[shard] + entry * width] & _LOW_BYTES[width]
+        count = len(data) // 8 - self.columns + 1
+        rows = np.ndarray(count, f"V{8 * self.columns}", data, strides=(8,))
+        return rows[(layout.rows[shard] >> 3) + codes * self.columns]
 
 
 def _slot_of(hashes: np.ndarray, shards: int, slots: np.ndarray | int) -> np.ndarray:

@@ -40,7 +40,6 @@ from orderloom.llm.tasks import (
     map_slices,
     materialized,
     slices,
-    spread,
     whole_groups,
 )
 from orderloom.llm.texts import spaced_words
@@ -336,8 +335,9 @@ def _level(
                     yield from _summary(bucket, name, shard, counts, onward).to_batches()
 
     def stored_wave(wave: int) -> DataFrame:
-        own = spread(numbered.where(F.col("number") % waves == wave), ["number"])
-        in_order = own.sortWithinPartitions("number", "bucket")
+        own = numbered.where(F.col("number") % waves == wave)
+        by_file = own.repartitionById(len(files[wave::waves]), F.expr(f"int(number div {waves})"))
+        in_order = by_file.sortWithinPartitions("number", "bucket")
         return materialized(map_partitions(in_order, store, f"{PARCELS}, {_SUMMARY}"))
 
     numbered = post.delivered(parcels).withColumn("number", F.col("bucket") % most_files)
