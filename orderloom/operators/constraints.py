@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from orderloom.functions.rules import Rules, breaks_any, broken_names
 from orderloom.model.spec import Field, ForeignKey, Layer, RangeCheck, TableSpec
-from orderloom.operators.joins import lookup, salted_join
+from orderloom.operators.joins import fits_broadcast, lookup, salted_join
+from orderloom.operators.key_filters import key_filter, sifted
 from orderloom.operators.merge import comparable
 from orderloom.operators.tally import stack
+from orderloom.sources.folders import materialized
 
 
 def row_key(key: Sequence[Column | str]) -> Column:
@@ -142,12 +144,36 @@ def with_parent_rules(
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The children looked up in their parents, and for each foreign key whether it is broken.
 
-    Parent keys must be unique. The children of a very popular parent are spread over many tasks.
+    Parent keys must be unique. A large parent is compared with the children's distinct ids, and the
+    ids that it lacks are set down. If even those are too many to broadcast, only the children that
+    pass their filter are shuffled, with a very frequent id spread over many tasks.
     """
-    rules, looked_up = {}, children
+    rules, looked_up, lacking = {}, children, {}
     for foreign_key in spec.foreign_keys:
-        column, found = foreign_key.column, f"_{foreign_key.name}"
-        ids = parents[foreign_key.parent].select(column, F.lit(True).alias(found))
-        looked_up = salted_join(looked_up, ids, column, "left", spec.key, source=children)
-        rules[foreign_key.name] = F.isnotnull(column) & F.isnull(found)
-    return looked_up, rules
+        column, matched = foreign_key.column, f"_{foreign_key.name}"
+        ids = parents[foreign_key.parent].select(column, F.lit(True).alias(matched))
+        if fits_broadcast(ids):
+            rules[foreign_key.name] = F.isnotnull(column) & F.isnull(matched)
+        else:
+            ids = materialized(_unknown_ids(children, ids, column)).withColumn(matched, F.lit(True))
+            rules[foreign_key.name] = F.isnotnull(matched)
+        if fits_broadcast(ids):
+            looked_up = looked_up.join(ids, column, "left")
+        else:
+            lacking[column] = ids
+    parts = []
+    for column, ids in lacking.items():
+        words = key_filter(ids, [column])
+        parts.append(sifted(looked_up, words, [column]))
+        looked_up = sifted(looked_up, words, [column], "anti")
+    if not parts:
+        return looked_up, rules
+    suspects = stack(parts)
+    for column, ids in lacking.items():
+        suspects = salted_join(suspects, ids, column, "left", spec.key, source=children)
+    return stack([looked_up, suspects]), rules
+
+
+def _unknown_ids(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
+    named = children.select(column).dropna().distinct()
+    return named.join(parents.select(column), column, "left_anti")

@@ -10,6 +10,12 @@ _SALTED_KEYS = 64
 _ROWS_PER_SAMPLE = 256
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether a join would broadcast these rows from the start, leaving its other side in place."""
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimate <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
 def lookup(
     rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "left"
 ) -> DataFrame:
@@ -47,11 +53,9 @@ def salted_join(
     enough to be broadcast need none of this. Rows with a null key match nothing, so they are always
     dealt. `how` must not keep unmatched parents.
     """
-    spark = rows.sparkSession
-    estimate = parents._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if estimate <= spark._jconf.autoBroadcastJoinThreshold():
+    if fits_broadcast(parents):
         return rows.join(parents, key, how)
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     is_frequent = F.array_contains(_most_frequent(source or rows, key, row_id), F.col(key))
     salts = F.when(is_frequent, partitions).otherwise(1)
     places = F.when(F.isnull(key), partitions).otherwise(salts)

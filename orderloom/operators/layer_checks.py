@@ -16,6 +16,10 @@ from orderloom.model.spec import STRING, Field, ForeignKey, Layer, TableSpec
 from orderloom.operators.merge import comparable
 from orderloom.operators.tally import stack
 
+# A key made of a parent's id and one of these numbers is counted beside that id, in a counter of
+# its own. The first items or payments of an order thus share one shuffled row.
+_FIRST_NUMBERS = range(1, 5)
+
 
 class Balance(NamedTuple):
     """Money in some child tables that must add up to zero for each id of `parent`."""
@@ -43,6 +47,22 @@ def layer_findings(
     subject = [*specs, *rule_names].index
     foreign_keys = [key for spec in specs.values() for key in spec.foreign_keys]
     links = {name: [key for key in foreign_keys if key.parent == name] for name in specs}
+    sources = max(map(len, links.values())) + 1
+    numbered: dict[str, tuple[str, range]] = {}
+    for spec in specs.values():
+        if parent := _numbered_within(spec):
+            numbered[spec.name] = parent, range(sources, sources + len(_FIRST_NUMBERS))
+            sources += len(_FIRST_NUMBERS)
+
+    def of_itself(spec: TableSpec) -> Column:
+        key = [*map(spec.field, spec.key)]
+        alone = _mention(subject(spec.name), key)
+        if spec.name not in numbered:
+            return alone
+        (parent, counters), number = numbered[spec.name], spec.key[1]
+        source = f"int({number} + {counters.start - _FIRST_NUMBERS.start})"
+        beside_parent = _mention(subject(parent), key[:1], source)
+        return F.when(F.col(number).isin(*_FIRST_NUMBERS), beside_parent).otherwise(alone)
 
     def of_parent(spec: TableSpec, key: ForeignKey) -> Column:
         is_balanced = balance and balance.parent == key.parent
@@ -52,7 +72,7 @@ def layer_findings(
         return F.when(F.isnotnull(key.column), named)
 
     def mentions(spec: TableSpec) -> DataFrame:
-        own = [_mention(subject(spec.name), [*map(spec.field, spec.key)])] if spec.key else []
+        own = [of_itself(spec)] if spec.key else []
         for name, broken in row_rules.get(spec.name, {}).items():
             own.append(F.when(broken, _mention(subject(name))))
         parents = [of_parent(spec, key) for key in spec.foreign_keys]
@@ -63,12 +83,15 @@ def layer_findings(
     def total(name: str, value: str) -> str:
         return f"sum(if(subject = {subject(name)}, bigint({value}), 0))"
 
-    sums = [f"count_if(source = {n}) as n{n}" for n in range(max(map(len, links.values())) + 1)]
+    sums = [f"count_if(source = {n}) as n{n}" for n in range(sources)]
     findings = {name: total(name, "n0") for name in rule_names}
     findings["PK_all"] = f"sum(if(subject < {len(specs)} and n0 > 1, n0, 0))"
     for name, keys in links.items():
         findings[f"PK_{name}"] = total(name, "n0 > 1")
         findings |= {key.name: total(name, f"if(n0 = 0, n{n}, 0)") for n, key in enumerate(keys, 1)}
+    for name, (parent, counters) in numbered.items():
+        findings[f"PK_{name}"] += "".join(f" + {total(parent, f'n{n} > 1')}" for n in counters)
+        findings["PK_all"] += "".join(f" + sum(if(n{n} > 1, n{n}, 0))" for n in counters)
     if balance:
         sums.append("sum(cents) as cents")
         findings["unbalanced"] = total(balance.parent, "cents != 0")
@@ -81,12 +104,20 @@ def layer_findings(
     )
 
 
+def _numbered_within(spec: TableSpec) -> str | None:
+    """The parent table, if the key is that parent's id and a number."""
+    if len(spec.key) != 2 or spec.field(spec.key[1]).dtype == STRING:
+        return None
+    return next((key.parent for key in spec.foreign_keys if key.column == spec.key[0]), None)
+
+
 def _mention(
-    subject: int, key: Sequence[Field] = (), source: int = 0, amount: Column | None = None
+    subject: int, key: Sequence[Field] = (), source: int | str = 0, amount: Column | None = None
 ) -> Column:
     """A key of any table in one shape. It may have several texts but only one number.
 
-    `source` is 0 for a row's own key, and otherwise numbers the foreign keys to that table.
+    `source` is 0 for a row's own key, and otherwise numbers the foreign keys to that table and,
+    after them, the counters of `_FIRST_NUMBERS`.
     """
     texts = [comparable(field) for field in key if field.dtype == STRING]
     first, *others = texts or [F.expr("string(null)")]

@@ -2,13 +2,14 @@
 
 They give the same rows as the DataFrames of `plans.quality.views` and `plans.bi.dashboards`. Each
 function takes the names of the namespaces that its views read, and lists a view after those that
-it depends on.
+it depends on. They rely on the keys and foreign keys that every published clean layer keeps.
 """
 
 from collections.abc import Sequence
 
 from orderloom.functions.decimals import TOTAL, ratio_sql
 from orderloom.functions.labels import UNKNOWN, label_key_sql
+from orderloom.operators.key_filters import key_filter_sql, sifted_sql
 from orderloom.plans.quality.time_rules import (
     DELIVERY,
     ESTIMATE,
@@ -40,8 +41,16 @@ def quality_statements(clean: str, quality: str, rules: Sequence[TimeRule]) -> d
         return f"nvl2({event}, greatest({event}, {', '.join(earlier)}), NULL) AS {REPAIRED[event]}"
 
     def of_valid_orders(table: str) -> str:
-        return f"""SELECT * FROM {clean}.{table} own
-            LEFT SEMI JOIN {quality}.valid_orders valid ON own.order_id <=> valid.order_id"""
+        """Only the rows that may name an invalid order, or none, have to meet the orders."""
+        rows, key = f"{clean}.{table}", ["order_id"]
+        doubtful = f"(SELECT order_id FROM {quality}.invalid_orders_ids UNION ALL SELECT NULL)"
+        return f"""
+            WITH doubtful AS ({key_filter_sql(doubtful, key)})
+            {sifted_sql(rows, "doubtful", key, "anti")}
+            UNION ALL
+            SELECT * FROM ({sifted_sql(rows, "doubtful", key)}) own
+            LEFT SEMI JOIN ({sifted_sql(f"{quality}.valid_orders", "doubtful", key)}) valid
+                ON own.order_id <=> valid.order_id"""
 
     return {
         "invalid_orders_time_logic": f"""
@@ -85,6 +94,12 @@ def dashboard_statements(
         FROM {quality}.valid_orders)"""
     delivered = f"(SELECT * FROM {timeline} WHERE is_delivered = 1)"
     order_sales = f"(SELECT order_id, {_AMOUNTS} FROM {clean}.order_items GROUP BY order_id)"
+    # Grouping shows Spark that the key is unique: a query that reads no location skips the join.
+    # Rebalancing lets the join split a very large seller all the same.
+    sellers = f"""(
+        SELECT /*+ REBALANCE */ seller_id, first(seller_city) AS seller_city,
+            first(seller_state) AS seller_state
+        FROM {clean}.sellers GROUP BY seller_id)"""
     return {
         "orders_core": f"""
             SELECT order_id, customer_id, customer_city, customer_state,
@@ -96,12 +111,10 @@ def dashboard_statements(
                 price, freight_value, seller_id, seller_city, seller_state
             FROM {quality}.order_items_valid
             LEFT JOIN {clean}.products USING (product_id)
-            LEFT JOIN {clean}.sellers USING (seller_id)""",
+            LEFT JOIN {sellers} USING (seller_id)""",
         "payments_per_order": f"""
-            SELECT order_id, order_payment_total
-            FROM (SELECT order_id, sum(payment_value)::{TOTAL} AS order_payment_total
-                  FROM {clean}.payments GROUP BY order_id)
-            JOIN {quality}.valid_orders USING (order_id)""",
+            SELECT order_id, sum(payment_value)::{TOTAL} AS order_payment_total
+            FROM {quality}.payments_valid WHERE order_id IS NOT NULL GROUP BY order_id""",
         "daily_sales": f"""
             SELECT date(purchase_ts) AS purchase_date, {_SALES}
             FROM {order_sales} JOIN {delivered} USING (order_id) GROUP BY 1""",
@@ -143,11 +156,17 @@ def dashboard_statements(
                 FROM (SELECT product_id, {or_unknown("product_category_name")} AS spelling
                       FROM {clean}.products)),
             sold AS (
-                SELECT order_id, coalesce(category, '{UNKNOWN}') AS category, {_AMOUNTS}
-                FROM {clean}.order_items LEFT JOIN named USING (product_id) GROUP BY 1, 2),
+                SELECT order_id, product_id, price, freight_value, price + freight_value AS gross
+                FROM {clean}.order_items),
+            months AS (
+                SELECT order_id, trunc(date(purchase_ts), 'month') AS month_start FROM {delivered}),
             monthly AS (
-                SELECT trunc(date(purchase_ts), 'month') AS month_start, category, {_SALES}
-                FROM sold JOIN {delivered} USING (order_id) GROUP BY 1, 2)
+                SELECT month_start, coalesce(category, '{UNKNOWN}') AS category,
+                    count(DISTINCT order_id) AS delivered_orders,
+                    sum(price)::{TOTAL} AS revenue_without_freight,
+                    sum(freight_value)::{TOTAL} AS freight_total, sum(gross)::{TOTAL} AS gross_sales
+                FROM sold JOIN months USING (order_id) LEFT JOIN named USING (product_id)
+                GROUP BY 1, 2)
             SELECT month_start, coalesce(spelling, category) AS product_category,
                 monthly.* EXCEPT (month_start, category)
             FROM monthly

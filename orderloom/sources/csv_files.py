@@ -28,7 +28,8 @@ from orderloom.sources.csv_records import DATA, HEADER, MALFORMED, as_parsed
 from orderloom.sources.folders import file_stream, is_folder, make_folder, qualified
 from orderloom.sources.tables import no_rows
 
-# A file whose records span lines is read by one task, so landed files are kept this short.
+# A file whose records span lines is read by one task, so landed files are kept this short. They
+# cannot be split in any case, so nothing is lost by compressing them.
 MAX_RECORDS_PER_FILE = 500_000
 
 # The reader gives up on a whole file when one record has much more than this many fields.
@@ -187,7 +188,7 @@ class LandedDeliveries(Deliveries):
             .write.mode("append")
             .option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
             .partitionBy("dataset")
-            .text(self.path)
+            .text(self.path, compression="gzip")
         )
         return self
 

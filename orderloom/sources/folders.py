@@ -19,6 +19,9 @@ MAX_BYTES_PER_BATCH = 512 * 1024**3
 
 MARKER_NAME = r"[\w.-]+"
 
+# Ids make up most of a table, and Snappy, Spark's default for Parquet, leaves them as they are.
+COMPRESSION = "zstd"
+
 _scratch: ContextVar[list[str] | None] = ContextVar("scratch", default=None)
 _log = logging.getLogger(__name__)
 
@@ -59,7 +62,7 @@ def materialized(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_run_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=COMPRESSION)
     if (made := _scratch.get()) is not None:
         made.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from orderloom.operators.joins import narrowed
 from orderloom.operators.merge import keep_best
 from orderloom.sources.folders import (
+    COMPRESSION,
     MARKER_NAME,
     create_marker,
     list_markers,
@@ -204,6 +205,7 @@ class Table:
         if change is None:
             change = self.history.begin(kind, tag, after)
             folder = self.history.folder(change)
-            rows.to(self.schema).write.parquet(folder, partitionBy=self.partition_by)
+            writer = rows.to(self.schema).write
+            writer.parquet(folder, partitionBy=self.partition_by, compression=COMPRESSION)
             self.history.publish(change)
         return self.rows_of([change])
