@@ -37,6 +37,15 @@ def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFram
     return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi")
 
 
+def known_unique(rows: DataFrame, key: str) -> DataFrame:
+    """Rows whose `key` is unique, in a form that shows it. Parquet itself declares no keys.
+
+    Spark then leaves out a left join to them when none of their columns is read. Rebalancing keeps
+    the join off the aggregation's partitions, so that a hot key can still be split; see `lookup`.
+    """
+    return rows.dropDuplicates([key]).hint("rebalance")
+
+
 def salted_join(
     rows: DataFrame,
     parents: DataFrame,

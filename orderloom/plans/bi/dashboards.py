@@ -6,24 +6,33 @@ from pyspark.sql import functions as F
 from orderloom.functions.decimals import TOTAL
 from orderloom.functions.labels import UNKNOWN
 from orderloom.model.spec import Layer
+from orderloom.operators.joins import known_unique
 from orderloom.operators.tally import counted, side_by_side, stack
 from orderloom.plans.bi import orders, payments, sales
 from orderloom.sources.views import publish
 
 
 def dashboard_views(
-    raw_orders: DataFrame, clean: Layer, quality: Layer, blank_as_unknown: bool = False
+    raw_orders: DataFrame,
+    clean: Layer,
+    quality: Layer,
+    blank_as_unknown: bool = False,
+    validated: bool = False,
 ) -> dict[str, DataFrame]:
     """All eleven views by name. Each joins only the tables that its own columns need.
 
     With `blank_as_unknown`, blank categories and payment types read 'unknown', as null ones do.
+    `validated` says that the layer's keys are known to be unique, which saves shuffles.
     """
     valid, customers, items = quality["valid_orders"], clean["customers"], clean["order_items"]
     delivered = orders.delivered_only(valid)
+    products, sellers = clean["products"], clean["sellers"]
+    if validated:
+        products, sellers = known_unique(products, "product_id"), known_unique(sellers, "seller_id")
     return {
         "orders_core": orders.orders_core(valid, customers),
         "order_items_enriched": sales.order_items_enriched(
-            quality["order_items_valid"], clean["products"], clean["sellers"], blank_as_unknown
+            quality["order_items_valid"], products, sellers, blank_as_unknown
         ),
         "payments_per_order": payments.payments_per_order(clean["payments"], valid),
         "daily_sales": sales.daily_sales(delivered, items),
@@ -34,7 +43,7 @@ def dashboard_views(
             raw_orders, clean["orders"], quality["invalid_orders_ids"], valid
         ),
         "category_sales_monthly": sales.category_sales_monthly(
-            delivered, items, clean["products"], blank_as_unknown
+            delivered, items, clean["products"], blank_as_unknown, unique_orders=validated
         ),
         "state_lead_time": orders.state_lead_time(delivered, customers),
         "repeat_customers": sales.repeat_customers(delivered, customers, items),
@@ -47,9 +56,10 @@ def publish_dashboards(
     quality: Layer,
     prefix: str = "",
     blank_as_unknown: bool = False,
+    validated: bool = False,
 ) -> dict[str, DataFrame]:
     """Publish the views by name, provided that every enriched item has a category."""
-    views = dashboard_views(raw_orders, clean, quality, blank_as_unknown)
+    views = dashboard_views(raw_orders, clean, quality, blank_as_unknown, validated)
     if not items_without_category(views["order_items_enriched"]).isEmpty():
         raise ValueError("an enriched item has no category; the dashboards were not published")
     return publish(views, prefix)

@@ -69,19 +69,37 @@ def daily_sales(delivered: DataFrame, items: DataFrame) -> DataFrame:
 
 
 def category_sales_monthly(
-    delivered: DataFrame, items: DataFrame, products: DataFrame, blank_as_unknown: bool = False
+    delivered: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    blank_as_unknown: bool = False,
+    unique_orders: bool = False,
 ) -> DataFrame:
-    """Sales per purchase month and category. An order counts once in each of its categories."""
+    """Sales per purchase month and category. An order counts once in each of its categories.
+
+    With `unique_orders`, no order id may occur twice. Orders are then joined first and counted by
+    id, so that a query which reads only the amounts leaves the ids behind after one shuffle.
+    """
     category = "product_category"
     named = products.select(
         "product_id", or_unknown("product_category_name", blank_as_unknown).alias(category)
     )
     keyed = named.withColumn(category, label_key(category))
-    categorised = salted_join(items, keyed, "product_id", "left", ORDER_ITEMS.key)
-    categorised = categorised.withColumn(category, or_unknown(category))
     months = delivered.select("order_id", month_start("purchase_ts").alias("month_start"))
-    sales = order_sales(categorised, category).join(months, "order_id")
-    return respell(_sales_per(sales, "month_start", category), category, named)
+    sold = items.join(months, "order_id") if unique_orders else items
+    categorised = salted_join(sold, keyed, "product_id", "left", ORDER_ITEMS.key, source=items)
+    categorised = categorised.withColumn(category, or_unknown(category))
+    if unique_orders:
+        monthly = categorised.groupBy("month_start", category).agg(
+            F.count_distinct("order_id").alias("delivered_orders"),
+            total("price").alias("revenue_without_freight"),
+            total("freight_value").alias("freight_total"),
+            total(gross_amount()).alias("gross_sales"),
+        )
+    else:
+        sales = order_sales(categorised, category).join(months, "order_id")
+        monthly = _sales_per(sales, "month_start", category)
+    return respell(monthly, category, named)
 
 
 def repeat_customers(delivered: DataFrame, customers: DataFrame, items: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from orderloom.functions.decimals import fraction
 from orderloom.model.spec import Layer
 from orderloom.operators.joins import lookup
+from orderloom.operators.key_filters import key_filter, sifted
 from orderloom.plans.quality.time_rules import (
     TIME_RULES,
     TimeRule,
@@ -57,6 +58,17 @@ def of_orders(rows: DataFrame, orders: DataFrame) -> DataFrame:
     return lookup(rows, orders.select("order_id"), ["order_id"], "left_semi")
 
 
+def of_valid_orders(rows: DataFrame, views: Layer) -> DataFrame:
+    """`of_orders` for the valid ones of the `order_views`, given that no row is an orphan.
+
+    Only the rows that may name an invalid order, or none, have to meet the orders.
+    """
+    key, no_order = ["order_id"], rows.sparkSession.sql("SELECT NULL")
+    doubtful = key_filter(views["invalid_orders_ids"].union(no_order), key)
+    cleared = of_orders(sifted(rows, doubtful, key), sifted(views["valid_orders"], doubtful, key))
+    return sifted(rows, doubtful, key, "anti").union(cleared)
+
+
 def orders_repaired(orders: DataFrame) -> DataFrame:
     """Every order, with repaired times beside the recorded ones."""
     return orders.withColumns(repaired_times())
@@ -86,10 +98,16 @@ def order_views(orders: DataFrame, rules: Sequence[TimeRule] = TIME_RULES) -> di
     }
 
 
-def quality_views(clean: Layer, rules: Sequence[TimeRule] = TIME_RULES) -> dict[str, DataFrame]:
-    """All eight views by name."""
+def quality_views(
+    clean: Layer, rules: Sequence[TimeRule] = TIME_RULES, validated: bool = False
+) -> dict[str, DataFrame]:
+    """All eight views by name. `validated` says that the layer's foreign keys are known to hold."""
     views = order_views(clean["orders"], rules)
+
+    def valid(rows: DataFrame) -> DataFrame:
+        return of_valid_orders(rows, views) if validated else of_orders(rows, views["valid_orders"])
+
     return views | {
-        "order_items_valid": of_orders(clean["order_items"], views["valid_orders"]),
-        "payments_valid": of_orders(clean["payments"], views["valid_orders"]),
+        "order_items_valid": valid(clean["order_items"]),
+        "payments_valid": valid(clean["payments"]),
     }

@@ -188,8 +188,10 @@ class Warehouse:
 
     def _publish(self, raw_orders: DataFrame, clean: Layer) -> tuple[Layer, Layer]:
         prefix, policy = self.view_prefix, self.policy
-        quality = publish(quality_views(clean, policy.time_rules), prefix)
-        dashboards = publish_dashboards(raw_orders, clean, quality, prefix, policy.blank_as_unknown)
+        quality = publish(quality_views(clean, policy.time_rules, validated=True), prefix)
+        dashboards = publish_dashboards(
+            raw_orders, clean, quality, prefix, policy.blank_as_unknown, validated=True
+        )
         return quality, dashboards
 
     def _keep(self, reports: Mapping[str, DataFrame], run_id: str) -> dict[str, DataFrame]:
