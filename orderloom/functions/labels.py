@@ -27,10 +27,12 @@ _TO_ONE = {composed: plain for composed, plain in _DECOMPOSED.items() if len(pla
 _TO_SEVERAL = {composed: plain for composed, plain in _DECOMPOSED.items() if len(plain) > 1}
 
 # `translate` maps one character to one. For the others, a table is appended to the label, and one
-# pattern looks each of them up there, and removes the accents and the table itself.
+# pattern looks each of them up there, and removes the accents and the table itself. Java
+# tries a class's characters one by one, so a single range goes first and spares most text that.
 _TABLE = "\uffff" + "".join(f"{composed}{plain};" for composed, plain in _TO_SEVERAL.items())
-_LOOK_UP = f"([{''.join(_TO_SEVERAL)}])(?=(?s:.*)\uffff.*?\\1([^;]*))|{_ACCENT}|\uffff[^\uffff]*$"
 _MAY_NEED_TABLE = f"[{min(_TO_SEVERAL)}-{max(_TO_SEVERAL)}]"
+_LISTED = f"(?={_MAY_NEED_TABLE})([{''.join(_TO_SEVERAL)}])"
+_LOOK_UP = f"{_LISTED}(?=(?s:.*)\uffff.*?\\1([^;]*))|{_ACCENT}|\uffff[^\uffff]*$"
 
 
 def label_key(label: Column | str) -> Column:

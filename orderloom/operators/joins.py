@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderloom.operators.key_filters import key_filter, sifted
+
 # No other key can then hold more than about one in this many rows.
 _SALTED_KEYS = 64
 _ROWS_PER_SAMPLE = 256
@@ -33,8 +35,14 @@ def lookup(
 
 
 def narrowed(rows: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows with a key of the batch. A small batch thus spares a large table its shuffle."""
-    return lookup(rows, batch.select(*keys).distinct(), keys, "left_semi")
+    """The rows with a key of the batch, found without shuffling the rest of a large table.
+
+    The keys of a small batch are broadcast, and of a larger one their filter.
+    """
+    wanted = batch.select(*keys)
+    if not fits_broadcast(wanted) and wanted.dtypes == rows.select(*keys).dtypes:
+        rows = sifted(rows, key_filter(wanted, keys), keys)
+    return lookup(rows, wanted.distinct(), keys, "left_semi")
 
 
 def known_unique(rows: DataFrame, key: str) -> DataFrame:
