@@ -28,12 +28,23 @@ class Balance(NamedTuple):
     amounts: Mapping[str, Column]
 
 
+class Checks(NamedTuple):
+    """What a pass over a layer is to look for beside its keys and foreign keys."""
+
+    row_rules: Mapping[str, Rules]
+    balance: Balance | None = None
+
+
+NO_CHECKS = Checks({})
+
+
 def layer_findings(
     tables: Layer,
     specs: Iterable[TableSpec],
     row_rules: Mapping[str, Rules],
     balance: Balance | None = None,
     children: Layer | None = None,
+    sizes: bool = False,
 ) -> DataFrame:
     """`violations` per `rule_name`, zeros included.
 
@@ -41,6 +52,7 @@ def layer_findings(
     - A foreign key counts its orphans, among the rows of `children` if that is given.
     - A row rule counts its rows, in all tables that have a rule of that name.
     - With a `balance`, 'unbalanced' counts the ids for which it fails.
+    - With `sizes`, 'ROWS_<table>' counts all rows of a table with a key; see `table_sizes`.
     """
     specs = {spec.name: spec for spec in specs}
     rule_names = dict.fromkeys(name for rules in row_rules.values() for name in rules)
@@ -92,6 +104,10 @@ def layer_findings(
     for name, (parent, counters) in numbered.items():
         findings[f"PK_{name}"] += "".join(f" + {total(parent, f'n{n} > 1')}" for n in counters)
         findings["PK_all"] += "".join(f" + sum(if(n{n} > 1, n{n}, 0))" for n in counters)
+    if sizes:
+        findings |= {f"ROWS_{name}": total(name, "n0") for name in specs if specs[name].key}
+        for name, (parent, counters) in numbered.items():
+            findings[f"ROWS_{name}"] += "".join(f" + {total(parent, f'n{n}')}" for n in counters)
     if balance:
         sums.append("sum(cents) as cents")
         findings["unbalanced"] = total(balance.parent, "cents != 0")
@@ -104,6 +120,12 @@ def layer_findings(
     )
 
 
+def table_sizes(findings: DataFrame) -> DataFrame:
+    """The `row_count` per `tbl` in `layer_findings` that were asked for `sizes`."""
+    sizes = findings.where(F.col("rule_name").startswith("ROWS_"))
+    return sizes.selectExpr("replace(rule_name, 'ROWS_') as tbl", "violations as row_count")
+
+
 def _numbered_within(spec: TableSpec) -> str | None:
     """The parent table, if the key is that parent's id and a number."""
     if len(spec.key) != 2 or spec.field(spec.key[1]).dtype == STRING:

@@ -2,7 +2,7 @@
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderloom.functions.rules import Rules
@@ -29,25 +29,36 @@ def counted(rows: DataFrame, name: str) -> DataFrame:
     return rows.agg(F.count("*").alias(name))
 
 
-def count_grid(grid: Mapping[str, Mapping[str, DataFrame]], name: str) -> DataFrame:
+def count_grid(
+    grid: Mapping[str, Mapping[str, DataFrame]], name: str, known: DataFrame | None = None
+) -> DataFrame:
     """Row counts laid out like `grid`: a row per outer key and a column per inner key.
 
-    All frames are counted in one stage. A cell that the grid leaves out is 0.
+    All frames are counted in one stage. A cell that the grid leaves out is 0. Counts that are
+    `known` already, laid out in the same way, are added to their cells.
     """
     lines = list(grid)
-    columns = list(dict.fromkeys(column for frames in grid.values() for column in frames))
+    given = [] if known is None else known.drop(name).columns
+    columns = list(dict.fromkeys(column for cells in (*grid.values(), given) for column in cells))
     cells = [
         rows.selectExpr(f"{lines.index(line)} as line", f"{columns.index(column)} as cell")
         for line, frames in grid.items()
         for column, rows in frames.items()
     ]
     every_line = cells[0].sparkSession.range(0, len(lines), numPartitions=1)
-    return (
-        stack([*cells, every_line.selectExpr("int(id) as line", "-1 as cell")])
-        .groupBy("line")
-        .agg(*[F.count_if(F.col("cell") == n).alias(column) for n, column in enumerate(columns)])
-        .select(F.get(F.lit(lines), "line").alias(name), *columns)
-    )
+    entries = stack([*cells, every_line.selectExpr("int(id) as line", "-1 as cell")])
+    entries = entries.selectExpr("*", "1L as rows")
+    if known is not None:
+        figures = known.unpivot(name, given, "column", "rows")
+        entries = entries.union(
+            figures.select(_index(lines, name), _index(columns, "column"), "rows")
+        )
+    sums = [
+        F.expr(f"zeroifnull(sum(if(cell = {n}, rows, 0)))").alias(column)
+        for n, column in enumerate(columns)
+    ]
+    counts = entries.groupBy("line").agg(*sums)
+    return counts.select(F.get(F.lit(lines), "line").alias(name), *columns)
 
 
 def row_counts(tables: Mapping[str, DataFrame], name: str = "tbl") -> DataFrame:
@@ -59,3 +70,7 @@ def count_breaches(rows: DataFrame, rules: Rules) -> DataFrame:
     """`violations` per `rule_name` from one pass over the rows, zeros included."""
     counts = rows.agg(*[F.count_if(broken).alias(name) for name, broken in rules.items()])
     return counts.unpivot([], list(rules), "rule_name", "violations")
+
+
+def _index(names: list[str], column: str) -> Column:
+    return (F.array_position(F.lit(names), F.col(column)) - 1).cast("int")

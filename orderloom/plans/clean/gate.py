@@ -12,7 +12,7 @@ from orderloom.model.raw import RAW
 from orderloom.model.spec import Field, Layer, TableSpec
 from orderloom.operators import constraints
 from orderloom.operators.joins import lookup
-from orderloom.operators.layer_checks import layer_findings
+from orderloom.operators.layer_checks import NO_CHECKS, Checks, layer_findings
 from orderloom.operators.tally import stack
 from orderloom.sources.folders import materialized
 
@@ -54,6 +54,11 @@ def quarantined(judged: DataFrame) -> DataFrame:
     return judged.where(F.isnotnull("quarantine_reason"))
 
 
+def is_held_for(rule_name: str) -> Column:
+    """Whether a quarantined row has this rule among its reasons."""
+    return F.array_contains(F.split("quarantine_reason", ","), rule_name)
+
+
 def admitted_rows(raw: Layer, name: str, known: Layer | None = None) -> DataFrame:
     """The raw rows of a table that pass the gate, as do their parents. Writes nothing.
 
@@ -110,16 +115,25 @@ def entry_report(raw: Layer) -> DataFrame:
     return report.where(~F.col("rule_name").isin([f"PK_{name}" for name in CLEAN]))
 
 
-def integrity_report(clean: Layer, children: Layer | None = None) -> DataFrame:
+def integrity_report(
+    clean: Layer, children: Layer | None = None, audit: Checks = NO_CHECKS, sizes: bool = False
+) -> DataFrame:
     """`violations` per key, range check and foreign key of built clean tables.
 
     With `children`, only the foreign keys of those rows are followed, so `clean` may be an excerpt.
+    The same pass can add the findings of an `audit` and the tables' `sizes`.
     """
-    checks = {name: constraints.check_rules(spec) for name, spec in CLEAN.items()}
-    report = layer_findings(clean, CLEAN.values(), checks, children=children)
+    checks = {n: {**constraints.check_rules(CLEAN[n]), **audit.row_rules.get(n, {})} for n in CLEAN}
+    report = layer_findings(clean, CLEAN.values(), checks, audit.balance, children, sizes)
     return report.where("rule_name != 'PK_all'")
 
 
+def constraints_only(report: DataFrame) -> DataFrame:
+    """An `integrity_report` without the findings of an audit and without sizes."""
+    declared = [rule.name for spec in CLEAN.values() for rule in (*spec.checks, *spec.foreign_keys)]
+    return report.where(F.col("rule_name").isin(*declared, *(f"PK_{name}" for name in CLEAN)))
+
+
 def orphan_rows(tables: Layer) -> DataFrame:
     """Every child row without a parent, once per foreign key, with the id that is missing."""
     return stack(

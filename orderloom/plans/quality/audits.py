@@ -14,8 +14,9 @@ from orderloom.model.clean import CLEAN, ENTITIES, REVIEW_SCORE
 from orderloom.model.spec import Layer
 from orderloom.operators import constraints
 from orderloom.operators.joins import narrowed
-from orderloom.operators.layer_checks import Balance, layer_findings
+from orderloom.operators.layer_checks import Balance, Checks, layer_findings
 from orderloom.operators.tally import count_breaches, stack
+from orderloom.plans.clean.gate import is_held_for
 from orderloom.plans.clean.layer import CleanBuild
 from orderloom.plans.quality.time_rules import (
     APPROVAL,
@@ -52,16 +53,26 @@ def sanity_audit(raw: Layer, clean: Layer) -> DataFrame:
     return _reconciled(measure(layer, side, n) for side, layer in layers.items() for n in ENTITIES)
 
 
-def sanity_after_gate(raw: Layer, build: CleanBuild, deep: DataFrame) -> DataFrame:
+def sanity_after_gate(
+    raw: Layer, build: CleanBuild, deep: DataFrame, raw_is_unchanged: bool = False
+) -> DataFrame:
     """The report of `sanity_audit` for a layer that has just been rebuilt and given a `deep_audit`.
 
     Every raw orphan is in quarantine, so only that is searched. The clean orphans are those that
     the deep audit found, where a row counts once for each foreign key that it breaks.
+
+    If `raw_is_unchanged` since the build, it is not read at all: a row's reasons name the parents
+    that clean lacks, and each of those is either in quarantine too or missing from raw.
     """
 
     def raw_orphans(name: str) -> DataFrame:
         held, keys = build.quarantined(name), CLEAN[name].foreign_keys
-        parents = {key.parent: narrowed(raw[key.parent], held, [key.column]) for key in keys}
+        if raw_is_unchanged:
+            lacking = {key.column: F.when(is_held_for(key.name), F.col(key.column)) for key in keys}
+            held = held.withColumns(lacking)
+            parents = {key.parent: build.quarantined(key.parent) for key in keys}
+        else:
+            parents = {key.parent: narrowed(raw[key.parent], held, [key.column]) for key in keys}
         counts = constraints.orphan_tally(held, CLEAN[name], parents)
         return counts.select(F.lit(name).alias("tbl"), F.col("orphans").alias("raw_orphans"))
 
@@ -179,23 +190,36 @@ def economic_consistency(
     return order_balances(items, payments).where(F.abs("diff") > tolerance).drop("balance")
 
 
-def deep_audit(tables: Layer, statuses: Sequence[str] = ORDER_STATUSES) -> DataFrame:
-    """Uniqueness, null keys, domains, time logic, payments and foreign keys, in one pass."""
-    domains, rules, checks = _domain_rules(statuses), {}, {}
+def deep_checks(statuses: Sequence[str] = ORDER_STATUSES) -> Checks:
+    """What `deep_audit` looks for beside repeated keys and orphans."""
+    domains, rules = _domain_rules(statuses), {}
     for name in ENTITIES:
         lacks_key = breaks_any({column: F.isnull(column) for column in CLEAN[name].key})
         rules[name] = {f"NN_{name}": lacks_key, **domains.get(name, {})}
+    rules["orders"]["early"] = breaks_any(_early_events())
+    owed = {"order_items": F.expr("price + freight_value"), "payments": -F.col("payment_value")}
+    return Checks(rules, Balance("orders", owed))
+
+
+def deep_audit(
+    tables: Layer, statuses: Sequence[str] = ORDER_STATUSES, findings: DataFrame | None = None
+) -> DataFrame:
+    """Uniqueness, null keys, domains, time logic, payments and foreign keys, in one pass.
+
+    Given the `findings` of a pass that included the `deep_checks`, the tables are not read again.
+    """
+    domains, checks = _domain_rules(statuses), {}
+    for name in ENTITIES:
         checks |= {f"PK_{name}": ("duplicate_keys", name), f"NN_{name}": ("null_keys", name)}
         checks |= {column: ("domain", column) for column in domains.get(name, {})}
         checks |= {key.name: ("foreign_key", key.name) for key in CLEAN[name].foreign_keys}
-    rules["orders"]["early"] = breaks_any(_early_events())
     checks |= {"early": ("time_logic", "orders"), "unbalanced": ("economic", "orders")}
 
-    owed = {"order_items": F.expr("price + freight_value"), "payments": -F.col("payment_value")}
-    report = layer_findings(tables, map(CLEAN.get, ENTITIES), rules, Balance("orders", owed))
+    if findings is None:
+        findings = layer_findings(tables, map(CLEAN.get, ENTITIES), *deep_checks(statuses))
     names = ", ".join(f"'{rule}', array{check}" for rule, check in checks.items())
     return (
-        report.selectExpr(f"map({names})[rule_name] as names", "violations")
+        findings.selectExpr(f"map({names})[rule_name] as names", "violations")
         .where("names is not null")
         .selectExpr("names[0]", "names[1]", "violations", "violations = 0")
         .toDF("check_name", "subject", "findings", "passed")
