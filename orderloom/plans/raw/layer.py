Reuse a run's own counts and summaries in its reports

Symptom: warehouse_full_run counted the raw tables three times and clean once more, and computed the KPI summary and daily sales once for each of two reports.
Evidence: In Spark's event log at sf0.1, the row count report read 3.08 million rows in 51 scans, the load report 0.92 million and the KPIs 0.42 million.
Fix: A load adds its inserted rows to the count before it. The row count report takes the counts of the load and the build, shares the two summaries with the KPIs, and does not recount views that only add columns.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1780 -> 1462 s, shuffle 5.45 -> 3.85 GB, spill 0.00 -> 0.00 GB, read 9.40 -> 7.54 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8607 -> 6263 s, shuffle 34.46 -> 25.45 GB, spill 9.49 -> 5.54 GB, read 60.73 -> 49.70 GB, longest task 67 -> 47 s, peak JVM execution memory of a task 1196 -> 1196 MB; with hot keys, at 1 GB of input CPU 1794 -> 1451 s, shuffle 5.43 -> 3.83 GB, spill 0.00 -> 0.00 GB, read 9.35 -> 7.51 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,7 +14,7 @@ from orderloom.operators.screening import screen
 from orderloom.operators.tally import stack
 from orderloom.sources.csv_records import HEADER, MALFORMED
 from orderloom.sources.folders import materialized, scratch_space
-from orderloom.sources.tables import Table
+from orderloom.sources.tables import APPEND, Table
 
 ACCEPTED, REJECTED = "accepted", "rejected"
 
@@ -41,12 +41,16 @@ def screen_exports(staged: DataFrame, spec: TableSpec) -> DataFrame:
 
 @dataclass(frozen=True)
 class Load:
-    """What one load found and did. Each frame reads written files."""
+    """What one load found and did. Each frame reads written files.
+
+    `only_appended` says that the table `after` is the rows `before` and those `written`, no others.
+    """
 
     before: DataFrame
     intake: DataFrame
     written: DataFrame
     after: DataFrame
+    only_appended: bool
 
 
 class RawTable:
@@ -94,7 +98,8 @@ class RawTable:
         if written := self.table.history.find(tag):
             intake = self.intake.rows_of([self.intake.history.find(tag)])
             before, after = self.table.read(before=tag), self.table.read()
-            return Load(before, intake, self.table.rows_of([written]), after)
+            only_appended = (written.kind, written.number) == (APPEND, self.table.history.version())
+            return Load(before, intake, self.table.rows_of([written]), after, only_appended)
         return None
 
     def insert_missing(

@@ -57,8 +57,15 @@ def load_raw_layer(
         name: {"rows_before": load.before, "inserted": load.written, "rows_after": load.after}
         for name, load in loads.items()
     }
+    appended = [name for name, load in loads.items() if load.only_appended]
+    for name in appended:
+        del tables[name]["rows_after"]
     intakes = (_intake_counts(load.intake, name) for name, load in loads.items())
-    counts = _totals([count_grid(tables, "dataset"), *intakes], "dataset")
+    after = F.col("rows_before") + F.col("inserted")
+    if len(appended) < len(loads):
+        after = F.when(F.col("dataset").isin(appended), after).otherwise(F.col("rows_after"))
+    sizes = count_grid(tables, "dataset").withColumn("rows_after", after)
+    counts = _totals([sizes, *intakes], "dataset")
     deleted = F.when(F.col("dataset").isin(reset), F.col("rows_before")).otherwise(0)
     return counts.withColumn("deleted", deleted)
 

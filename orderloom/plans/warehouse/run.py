@@ -22,11 +22,16 @@ from orderloom.plans.raw.load import load_raw_layer, load_tables
 from orderloom.plans.warehouse.live_views import dashboard_statements, quality_statements
 from orderloom.session import run_each
 from orderloom.sources.csv_files import Deliveries
+from orderloom.sources.folders import materialized, scratch_space
 from orderloom.sources.tables import APPEND, COMPACT, CREATED, History, Table
 from orderloom.sources.views import publish, publish_permanently, published_rows_sql
 
 LAYERS = ("raw", "clean", "quality", "bi")
 
+# For a quality view, the dashboard view that only looks up more columns for it. The keys of a
+# published clean layer are unique, so both have the same number of rows.
+_WIDENED_AS = {"valid_orders": "orders_core", "order_items_valid": "order_items_enriched"}
+
 
 @dataclass(frozen=True)
 class Policy:
@@ -106,17 +111,12 @@ class Warehouse:
         self, deliveries: Deliveries, run_id: str, stored: Layer | None = None, **flags: bool
     ) -> DataFrame:
         """`refresh` with these arguments, publish all views in this session and return the KPIs."""
-        clean = self.refresh(deliveries, run_id, stored, **flags).tables()
+        build = self.refresh(deliveries, run_id, stored, **flags)
         raw = self.raw_tables()
-        quality, dashboards = self._publish(raw["orders"], clean)
-
-        layers = {"raw": raw, "clean": clean, "quality": quality, "bi": dashboards}
-        sizes = stack(
-            row_counts(tables).withColumn("layer", F.lit(layer)) for layer, tables in layers.items()
-        )
-        sales = dashboards["daily_sales"].agg(total("gross_sales").alias("gross_sales"))
-        kpis = side_by_side(dashboards["kpi_summary"], sales)
-        return self._keep({"row_counts": sizes, "kpis": kpis}, run_id)["kpis"]
+        quality, dashboards = self._publish(raw["orders"], build.tables())
+        if not all(self._reports(name).find(run_id) for name in ("row_counts", "kpis")):
+            self._summarize(raw, build, quality, dashboards, run_id)
+        return self.report("kpis", run_id)
 
     def publish_views(self) -> dict[str, DataFrame]:
         """Make the quality and dashboard views of the last run queryable in this session."""
@@ -152,7 +152,7 @@ class Warehouse:
 
     def report(self, name: str, run_id: str) -> DataFrame:
         """A report that a run kept, such as 'raw_load', 'deep_audit' or 'row_counts'."""
-        history = History(self.spark, f"{self.root}/reports/{name}")
+        history = self._reports(name)
         change = history.find(run_id)
         if change is None:
             raise FileNotFoundError(f"run {run_id} kept no report named {name}")
@@ -161,6 +161,9 @@ class Warehouse:
     def _raw(self, name: str) -> Table:
         return RawTable(self.spark, self.raw_root, RAW[name]).table
 
+    def _reports(self, name: str) -> History:
+        return History(self.spark, f"{self.root}/reports/{name}")
+
     def _lacks_only(self, run_id: str, table: str) -> bool:
         """Whether this run's append is the only change of the table that no build followed."""
         built = {change.tag for change in self.clean_layer.history.changes()}
@@ -172,6 +175,12 @@ class Warehouse:
         """Whether every raw table is still as this run's load left it."""
         return all(self._raw(name).history.changes()[-1].tag == run_id for name in RAW)
 
+    def _raw_row_counts(self, raw: Layer, run_id: str) -> DataFrame:
+        if not self._is_last_load(run_id):
+            return row_counts(raw)
+        loaded = self.report("raw_load", run_id)
+        return loaded.selectExpr("dataset as tbl", "rows_after as row_count")
+
     def _rebuild_clean(self, raw: Layer, run_id: str, strict: bool) -> CleanBuild:
         if not strict:
             audit = audits.deep_checks(self.policy.statuses)
@@ -204,9 +213,40 @@ class Warehouse:
         )
         return quality, dashboards
 
+    def _summarize(
+        self, raw: Layer, build: CleanBuild, quality: Layer, dashboards: Layer, run_id: str
+    ) -> None:
+        """Keep the row counts of all four layers, and the KPIs."""
+        with scratch_space(self.spark):
+            # Both reports need these two views, which have one row and a row per day.
+            summary = materialized(dashboards["kpi_summary"])
+            days = materialized(dashboards["daily_sales"].select("gross_sales"))
+            views = quality | dashboards | {"kpi_summary": summary, "daily_sales": days}
+            view_layer = F.when(F.col("tbl").isin(*quality), "quality").otherwise("bi")
+            sizes = [
+                self._raw_row_counts(raw, run_id).withColumn("layer", F.lit("raw")),
+                build.row_counts().withColumn("layer", F.lit("clean")),
+                _view_row_counts(views).withColumn("layer", view_layer),
+            ]
+            kpis = side_by_side(summary, days.agg(total("gross_sales").alias("gross_sales")))
+            self._keep({"row_counts": stack(sizes), "kpis": kpis}, run_id)
+
     def _keep(self, reports: Mapping[str, DataFrame], run_id: str) -> dict[str, DataFrame]:
         def keep(name: str) -> DataFrame:
             table = Table(self.spark, f"{self.root}/reports/{name}", reports[name].schema)
             return table.append(reports[name], run_id)
 
         return dict(zip(reports, run_each(self.spark, keep, reports), strict=True))
+
+
+def _view_row_counts(views: Layer) -> DataFrame:
+    """`row_counts` of the quality and dashboard views, without counting the same rows twice."""
+    known = views["kpi_summary"].selectExpr(
+        "invalid_orders as invalid_orders_ids",
+        "total_orders_clean - invalid_orders as valid_orders",
+        "total_orders_clean as orders_repaired",
+    )
+    settled = {*known.columns, *_WIDENED_AS.values()}
+    others = row_counts({name: rows for name, rows in views.items() if name not in settled})
+    counts = materialized(stack([others, known.unpivot([], known.columns, "tbl", "row_count")]))
+    return stack([counts, counts.where(F.col("tbl").isin(*_WIDENED_AS)).replace(_WIDENED_AS)])

@@ -9,14 +9,16 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.model.clean import CLEAN
-from orderloom.operators.tally import count_grid
+from orderloom.model.raw import PRODUCTS
+from orderloom.operators.tally import count_grid, row_counts
 from orderloom.plans.clean import gate
 from orderloom.plans.quality import audits
-from orderloom.plans.raw.load import load_tables
+from orderloom.plans.raw.layer import RawTable
+from orderloom.plans.raw.load import load_raw_layer, load_tables
 from orderloom.plans.warehouse.run import Policy, Warehouse
 from orderloom.sources.csv_files import PlainDeliveries
 from tests.shop import DELIVERY, stored_tables
-from tests.support import rows, stopping_at, write_files
+from tests.support import rows, stopping_at, table, write_files
 
 # Null keys, item numbers of all sorts, orphans, children of quarantined parents and bad times.
 ODD_ROWS = {
@@ -73,7 +75,7 @@ def finished(request, spark, tmp_path_factory):
     session, folder = spark.newSession(), tmp_path_factory.mktemp("shop")
     stored, inbox = stored_tables(session, **ODD_ROWS), tmp_path_factory.mktemp("inbox")
     if request.param == "empty":
-        stored = {name: table.limit(0) for name, table in stored.items()}
+        stored = {name: frame.limit(0) for name, frame in stored.items()}
     else:
         write_files(inbox, DELIVERY)
     warehouse = Warehouse(session, str(folder))
@@ -89,6 +91,18 @@ def assert_audits_describe_the_tables(warehouse):
     assert rows(warehouse.report("sanity_audit", "week1")) == rows(audits.sanity_audit(raw, clean))
 
 
+def assert_row_counts_describe_the_tables(warehouse):
+    raw, clean = warehouse.raw_tables(), warehouse.clean_layer.current().tables()
+    report = warehouse.report("row_counts", "week1")
+
+    def recorded(*layers):
+        return rows(report.where(report.layer.isin(*layers)), "tbl", "row_count")
+
+    assert recorded("raw") == rows(row_counts(raw))
+    assert recorded("clean") == rows(row_counts(clean))
+    assert recorded("quality", "bi") == rows(row_counts(warehouse.publish_views()))
+
+
 def test_a_rebuilt_layer_is_validated_audited_and_counted_in_one_pass(finished):
     _, scans = finished
     reports = ["clean/findings", "clean/validation", "clean/row_counts"]
@@ -108,6 +122,31 @@ def test_the_shared_pass_finds_what_separate_ones_do(finished):
     assert rows(reported) == rows(count_grid(parts, "tbl"))
 
 
+def test_a_run_counts_nothing_again_for_its_reports(finished):
+    _, scans = finished
+    # Once for the rows that were there, and once for those that were inserted.
+    assert scans["reports/raw_load"]["raw/order_items"] == 2
+    read = scans["reports/row_counts"] + scans["reports/kpis"]
+    assert set(read) == {"reports/raw_load", "clean/row_counts", "scratch"}
+    assert scans["scratch"]["clean/order_items"] == 4
+    assert scans["scratch"]["clean/customers"] == 2
+
+
+def test_recorded_row_counts_are_those_of_every_table_and_view(finished):
+    warehouse, _ = finished
+    assert_row_counts_describe_the_tables(warehouse)
+
+
+def test_a_load_counts_the_tables_that_it_reset_or_that_have_moved_on(spark, tmp_path):
+    root, inbox = f"{tmp_path}/raw", tmp_path / "inbox"
+    deliveries = PlainDeliveries(spark, write_files(inbox, {"sellers/a.csv": "s2,,,\n"}))
+    load_tables(deliveries, root, "week1", stored_tables(spark), reset=["reviews"])
+    products = RawTable(spark, root, PRODUCTS)
+    products.table.append(table(spark, PRODUCTS, ("p2",), ("p3",)), "week2")
+    sizes = dict(rows(load_raw_layer(deliveries, root, "week1"), "dataset", "rows_after"))
+    assert [sizes[name] for name in ("reviews", "orders", "sellers", "products")] == [0, 1, 2, 3]
+
+
 def test_a_resumed_run_reuses_nothing_that_is_out_of_date(spark, tmp_path):
     session, root = spark.newSession(), f"{tmp_path}/shop"
     deliveries = PlainDeliveries(session, write_files(tmp_path / "inbox", DELIVERY))
@@ -118,4 +157,9 @@ def test_a_resumed_run_reuses_nothing_that_is_out_of_date(spark, tmp_path):
     load_tables(deliveries, warehouse.raw_root, "week2")
 
     warehouse.run(deliveries, "week1")
-    assert_audits_describe_the_tables(warehouse)
+    raw, build = warehouse.raw_tables(), warehouse.clean_layer.current()
+    deep, sanity = (warehouse.report(name, "week1") for name in ("deep_audit", "sanity_audit"))
+    assert rows(deep) == rows(audits.deep_audit(build.tables(), ["lost"]))
+    assert rows(sanity) == rows(audits.sanity_after_gate(raw, build, deep))
+    assert rows(sanity.where("tbl = 'orders'"), "raw_orphans") == [(0,)]
+    assert_row_counts_describe_the_tables(warehouse)
