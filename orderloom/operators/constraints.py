@@ -139,14 +139,29 @@ def orphans(
     return salted_join(naming, parents.select(column), column, "left_anti", row_id)
 
 
+def shared_unknown_ids(children: Layer, specs: Iterable[TableSpec], parents: Layer) -> Layer:
+    """For each large parent of several tables, the ids that they name and it lacks, set down.
+
+    That parent is thus read and shuffled once, not once per child table.
+    """
+    links = {key: children[spec.name] for spec in specs for key in spec.foreign_keys}
+    unknown = {}
+    for name, parent in parents.items():
+        ids = [rows.select(key.column) for key, rows in links.items() if key.parent == name]
+        if len(ids) > 1 and not fits_broadcast(parent.select(ids[0].columns)):
+            unknown[name] = materialized(_unknown_ids(stack(ids), parent, *ids[0].columns))
+    return unknown
+
+
 def with_parent_rules(
-    children: DataFrame, spec: TableSpec, parents: Layer
+    children: DataFrame, spec: TableSpec, parents: Layer, unknown: Layer | None = None
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The children looked up in their parents, and for each foreign key whether it is broken.
 
     Parent keys must be unique. A large parent is compared with the children's distinct ids, and the
     ids that it lacks are set down. If even those are too many to broadcast, only the children that
-    pass their filter are shuffled, with a very frequent id spread over many tasks.
+    pass their filter are shuffled, with a very frequent id spread over many tasks. `unknown`
+    has the ids that `shared_unknown_ids` has set down already.
     """
     rules, looked_up, lacking = {}, children, {}
     for foreign_key in spec.foreign_keys:
@@ -155,7 +170,11 @@ def with_parent_rules(
         if fits_broadcast(ids):
             rules[foreign_key.name] = F.isnotnull(column) & F.isnull(matched)
         else:
-            ids = materialized(_unknown_ids(children, ids, column)).withColumn(matched, F.lit(True))
+            if unknown and foreign_key.parent in unknown:
+                ids = unknown[foreign_key.parent]
+            else:
+                ids = materialized(_unknown_ids(children, ids, column))
+            ids = ids.withColumn(matched, F.lit(True))
             rules[foreign_key.name] = F.isnotnull(matched)
         if fits_broadcast(ids):
             looked_up = looked_up.join(ids, column, "left")

@@ -39,9 +39,11 @@ def entry_rules(spec: TableSpec) -> dict[str, Column]:
     return constraints.check_rules(spec) | {n: breaks_any(r) for n, r in added.items() if r}
 
 
-def with_quarantine_reason(rows: DataFrame, spec: TableSpec, parents: Layer) -> DataFrame:
+def with_quarantine_reason(
+    rows: DataFrame, spec: TableSpec, parents: Layer, unknown: Layer | None = None
+) -> DataFrame:
     """The raw rows with `quarantine_reason`: the rules that they break, or null."""
-    looked_up, parent_rules = constraints.with_parent_rules(rows, spec, parents)
+    looked_up, parent_rules = constraints.with_parent_rules(rows, spec, parents, unknown)
     reason = broken_names(entry_rules(spec) | parent_rules)
     return looked_up.select(*rows.columns, reason.alias("quarantine_reason"))
 

@@ -9,16 +9,18 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from orderloom.model.clean import CLEAN
-from orderloom.model.raw import PRODUCTS
+from orderloom.model.raw import PRODUCTS, RAW
+from orderloom.operators import constraints
 from orderloom.operators.tally import count_grid, row_counts
 from orderloom.plans.clean import gate
+from orderloom.plans.clean.layer import CleanLayer
 from orderloom.plans.quality import audits
 from orderloom.plans.raw.layer import RawTable
 from orderloom.plans.raw.load import load_raw_layer, load_tables
 from orderloom.plans.warehouse.run import Policy, Warehouse
 from orderloom.sources.csv_files import PlainDeliveries
 from tests.shop import DELIVERY, stored_tables
-from tests.support import rows, stopping_at, table, write_files
+from tests.support import physical_plan, rows, stopping_at, table, write_files
 
 # Null keys, item numbers of all sorts, orphans, children of quarantined parents and bad times.
 ODD_ROWS = {
@@ -163,3 +165,51 @@ def test_a_resumed_run_reuses_nothing_that_is_out_of_date(spark, tmp_path):
     assert rows(sanity) == rows(audits.sanity_after_gate(raw, build, deep))
     assert rows(sanity.where("tbl = 'orders'"), "raw_orphans") == [(0,)]
     assert_row_counts_describe_the_tables(warehouse)
+
+
+def test_a_catch_up_counts_only_its_own_change(spark, tmp_path):
+    more = {
+        "customers": [("c9", None), ("c8", None, 1, None, "RJX")],
+        "products": [("p9",)],
+        "order_items": [*[("o8", 1, None, None)] * 2, (None, 3, "p9", None)],
+        "geolocation": [(1001, 1.0, 1.0, "rio", "RJ"), (2, 1.0, 1.0, None, "RJ")],
+    }
+    layer, stored = CleanLayer(spark, f"{tmp_path}/clean"), stored_tables(spark, **ODD_ROWS)
+    added = {name: table(spark, spec, *more.get(name, [])) for name, spec in RAW.items()}
+    first = layer.rebuild_with_quarantine(stored, "first").changes[-1].name
+    with patch("orderloom.plans.clean.layer.count_grid", wraps=count_grid) as counting:
+        build = layer.catch_up({n: stored[n].union(added[n]) for n in RAW}, added, "second")
+
+    counted = [frame for line in counting.call_args.args[0].values() for frame in line.values()]
+    assert not [path for frame in counted for path in frame.inputFiles() if first in path]
+    assert rows(build.movements().drop("quarantined_rows", "clean_rows")) == [
+        ("customers", 1, 1, 0),
+        ("geolocation", 1, 1, 0),
+        ("order_items", 1, 2, 0),
+        ("orders", 0, 0, 1),
+        ("payments", 0, 0, 1),
+        ("products", 1, 0, 0),
+        ("reviews", 0, 0, 0),
+        ("sellers", 0, 0, 0),
+    ]
+    parts = {name: dict(held=build.quarantined(name), clean=build.table(name)) for name in CLEAN}
+    reported = rows(build.movements(), "tbl", "quarantined_rows", "clean_rows")
+    assert reported == rows(count_grid(parts, "tbl"))
+
+
+def test_the_orders_are_read_once_for_all_their_children(spark, tmp_path):
+    session, names = spark.newSession(), ["order_items", "payments", "reviews"]
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    raw = stored_tables(session, **ODD_ROWS)
+    raw["orders"].write.parquet(f"{tmp_path}/orders")
+    raw["orders"] = session.read.parquet(f"{tmp_path}/orders")
+    with patch.object(constraints, "materialized", wraps=constraints.materialized) as writing:
+        unknown = constraints.shared_unknown_ids(raw, map(CLEAN.get, names), raw)
+
+    (search,) = writing.call_args.args
+    assert rows(search) == [("o8",), ("o9",)]
+    assert physical_plan(search).rpartition("== Initial Plan ==")[0].count("FileScan") == 1
+    small = stored_tables(spark, **ODD_ROWS)
+    for name in names:
+        judged = gate.with_quarantine_reason(raw[name], CLEAN[name], raw, unknown)
+        assert rows(judged) == rows(gate.with_quarantine_reason(small[name], CLEAN[name], small))
